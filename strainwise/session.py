@@ -1,0 +1,11 @@
+"""A Spark session for the command line and for tests. The library works with any session."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def build_session(master: str | None = None, **settings: str) -> SparkSession:
+    """Get or create a session. Whatever is not given here is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("strainwise").config(map=settings)
+    return (builder.master(master) if master else builder).getOrCreate()
