@@ -70,7 +70,8 @@ def compare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_SCORES_SQL = f"""
 WITH facing AS (
     SELECT k.seq_id AS known_id, s.seq_id AS sample_id, line_no, s.sequence AS line,
-        if(line_no > 0, substr(k.sequence, 60 * line_no::BIGINT - 59, 60), '') AS known_line
+        if(line_no BETWEEN 1 AND length(k.sequence), substr(k.sequence, 60 * line_no - 59, 60), '')
+            AS known_line
     FROM known_genes k, {sql.SETTLED_LINES} s WHERE k.sequence IS NOT NULL)
 SELECT known_id, sample_id, line_no, {sql.SCORES} FROM {sql.scored("facing", "known_line", "line")}
 """

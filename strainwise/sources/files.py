@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainwise.sources.staged import read_staged, stream_staged
+from strainwise.sources.staged import file_stream_reader, read_staged, stream_staged
 from strainwise.sources.tables import FILES
 
 
@@ -25,7 +25,7 @@ def stream_files(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
     """Like ``scan_files``, as files appear. Each path is read once, so move files in finished."""
     if _is_packed(path):
         return stream_staged(spark, path, FILES, files_per_trigger)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    reader = file_stream_reader(spark, files_per_trigger)
     return _with_file_details(reader.text(path, wholetext=True))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from strainwise.sources.tables import SEQUENCES
@@ -33,5 +34,9 @@ def stream_staged(
         # A file stream takes a folder or a pattern, so name a single file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return file_stream_reader(spark, files_per_trigger).schema(schema).parquet(path)
+
+
+def file_stream_reader(spark: SparkSession, files_per_trigger: int) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark ignores those a week behind."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
