@@ -25,13 +25,13 @@ logger = logging.getLogger(__name__)
 def load_sequences(spark: SparkSession, directory: str, report: str | None = None) -> DataFrame:
     """Read a directory of sequence files into one sequence per id, named after its file.
 
-    Files that bundle several records or repeat an id are counted in a warning and listed in the
-    table ``report``, by default a scratch table. The directory is read only once.
+    Files that bundle several records or repeat an id raise a warning and are listed in the table
+    ``report``, by default a scratch table. The directory is read only once.
     """
     parsed = materialize(sequence_files.parse_files(scan_files(spark, directory)))
     table = SnapshotTable(spark, report or scratch_folder(spark))
-    if n_skipped := table.replace(sequence_files.skipped_files(parsed)).count():
-        logger.warning("skipped %d file(s) of %s, listed in %s", n_skipped, directory, table.path)
+    if not table.replace(sequence_files.skipped_files(parsed)).isEmpty():
+        logger.warning("some files of %s were skipped; %s lists them", directory, table.path)
     return sequence_files.named_sequences(parsed)
 
 

@@ -18,6 +18,7 @@ WORD = 64
 WORDS_PER_BATCH = 8_192
 COLUMNS_PER_BATCH = 1 << 23
 TRACED_WORDS_PER_BATCH = 1 << 21
+REACHES_PER_WINDOW = 8
 KEEP, SUBSTITUTE, INSERT, DELETE = b"=XID"
 
 
@@ -45,8 +46,9 @@ def _sweep(
     free_start: bool = False,
     agree: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per step, the rows whose cell equals its upper left neighbour, exceeds its upper neighbour,
-    exceeds its left neighbour, and lies below its left neighbour."""
+    """Per step, the rows whose cell equals its upper left neighbour, exceeds its upper neighbour
+    and exceeds its left neighbour, and the rise and fall of the row above each word. The next step
+    overwrites these arrays."""
     distinct, pattern_of = np.unique(patterns, return_inverse=True)
     masks = _match_masks(texts, distinct, agree)
     n_symbols, _, n_words = masks.shape
@@ -60,18 +62,21 @@ def _sweep(
 
     v_plus = np.full(offsets.shape, ~np.uint64(0))
     v_plus[0] = real_rows[pattern_of]
-    v_minus, carry_plus, carry_minus = np.zeros((3, *offsets.shape), np.uint64)
-    carry_plus[0] = not free_start
+    v_minus = np.zeros_like(v_plus)
+    h_plus, h_minus = horizontal = np.empty((2, *v_plus.shape), np.uint64)
+    carries = np.zeros((2, n_words + 1, len(patterns)), np.uint64)
+    carries[0, 0] = not free_start
+    carry_in, carry_out = carries[:, :-1], carries[:, 1:]
     for step in range(len(columns) - n_words + 1):
-        symbols = columns[step : step + n_words][::-1]
-        matches = table.take(offsets + symbols, mode="clip") | carry_minus
+        matches = table.take(offsets + columns[step : step + n_words][::-1], mode="clip")
+        matches |= carry_in[1]
         level = (((matches & v_plus) + v_plus) ^ v_plus) | matches | v_minus
-        h_plus, h_minus = v_minus | ~(level | v_plus), v_plus & level
-        above_plus, above_minus = (h_plus << 1) | carry_plus, (h_minus << 1) | carry_minus
-        np.right_shift(h_plus[:-1], WORD - 1, out=carry_plus[1:])
-        np.right_shift(h_minus[:-1], WORD - 1, out=carry_minus[1:])
-        v_plus, v_minus = above_minus | ~(level | above_plus), above_plus & level
-        yield level, v_plus, h_plus, h_minus
+        np.bitwise_or(v_minus, ~(level | v_plus), out=h_plus)
+        np.bitwise_and(v_plus, level, out=h_minus)
+        above = (horizontal << 1) | carry_in
+        np.right_shift(horizontal, WORD - 1, out=carry_out)
+        v_plus, v_minus = above[1] | ~(level | above[0]), above[0] & level
+        yield level, v_plus, h_plus, carries
 
 
 def _last_rows(
@@ -81,12 +86,11 @@ def _last_rows(
     words, widths = _word_count(texts.lengths[patterns]), texts.lengths[targets]
     for batch in even_batches(words, widths, WORDS_PER_BATCH, COLUMNS_PER_BATCH):
         pairs, last_word = np.arange(len(batch)), words[batch] - 1
-        cells = last_word * len(batch) + pairs
-        rises, falls = [], []
-        for _, _, h_plus, h_minus in _sweep(texts, patterns[batch], targets[batch], **options):
-            rises.append(h_plus.view(np.int64).take(cells) < 0)
-            falls.append(h_minus.view(np.int64).take(cells) < 0)
-        changes = np.subtract(rises, falls, dtype=np.int8)
+        rise_and_fall = np.array([[1], [last_word.max() + 3]]) + last_word
+        cells = rise_and_fall * len(batch) + pairs
+        steps = _sweep(texts, patterns[batch], targets[batch], **options)
+        carried = np.array([carries.take(cells).astype(np.int8) for *_, carries in steps])
+        changes = carried[:, 0] - carried[:, 1]
         windows = sliding_window_view(changes, widths[batch].max(), axis=0)
         rows = windows[last_word, pairs].cumsum(axis=1, dtype=np.int32)
         yield batch, rows + texts.lengths[patterns[batch], None].astype(np.int32)
@@ -108,12 +112,24 @@ def best_fits(
     texts: Texts, patterns: np.ndarray, targets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each pattern's least distance to a stretch of its target, and where the first such ends."""
-    result, ends = texts.lengths[patterns], np.zeros(len(patterns), np.int32)
-    for batch, rows in _last_rows(texts, patterns, targets, free_start=True):
-        past_end = np.arange(rows.shape[1]) >= texts.lengths[targets[batch], None]
+    # A best stretch is at most twice as long as its pattern, so a long target can be searched as
+    # overlapping windows side by side.
+    reach = 2 * texts.lengths[patterns].clip(1)
+    n_windows = texts.lengths[targets] // (REACHES_PER_WINDOW * reach) + 1
+    pair, first = np.repeat(np.arange(len(patterns)), n_windows), np.cumsum(n_windows) - n_windows
+    offsets = (np.arange(len(pair)) - first[pair]) * REACHES_PER_WINDOW * reach[pair]
+    texts, windows = texts.with_stretches(
+        targets[pair], offsets, (REACHES_PER_WINDOW + 1) * reach[pair]
+    )
+
+    least, ends = texts.lengths[patterns[pair]], offsets.astype(np.int32)
+    for batch, rows in _last_rows(texts, patterns[pair], windows, free_start=True):
+        past_end = np.arange(rows.shape[1]) >= texts.lengths[windows[batch], None]
         rows[past_end] = np.iinfo(rows.dtype).max
-        result[batch], ends[batch] = rows.min(axis=1), rows.argmin(axis=1) + 1
-    return result, ends
+        least[batch] = rows.min(axis=1)
+        ends[batch] += rows.argmin(axis=1) + 1
+    best = np.lexsort((ends, least, pair))[first]
+    return least[best], ends[best]
 
 
 def alignments(texts: Texts, sources: np.ndarray, targets: np.ndarray) -> list[bytes]:
@@ -130,14 +146,15 @@ def alignments(texts: Texts, sources: np.ndarray, targets: np.ndarray) -> list[b
 
 def _trace_back(texts: Texts, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Walk all matrices from the last cell to the first, keeping gaps whole and leftmost."""
-    history = np.array([state[:3] for state in _sweep(texts, sources, targets)]).view(np.int64)
+    history = np.array([np.array(state[:3]) for state in _sweep(texts, sources, targets)])
     row, column = texts.lengths[sources] - 1, texts.lengths[targets] - 1
     source_starts, target_starts = texts.starts[sources], texts.starts[targets]
     pairs, shift = np.arange(len(row)), -texts.lengths[sources] % WORD
     signs = [np.zeros(len(row), np.uint8)]
     while (unfinished := (row >= 0) | (column >= 0)).any():
         word, bit = np.divmod(np.maximum(row, 0) + shift, WORD)
-        level, from_above, from_left = (history[column + word, :, word, pairs].T >> bit) & 1 == 1
+        words = history[column + word, :, word, pairs].view(np.int64)
+        level, from_above, from_left = (words.T >> bit) & 1 == 1
         # Each rule overrides the ones before it.
         sign = np.where(from_above, np.uint8(DELETE), np.uint8(INSERT))
         sign[~level] = SUBSTITUTE

@@ -28,6 +28,15 @@ class Texts(NamedTuple):
         windows = sliding_window_view(self.codes, self.lengths[rows].max())
         return np.ascontiguousarray(windows[self.starts[rows]].T)
 
+    def with_stretches(
+        self, rows: np.ndarray, offsets: np.ndarray, longest: np.ndarray
+    ) -> tuple[Texts, np.ndarray]:
+        """These texts followed by some stretches of them, and the indices of the stretches."""
+        starts = np.append(self.starts, self.starts[rows] + offsets)
+        lengths = np.append(self.lengths, np.minimum(longest, self.lengths[rows] - offsets))
+        added = np.arange(len(self.starts), len(starts))
+        return self._replace(starts=starts, lengths=lengths), added
+
 
 def encode(*columns: pa.Array) -> tuple[Texts, list[np.ndarray]]:
     """The distinct texts of the columns, and each column as indices into them. Null is empty."""
@@ -50,11 +59,17 @@ def even_batches(
     """Indices of matrices of like shape, in batches whose summed heights and widths are bounded.
 
     Like shapes waste little padding, and the bounds keep a batch's working set in the CPU cache.
-    Matrices without a cell are left out.
+    A batch that would be nearly empty is topped up with narrower matrices, which ride along almost
+    for free. Matrices without a cell are left out.
     """
     filled = np.flatnonzero((heights > 0) & (widths > 0))
-    shapes = np.ceil(np.log2(heights[filled])) * 64 + np.ceil(np.log2(widths[filled]))
-    for shape in np.unique(shapes):
-        alike = filled[shapes == shape]
-        size = max(1, min(max_height // heights[alike].max(), max_width // widths[alike].max()))
-        yield from np.array_split(alike, -(-len(alike) // size))
+    widest_first = filled[np.argsort(-widths[filled], kind="stable")]
+    height_class = np.ceil(np.log2(heights[widest_first]))
+    for alike in (widest_first[height_class == value] for value in np.unique(height_class)):
+        by_height, falling = max_height // heights[alike].max(), -widths[alike]
+        while len(alike):
+            room = min(by_height, max_width // widths[alike[0]])
+            n_similar = np.searchsorted(falling, falling[0] // 2, side="right")
+            size = max(1, min(room, max(n_similar, room // 4)))
+            yield alike[:size]
+            alike, falling = alike[size:], falling[size:]

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasNumFeatures
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.functions.bases import as_dna, kmer_codes
+from strainwise.functions.bases import as_dna
+from strainwise.functions.batches import text_udf
+from strainwise.kernels.grams import base_kmers
+from strainwise.kernels.texts import encode
 
 
-class KmerFeatures(Transformer, HasNumFeatures, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``features``: which k-mers the ``sequence`` holds, read as upper-case DNA and hashed."""
+class KmerFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``features``: which of the ``4**k`` k-mers the ``sequence`` holds, as a unit vector.
+
+    The sequence is read as upper-case DNA.
+    """
 
     k = Param(Params._dummy(), "k", "bases per k-mer", TypeConverters.toInt)
 
-    def __init__(self, k: int = 8, numFeatures: int = 1 << 13) -> None:
+    def __init__(self, k: int = 7) -> None:
         super().__init__()
-        self._set(k=k, numFeatures=numFeatures)
+        self._set(k=k)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        kmers = kmer_codes(as_dna(F.coalesce("sequence", F.lit(""))), self.getOrDefault(self.k))
-        hashing = HashingTF(
-            inputCol="_kmers", outputCol="features", numFeatures=self.getNumFeatures(), binary=True
-        )
-        return hashing.transform(dataset.withColumn("_kmers", kmers)).drop("_kmers")
+        k = self.getOrDefault(self.k)
+
+        def kmer_vectors(sequences: pa.Array) -> pa.Array:
+            texts, (rows,) = encode(sequences)
+            codes, offsets = base_kmers(texts, k)
+            counts = np.diff(offsets)
+            sparse_vector = {
+                "type": np.zeros(len(counts), np.int8),
+                "size": np.full(len(counts), 4**k, np.int32),
+                "indices": pa.ListArray.from_arrays(offsets, codes.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, np.repeat(counts, counts) ** -0.5),
+            }
+            return pa.record_batch(sparse_vector).to_struct_array().take(rows)
+
+        features = text_udf(kmer_vectors, VectorUDT())(as_dna(F.coalesce("sequence", F.lit(""))))
+        sized = features.alias("features", metadata={"ml_attr": {"num_attrs": 4**k}})
+        return dataset.select("*", sized)

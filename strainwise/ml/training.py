@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, Normalizer, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -35,17 +35,17 @@ class Trained:
 
 
 def fit_lineage_model(train: DataFrame) -> PipelineModel:
-    """A naive Bayes model from ``sequence`` to ``label``; it adds ``predicted`` and ``probability``.
+    """Naive Bayes from ``sequence`` to ``label``; the model adds ``predicted`` and ``probability``.
 
-    Counting k-mers takes one pass and is hardly moved by a few wrong labels. Scaling the counts down
-    makes up for each base standing in many k-mers, which would make the model overconfident.
+    Counting k-mers takes one pass and is hardly moved by a few wrong labels. Unit vectors make up
+    for each base standing in many k-mers, which would otherwise make the model overconfident.
     """
-    kmers, scaling = KmerFeatures(), Normalizer(inputCol="features", outputCol="scaled")
+    kmers = KmerFeatures()
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(train)
-    learner = NaiveBayes(featuresCol="scaled", labelCol="label_no", smoothing=0.005)
-    bayes = learner.fit(PipelineModel([kmers, scaling, indexer]).transform(train))
+    learner = NaiveBayes(labelCol="label_no", smoothing=0.005)
+    bayes = learner.fit(kmers.transform(indexer.transform(train)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([kmers, scaling, bayes, naming])
+    return PipelineModel([kmers, bayes, naming])
 
 
 def fit_date_model(train: DataFrame) -> PipelineModel:

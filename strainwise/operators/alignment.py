@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainwise.functions.distance import edit_script
 from strainwise.operators.matching import as_samples
 from strainwise.operators.panel import Panel
+from strainwise.operators.partitioning import Lookup
 from strainwise.storage import materialize
 
 # Not '-', which sequencers write into the sequences themselves.
@@ -22,7 +23,8 @@ def _scripted(panel: Panel, samples: DataFrame) -> DataFrame:
 
 def edits_to_closest_known(knowns: DataFrame, samples: DataFrame) -> DataFrame:
     """Each sample with a shortest ``script`` of edits that turns its closest known into it."""
-    return _scripted(Panel.of(knowns), samples).select("sample_id", "known_id", "distance", "script")
+    scripted = _scripted(Panel.of(knowns), samples)
+    return scripted.select("sample_id", "known_id", "distance", "script")
 
 
 def group_alignment(knowns: DataFrame, samples: DataFrame, min_carriers: int = 2) -> DataFrame:
@@ -42,34 +44,25 @@ def group_alignment(knowns: DataFrame, samples: DataFrame, min_carriers: int = 2
         F.inline(F.array(_project(F.col("sequence"), F.col("script")))),
     )
     rows = materialize(projected.drop("used"))
-    slots = (
-        rows.select("known_id", "digest", F.inline("insertions"))
-        .groupBy("known_id", "position", "bases")
-        .agg(F.count_distinct("digest").alias("n_carriers"))
-        .where(F.col("n_carriers") >= min_carriers)
-        .groupBy("known_id", "position")
-        .agg(F.max(F.length("bases")).alias("width"))
-        .groupBy("known_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "width"))).alias("slots"))
-    )
-    no_slots = F.array().cast(slots.schema["slots"].dataType)
-    no_insertions = F.array().cast(rows.schema["insertions"].dataType)
-    layouts = (
-        panel.knowns.join(slots, "known_id", "left")
-        .withColumn("slots", F.coalesce("slots", no_slots))
-        .select("known_id", "slots", _render(F.col("sequence"), no_insertions).alias("aligned_known"))
-    )
 
-    def has_columns(insertion: Column) -> Column:
-        width = F.try_element_at(F.map_from_entries("slots"), insertion["position"])
-        return F.length(insertion["bases"]) <= F.coalesce(width, F.lit(0))
+    def slot(insertion: Column) -> Column:
+        return F.get("slots", insertion["position"])
+
+    def fits(insertion: Column) -> Column:
+        return F.length(insertion["bases"]) <= F.length(slot(insertion)["gaps"])
+
+    def write_in(row: Column, insertion: Column) -> Column:
+        return F.overlay(row, insertion["bases"], slot(insertion)["first_column"])
 
-    return panel.join(rows, layouts, "known_id").select(
+    aligned = F.aggregate(F.filter("insertions", fits), _with_open_slots("columns"), write_in)
+    layouts = Lookup(_layouts(panel.knowns, rows, min_carriers))
+    laid_out = layouts.attach(rows, "known_id", "layout").select(*rows.columns, "layout.*")
+    return laid_out.select(
         "sample_id",
         "known_id",
-        _render(F.col("columns"), F.filter("insertions", has_columns)).alias("aligned"),
+        aligned.alias("aligned"),
         "aligned_known",
-        F.filter("insertions", lambda entry: ~has_columns(entry)).alias("private_insertions"),
+        F.filter("insertions", lambda insertion: ~fits(insertion)).alias("private_insertions"),
     )
 
 
@@ -94,14 +87,35 @@ def _project(sequence: Column, script: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(script, F.lit(r"\d+\D"), 0), start, apply)
 
 
-def _render(columns: Column, insertions: Column) -> Column:
-    """Open the group's ``slots`` between the columns, and fill them with insertions and gaps."""
+def _layouts(knowns: DataFrame, projected: DataFrame, min_carriers: int) -> DataFrame:
+    """For each known, the ``slots`` of extra columns after each of its positions, from 0 on."""
+    widths = (
+        projected.select("known_id", "digest", F.inline("insertions"))
+        .groupBy("known_id", "position", "bases")
+        .agg(F.count_distinct("digest").alias("n_carriers"))
+        .where(F.col("n_carriers") >= min_carriers)
+        .groupBy("known_id", "position")
+        .agg(F.max(F.length("bases")).alias("width"))
+    )
+    position = F.explode(F.sequence(F.lit(0), F.length("sequence"))).alias("position")
+    width, so_far = F.col("width"), Window.partitionBy("known_id").orderBy("position")
+    slot = F.struct(
+        (F.sum(width + 1).over(so_far) - width).cast("int").alias("first_column"),
+        F.repeat(F.lit(GAP), width).alias("gaps"),
+    )
+    return (
+        knowns.select("known_id", position)
+        .join(widths, ["known_id", "position"], "left")
+        .fillna({"width": 0})
+        .withColumn("slot", slot)
+        .groupBy("known_id")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        .join(knowns, "known_id")
+        .select("known_id", F.struct("slots", _with_open_slots("sequence").alias("aligned_known")))
+    )
 
-    def up_to(slot: Column, index: Column) -> Column:
-        start = F.coalesce(F.get("slots", index - 1)["position"], F.lit(0))
-        own = F.filter(insertions, lambda entry: entry["position"] == slot["position"])["bases"]
-        filling = F.rpad(F.array_join(own, ""), slot["width"], GAP)
-        return F.concat(F.substr(columns, start + 1, slot["position"] - start), filling)
 
-    last_slot = F.coalesce(F.array_max("slots.position"), F.lit(0))
-    return F.concat_ws("", F.transform("slots", up_to), F.substr(columns, last_slot + 1))
+def _with_open_slots(columns: str) -> Column:
+    """A text with one character per position of the known, and gaps in the ``slots`` between."""
+    letters = F.array_prepend(F.split(columns, ""), "")
+    return F.array_join(F.zip_with(letters, "slots.gaps", lambda a, b: F.concat(a, b)), "")

@@ -125,13 +125,14 @@ def _substitution_profiles(root: DataFrame, knowns: DataFrame, genomes: DataFram
     everything = knowns.select(_node("known"), "sequence").union(
         genomes.select(_node("sample"), "sequence")
     )
-    windows = spread(everything.dropna()).select(
-        "node", F.explode_outer(kmer_codes(ascii_upper(F.col("sequence")), WINDOW)).alias("code")
-    )
+    codes = F.explode_outer(kmer_codes(ascii_upper(F.col("sequence")), WINDOW))
+    windows = spread(everything.dropna()).select("node", codes.alias("code"))
     profiles = (
         shown_by.attach(windows, "code", "change")
+        .groupBy("node", "change")
+        .agg(F.count("code").alias("n_windows"))
         .groupBy("node")
-        .agg(F.count("code").alias("n_windows"), F.sort_array(F.collect_list("change")))
+        .agg(F.sum("n_windows"), F.sort_array(F.collect_list("change")))
         .toDF("node", "n_windows", "changes")
     )
     root_windows = root.select(F.length("sequence") - WINDOW + 1).scalar()

@@ -77,6 +77,8 @@ def cheapest_trails(edges: DataFrame, starts: DataFrame) -> DataFrame:
         improvable = F.isnotnull("at_a") & (F.isnull("at_b") | (via_a < F.col("at_b")))
         if known.where(improvable).isEmpty():
             return best.table.select(F.col("key").alias("node"), "value.*")
+        if n_passes >= PASSES_BEFORE_REGROUPING:
+            known = known.join(known.where(improvable).select("block").distinct(), "block")
         columns = ["a", "b", "distance", "at_a", "at_b"]
         labels = _solve_chunks(known, columns, _extend_trails, labels.schema).union(best.table)
 
@@ -115,7 +117,8 @@ def _solve_chunks(
 ) -> DataFrame:
     """Run ``solve`` on chunks of rows, which hold edges of one ``block`` or first node together.
 
-    Sorting makes the chunks the same when a lost task runs again.
+    Rebalancing splits the edges of a hub over several tasks, and sorting makes the chunks the same
+    when a lost task runs again.
     """
     schema, chunk_edges = schema.toNullable(), CHUNK_EDGES
     arrow_schema = to_arrow_schema(schema)
@@ -127,16 +130,16 @@ def _solve_chunks(
                 yield pa.record_batch([list(column) for column in zip(*solved)], arrow_schema)
 
     together = "block" if "block" in edges.columns else "a"
-    ordered = edges.repartition(together).sortWithinPartitions(together, *columns)
+    ordered = edges.hint("rebalance", together).sortWithinPartitions(together, *columns)
     return ordered.select(*columns).mapInArrow(in_chunks, schema)
 
 
 def _as_python(column: pa.Array) -> list:
     """A column's values, with structs as tuples so that they compare as they do in Spark."""
     if not pa.types.is_struct(column.type):
-        return column.to_pylist()
+        return column.to_pandas(integer_object_nulls=True).tolist()
     fields = zip(*map(_as_python, column.flatten()))
-    return [value if valid else None for value, valid in zip(fields, column.is_valid().to_pylist())]
+    return [value if valid else None for value, valid in zip(fields, _as_python(column.is_valid()))]
 
 
 def _root(parents: dict, node):

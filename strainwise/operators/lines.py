@@ -30,10 +30,12 @@ def assemble_lines(lines: DataFrame) -> DataFrame:
     """Join each id's settled lines into its sequence, and say whether any line is missing.
 
     However often an id was staged, what is gathered is one row per line of the resulting sequence.
+    Lists do not shrink when partly built, so the settled lines are shuffled as they are.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "sequence")))["sequence"]
     joined = (
         settle_lines(lines)
+        .repartition("seq_id")
         .groupBy("seq_id")
         .agg(
             remove_white_space(F.array_join(in_order, "")).alias("sequence"),

@@ -52,7 +52,9 @@ def nearest_variants(samples: DataFrame, k: int = 3, n_orders: int = 12) -> Data
         .join(variants.toDF("neighbour_id", "neighbour"), "neighbour_id")
     )
     distance = edit_distance("sequence", "neighbour").alias("distance")
-    nearest = _first(spread(pairs).select("variant_id", "neighbour_id", distance), "distance", k)
+    # The few long pairs are aligned much faster together than as the odd ones of every batch.
+    by_length = spread(pairs).sortWithinPartitions(F.octet_length("sequence"))
+    nearest = _first(by_length.select("variant_id", "neighbour_id", distance), "distance", k)
     return nearest.select("variant_id", "rank", "neighbour_id", "distance")
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strainwise.functions.batches import text_udf
 from strainwise.functions.distance import edit_distance_within, max_length, percent_difference
@@ -25,8 +26,9 @@ from strainwise.operators.partitioning import Lookup, join_salted, keep_least, s
 from strainwise.operators.variants import variants_of
 from strainwise.storage import materialize
 
-MAX_BUCKET_ROWS = 2_048
+MAX_BUCKET_ROWS = 8_192
 NEAR_EDITS = 2
+ROUNDING_SLACK = 1e-9
 PRINT_COLUMNS = [f"print_{word}" for word in range(PRINT_WORDS)]
 
 
@@ -54,15 +56,15 @@ def pairs_within_percent(large: DataFrame, small: DataFrame, max_diff_pct: float
     if not 0 <= max_diff_pct < 100:
         raise ValueError(f"max_diff_pct must be at least 0 and below 100, not {max_diff_pct}")
     length, edits = F.length("sequence"), F.col("edits")
-    budgets = F.sequence(
-        *(F.floor(length * max_diff_pct / base + 1e-9) for base in (100, 100 - max_diff_pct))
+    fewest, most = (
+        F.floor(length * max_diff_pct / base + ROUNDING_SLACK) for base in (100, 100 - max_diff_pct)
     )
-    sides = [large.withColumn("probes", F.lit(False)), small.withColumn("probes", F.lit(True))]
-    entries = _fingerprinted(sides[0].unionByName(sides[1])).withColumn("edits", F.explode(budgets))
-    in_use = large.select(F.explode(budgets).alias("edits")).distinct()
+    in_reach = small.where(length - fewest <= large.agg(F.max(length)).scalar())
+    both = large.withColumn("probes", F.lit(False)).union(in_reach.withColumn("probes", F.lit(True)))
+    rows = _fingerprinted(both).withColumn("edits", F.explode(F.sequence(fewest, most)))
     leeway = F.when(F.col("probes"), edits).otherwise(0)
-    entries = _entries(entries.join(in_use, "edits"), edits, length - leeway, length + leeway)
-    return _verified(_candidates(entries), large, small, max_diff_pct=max_diff_pct)
+    candidates = _candidates(_entries(rows, edits, length - leeway, length + leeway))
+    return _verified(candidates, large, small, max_diff_pct=max_diff_pct)
 
 
 def near_identical_pairs(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
@@ -82,27 +84,33 @@ def match_against_backlog(
     backlog: DataFrame, samples: DataFrame, max_diff_pct: float = 1.0
 ) -> DataFrame:
     """Each sample with the closest backlog sequence within ``max_diff_pct``, or nulls."""
+    samples = materialize(samples.select("seq_id", "sequence"))
     stored, wanted = (
         materialize(variants_of(table).select(F.col("variant_id").alias("id"), "sequence"))
         for table in (backlog, samples)
     )
     pairs = pairs_within_percent(stored, wanted, max_diff_pct)
     closest = keep_least(pairs, ["b"], ["diff_pct", "a"]).join(wanted, F.col("b") == F.col("id"))
-    matches = join_salted(samples.select("seq_id", "sequence"), closest, ["sequence"], "left")
+    matches = join_salted(samples, closest, ["sequence"], "left")
     return matches.select(
         F.col("seq_id").alias("sample_id"), F.col("a").alias("match_id"), "distance", "diff_pct"
     )
 
 
 def _fingerprinted(sequences: DataFrame) -> DataFrame:
+    """Add the fingerprint, and as ``rest`` one byte per character, which is far cheaper to cut
+    than UTF-8. Characters that fall on the same byte can only add candidates."""
+    schema = StructType.fromDDL(", ".join(["rest binary", *(f"{c} bigint" for c in PRINT_COLUMNS)]))
+
     def fingerprint(column: pa.Array) -> pa.Array:
         texts, (rows,) = encode(column)
-        words = np.ascontiguousarray(parity_prints(texts)[rows].T)
-        return pa.StructArray.from_arrays(list(words), names=PRINT_COLUMNS)
+        folded = (texts.alphabet % 251).astype(np.uint8)[texts.codes].tobytes()
+        rests = [folded[start : start + n] for start, n in zip(texts.starts, texts.lengths)]
+        fields = [pa.array(rests, pa.binary()), *np.ascontiguousarray(parity_prints(texts).T)]
+        return pa.StructArray.from_arrays(fields, names=schema.names).take(rows)
 
-    fields = ", ".join(f"{name} bigint" for name in PRINT_COLUMNS)
-    prints = text_udf(fingerprint, f"struct<{fields}>")("sequence")
-    return spread(sequences).withColumn("prints", prints).select(*sequences.columns, "prints.*")
+    found = spread(sequences).withColumn("found", text_udf(fingerprint, schema)("sequence"))
+    return found.select(*sequences.columns, "found.*")
 
 
 def _entries(rows: DataFrame, edits: Column, shortest: Column, longest: Column) -> DataFrame:
@@ -115,7 +123,7 @@ def _entries(rows: DataFrame, edits: Column, shortest: Column, longest: Column)
         F.length("sequence").alias("length"),
         edits.cast("int").alias("edits"),
         edits.cast("bigint").alias("bucket"),
-        F.col("sequence").alias("rest"),
+        "rest",
         F.greatest(shortest, F.lit(0)).cast("int").alias("shortest"),
         longest.cast("int").alias("longest"),
     )
@@ -142,7 +150,7 @@ def _cut(entries: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "bucket": F.xxhash64("bucket", "part", F.substr("rest", start + 1, width)),
-                "rest": F.overlay("rest", F.lit(""), start + 1, width),
+                "rest": F.overlay("rest", F.lit(b""), start + 1, width),
                 "shortest": F.greatest("shortest", width * parts) - width,
                 "longest": F.least("longest", width * parts + parts - 1) - width,
             }

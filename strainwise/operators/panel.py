@@ -168,7 +168,7 @@ def _score_matrices(
                 matrices.append(np.full(cells.shape, last, values.dtype))
             matrices[field][cells] = values
 
-    if keep is None or measure.floor is None or len(knowns) <= keep:
+    if keep is None or measure.floor is None or len(knowns) <= 2 * keep:
         fill(np.ones((len(samples), len(knowns)), bool))
     else:
         floors = measure.floor(texts, knowns, samples)

@@ -16,7 +16,7 @@ TRANSLATION = r'/translation="([\s\S]+?)"'
 GENE = r'/gene="([^"]*)"'
 COUNTRY = r'/country="([^"\r\n]*)"'
 COLLECTION_DATE = r'/collection_date="([^"\r\n]*)"'
-ORIGIN = r"(?s)(?:\A|[\r\n])ORIGIN[^\r\n]*+(.*?)[\r\n]//"
+ORIGIN = r"(?s)ORIGIN(?<![^\r\n]ORIGIN)[^\r\n]*+(.*?)[\r\n]//"
 
 FULL_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 TOKEN_SEPARATORS = r'[\s="]+'

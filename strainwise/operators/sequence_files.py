@@ -80,14 +80,9 @@ def named_sequences(parsed: DataFrame) -> DataFrame:
 
 def skipped_files(parsed: DataFrame) -> DataFrame:
     """The files that ``named_sequences`` leaves out, as ``multi_record`` or ``duplicate_id``."""
-    names = parsed.select("file_name", "seq_id", "is_bundle")
-    winner = F.max(F.when(~F.col("is_bundle"), F.col("file_name")))
-    problem = F.when(F.col("is_bundle"), "multi_record").otherwise("duplicate_id")
-    return (
-        with_group_values(names, ["seq_id"], used_file=winner)
-        .where(~F.col("file_name").eqNullSafe(F.col("used_file")))
-        .select("file_name", "seq_id", problem.alias("problem"), "used_file")
-    )
+    used = single_records(parsed).groupBy("seq_id").agg(F.max("file_name").alias("file_name"))
+    problem = F.when(F.col("is_bundle"), "multi_record").otherwise("duplicate_id").alias("problem")
+    return parsed.join(used, "file_name", "left_anti").select("file_name", "seq_id", problem)
 
 
 def assemble_sequences(files: DataFrame, header: bool = True) -> DataFrame:

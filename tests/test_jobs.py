@@ -48,13 +48,13 @@ def test_classifying_directories_twice_leaves_one_row_per_sample(
     assert_matches_sql(matches, awkward_dir, matching_plans.FILE_MATCHES_SQL)
     assert_rows(
         SnapshotTable(spark, f"{tmp_path}/out/skipped_knowns").read(),
-        [("k9.fa", "k9", "duplicate_id", "k9.txt"), ("k9.zip", "k9", "multi_record", "k9.txt")],
+        [("k9.fa", "k9", "duplicate_id"), ("k9.zip", "k9", "multi_record")],
     )
 
 
 def test_skipped_files_are_logged(spark, known_dir, caplog):
     staging.load_sequences(spark, known_dir)
-    assert "skipped 2 file(s)" in caplog.text
+    assert f"some files of {known_dir} were skipped" in caplog.text
 
 
 @pytest.mark.parametrize(
