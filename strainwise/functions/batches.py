@@ -34,3 +34,9 @@ def text_udf(function: Callable[..., pa.Array], returns: DataType | str) -> Call
 
     in_slices.__name__ = function.__name__
     return F.arrow_udf(in_slices, returns)
+
+
+def evaluated_once(costly: Column) -> Column:
+    """The same values, behind a generator. Otherwise the optimizer would copy the expression into
+    every filter that it pushes down, and compute it again there."""
+    return F.explode(F.array(costly))

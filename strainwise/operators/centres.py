@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.functions.bases import BASES, is_cleanly_read
+from strainwise.functions.batches import evaluated_once
 from strainwise.functions.distance import edit_distance
 from strainwise.functions.text import wrap_lines
 from strainwise.operators.matching import as_samples
@@ -158,7 +159,7 @@ def _best_swap(table: DataFrame, centres: list[str]) -> tuple[str, str] | None:
     held = F.filter("costs", lambda entry: entry["option"].isin(centres))
     now, fallback, weight = F.get("held.cost", 0), F.get("held.cost", 1), F.col("n_samples")
     sums = (
-        table.select("*", F.explode(F.array(F.slice(held, 1, 2))).alias("held"))
+        table.select("*", evaluated_once(F.slice(held, 1, 2)).alias("held"))
         .select("n_samples", "held", F.inline("costs"))
         .groupBy(F.get("held.option", 0).alias("centre"), "option")
         .agg(

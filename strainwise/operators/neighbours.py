@@ -1,70 +1,17 @@
-"""Exact joins on edit distance between large sets of closely related sequences.
-
-Cut ``k + 1`` segments from a sequence, and anything within ``k`` edits holds one of them unchanged,
-at nearly the same place (Li et al., "Pass-Join", VLDB 2011). That makes the search an equi-join on
-segments. Among close relatives, though, one segment can be shared by a large part of all rows.
-Such a crowded bucket is never joined. Its rows drop the segment that they share and are cut again
-on what is left, which keeps every true pair together, until all buckets are small. Inside a bucket,
-fingerprints discard nearly all false pairs before any sequence is fetched.
-"""
+"""The exact near neighbours of samples: among themselves, before them, or in the backlog."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from strainwise.functions.batches import text_udf
-from strainwise.functions.distance import edit_distance_within, max_length, percent_difference
-from strainwise.kernels.grams import PRINT_BITS_PER_EDIT, PRINT_WORDS, parity_prints
-from strainwise.kernels.texts import encode
-from strainwise.operators.partitioning import Lookup, join_salted, keep_least, spread
+from strainwise.operators.edit_join import near_pairs, pairs_within_percent
+from strainwise.operators.partitioning import join_salted, keep_least, running
 from strainwise.operators.variants import variants_of
 from strainwise.storage import materialize
 
-MAX_BUCKET_ROWS = 8_192
+# Sequences at most this many edits apart count as near-identical.
 NEAR_EDITS = 2
-ROUNDING_SLACK = 1e-9
-PRINT_COLUMNS = [f"print_{word}" for word in range(PRINT_WORDS)]
-
-
-def near_pairs(sequences: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
-    """All pairs ``a < b`` of a table of (``id``, ``sequence``) within ``max_edits`` of each other.
-
-    Collapse copies first, since every two of them form a pair, and store the table, since it is
-    read more than once.
-    """
-    length = F.length("sequence")
-    roles = F.explode(F.array(F.lit(False), F.lit(True)))
-    entries = _fingerprinted(sequences).withColumn("probes", roles)
-    shortest = F.when(F.col("probes"), length - max_edits).otherwise(length)
-    candidates = _candidates(_entries(entries, F.lit(max_edits), shortest, length), self_join=True)
-    pairs = _verified(candidates, sequences, sequences, max_edits=max_edits)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
-
-
-def pairs_within_percent(large: DataFrame, small: DataFrame, max_diff_pct: float) -> DataFrame:
-    """All pairs of an id ``a`` of ``large`` and ``b`` of ``small`` within a percent difference.
-
-    The edits allowed depend on the longer sequence, so a row takes part once for each number of
-    edits that it may be allowed with some partner.
-    """
-    if not 0 <= max_diff_pct < 100:
-        raise ValueError(f"max_diff_pct must be at least 0 and below 100, not {max_diff_pct}")
-    length, edits = F.length("sequence"), F.col("edits")
-    fewest, most = (
-        F.floor(length * max_diff_pct / base + ROUNDING_SLACK) for base in (100, 100 - max_diff_pct)
-    )
-    in_reach = small.where(length - fewest <= large.agg(F.max(length)).scalar())
-    both = large.withColumn("probes", F.lit(False)).union(in_reach.withColumn("probes", F.lit(True)))
-    rows = _fingerprinted(both).withColumn("edits", F.explode(F.sequence(fewest, most)))
-    leeway = F.when(F.col("probes"), edits).otherwise(0)
-    candidates = _candidates(_entries(rows, edits, length - leeway, length + leeway))
-    return _verified(candidates, large, small, max_diff_pct=max_diff_pct)
 
 
 def near_identical_pairs(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
@@ -83,126 +30,51 @@ def near_identical_pairs(samples: DataFrame, max_edits: int = NEAR_EDITS) -> Dat
 def match_against_backlog(
     backlog: DataFrame, samples: DataFrame, max_diff_pct: float = 1.0
 ) -> DataFrame:
-    """Each sample with the closest backlog sequence within ``max_diff_pct``, or nulls."""
-    samples = materialize(samples.select("seq_id", "sequence"))
-    stored, wanted = (
-        materialize(variants_of(table).select(F.col("variant_id").alias("id"), "sequence"))
-        for table in (backlog, samples)
-    )
-    pairs = pairs_within_percent(stored, wanted, max_diff_pct)
-    closest = keep_least(pairs, ["b"], ["diff_pct", "a"]).join(wanted, F.col("b") == F.col("id"))
-    matches = join_salted(samples, closest, ["sequence"], "left")
-    return matches.select(
-        F.col("seq_id").alias("sample_id"), F.col("a").alias("match_id"), "distance", "diff_pct"
-    )
-
-
-def _fingerprinted(sequences: DataFrame) -> DataFrame:
-    """Add the fingerprint, and as ``rest`` one byte per character, which is far cheaper to cut
-    than UTF-8. Characters that fall on the same byte can only add candidates."""
-    schema = StructType.fromDDL(", ".join(["rest binary", *(f"{c} bigint" for c in PRINT_COLUMNS)]))
+    """Each sample with the closest backlog sequence within ``max_diff_pct``, or nulls.
 
-    def fingerprint(column: pa.Array) -> pa.Array:
-        texts, (rows,) = encode(column)
-        folded = (texts.alphabet % 251).astype(np.uint8)[texts.codes].tobytes()
-        rests = [folded[start : start + n] for start, n in zip(texts.starts, texts.lengths)]
-        fields = [pa.array(rests, pa.binary()), *np.ascontiguousarray(parity_prints(texts).T)]
-        return pa.StructArray.from_arrays(fields, names=schema.names).take(rows)
-
-    found = spread(sequences).withColumn("found", text_udf(fingerprint, schema)("sequence"))
-    return found.select(*sequences.columns, "found.*")
-
-
-def _entries(rows: DataFrame, edits: Column, shortest: Column, longest: Column) -> DataFrame:
-    """Rows ready to be cut. One that ``probes`` meets those that do not and that are between
-    ``shortest`` and ``longest`` long."""
-    return rows.select(
-        "id",
-        "probes",
-        *PRINT_COLUMNS,
-        F.length("sequence").alias("length"),
-        edits.cast("int").alias("edits"),
-        edits.cast("bigint").alias("bucket"),
-        "rest",
-        F.greatest(shortest, F.lit(0)).cast("int").alias("shortest"),
-        longest.cast("int").alias("longest"),
-    )
-
-
-def _cut(entries: DataFrame) -> DataFrame:
-    """One row per segment that an entry offers or looks for, in that segment's bucket.
-
-    Segments are laid alternately from the two ends inwards. Some unchanged segment has at most as
-    many edits as segments between itself and its end, so it can have shifted by no more than that.
+    Common sequences have the most neighbours, but mostly an exact copy too, and are not searched.
     """
-    parts, width, start = F.col("edits") + 1, F.col("width"), F.col("start")
-    widths = F.sequence(*((F.col(bound) / parts).cast("int") for bound in ("shortest", "longest")))
-    depth = (F.col("part") / 2).cast("int")
-    leeway = F.when(F.col("probes"), depth).otherwise(0)
-    inset = depth * width + F.col("shift")
-    last_start = F.length("rest") - width
-    return (
-        entries.withColumn("width", F.explode(widths))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.least(parts - 1, parts * width))))
-        .withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
-        .where(inset <= last_start)
-        .withColumn("start", F.when(F.col("part") % 2 == 0, inset).otherwise(last_start - inset))
-        .withColumns(
-            {
-                "bucket": F.xxhash64("bucket", "part", F.substr("rest", start + 1, width)),
-                "rest": F.overlay("rest", F.lit(b""), start + 1, width),
-                "shortest": F.greatest("shortest", width * parts) - width,
-                "longest": F.least("longest", width * parts + parts - 1) - width,
-            }
-        )
-        .select(*entries.columns, "width")
+    samples = materialize(samples.select("seq_id", "sequence"))
+    stored = materialize(variants_of(backlog).drop("n_samples").toDF("id", "sequence"))
+    unseen = variants_of(samples).join(stored, "sequence", "left_anti")
+    unseen = materialize(unseen.select(F.col("variant_id").alias("id"), "sequence"))
+
+    pairs = pairs_within_percent(stored, unseen, max_diff_pct)
+    closest = keep_least(pairs, ["b"], ["diff_pct", "a"]).join(unseen.toDF("b", "sequence"), "b")
+    matches = closest.select("sequence", F.col("a").alias("match_id"), "distance", "diff_pct").union(
+        stored.select("sequence", "id", F.lit(0), F.lit(0.0))
     )
+    named = samples.withColumnRenamed("seq_id", "sample_id")
+    return join_salted(named, matches, ["sequence"], "left").drop("sequence")
 
 
-def _small_buckets(entries: DataFrame) -> DataFrame:
-    """Cut entries until no bucket is crowded, or its rows have no text left to tell them apart."""
-    settled = []
-    while True:
-        segments = _cut(materialize(entries))
-        crowded = Lookup(
-            segments.groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.count_if("probes").alias("n_probes"), F.max("width"))
-            .toDF("bucket", "n", "n_probes", "width")
-            .where((F.col("n") > MAX_BUCKET_ROWS) & (F.col("width") > 0))
-            .select("bucket", F.col("n_probes").between(1, F.col("n") - 1))
-        )
-        if crowded.n_keys == 0:
-            return reduce(DataFrame.unionByName, settled, segments.select(*entries.columns))
-        marked = crowded.attach(segments, "bucket", "has_pairs")
-        settled.append(marked.where(F.isnull("has_pairs")).select(*entries.columns))
-        entries = marked.where("has_pairs").select(*entries.columns)
+def nearest_earlier_samples(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
+    """Each sample with the closest, then latest, sample staged before it within ``max_edits``.
 
-
-def _candidates(entries: DataFrame, self_join: bool = False) -> DataFrame:
-    """Distinct pairs of ids that share a bucket and have close fingerprints."""
-    segments = _small_buckets(entries)
-    offered, sought = segments.where("NOT probes").alias("x"), segments.where("probes").alias("y")
-    flipped_bits = sum(
-        F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PRINT_COLUMNS
-    )
-    close = flipped_bits <= F.col("x.edits") * PRINT_BITS_PER_EDIT
-    if self_join:
-        close &= F.struct("x.length", "x.id") < F.struct("y.length", "y.id")
-    met = offered.hint("merge").join(sought, (F.col("x.bucket") == F.col("y.bucket")) & close)
-    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-
-
-def _verified(
-    candidates: DataFrame, left: DataFrame, right: DataFrame, **limits: float
-) -> DataFrame:
-    texts = candidates.join(left.select("id", "sequence").toDF("a", "text_a"), "a").join(
-        right.select("id", "sequence").toDF("b", "text_b"), "b"
-    )
-    # A generator keeps the filter from being pushed down, which would score each pair twice.
-    distance = F.explode(F.array(edit_distance_within("text_a", "text_b", **limits)))
-    difference = percent_difference(F.col("distance"), max_length("text_a", "text_b"))
-    return (
-        texts.withColumn("distance", distance)
-        .where(F.isnotnull("distance"))
-        .select("a", "b", "distance", difference.alias("diff_pct"))
+    A sighting is a sequence at one time. Each asks for the last earlier sighting of its own
+    sequence; only a sequence's first sighting also has to ask its neighbours. Questions and
+    sightings are then sorted into one timeline per sequence.
+    """
+    key = ["digest", "staged_at"]
+    rows = samples.dropna(subset="sequence").withColumn("digest", F.unhex(F.sha2("sequence", 256)))
+    first_sighting = F.struct(F.min("staged_at").alias("staged_at"), "digest").alias("id")
+    variants = rows.groupBy("digest", "sequence").agg(first_sighting).select("id", "sequence")
+    links = near_pairs(materialize(variants), max_edits)
+
+    sightings = rows.groupBy(*key).agg(F.min("seq_id").alias("seq_id"))
+    own = sightings.select(*key, F.col("digest").alias("asker"), F.lit(0).alias("distance"))
+    questions = own.union(links.select("a.digest", "b.staged_at", "b.digest", "distance"))
+    answers = sightings.select(*key, F.struct("staged_at", "seq_id").alias("earlier"))
+    timeline = materialize(questions.unionByName(answers, allowMissingColumns=True))
+    questions_first = ["staged_at", F.isnull("asker")]
+    answered = running(timeline, "digest", questions_first, "earlier", F.max).dropna()
+
+    age = F.col("staged_at") - F.col("earlier.staged_at")
+    offers = answered.drop("digest").withColumnRenamed("asker", "digest")
+    nearest = keep_least(offers, key, ["distance", age, "earlier.seq_id"])
+    return join_salted(rows.select("seq_id", *key), nearest, key, "left").select(
+        F.col("seq_id").alias("sample_id"),
+        F.col("earlier.seq_id").alias("earlier_id"),
+        "distance",
+        F.col("earlier.staged_at").alias("earlier_staged_at"),
     )

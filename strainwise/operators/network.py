@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.operators import graph
+from strainwise.operators.edit_join import near_pairs
 from strainwise.operators.matching import as_samples
 from strainwise.operators.measures import within_edits
-from strainwise.operators.neighbours import NEAR_EDITS, near_pairs
+from strainwise.operators.neighbours import NEAR_EDITS
 from strainwise.operators.panel import Panel
-from strainwise.operators.partitioning import Lookup, join_salted, keep_least, running
+from strainwise.operators.partitioning import Lookup, join_salted, keep_least
 from strainwise.operators.variants import variants_of
 from strainwise.storage import materialize
 
@@ -41,7 +42,8 @@ def single_linkage_clusters(samples: DataFrame, max_edits: int = NEAR_EDITS) ->
 def variant_network(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
     """The shortest set of links that keeps all linked variants connected."""
     links = _links(materialize(variants_of(samples)), max_edits)
-    return graph.minimum_spanning_forest(links).toDF("variant_a", "variant_b", "distance", "tree_id")
+    forest = graph.minimum_spanning_forest(links)
+    return forest.toDF("variant_a", "variant_b", "distance", "tree_id")
 
 
 def trails_from_panel(
@@ -76,37 +78,3 @@ def representatives(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFram
         F.coalesce("a.variant_id", "id.variant_id").alias("representative_id"),
         F.coalesce("distance", F.lit(0)).alias("distance"),
     )
-
-
-def nearest_earlier_samples(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
-    """Each sample with the closest, then latest, sample staged before it within ``max_edits``.
-
-    A sighting is a sequence at one time. Each asks for the last earlier sighting of its own
-    sequence; only a sequence's first sighting also has to ask its neighbours. Questions and
-    sightings are then sorted into one timeline per sequence.
-    """
-    rows = samples.where(F.isnotnull("sequence")).withColumn("id", F.unhex(F.sha2("sequence", 256)))
-    sightings = rows.groupBy("id", "staged_at").agg(F.min("seq_id").alias("seq_id"))
-    first_seen = F.struct(F.min("staged_at").alias("staged_at"), "id").alias("first_seen")
-    variants = rows.groupBy("id", "sequence").agg(first_seen)
-    links = near_pairs(
-        materialize(variants.select(F.col("first_seen").alias("id"), "sequence")), max_edits
-    )
-
-    own = sightings.select("id", "staged_at", F.col("id").alias("asker"), F.lit(0).alias("distance"))
-    questions = own.union(links.select("a.id", "b.staged_at", "b.id", "distance"))
-    answers = sightings.select("id", "staged_at", F.struct("staged_at", "seq_id").alias("earlier"))
-    timeline = questions.unionByName(answers, allowMissingColumns=True)
-    questions_first = ["staged_at", F.isnull("asker")]
-    answered = running(materialize(timeline), "id", questions_first, "earlier", F.max).dropna()
-
-    age = F.col("staged_at") - F.col("earlier.staged_at")
-    nearest = keep_least(answered, ["asker", "staged_at"], ["distance", age, "earlier.seq_id"])
-    nearest = nearest.select(F.col("asker").alias("id"), "staged_at", "distance", "earlier")
-    key = ["id", "staged_at"]
-    return join_salted(rows.select("seq_id", *key), nearest, key, "left").select(
-        F.col("seq_id").alias("sample_id"),
-        F.col("earlier.seq_id").alias("earlier_id"),
-        "distance",
-        F.col("earlier.staged_at").alias("earlier_staged_at"),
-    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from strainwise.functions.batches import text_udf
+from strainwise.functions.batches import evaluated_once, text_udf
 from strainwise.kernels.texts import Texts, encode
 from strainwise.operators.measures import WHOLE, Measure
 from strainwise.operators.partitioning import join_salted, shuffle_width, spread
@@ -57,7 +57,7 @@ class Panel:
         if self._shipped is None:
             best = F.min(best).over(Window.partitionBy(*samples.columns))
         return (
-            rows.select(*samples.columns, F.explode(F.array(scores)).alias(SCORES))
+            rows.select(*samples.columns, evaluated_once(scores).alias(SCORES))
             .withColumn("_best", best)
             .withColumn(SCORES, F.explode(SCORES))
             .withColumn(mark_best, F.col(SCORES) == F.col("_best"))
@@ -76,7 +76,7 @@ class Panel:
     def ranked(self, samples: DataFrame, keep: int, measure: Measure = WHOLE) -> DataFrame:
         """Each sample with ``ranking``, the scores of its ``keep`` best knowns in order."""
         rows, shortlist = self._shortlist(samples.where(F.isnotnull("sequence")), measure, keep)
-        return rows.select(*samples.columns, F.explode(F.array(shortlist)).alias("ranking"))
+        return rows.select(*samples.columns, evaluated_once(shortlist).alias("ranking"))
 
     def join(self, rows: DataFrame, derived: DataFrame, on: str) -> DataFrame:
         """Join rows with a table that is about as large as this panel."""

@@ -64,7 +64,7 @@ def match_files_against_backlog(spark: SparkSession, data_dir: str) -> DataFrame
 
 def nearest_earlier_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest sample staged before each sample: a lead to its source, or to carry-over."""
-    return network.nearest_earlier_samples(_backlog(spark, data_dir))
+    return neighbours.nearest_earlier_samples(_backlog(spark, data_dir))
 
 
 NEAREST_EARLIER_SQL = f"""

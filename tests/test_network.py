@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from strainwise.operators import graph, nearest, neighbours, partitioning
+from strainwise.operators import edit_join, graph, nearest, partitioning
 from strainwise.plans import network, shared_sql
 from strainwise.sources.tables import read_table
 from tests import brute_force
@@ -40,6 +41,15 @@ def close_relatives(seed: int, length: int, size: int, alphabet: str = "ACGT") -
     return {f"{seed}-{number}": text for number, text in enumerate(dict.fromkeys(members))}
 
 
+def barcoded(size: int) -> dict[str, str]:
+    """A family that varies in one short stretch, and a few strays that differ elsewhere too."""
+    rng = random.Random(5)
+    head, tail = random_bases(rng, 110), random_bases(rng, 90)
+    members = [head + random_bases(rng, rng.randint(8, 9)) + tail for _ in range(size)]
+    members += [mutated(rng, member, 2) for member in members[:6]]
+    return {f"tag-{number}": text for number, text in enumerate(dict.fromkeys(members))}
+
+
 def tangled_edges() -> list[tuple[str, str, int]]:
     """A long chain in order of its names, a hub, a dense knot and scattered pairs."""
     rng = random.Random(4)
@@ -100,18 +110,26 @@ def test_files_against_the_backlog(spark, data_dir):
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
 def test_crowded_buckets_lose_no_pair(spark, monkeypatch, max_edits):
-    monkeypatch.setattr(neighbours, "MAX_BUCKET_ROWS", 40)
-    texts = close_relatives(1, 60, 150) | close_relatives(2, 5, 80) | close_relatives(3, 30, 80, "Aé")
-    pairs = neighbours.near_pairs(sequences(spark, texts).toDF("id", "sequence"), max_edits)
+    monkeypatch.setattr(edit_join, "MAX_BUCKET_ROWS", 40)
+    texts = close_relatives(1, 60, 150) | close_relatives(2, 5, 80)
+    texts |= close_relatives(3, 30, 80, "Aé") | barcoded(120)
+    pairs = edit_join.near_pairs(sequences(spark, texts).toDF("id", "sequence"), max_edits)
     assert_rows(pairs, brute_force.links(texts, max_edits))
 
 
+def test_a_short_variable_stretch_is_found_in_few_cuts(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "MAX_BUCKET_ROWS", 150)
+    monkeypatch.setattr(edit_join, "materialize", stored := Mock(wraps=edit_join.materialize))
+    pairs = edit_join.near_pairs(sequences(spark, barcoded(200)).toDF("id", "sequence"), 2)
+    assert_rows(pairs, brute_force.links(barcoded(200)))
+    assert stored.call_count <= 3
+
+
 @pytest.mark.parametrize("max_diff_pct", [0, 1, 2.5])
 def test_percent_join_at_the_lengths_where_the_limit_steps(spark, monkeypatch, max_diff_pct):
-    monkeypatch.setattr(neighbours, "MAX_BUCKET_ROWS", 30)
+    monkeypatch.setattr(edit_join, "MAX_BUCKET_ROWS", 30)
     families = [close_relatives(length, length, 36) for length in (1, 40, 99, 199, 299)]
-    sides = [[list(family.items())[start:end] for family in families] for start, end in
-             ((0, 24), (18, 36))]
+    sides = [[list(f.items())[part] for f in families] for part in (slice(24), slice(18, None))]
     expected = [
         (a, b, brute_force.distance(x, y), brute_force.diff_pct(x, y))
         for large, small in zip(*sides)
@@ -120,7 +138,7 @@ def test_percent_join_at_the_lengths_where_the_limit_steps(spark, monkeypatch, m
         if brute_force.diff_pct(x, y) <= max_diff_pct
     ]
     tables = [frame(spark, sum(side, []), "id string, sequence string") for side in sides]
-    assert_rows(neighbours.pairs_within_percent(*tables, max_diff_pct), expected)
+    assert_rows(edit_join.pairs_within_percent(*tables, max_diff_pct), expected)
 
 
 def test_forest_over_many_chunks(spark, small_chunks):
