@@ -15,9 +15,11 @@ from strainwise.streaming.sinks import Pace
 
 JOBS = (
     comparison.classify_directories,
+    comparison.classify_records,
     comparison.find_closest_samples,
     comparison.check_panel,
     comparison.classify_store,
+    comparison.fit_panel_model,
     comparison.update_panel,
     comparison.export_groups,
     staging.stage_sequences,

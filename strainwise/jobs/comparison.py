@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from strainwise.functions.text import wrap_lines
 from strainwise.jobs.staging import load_sequences
+from strainwise.ml.panel_model import PanelClassifier
 from strainwise.operators import matching
+from strainwise.operators.sequence_files import split_records
+from strainwise.sources.files import scan_files
 from strainwise.sources.results import SnapshotTable
 from strainwise.sources.staged import read_staged
 from strainwise.sources.tables import KNOWNS
@@ -25,6 +28,16 @@ def classify_directories(
     return SnapshotTable(spark, f"{output}/matches").replace(matches)
 
 
+def classify_records(
+    spark: SparkSession, known_dir: str, sample_dir: str, output: str
+) -> DataFrame:
+    """Like ``classify_directories``, but for each record of a file, named by its header."""
+    knowns = load_sequences(spark, known_dir, f"{output}/skipped_knowns")
+    records = split_records(scan_files(spark, sample_dir)).withColumnRenamed("record_id", "seq_id")
+    matches = matching.classify(knowns, records, "file_name", "record_no")
+    return SnapshotTable(spark, f"{output}/matches").replace(matches)
+
+
 def find_closest_samples(
     spark: SparkSession, known_dir: str, sample_dir: str, reports: str | None = None
 ) -> DataFrame:
@@ -41,11 +54,19 @@ def check_panel(spark: SparkSession, known_dir: str) -> DataFrame:
 
 
 def classify_store(spark: SparkSession, knowns: str, store: str, output: str) -> DataFrame:
-    """Name the most similar staged known for each staged gene or genome, in the table ``output``."""
+    """Name the most similar known for each staged gene or genome, in the table ``output``."""
     matches = matching.classify(read_staged(spark, knowns), read_staged(spark, store))
     return SnapshotTable(spark, output).replace(matches)
 
 
+def fit_panel_model(spark: SparkSession, knowns: str, model: str) -> DataFrame:
+    """Fit a ``PanelModel`` on staged knowns and save it, if it passes its self-test."""
+    fitted = PanelClassifier().fit(read_staged(spark, knowns))
+    fitted.self_test()
+    fitted.save(model)
+    return fitted.panel.knowns
+
+
 def update_panel(
     spark: SparkSession, knowns: str, release_dir: str, store: str, output: str
 ) -> DataFrame:
@@ -66,7 +87,8 @@ def export_groups(spark: SparkSession, knowns: str, store: str, output: str) ->
     header = F.concat(F.lit(">"), "sample_id", F.lit(" "), "known_id")
     lines = F.concat_ws("\n", header, wrap_lines("sequence")).alias("lines")
     records = materialize(matches.select("sample_id", "known_id", lines))
-    SnapshotTable(spark, output).commit(records.drop("sample_id").write.partitionBy("known_id").text)
+    by_group = records.drop("sample_id").write.partitionBy("known_id")
+    SnapshotTable(spark, output).commit(by_group.text)
     return records.select("sample_id", "known_id", F.concat("lines", F.lit("\n")).alias("record"))
 
 

@@ -50,7 +50,11 @@ def _after_one_edit(reach: np.ndarray) -> np.ndarray:
 
 
 def _shared_run(
-    codes: np.ndarray, windows: list[np.ndarray], here: np.ndarray, there: np.ndarray, room: np.ndarray
+    codes: np.ndarray,
+    windows: list[np.ndarray],
+    here: np.ndarray,
+    there: np.ndarray,
+    room: np.ndarray,
 ) -> np.ndarray:
     """How many codes agree from two offsets on, up to ``room``. Most runs end at once, so the few
     that go on are compared in ever wider windows."""

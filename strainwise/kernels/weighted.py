@@ -1,8 +1,8 @@
 """Edit costs with separate prices for insertion, deletion and substitution.
 
 Deleting one text and inserting the other costs a known amount; each aligned pair of characters
-saves part of it. The greatest saving is found antidiagonal by antidiagonal. Only differences between
-neighbouring cells are kept, which fit a byte (Suzuki and Kasahara, BMC Bioinformatics 2018).
+saves part of it. The greatest saving is found antidiagonal by antidiagonal. Only differences
+between neighbouring cells are kept, which usually fit a byte (Suzuki and Kasahara, 2018).
 """
 
 from __future__ import annotations

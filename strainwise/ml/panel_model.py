@@ -65,10 +65,3 @@ class PanelModelReader(MLReader):
     def load(self, path: str) -> PanelModel:
         reader = self.sparkSession.read.schema("known_id string, sequence string")
         return PanelModel(Panel(reader.parquet(f"{path}/knowns")))
-
-
-def save_panel_model(knowns: DataFrame, path: str) -> None:
-    """Fit a model on the knowns and save it, provided that it passes its self-test."""
-    model = PanelClassifier().fit(knowns)
-    model.self_test()
-    model.save(path)

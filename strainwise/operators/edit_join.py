@@ -109,14 +109,14 @@ def _cut(entries: DataFrame) -> DataFrame:
     """
     parts, part, width = F.col("edits") + 1, F.col("part"), F.col("width")
     margins, from_left, depth = F.col("head") + F.col("tail"), part % 2 == 0, F.shiftright(part, 1)
-    narrowest, widest = ((F.col(end) - margins) / parts for end in ("shortest", "longest"))
+    widths = (((F.col(end) - margins) / parts).cast("int") for end in ("shortest", "longest"))
     leeway = F.when(F.col("seeks"), depth).otherwise(0)
     margin = F.when(from_left, F.col("head")).otherwise(F.col("tail"))
     inset = F.when(depth > 0, margin + depth * width + F.col("shift")).otherwise(0)
     size, start = F.col("size"), F.col("start")
     last_start = F.length("rest") - size
     return (
-        entries.withColumn("width", F.explode(F.sequence(narrowest.cast("int"), widest.cast("int"))))
+        entries.withColumn("width", F.explode(F.sequence(*widths)))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.least(parts - 1, parts * width))))
         .withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
         .withColumn("size", F.when(depth > 0, width).otherwise(margin + width))
@@ -154,7 +154,8 @@ def _with_margins(entries: DataFrame) -> DataFrame:
 
     def uniform_length(limit: Column, from_left: bool) -> Column:
         def is_uniform(n: Column) -> Column:
-            ends = F.transform("witnesses", lambda text: F.substring(text, 1 if from_left else -n, n))
+            start = 1 if from_left else -n
+            ends = F.transform("witnesses", lambda text: F.substring(text, start, n))
             return F.size(F.array_distinct(ends)) <= MAX_UNIFORM_FORMS
 
         lengths = F.sequence(F.lit(0), limit, F.shiftright(limit, 8) + 1)

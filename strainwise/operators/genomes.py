@@ -1,8 +1,8 @@
-"""Whole genomes: where genes lie, which substitutions they carry and who descends from whom."""
+"""Whole genomes: where genes lie, how alike they are and which substitutions they carry."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.functions.bases import BASES, is_cleanly_read, kmer_code, kmer_codes
@@ -10,16 +10,11 @@ from strainwise.functions.text import ascii_upper
 from strainwise.operators import measures
 from strainwise.operators.matching import as_samples
 from strainwise.operators.panel import Panel
-from strainwise.operators.partitioning import Lookup, keep_least, spread, with_group_values
-from strainwise.operators.surveillance import earliest_known, latest_known
-from strainwise.storage import materialize
+from strainwise.operators.partitioning import spread
+from strainwise.operators.surveillance import earliest_known
 
 FLANK = 10
 WINDOW = 2 * FLANK + 1
-# A genome with fewer readable windows than this share of the root's is never made an ancestor.
-COMPLETE_SHARE = 0.9
-# Relatives are sought through shared runs of this many neighbouring substitutions.
-HAPLOTYPE_LENGTHS = (1, 4, 16)
 
 
 def locate_genes(genes: DataFrame, genomes: DataFrame) -> DataFrame:
@@ -41,7 +36,7 @@ def sketch_similarity(
     return pairs.select("sample_id", "known_id", "jaccard")
 
 
-def _altered_windows(root: DataFrame) -> DataFrame:
+def altered_windows(root: DataFrame) -> DataFrame:
     """Every possible substitution in the root, with the ``code`` of the window that shows it."""
     windows = F.regexp_extract_all("sequence", F.lit(f"(?s)(?=(.{{{WINDOW}}}))."), 1)
     return (
@@ -75,109 +70,5 @@ def recurrent_substitutions(
         .where(F.col("n_genomes") >= min_genomes)
     )
     share = 100 * F.col("n_genomes") / sequences.agg(F.count("*")).scalar()
-    changes = _altered_windows(earliest_known(knowns)).join(carriers, "code")
+    changes = altered_windows(earliest_known(knowns)).join(carriers, "code")
     return changes.drop("code").withColumn("share_pct", share)
-
-
-def descent_tree(knowns: DataFrame, genomes: DataFrame) -> DataFrame:
-    """A tree of descent over all known and sample genomes, rooted at the earliest known.
-
-    Genomes are compared by their substitutions from the root, so trimmed ends and uncalled bases
-    are not taken for evolution. The least mutated complete carrier of a haplotype is its founder.
-    A genome descends from the root or from a founder of one of its haplotypes, whichever differs
-    from it in the fewest substitutions. A founder is always less mutated, so there are no cycles.
-
-    ``ancestors`` leads from the root to the parent, and ``leads_to_late`` marks the line from the
-    root to the latest known. Without a dated known there are no rows.
-    """
-    root = earliest_known(knowns)
-    profiles = materialize(_substitution_profiles(root, knowns, genomes))
-    branches = materialize(_branches(profiles))
-    lines = _lines_of_descent(branches.select("node", "parent"))
-    tree = profiles.join(branches, "node", "left").join(lines, "node", "left")
-    tree = tree.withColumn("ancestors", F.coalesce("ancestors", F.slice(F.array("node"), 1, 0)))
-
-    late = tree.join(latest_known(knowns).select(_node("known")), "node")
-    late_line = late.select(F.array_append("ancestors", F.col("node"))).limit(1).scalar()
-    return tree.select(
-        "node.seq_id",
-        "node.source",
-        F.col("parent.seq_id").alias("parent_id"),
-        F.col("parent.source").alias("parent_source"),
-        F.size("ancestors").alias("depth"),
-        F.size("changes").alias("n_substitutions"),
-        "n_gained",
-        "n_lost",
-        "is_complete",
-        F.array_contains(late_line, F.col("node")).alias("leads_to_late"),
-        F.col("ancestors.seq_id").alias("ancestors"),
-    )
-
-
-def _node(source: str) -> Column:
-    return F.struct(F.lit(source).alias("source"), "seq_id").alias("node")
-
-
-def _substitution_profiles(root: DataFrame, knowns: DataFrame, genomes: DataFrame) -> DataFrame:
-    """Each genome's ``changes`` from the root in order of position, one number to a change."""
-    change = F.col("position") * 4 + F.position("sample_base", F.lit(BASES))
-    shown_by = Lookup(_altered_windows(root).groupBy("code").agg(F.min(change)))
-    everything = knowns.select(_node("known"), "sequence").union(
-        genomes.select(_node("sample"), "sequence")
-    )
-    codes = F.explode_outer(kmer_codes(ascii_upper(F.col("sequence")), WINDOW))
-    windows = spread(everything.dropna()).select("node", codes.alias("code"))
-    profiles = (
-        shown_by.attach(windows, "code", "change")
-        .groupBy("node", "change")
-        .agg(F.count("code").alias("n_windows"))
-        .groupBy("node")
-        .agg(F.sum("n_windows"), F.sort_array(F.collect_list("change")))
-        .toDF("node", "n_windows", "changes")
-    )
-    root_windows = root.select(F.length("sequence") - WINDOW + 1).scalar()
-    return profiles.select(
-        "node",
-        "changes",
-        (F.col("n_windows") >= COMPLETE_SHARE * root_windows).alias("is_complete"),
-        root.select(_node("known")).scalar().alias("root"),
-    ).where(F.isnotnull("root"))
-
-
-def _branches(profiles: DataFrame) -> DataFrame:
-    """Every node but the root with its ``parent`` and the substitutions gained and lost since."""
-    seniority = F.struct(F.size("changes").alias("n_changes"), "node")
-    carried = (
-        profiles.select("*", F.posexplode("changes").alias("index", "change"))
-        .withColumn("length", F.explode(F.lit(list(HAPLOTYPE_LENGTHS))))
-        .select(
-            "node",
-            F.when(F.col("is_complete"), seniority).alias("seniority"),
-            F.xxhash64(F.slice("changes", F.col("index") + 1, "length")).alias("haplotype"),
-        )
-    )
-    founded = with_group_values(carried, ["haplotype"], parent=F.min("seniority")["node"])
-    options = founded.select("node", "parent").union(profiles.select("node", "root"))
-    options = materialize(options.where("node != parent").distinct())
-
-    founders = profiles.join(options.select(F.col("parent").alias("node")).distinct(), "node")
-    inherited = Lookup(founders.select("node", "changes")).attach(options, "parent", "inherited")
-    compared = inherited.join(profiles, "node").select(
-        "node",
-        "parent",
-        F.size(F.array_except("changes", "inherited")).alias("n_gained"),
-        F.size(F.array_except("inherited", "changes")).alias("n_lost"),
-    )
-    order = [F.col("n_gained") + F.col("n_lost"), "n_lost", "parent"]
-    return keep_least(compared, ["node"], order)
-
-
-def _lines_of_descent(parents: DataFrame) -> DataFrame:
-    """Each node's ``ancestors`` from the root down. Every pass doubles the known part of a line."""
-    lines = Lookup(parents.select("node", F.array("parent")))
-    while True:
-        eldest = lines.table.withColumn("eldest", F.get("value", 0))
-        longer = lines.attach(eldest, "eldest", "above")
-        if longer.where(F.isnotnull("above")).isEmpty():
-            return lines.table.toDF("node", "ancestors")
-        lines = Lookup(longer.select("key", F.coalesce(F.concat("above", "value"), "value")))

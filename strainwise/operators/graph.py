@@ -104,6 +104,20 @@ def outranked_nodes(edges: DataFrame) -> DataFrame:
         edges = materialize(undecided.select(*edges.columns))
 
 
+def ancestor_lines(parents: DataFrame) -> DataFrame:
+    """The ``ancestors``, root first, of each ``node`` that has a ``parent`` in a forest.
+
+    Every pass doubles the part of a line that is known.
+    """
+    lines = Lookup(parents.select("node", F.array("parent")))
+    while True:
+        eldest = lines.table.withColumn("eldest", F.get("value", 0))
+        longer = lines.attach(eldest, "eldest", "above")
+        if longer.where(F.isnotnull("above")).isEmpty():
+            return lines.table.toDF("node", "ancestors")
+        lines = Lookup(longer.select("key", F.coalesce(F.concat("above", "value"), "value")))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return edges.select(F.inline(ends), *edges.drop("a", "b").columns)
@@ -160,7 +174,7 @@ def _local_roots(edges: list[tuple]) -> Iterator[tuple]:
 def _cluster_paths(edges: DataFrame) -> DataFrame:
     """Each node's ``path`` of ever smaller connected clusters, from its component down.
 
-    Each chunk contracts what it sees connected into a root drawn by lot. A node that several chunks
+    Each chunk collapses what it sees connected into a root drawn by lot. A node that several chunks
     saw links their roots, and these links are the next, smaller graph (Bögeholz et al., ICDE 2020).
     """
     levels, edges = [], edges.select("a", "b")

@@ -97,7 +97,7 @@ def classify_approximately(
 def classify_either_strand(knowns: DataFrame, samples: DataFrame) -> DataFrame:
     """Classify DNA and RNA of any case, on whichever strand fits better.
 
-    Turning both sequences round keeps their distance, so the knowns are turned, not the samples.
+    Flipping both sequences keeps their distance, so the knowns are flipped, not the samples.
     """
     dna = as_dna(F.col("sequence"))
     strands = F.create_map(F.lit("forward"), dna, F.lit("reverse"), reverse_complement(dna))

@@ -62,7 +62,7 @@ WHOLE = Measure("diff_pct double, distance bigint, max_len bigint", _whole_score
 
 
 def nearly_best(tolerance_pct: float) -> Measure:
-    """``WHOLE``, but a known is scored only if it might win by at least ``tolerance_pct`` points."""
+    """``WHOLE``, but a known is scored only if it might win by ``tolerance_pct`` points."""
 
     def floor(texts: Texts, knowns: np.ndarray, samples: np.ndarray) -> np.ndarray:
         return _whole_floor(texts, knowns, samples) + tolerance_pct * (knowns != samples[:, None])

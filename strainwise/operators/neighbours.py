@@ -41,9 +41,8 @@ def match_against_backlog(
 
     pairs = pairs_within_percent(stored, unseen, max_diff_pct)
     closest = keep_least(pairs, ["b"], ["diff_pct", "a"]).join(unseen.toDF("b", "sequence"), "b")
-    matches = closest.select("sequence", F.col("a").alias("match_id"), "distance", "diff_pct").union(
-        stored.select("sequence", "id", F.lit(0), F.lit(0.0))
-    )
+    near = closest.select("sequence", F.col("a").alias("match_id"), "distance", "diff_pct")
+    matches = near.union(stored.select("sequence", "id", F.lit(0), F.lit(0.0)))
     named = samples.withColumnRenamed("seq_id", "sample_id")
     return join_salted(named, matches, ["sequence"], "left").drop("sequence")
 

@@ -58,15 +58,15 @@ def monthly_diversity(samples: DataFrame, k: int = 21) -> DataFrame:
     """
     month = F.trunc(F.to_date("staged_at"), "month").alias("month_start")
     dated = spread(samples.where(F.isnotnull("sequence")).select(month, "sequence"))
-    kmers = dated.withColumn("digest", F.xxhash64("sequence")).select(
-        "month_start", "digest", F.posexplode_outer(kmer_codes("sequence", k)).alias("index", "code")
-    )
+    codes = F.posexplode_outer(kmer_codes("sequence", k)).alias("index", "code")
+    kmers = dated.withColumn("digest", F.xxhash64("sequence")).select("*", codes)
     once_per_sample = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("digest"))
     months = kmers.groupBy("month_start").agg(
         F.count(once_per_sample).alias("n_samples"),
         F.hll_sketch_agg(once_per_sample, SKETCH_BITS).alias("sequences"),
         F.hll_sketch_agg("code", SKETCH_BITS).alias("kmers"),
     )
+    # This window has no partitions, but it sees only one row per calendar month.
     kmers_so_far = F.hll_union_agg("kmers").over(Window.orderBy("month_start"))
     return months.select(
         "month_start",

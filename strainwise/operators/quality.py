@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from strainwise.functions.bases import BASES, IUPAC_CODES
 from strainwise.functions.text import ascii_upper, count_characters
 from strainwise.operators.matching import MATCH_WITHIN_PCT, as_samples
+from strainwise.operators.measures import PARTIAL
 from strainwise.operators.panel import Panel
-from strainwise.operators.partitioning import with_group_values
+from strainwise.operators.partitioning import keep_least, with_group_values
 from strainwise.storage import materialize
 
 AMBIGUITY_CODES = "".join(code for code, bases in IUPAC_CODES.items() if len(bases) in (2, 3))
@@ -62,3 +63,47 @@ def unmatched_samples(
         F.length(F.regexp_replace("sequence", f"[{BASES}]+", "")).cast("bigint").alias("n_unclear"),
         "n_copies",
     )
+
+
+def mixed_samples(
+    knowns: DataFrame,
+    samples: DataFrame,
+    min_edits_saved: int = 4,
+    n_stretches: int = 4,
+    within_pct: float = 2 * MATCH_WITHIN_PCT,
+) -> DataFrame:
+    """Samples whose two parts follow different knowns: recombinants, or chimeric reads.
+
+    A sample is broken between any two of ``n_stretches`` equal stretches, and each part is fitted
+    to its own best known. It is listed if the best break saves enough edits over a single known
+    and leaves it ``within_pct`` of the two, since any break flatters an unrelated sequence.
+    """
+    panel = Panel.of(knowns.where(F.col("sequence") != ""))
+    whole = panel.best(as_samples(samples).where(F.length("sequence") >= n_stretches), PARTIAL)
+    rows = (
+        whole.where(F.col("distance") >= min_edits_saved)
+        .withColumn("n_left", F.explode(F.lit(list(range(1, n_stretches)))))
+        .select(
+            "sample_id",
+            F.col("sequence").alias("whole"),
+            F.col("distance").alias("distance_to_one"),
+            (F.length("sequence") * F.col("n_left") / n_stretches).cast("int").alias("break_after"),
+        )
+    )
+    parts = F.left("whole", "break_after"), F.substr("whole", F.col("break_after") + 1)
+    for side, part in zip(("left", "right"), parts):
+        fit = [F.col(name).alias(f"{side}_{name}") for name in ("known_id", "distance")]
+        rows = panel.best(rows.withColumn("sequence", part), PARTIAL).select(*rows.columns, *fit)
+
+    distance_to_two = (F.col("left_distance") + F.col("right_distance")).alias("distance_to_two")
+    explained = rows.where(100 * distance_to_two <= within_pct * F.length("whole"))
+    breaks = explained.where("left_known_id != right_known_id").select(
+        "sample_id",
+        "left_known_id",
+        "right_known_id",
+        "break_after",
+        "distance_to_one",
+        distance_to_two,
+    )
+    pays = F.col("distance_to_one") - F.col("distance_to_two") >= min_edits_saved
+    return keep_least(breaks.where(pays), ["sample_id"], ["distance_to_two", "break_after"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strainwise.jobs import comparison
-from strainwise.operators import genomes
+from strainwise.operators import genomes, phylogeny
 from strainwise.plans import shared_sql as sql
 from strainwise.sources.tables import read_tables, table_paths
 from strainwise.storage import scratch_folder
@@ -56,5 +56,5 @@ GROUP BY position, sample_base, known_base HAVING n_genomes >= 2
 
 
 def genome_phylogeny(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tree of descent over all genomes, from the early known through samples to the late one."""
-    return genomes.descent_tree(*read_tables(spark, data_dir, *GENOMES))
+    """A tree of descent over all genomes, with the line from the early to the late known."""
+    return phylogeny.descent_tree(*read_tables(spark, data_dir, *GENOMES))

@@ -36,7 +36,8 @@ def top_samples_per_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_SAMPLES_SQL = f"""
-SELECT known_id, row_number() OVER (PARTITION BY known_id ORDER BY diff_pct, sample_id)::INT AS rank,
+SELECT known_id,
+    row_number() OVER (PARTITION BY known_id ORDER BY diff_pct, sample_id)::INT AS rank,
     sample_id, distance, diff_pct
 FROM {sql.pairs()} QUALIFY rank <= 10
 """

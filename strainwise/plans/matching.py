@@ -8,6 +8,7 @@ from strainwise.functions.distance import EditCosts
 from strainwise.jobs import comparison
 from strainwise.operators import alignment, lines, matching, quality
 from strainwise.plans import shared_sql as sql
+from strainwise.plans.staging import FILE_RECORDS_SQL
 from strainwise.sources.tables import read_tables, table_path, table_paths
 from strainwise.storage import scratch_folder
 
@@ -42,6 +43,20 @@ FROM {sql.first_per("known_id", "diff_pct, sample_id", sql.pairs(KNOWN_FILES, SA
 """
 
 
+def classify_bundled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known file for every record of the sample files, bundled ones included."""
+    directories = table_paths(data_dir, "known_files", "sample_files")
+    return comparison.classify_records(spark, *directories, scratch_folder(spark))
+
+
+RECORD_MATCHES_SQL = f"""
+WITH bundled AS (SELECT *, record_id AS seq_id FROM ({FILE_RECORDS_SQL})),
+pair AS {sql.pairs(KNOWN_FILES, "bundled")}
+SELECT sample_id, known_id, {sql.SCORES}, file_name, record_no
+FROM {sql.first_per("file_name, record_no", "diff_pct, known_id", "pair")}
+"""
+
+
 def panel_self_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the known files are. Fails if one is not 100% similar to itself."""
     return comparison.check_panel(spark, table_path(data_dir, "known_files"))
@@ -78,7 +93,7 @@ SELECT known_id, sample_id, line_no, {sql.SCORES} FROM {sql.scored("facing", "kn
 
 
 def weighted_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair's cost at 2 per insertion, 3 per deletion and 4 per substitution, and its indels."""
+    """Every pair's cost at 2, 3 and 4 per insertion, deletion and substitution, and its indels."""
     costs = EditCosts(insertion=2, deletion=3, substitution=4)
     return matching.compare_weighted(*genes_and_samples(spark, data_dir), costs)
 
@@ -141,6 +156,11 @@ WHERE seq_id NOT IN (SELECT sample_id FROM {sql.pairs()} WHERE 20 * distance <=
 """
 
 
+def mixed_lineage_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose start follows one known and whose end another: recombinants or chimeras."""
+    return quality.mixed_samples(*genes_and_samples(spark, data_dir))
+
+
 def edits_to_closest_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The substitutions, insertions and deletions between each sample and its closest known."""
     return alignment.edits_to_closest_known(*genes_and_samples(spark, data_dir))

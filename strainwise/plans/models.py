@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from strainwise.jobs.comparison import fit_panel_model
 from strainwise.ml import training
-from strainwise.ml.panel_model import PanelModel, save_panel_model
+from strainwise.ml.panel_model import PanelModel
 from strainwise.ml.scoring import scoring_pipeline
 from strainwise.operators.matching import as_samples
 from strainwise.operators.revisions import with_staged_sequence
 from strainwise.plans import shared_sql as sql
-from strainwise.plans.matching import genes_and_samples
-from strainwise.sources.tables import read_tables
+from strainwise.sources.tables import read_table, read_tables, table_path
 from strainwise.storage import scratch_folder
 
 
 def panel_model_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with the closest known that a saved and reloaded panel model gives it."""
-    (knowns, samples), path = genes_and_samples(spark, data_dir), f"{scratch_folder(spark)}/model"
-    save_panel_model(knowns, path)
-    rows = as_samples(samples, "instrument_id", "staged_at")
+    path = f"{scratch_folder(spark)}/model"
+    fit_panel_model(spark, table_path(data_dir, "known_genes"), path)
+    rows = as_samples(read_table(spark, data_dir, "staged_samples"), "instrument_id", "staged_at")
     return PanelModel.load(path).transform(rows).drop("sequence")
 
 
@@ -48,7 +48,7 @@ FROM {sql.scored("revision", "staged", "sequence")}
 
 
 def learn_lineage_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lineage for every sample, learned from laboratory labels and so not limited to the panel."""
+    """A lineage for every sample, learned from laboratory labels, so not limited to the panel."""
     tables = read_tables(spark, data_dir, "staged_samples", "sample_metadata")
     return training.learn_lineages(*tables, f"{scratch_folder(spark)}/model").predictions
 

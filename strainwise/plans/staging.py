@@ -99,7 +99,8 @@ def split_multi_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_RECORDS_SQL = rf"""
 WITH line AS (
-    SELECT file_name, generate_subscripts([header] || body, 1) AS n, unnest([header] || body) AS text
+    SELECT file_name, generate_subscripts([header] || body, 1) AS n,
+        unnest([header] || body) AS text
     FROM {sql.readable_files("sample_files")}
 ), numbered AS (
     SELECT *, sum((text LIKE '>%')::INT) OVER (PARTITION BY file_name ORDER BY n)::INT AS record_no

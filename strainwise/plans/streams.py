@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainwise.ml.panel_model import save_panel_model
+from strainwise.jobs.comparison import fit_panel_model
 from strainwise.plans import shared_sql as sql
-from strainwise.sources.tables import read_table, table_path, table_paths
+from strainwise.sources.tables import table_path, table_paths
 from strainwise.storage import scratch_folder
 from strainwise.streaming import matches, monitoring, sequencer
 from strainwise.streaming.sinks import Pace, RunningStream
@@ -47,15 +47,16 @@ def stream_stage_sequencer_files(spark: SparkSession, data_dir: str) -> DataFram
 
 
 NEWEST_DELIVERIES_SQL = f"""
+WITH delivery AS {sql.file_sequences("sample_files")}
 SELECT seq_id, file_name, modified_at, header, sequence
-FROM {sql.first_per("seq_id", "modified_at DESC, file_name DESC", sql.file_sequences("sample_files"))}
+FROM {sql.first_per("seq_id", "modified_at DESC, file_name DESC", "delivery")}
 """
 
 
 def stream_panel_model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that a model fitted on the known genes gives to streaming samples."""
     work, store = scratch_folder(spark), table_path(data_dir, "staged_samples")
-    save_panel_model(read_table(spark, data_dir, "known_genes"), f"{work}/model")
+    fit_panel_model(spark, table_path(data_dir, "known_genes"), f"{work}/model")
     return matches.apply_panel_model(spark, f"{work}/model", store, work, CATCH_UP).wait()
 
 

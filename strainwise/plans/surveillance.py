@@ -42,7 +42,8 @@ def late_strain_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TAKEOVER_SQL = f"""
-SELECT *, bool_and(n_late > n_early) OVER (PARTITION BY location ORDER BY month_start DESC) taken_over
+SELECT *,
+    bool_and(n_late > n_early) OVER (PARTITION BY location ORDER BY month_start DESC) AS taken_over
 FROM (
     SELECT location, date_trunc('month', collected_on)::DATE AS month_start,
         count(*) FILTER (closer_to = 'early') AS n_early,

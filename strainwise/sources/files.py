@@ -2,7 +2,7 @@
 
 A path that ends in ``.parquet`` is a packed directory: a table of ``file_name``, ``content`` and
 optionally ``modified_at``. Packing is the way to keep more small files than can be listed.
-Spark's listing of a plain directory leaves out empty files and names that start with ``_`` or ``.``.
+In a plain directory Spark does not list empty files or names that start with ``_`` or ``.``.
 """
 
 from __future__ import annotations

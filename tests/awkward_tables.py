@@ -70,6 +70,7 @@ _SEQUENCES = [
     random_bases(_rng, 150) + LATE + random_bases(_rng, 400),
     random_bases(_rng, 99),
     GENOME[:297],
+    EARLY[:50] + LATE[50:],
 ]
 _TIMES = [0, 0, 6, 12, 18.001, 24.001, 3, 100, 100, 800, 806, 2000]
 STAGED_SAMPLES = [

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import Collected, write_tables
+
+DATA_DIRS = ["small_dir", "awkward_dir", "no_knowns_dir", "no_samples_dir"]
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +19,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "2")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -64,6 +69,29 @@ def no_samples_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("no_samples"), tables)
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir", "no_knowns_dir", "no_samples_dir"])
+@pytest.fixture(params=DATA_DIRS)
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def results(spark, request):
+    """A query's results by data folder. Small queries mostly wait, so they run side by side."""
+    folders = [request.getfixturevalue(name) for name in DATA_DIRS]
+
+    def result(query, folder):
+        rows = query(spark, folder)
+        return Collected(rows.columns, rows.collect())
+
+    @cache
+    def by_folder(query):
+        with ThreadPoolExecutor(len(folders)) as pool:
+            return {folder: pool.submit(result, query, folder) for folder in folders}
+
+    return by_folder
+
+
+@pytest.fixture
+def run(results, data_dir):
+    """Gives the collected result of a query over ``data_dir``."""
+    return lambda query: results(query)[data_dir].result()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from strainwise.sources.tables import SCHEMAS, table_path
 from tests import brute_force
@@ -25,6 +26,17 @@ ARROW_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class Collected:
+    """A result that is already fetched, and answers like the DataFrame it came from."""
+
+    columns: list[str]
+    rows: list[Row]
+
+    def collect(self) -> list[Row]:
+        return self.rows
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     arrow_schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
@@ -78,7 +90,7 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | Collected, expected: Iterable[tuple]) -> None:
     """Equal rows in any order, with fractions compared to nine digits."""
 
     def exact_part(row: tuple) -> str:
@@ -91,7 +103,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert found == [tuple(map(tolerant, row)) for row in sorted(expected, key=exact_part)]
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | Collected, data_dir: str, statement: str) -> None:
     columns, rows = run_sql(data_dir, statement)
     assert actual.columns == columns
     assert_rows(actual, rows)

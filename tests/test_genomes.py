@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from datetime import date
+from itertools import combinations
+
 import pytest
 
 from strainwise.operators.genomes import sketch_similarity
+from strainwise.operators.phylogeny import descent_tree
 from strainwise.plans import genomes, streams
-from strainwise.sources.tables import read_tables
+from strainwise.sources.tables import SCHEMAS, read_tables
 from tests import brute_force
-from tests.helpers import assert_rows, sequences_in
+from tests.awkward_tables import substituted
+from tests.helpers import assert_rows, frame, random_bases, sequences, sequences_in
 
 # Brute force over 30,000 bases takes seconds per pair, so most checks use shorter genomes.
 short_genomes = pytest.mark.parametrize(
@@ -20,27 +26,27 @@ def both_sides(data_dir):
     return (sequences_in(data_dir, name) for name in genomes.GENOMES)
 
 
-def test_closest_known_genome(spark, data_dir):
+def test_closest_known_genome(run, data_dir):
     (knowns, samples), expected = both_sides(data_dir), []
     for sample_id, sample in samples.items() if knowns else ():
         diff_pct, known_id = brute_force.closest(knowns, sample)
         known = knowns[known_id]
         distance, longer = brute_force.distance(known, sample), max(len(known), len(sample))
         expected.append((sample_id, known_id, distance, longer, diff_pct, 100 - diff_pct))
-    assert_rows(genomes.classify_whole_genomes(spark, data_dir), expected)
+    assert_rows(run(genomes.classify_whole_genomes), expected)
 
 
 @short_genomes
-def test_streamed_verdicts(spark, data_dir):
+def test_streamed_verdicts(run, data_dir):
     (knowns, samples), expected = both_sides(data_dir), []
     for sample_id, sample in samples.items() if knowns else ():
         early, late = (brute_force.diff_pct(knowns[name], sample) for name in ("g2", "g1"))
         verdict = "early" if early < late else "late" if late < early else "tie"
         expected.append((sample_id, early, late, verdict))
-    assert_rows(streams.stream_genomes_early_or_late(spark, data_dir), expected)
+    assert_rows(run(streams.stream_genomes_early_or_late), expected)
 
 
-def test_gene_locations(spark, data_dir):
+def test_gene_locations(run, data_dir):
     genes = {key: text for key, text in sequences_in(data_dir, "known_genes").items() if text}
     expected = []
     for sample_id, genome in sequences_in(data_dir, "sample_genomes").items():
@@ -49,15 +55,15 @@ def test_gene_locations(spark, data_dir):
             row = brute_force.last_row(gene, genome, free_start=True)[1:]
             fits.append((100 * min(row) / len(gene), known_id, min(row), row.index(min(row)) + 1))
         expected += [(sample_id, *fit[1:], fit[0], fit == min(fits)) for fit in fits]
-    assert_rows(genomes.locate_genes_in_genomes(spark, data_dir), expected)
+    assert_rows(run(genomes.locate_genes_in_genomes), expected)
 
 
-def test_sketched_similarity(spark, data_dir):
+def test_sketched_similarity(run, data_dir):
     knowns, samples = (
         {key: brute_force.kmers(brute_force.ascii_upper(text), 21) for key, text in side.items()}
         for side in both_sides(data_dir)
     )
-    rows = genomes.approx_genome_similarity(spark, data_dir).collect()
+    rows = run(genomes.approx_genome_similarity).collect()
     assert sorted(row[:2] for row in rows) == sorted((s, k) for s in samples for k in knowns)
     for sample_id, known_id, jaccard in rows:
         own, known = samples[sample_id], knowns[known_id]
@@ -70,27 +76,46 @@ def test_equal_pattern_sets_score_one_however_small_the_sketch(spark, awkward_di
     assert rows.where("sample_id = 'lower' AND known_id = 'g2'").first().jaccard == 1
 
 
-def test_tree_spans_all_genomes(spark, data_dir):
+def line_to(tree, node_id):
+    return [*line_to(tree, tree[node_id].parent_id), node_id] if node_id else []
+
+
+def test_tree_spans_all_genomes(run, data_dir):
     knowns, samples = both_sides(data_dir)
-    rows = genomes.genome_phylogeny(spark, data_dir).collect()
-    tree = {(row.source, row.seq_id): row for row in rows}
-    nodes = [("known", key) for key in knowns] + [("sample", key) for key in samples if knowns]
-    assert len(rows) == len(nodes) and set(tree) == set(nodes)
-    assert sum(row.parent_id is None for row in rows) == bool(knowns)
+    rows = run(genomes.genome_phylogeny).collect()
+    tree = {row.node_id: row for row in rows}
+    observed = [("known", key) for key in knowns] + [("sample", key) for key in samples if knowns]
+    assert sorted(row[2:4] for row in rows if row.kind != "ancestor") == sorted(observed)
+    assert len(tree) == len(rows) and sum(row.parent_id is None for row in rows) == bool(knowns)
     for row in rows:
-        parent = tree.get((row.parent_source, row.parent_id))
-        assert row.ancestors == ([*parent.ancestors, parent.seq_id] if parent else [])
-        assert row.depth == len(row.ancestors)
-        if parent:
-            assert row.n_substitutions == parent.n_substitutions + row.n_gained - row.n_lost
-
-
-def test_tree_recovers_the_order_of_mutations(spark, awkward_dir):
-    rows = genomes.genome_phylogeny(spark, awkward_dir).collect()
-    tree = {(row.source, row.seq_id): row for row in rows}
-    line = ["g2", "one step", "copy", "four steps"]
-    assert tree["known", "g1"].ancestors == line
-    assert sorted(row.seq_id for row in rows if row.leads_to_late) == sorted([*line, "g1"])
-    assert tree["sample", "g1"].ancestors == ["g2", "one step", "side branch"]
-    assert tree["sample", "masked"].parent_id == tree["sample", "cut short"].parent_id == "copy"
-    assert not any(row.parent_id in ("cut short", "empty", "unrelated") for row in rows)
+        line = [tree[node_id] for node_id in line_to(tree, row.node_id)]
+        on_late_line = [node for node in line if node.leads_to_late]
+        assert row.depth == len(line) - 1 and on_late_line == line[: len(on_late_line)]
+        assert row.shared_with_late == on_late_line[-1].n_substitutions
+
+
+def test_damaged_genomes_find_their_place_in_the_tree(results, awkward_dir):
+    rows = results(genomes.genome_phylogeny)[awkward_dir].result().collect()
+    tree = {row.node_id: row for row in rows}
+    line = ["known g2", "sample one step", "sample copy", "ancestor 3 of sample four steps"]
+    line += ["sample four steps", "known g1"]
+    assert line_to(tree, "known g1") == line
+    assert {row.node_id for row in rows if row.leads_to_late} == set(line)
+    assert line_to(tree, "sample g1")[1:3] == ["sample one step", "sample side branch"]
+    assert (tree["sample masked"].parent_id, tree["sample cut short"].parent_id) == tuple(line[2:4])
+
+
+def test_tree_is_exact_when_each_substitution_arose_once(spark):
+    rng, unused = random.Random(6), iter(range(20, 9_000, 25))
+    root, history = random_bases(rng, 9_000), [frozenset()]
+    for _ in range(100):
+        history.append(rng.choice(history) | {next(unused) for _ in range(rng.randint(0, 3))})
+    sampled = {f"s{number}": changes for number, changes in enumerate(history[::2])}
+    rows = descent_tree(
+        frame(spark, [("root", root, date(2020, 2, 1))], SCHEMAS["known_genomes"]),
+        sequences(spark, {key: substituted(root, *changes) for key, changes in sampled.items()}),
+    ).collect()
+    tree = {row.node_id: row for row in rows}
+    for a, b in combinations(sampled, 2):
+        between = set(line_to(tree, f"sample {a}")) ^ set(line_to(tree, f"sample {b}"))
+        assert sum(tree[node].branch_length for node in between) == len(sampled[a] ^ sampled[b])

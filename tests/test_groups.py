@@ -22,10 +22,10 @@ def members_by_centre(centres, samples):
     return members
 
 
-def test_percentiles_are_members_near_their_rank(spark, data_dir):
+def test_percentiles_are_members_near_their_rank(run, data_dir):
     knowns = sequences_in(data_dir, "known_genes")
     members = members_by_centre(knowns, sequences_in(data_dir, "staged_samples"))
-    rows = groups.approx_group_diff_quantiles(spark, data_dir).collect()
+    rows = run(groups.approx_group_diff_quantiles).collect()
     assert {row.known_id: row.n_samples for row in rows} == {k: len(m) for k, m in members.items()}
     for known_id, size, *estimates in rows:
         values = sorted(brute_force.diff_pct(knowns[known_id], m) for m in members[known_id])
@@ -34,21 +34,21 @@ def test_percentiles_are_members_near_their_rank(spark, data_dir):
             assert min(abs(rank - share * size) for rank in ranks) <= 0.005 * size + 1
 
 
-def test_refined_centres(spark, data_dir):
+def test_refined_centres(run, data_dir):
     centres = sequences_in(data_dir, "known_genes")
     samples = sequences_in(data_dir, "staged_samples")
     for _ in range(5):
         voters = members_by_centre(centres, samples)
         centres |= {name: brute_force.consensus(members) for name, members in voters.items()}
     final = members_by_centre(centres, samples)
-    spreads = {k: [brute_force.diff_pct(centres[k], member) for member in final[k]] for k in centres}
+    spreads = {k: [brute_force.diff_pct(centres[k], text) for text in final[k]] for k in centres}
     assert_rows(
-        groups.refine_group_centres(spark, data_dir),
+        run(groups.refine_group_centres),
         [(k, centres[k], len(own), mean(own) if own else None) for k, own in spreads.items()],
     )
 
 
-def test_farthest_first(spark, data_dir):
+def test_farthest_first(run, data_dir):
     panel, picks = sequences_in(data_dir, "known_genes"), []
     texts, counts = brute_force.variants(sequences_in(data_dir, "staged_samples"))
     clean = [v for v, text in texts.items() if text and set(text) <= set("ACGT") and counts[v] > 1]
@@ -59,14 +59,14 @@ def test_farthest_first(spark, data_dir):
             break
         picks.append((len(picks) + 1, pick, counts[pick], gaps[pick]))
         panel[f"pick {pick}"] = texts[pick]
-    assert_rows(groups.extend_panel_farthest_first(spark, data_dir), picks)
+    assert_rows(run(groups.extend_panel_farthest_first), picks)
 
 
 @pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
-def test_learned_groups_beat_the_commonest_variants(spark, data_dir):
+def test_learned_groups_beat_the_commonest_variants(run, data_dir):
     samples = sequences_in(data_dir, "staged_samples")
     texts, counts = brute_force.variants(samples)
-    result = groups.learn_similarity_groups(spark, data_dir)
+    result = run(groups.learn_similarity_groups)
     centres = {row.centre_id: texts[row.centre_id] for row in result.collect()}
     expected = [(key, *brute_force.closest(centres, text)[::-1]) for key, text in samples.items()]
     assert len(centres) == 10
@@ -123,12 +123,12 @@ def test_shared_changes_line_up(spark):
     )
 
 
-def test_diversity_estimates(spark, data_dir):
+def test_diversity_estimates(run, data_dir):
     months = defaultdict(list)
     for row in table_rows(data_dir, "staged_samples"):
         if row["sequence"] is not None:
             months[row["staged_at"].date().replace(day=1)].append(row["sequence"])
-    rows, so_far = sorted(surveillance.approx_sequence_diversity(spark, data_dir).collect()), set()
+    rows, so_far = sorted(run(surveillance.approx_sequence_diversity).collect()), set()
     assert [row[:2] for row in rows] == sorted((month, len(own)) for month, own in months.items())
     for month, _, *estimates in rows:
         kmers = set().union(*(brute_force.kmers(text, 21) for text in months[month]))

@@ -20,9 +20,9 @@ from strainwise.plans import staging as staging_plans
 from strainwise.sources.files import scan_files
 from strainwise.sources.results import SnapshotTable, UpsertTable
 from strainwise.sources.staged import read_staged, write_staged
-from strainwise.sources.tables import REVISIONS, SEQUENCES, read_table, table_path, table_paths
+from strainwise.sources.tables import REVISIONS, SEQUENCES, table_path, table_paths
 from tests import awkward_tables
-from tests.helpers import assert_matches_sql, assert_rows, frame, write_files
+from tests.helpers import assert_matches_sql, assert_rows, frame, sequences_in, write_files
 
 
 def unpacked(folder: Path, rows: list[tuple]) -> str:
@@ -154,7 +154,7 @@ def test_a_new_export_replaces_the_earlier_one(spark, small_dir, tmp_path):
         for record in path.read_text().split(">")[1:]
     ]
     assert sorted(written) == sorted((f"known_id={row.known_id}", row.record) for row in rows)
-    assert len(rows) == read_table(spark, small_dir, "staged_samples").dropna(subset="sequence").count()
+    assert len(rows) == len(sequences_in(small_dir, "staged_samples"))
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):

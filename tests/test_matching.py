@@ -9,6 +9,7 @@ import pytest
 
 from strainwise.operators import matching, panel
 from strainwise.operators.evaluation import CANDIDATE_COSTS
+from strainwise.operators.quality import mixed_samples
 from strainwise.operators.surveillance import early_or_late
 from strainwise.plans import groups, models, streams, surveillance
 from strainwise.plans import matching as plans
@@ -112,27 +113,54 @@ def expected_ambiguous(data_dir):
     return expected_with_ties(*genes_and_samples(data_dir), score)
 
 
-def test_weighted_costs(spark, data_dir):
-    assert_rows(plans.weighted_edit_distance(spark, data_dir), expected_weighted(data_dir))
+def test_weighted_costs(run, data_dir):
+    assert_rows(run(plans.weighted_edit_distance), expected_weighted(data_dir))
 
 
-def test_ambiguous_bases(spark, data_dir):
-    assert_rows(plans.classify_with_ambiguous_bases(spark, data_dir), expected_ambiguous(data_dir))
+def test_ambiguous_bases(run, data_dir):
+    assert_rows(run(plans.classify_with_ambiguous_bases), expected_ambiguous(data_dir))
 
 
-def test_partial_sequences(spark, data_dir):
-    def score(known, sample):
-        shorter, longer = sorted((sample, known), key=len)
-        return min(brute_force.last_row(shorter, longer, free_start=True)), len(shorter)
+def best_stretch(known, sample):
+    shorter, longer = sorted((sample, known), key=len)
+    return min(brute_force.last_row(shorter, longer, free_start=True)), len(shorter)
+
+
+def without_empty(data_dir):
+    return [{k: text for k, text in side.items() if text} for side in genes_and_samples(data_dir)]
+
+
+def test_partial_sequences(run, data_dir):
+    expected = expected_with_ties(*without_empty(data_dir), best_stretch)
+    assert_rows(run(plans.classify_partial_sequences), expected)
+
+
+def test_mixed_lineages(run, data_dir):
+    (knowns, samples), expected = without_empty(data_dir), []
+
+    def fit(text):
+        return min((best_stretch(known, text)[0], known_id) for known_id, known in knowns.items())
+
+    for sample_id, text in samples.items():
+        if knowns and len(text) >= 4:
+            places = [len(text) * n // 4 for n in (1, 2, 3)]
+            fits = [(at, *fit(text[:at]), *fit(text[at:])) for at in places]
+            breaks = sorted((x + y, at, a, b) for at, x, a, y, b in fits if a != b)
+            if breaks and breaks[0][0] <= min(fit(text)[0] - 4, len(text) / 10):
+                edits, at, left, right = breaks[0]
+                expected.append((sample_id, left, right, at, fit(text)[0], edits))
+    assert_rows(run(plans.mixed_lineage_samples), expected)
+
 
-    filled = [{k: text for k, text in side.items() if text} for side in genes_and_samples(data_dir)]
-    expected = expected_with_ties(*filled, score)
-    assert_rows(plans.classify_partial_sequences(spark, data_dir), expected)
+def test_a_planted_recombinant_is_found(spark):
+    knowns = sequences(spark, {"x": "ACGTTGCAACGGTTCAGCAT", "y": "TCGATGAATCGCTTGAGGAA"})
+    samples = sequences(spark, {"mix": "ACGTTGCAACGCTTGAGGAA", "pure": "ACGTTGCAACGGTTCAGCAA"})
+    assert_rows(mixed_samples(knowns, samples, 3), [("mix", "x", "y", 10, 4, 0)])
 
 
-def test_approximate_matches_stay_within_one_point(spark, data_dir):
+def test_approximate_matches_stay_within_one_point(run, data_dir):
     knowns, samples = genes_and_samples(data_dir)
-    rows, answers = plans.approx_classify(spark, data_dir).collect(), {}
+    rows, answers = run(plans.approx_classify).collect(), {}
     assert sorted(row.sample_id for row in rows) == (sorted(samples) if knowns else [])
     for sample_id, known_id, diff_pct in rows:
         sample = samples[sample_id]
@@ -142,9 +170,9 @@ def test_approximate_matches_stay_within_one_point(spark, data_dir):
         assert answers.setdefault(sample, known_id) == known_id
 
 
-def test_edit_scripts_turn_the_closest_known_into_the_sample(spark, data_dir):
+def test_edit_scripts_turn_the_closest_known_into_the_sample(run, data_dir):
     knowns, samples = genes_and_samples(data_dir)
-    rows = plans.edits_to_closest_known(spark, data_dir).collect()
+    rows = run(plans.edits_to_closest_known).collect()
     assert sorted(row.sample_id for row in rows) == (sorted(samples) if knowns else [])
     for sample_id, known_id, distance, script in rows:
         known, sample = knowns[known_id], samples[sample_id]
@@ -157,7 +185,7 @@ def test_edit_scripts_turn_the_closest_known_into_the_sample(spark, data_dir):
         assert len(signs) - signs.count("=") == distance == brute_force.distance(known, sample)
 
 
-def test_cost_tuning(spark, data_dir):
+def test_cost_tuning(run, data_dir):
     knowns, samples = genes_and_samples(data_dir)
     lineages = {row["seq_id"]: row["lineage"] for row in table_rows(data_dir, "known_genes")}
     reports = table_rows(data_dir, "sample_metadata")
@@ -173,7 +201,7 @@ def test_cost_tuning(spark, data_dir):
     hits = {p: sum(matched_lineage(text, p) == label for text, label in labelled) for p in settings}
     best, total = max(hits, key=hits.get), len(labelled)
     assert_rows(
-        surveillance.tune_edit_costs(spark, data_dir),
+        run(surveillance.tune_edit_costs),
         [(*p, total, n, 100 * n / total if total else None, p == best) for p, n in hits.items()],
     )
 

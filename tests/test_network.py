@@ -64,12 +64,12 @@ def small_chunks(many_partitions, monkeypatch):
     monkeypatch.setattr(graph, "CHUNK_EDGES", 60)
 
 
-def test_spanning_forest(spark, data_dir):
+def test_spanning_forest(run, data_dir):
     expected = brute_force.spanning_forest(variant_graph(data_dir)[2])
-    assert_rows(network.minimum_spanning_forest(spark, data_dir), expected)
+    assert_rows(run(network.minimum_spanning_forest), expected)
 
 
-def test_trails_from_the_panel(spark, data_dir):
+def test_trails_from_the_panel(run, data_dir):
     texts, counts, links = variant_graph(data_dir)
     starts = [
         (variant, brute_force.distance(known, text), known_id)
@@ -79,10 +79,10 @@ def test_trails_from_the_panel(spark, data_dir):
     ]
     best = brute_force.cheapest_trails(links, starts)
     expected = [(v, counts[v], *best.get(v, (None, None))[::-1]) for v in texts]
-    assert_rows(network.mutation_steps_from_panel(spark, data_dir), expected)
+    assert_rows(run(network.mutation_steps_from_panel), expected)
 
 
-def test_representatives(spark, data_dir):
+def test_representatives(run, data_dir):
     texts, counts, _ = variant_graph(data_dir)
     chosen, expected = [], []
     for variant in sorted(texts, key=lambda name: (-counts[name], name)):
@@ -91,10 +91,10 @@ def test_representatives(spark, data_dir):
             chosen.append(variant)
         distance = brute_force.distance(texts[representative], texts[variant])
         expected.append((variant, counts[variant], representative, distance))
-    assert_rows(network.representative_sequences(spark, data_dir), expected)
+    assert_rows(run(network.representative_sequences), expected)
 
 
-def test_files_against_the_backlog(spark, data_dir):
+def test_files_against_the_backlog(run, data_dir):
     backlog, expected = sequences_in(data_dir, "staged_samples"), []
     delivered = shared_sql.named_sequences("sample_files")
     for sample_id, text in run_sql(data_dir, f"SELECT seq_id, sequence FROM {delivered}")[1]:
@@ -105,7 +105,7 @@ def test_files_against_the_backlog(spark, data_dir):
             expected.append((sample_id, match_id, distance, diff_pct))
         else:
             expected.append((sample_id, None, None, None))
-    assert_rows(network.match_files_against_backlog(spark, data_dir), expected)
+    assert_rows(run(network.match_files_against_backlog), expected)
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])

@@ -31,6 +31,7 @@ STATED = {
     staging.sequence_quality_profile: staging.QUALITY_PROFILE_SQL,
     matching.classify_sample_directory: matching.FILE_MATCHES_SQL,
     matching.closest_sample_from_directories: matching.CLOSEST_FILES_SQL,
+    matching.classify_bundled_records: matching.RECORD_MATCHES_SQL,
     matching.panel_self_test: matching.KNOWN_PAIRS_SQL,
     matching.compare_all_pairs: matching.PAIR_SCORES_SQL,
     matching.compare_lines: matching.LINE_SCORES_SQL,
@@ -76,5 +77,5 @@ STATED = {
 
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+def test_query_agrees_with_sql(run, data_dir, query):
+    assert_matches_sql(run(query), data_dir, STATED[query])

@@ -9,9 +9,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from strainwise.ml.panel_model import save_panel_model
+from strainwise.jobs.comparison import fit_panel_model
 from strainwise.plans import matching, streams
-from strainwise.sources.tables import SCHEMAS, read_table, table_path
+from strainwise.sources.tables import SCHEMAS, table_path
 from strainwise.streaming import matches, monitoring, sequencer
 from strainwise.streaming.sinks import STATE_SETTINGS, Pace
 from tests import awkward_tables
@@ -90,7 +90,7 @@ def test_restart_and_replay(spark, awkward_dir, tmp_path, job, fixed, streamed,
 
 
 def test_saved_model_on_a_stream(spark, awkward_dir, tmp_path):
-    save_panel_model(read_table(spark, awkward_dir, "known_genes"), f"{tmp_path}/model")
+    fit_panel_model(spark, table_path(awkward_dir, "known_genes"), f"{tmp_path}/model")
     for half in range(2):
         store = deliver(tmp_path, "staged_samples", awkward_tables.STAGED_SAMPLES[half::2])
         paths = f"{tmp_path}/model", store, f"{tmp_path}/out"
@@ -145,6 +145,7 @@ def test_a_live_stream_takes_files_of_any_age_until_it_is_stopped(spark, tmp_pat
 def test_an_alert_opens_at_once_and_only_once(spark, awkward_dir, tmp_path):
     knowns = table_path(awkward_dir, "known_genes")
     for n_samples, (name, year) in enumerate((("seen first", 2022), ("staged first", 2021)), 1):
-        store = deliver(tmp_path, "staged_samples", [(name, "", NOVEL, 1, START.replace(year=year))])
+        sighting = name, "", NOVEL, 1, START.replace(year=year)
+        store = deliver(tmp_path, "staged_samples", [sighting])
         alerts = monitoring.alert_on_novel_sequences(spark, knowns, store, f"{tmp_path}/out", DRAIN)
         assert_rows(alerts.wait().select("first_sample_id", "n_samples"), [(name, n_samples)])
