@@ -16,6 +16,7 @@ from strainwise.kernels.texts import Texts, even_batches
 
 WORD = 64
 WORDS_PER_BATCH = 8_192
+MASKS_PER_BATCH = 1 << 21
 COLUMNS_PER_BATCH = 1 << 23
 TRACED_WORDS_PER_BATCH = 1 << 21
 REACHES_PER_WINDOW = 8
@@ -26,6 +27,10 @@ def _word_count(lengths: np.ndarray) -> np.ndarray:
     return -(-lengths // WORD)
 
 
+def _batch_words(texts: Texts) -> int:
+    return min(WORDS_PER_BATCH, MASKS_PER_BATCH // len(texts.alphabet))
+
+
 def _match_masks(texts: Texts, patterns: np.ndarray, agree: np.ndarray | None) -> np.ndarray:
     """For each symbol, pattern and word, the pattern's rows that the symbol matches."""
     lengths = texts.lengths[patterns]
@@ -84,7 +89,7 @@ def _last_rows(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of pair indices, with the last row of each pair's matrix from column 1 on."""
     words, widths = _word_count(texts.lengths[patterns]), texts.lengths[targets]
-    for batch in even_batches(words, widths, WORDS_PER_BATCH, COLUMNS_PER_BATCH):
+    for batch in even_batches(words, widths, _batch_words(texts), COLUMNS_PER_BATCH):
         pairs, last_word = np.arange(len(batch)), words[batch] - 1
         rise_and_fall = np.array([[1], [last_word.max() + 3]]) + last_word
         cells = rise_and_fall * len(batch) + pairs
@@ -138,7 +143,7 @@ def alignments(texts: Texts, sources: np.ndarray, targets: np.ndarray) -> list[b
     result = [b"D" * height + b"I" * width for height, width in zip(heights, widths)]
     words = _word_count(heights)
     areas = np.where(widths > 0, words * (widths + words), 0)
-    for batch in even_batches(words, areas, WORDS_PER_BATCH, TRACED_WORDS_PER_BATCH):
+    for batch in even_batches(words, areas, _batch_words(texts), TRACED_WORDS_PER_BATCH):
         for pair, signs in zip(batch, _trace_back(texts, sources[batch], targets[batch])):
             result[pair] = signs.tobytes().strip(b"\0")
     return result

@@ -20,6 +20,7 @@ from strainwise.streaming.sinks import Pace, RunningStream, append_to_table, for
 
 MATCH = "known_id string, distance bigint, diff_pct double"
 MATCH_COLUMNS = ("known_id", "distance", "diff_pct")
+SECONDS_PER_DAY = 86_400
 
 
 def apply_panel_model(
@@ -102,17 +103,27 @@ def pair_with_reports(
     output: str,
     pace: Pace = Pace(),
     within_days: int = 14,
+    max_late_days: int | None = None,
 ) -> RunningStream:
     """Append each laboratory report with the match of its sample, whichever arrives first.
 
     A report belongs to a sample staged at most ``within_days`` before or after it. The join key is
     the id and a period of time, which spreads an id with very many reports over many partitions.
+    Rows wait for ever, unless ``max_late_days`` promises that none comes later than that.
     """
-    reach = F.make_dt_interval(F.lit(within_days))
+    reach, period_days = F.make_dt_interval(F.lit(within_days)), 2 * within_days + 1
     earliest, latest = F.col("staged_at") - reach, F.col("staged_at") + reach
 
     def period(time: Column) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / (2 * within_days + 1))
+        return F.floor(F.unix_date(F.to_date(time)) / period_days)
+
+    def expiring(side: DataFrame) -> DataFrame:
+        if max_late_days is None:
+            return side
+        # A period may start up to within_days after a row's own time, or a whole period before it.
+        start = F.timestamp_seconds(F.col("period") * period_days * SECONDS_PER_DAY)
+        delay = max_late_days + within_days + period_days
+        return side.withColumn("period", start).withWatermark("period", f"{delay} days")
 
     samples = stream_staged(spark, store, tables.STAGED_SAMPLES, pace.files_per_trigger)
     matches = (
@@ -121,14 +132,15 @@ def pair_with_reports(
         .withColumn("period", F.explode(F.sequence(period(earliest), period(latest))))
     )
     details = ["location", "collected_on", "reported_at"]
-    reported = (
+    received = (
         stream_staged(spark, reports, tables.REPORTS, pace.files_per_trigger)
         .select("report_id", F.col("seq_id").alias("sample_id"), *details)
-        .dropDuplicates(["report_id"])
         .withColumn("period", period(F.col("reported_at")))
     )
     pairs = (
-        matches.join(reported, ["sample_id", "period"])
+        expiring(received)
+        .dropDuplicates(["report_id", "period"])
+        .join(expiring(matches), ["sample_id", "period"])
         .where(F.col("reported_at").between(earliest, latest))
         .select("report_id", "sample_id", "known_id", "diff_pct", *details)
     )

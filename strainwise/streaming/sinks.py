@@ -93,9 +93,12 @@ def _start(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    # Spark never merges state partitions, and each costs time in every batch: take one per core.
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = STATE_SETTINGS | one_per_core
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -16,8 +16,8 @@ CODES_OF_BASE = {"A": "ARWMDHVN", "C": "CYSMBHVN", "G": "GRSKBDVN", "T": "TUYWKB
 def last_row(source, target, costs=(1, 1, 1), free_start=False, agree=operator.eq) -> list[int]:
     """The bottom row of the textbook edit matrix (Wagner and Fischer, 1974)."""
     insertion, deletion, substitution = costs
-    inserted = np.arange(len(target) + 1) * insertion
-    differs = {a: np.array([not agree(a, b) for b in target], bool) for a in set(source)}
+    inserted = np.arange(len(target) + 1, dtype=np.int32) * insertion
+    differs = {a: np.array([not agree(a, b) for b in target], np.int32) for a in set(source)}
     row = inserted * (not free_start)
     for letter in source:
         below = row + deletion

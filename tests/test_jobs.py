@@ -82,6 +82,15 @@ def test_compressed_files_and_modification_times(spark, tmp_path):
         assert_rows(found, [("g.fa", sequence)])
 
 
+def test_a_binary_file_is_merely_a_poor_match(spark, tmp_path):
+    knowns = write_files(tmp_path / "knowns", {"k.fa": ">k\nACGT\n"})
+    samples = write_files(tmp_path / "samples", {})
+    # Made-up bytes that are not UTF-8.
+    (tmp_path / "samples" / "junk.bin").write_bytes(b"\xff\xfe\n\x00\xc3\x28\xed\xa0\x80")
+    matches = comparison.classify_directories(spark, knowns, samples, f"{tmp_path}/out")
+    assert_rows(matches.select("sample_id", "similarity_pct"), [("junk", 0.0)])
+
+
 def test_ids_survive_a_folder_per_sequence(spark, tmp_path):
     rows = [("007", ">7", "AC"), ("1e3", None, ""), ("p+q% 20", ">p", "G")]
     write_staged(frame(spark, rows, SEQUENCES), f"{tmp_path}/store", partition_by_id=True)

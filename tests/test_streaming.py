@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import timezone
+from datetime import timedelta, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -149,3 +149,23 @@ def test_an_alert_opens_at_once_and_only_once(spark, awkward_dir, tmp_path):
         store = deliver(tmp_path, "staged_samples", [sighting])
         alerts = monitoring.alert_on_novel_sequences(spark, knowns, store, f"{tmp_path}/out", DRAIN)
         assert_rows(alerts.wait().select("first_sample_id", "n_samples"), [(name, n_samples)])
+
+
+def test_a_promise_on_lateness_lets_the_report_join_forget(spark, awkward_dir, tmp_path):
+    def at(day):
+        return START + timedelta(days=day)
+
+    knowns, output = table_path(awkward_dir, "known_genes"), f"{tmp_path}/out"
+    deliveries = [
+        ([("a", 0), ("b", 54)], [(1, "c", 28), (2, "b", 54)]),
+        ([("c", 14)], [(3, "a", 14), (1, "c", 28)]),
+        ([("d", 1000)], [(4, "nobody", 1000)]),
+    ]
+    for samples, reports in deliveries:
+        store = deliver(tmp_path, "staged_samples", [(s, "", NOVEL, 1, at(d)) for s, d in samples])
+        rows = [(number, sample, None, None, None, at(day)) for number, sample, day in reports]
+        feed = deliver(tmp_path, "sample_metadata", rows)
+        running = matches.pair_with_reports(spark, knowns, store, feed, output, DRAIN, 14, 40)
+        pairs = running.wait()
+    assert_rows(pairs.select("report_id", "sample_id"), [(1, "c"), (2, "b"), (3, "a")])
+    assert sum(state.numRowsTotal for state in running.query.lastProgress.stateOperators) <= 4
