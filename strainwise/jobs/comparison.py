@@ -43,7 +43,7 @@ def find_closest_samples(
 ) -> DataFrame:
     """Name the closest sample file for each known file. Skipped files are listed in ``reports``."""
     knowns, samples = _load_both(spark, known_dir, sample_dir, reports or scratch_folder(spark))
-    return matching.closest_sample(matching.compare_all(knowns, samples))
+    return matching.closest_sample(matching.compare_contenders(knowns, samples))
 
 
 def check_panel(spark: SparkSession, known_dir: str) -> DataFrame:

@@ -68,28 +68,22 @@ def fit_date_model(train: DataFrame) -> PipelineModel:
 def learn_lineages(samples: DataFrame, reports: DataFrame, model_path: str) -> Trained:
     """Save a lineage model and predict with its reloaded copy. The score is the accuracy."""
     labels = latest_reports(reports, "lineage").withColumnRenamed("lineage", "label")
-    return _learn(
-        _with_roles(samples, labels, "label"),
-        fit_lineage_model,
-        model_path,
-        outputs={
-            "predicted string": F.col("predicted"),
-            "confidence double": F.array_max(vector_to_array(F.col("probability"))),
-        },
-        score=F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
-    )
+    rows = _with_roles(samples, labels, "label")
+    if (scored := _fit_and_apply(fit_lineage_model, rows, model_path)) is None:
+        return _untrained(rows, predicted="string", confidence="double")
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    predictions = scored.select("sample_id", "role", "label", "predicted", confidence)
+    return _tested(predictions, "accuracy", (F.col("predicted") == F.col("label")).cast("int"))
 
 
 def learn_dates(samples: DataFrame, reports: DataFrame, model_path: str) -> Trained:
     """Save a dating model and predict with its reloaded copy. The score is the error in days."""
+    rows = _with_roles(samples, latest_reports(reports, "collected_on"), "collected_on")
+    if (scored := _fit_and_apply(fit_date_model, rows, model_path)) is None:
+        return _untrained(rows, predicted_on="date")
+    predictions = scored.select("sample_id", "role", "collected_on", "predicted_on")
     days_off = F.abs(F.datediff("predicted_on", "collected_on"))
-    return _learn(
-        _with_roles(samples, latest_reports(reports, "collected_on"), "collected_on"),
-        fit_date_model,
-        model_path,
-        outputs={"predicted_on date": F.col("predicted_on")},
-        score=F.avg(days_off).alias("mean_absolute_error_days"),
-    )
+    return _tested(predictions, "mean absolute error in days", days_off)
 
 
 def _with_roles(samples: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -103,23 +97,23 @@ def _with_roles(samples: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return materialize(spread(joined.select("sample_id", role.alias("role"), label, "sequence")))
 
 
-def _learn(
-    rows: DataFrame,
-    fit: Callable[[DataFrame], PipelineModel],
-    model_path: str,
-    outputs: dict[str, Column],
-    score: Column,
-) -> Trained:
-    """``outputs`` maps "name type" to each predicted column; all are null without train rows."""
-    train, kept = rows.where("role = 'train'"), rows.drop("sequence").columns
-    fields = [field.split() for field in outputs]
+def _fit_and_apply(
+    fit: Callable[[DataFrame], PipelineModel], rows: DataFrame, model_path: str
+) -> DataFrame | None:
+    train = rows.where("role = 'train'")
     if train.isEmpty():
-        nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in fields]
-        return Trained(rows.select(*kept, *nulls), None)
-
+        return None
     fit(train).save(model_path)
-    predicted = [column.alias(name) for (name, _), column in zip(fields, outputs.values())]
-    predictions = PipelineModel.load(model_path).transform(rows).select(*kept, *predicted)
-    test = predictions.where("role = 'test'").agg(score).first()
-    logger.info("model saved to %s, on test rows: %s", model_path, test.asDict())
-    return Trained(predictions, test[0])
+    return PipelineModel.load(model_path).transform(rows)
+
+
+def _untrained(rows: DataFrame, **types: str) -> Trained:
+    logger.warning("there are no train rows, so no model was saved")
+    nulls = {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
+    return Trained(rows.drop("sequence").withColumns(nulls), None)
+
+
+def _tested(predictions: DataFrame, metric: str, per_row: Column) -> Trained:
+    score, n_rows = predictions.where("role = 'test'").agg(F.avg(per_row), F.count("*")).first()
+    logger.info("%s on %d test rows: %s", metric, n_rows, score)
+    return Trained(predictions, score)

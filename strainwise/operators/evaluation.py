@@ -19,7 +19,7 @@ CANDIDATE_COSTS = (EditCosts(1, 1, 1), EditCosts(1, 1, 2), EditCosts(2, 2, 1), E
 
 def _labelled(samples: DataFrame, reports: DataFrame) -> DataFrame:
     labelled = as_samples(samples).join(latest_reports(reports, "lineage"), "sample_id")
-    return labelled.select("sequence", F.col("lineage").alias("reported_lineage")).dropna()
+    return labelled.withColumnRenamed("lineage", "reported_lineage").dropna()
 
 
 def _lineage_panel(knowns: DataFrame) -> Panel:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainwise.functions.sql import register_sql_functions
-from strainwise.operators.matching import compare_all
+from strainwise.operators.matching import compare_all, compare_contenders
 
 PERCENTILES = (50, 90, 99)
 # A percentile's position is off by at most the group's size over this number.
@@ -47,9 +47,10 @@ def difference_percentiles(matches: DataFrame) -> DataFrame:
     return sketched.select("known_id", "n_samples", *named)
 
 
-def top_samples(pairs: DataFrame, k: int = 10) -> DataFrame:
+def top_samples(knowns: DataFrame, samples: DataFrame, k: int = 10) -> DataFrame:
     """Each known's ``k`` closest samples. Spark trims every task to ``k`` before the shuffle."""
     closest_first = Window.partitionBy("known_id").orderBy("diff_pct", "sample_id")
+    pairs = compare_contenders(knowns, samples, k)
     ranked = pairs.withColumn("rank", F.row_number().over(closest_first))
     return ranked.where(F.col("rank") <= k).select(
         "known_id", "rank", "sample_id", "distance", "diff_pct"

@@ -55,6 +55,12 @@ def compare_all(knowns: DataFrame, samples: DataFrame) -> DataFrame:
     return pairs.select("known_id", "sample_id", *SCORE_COLUMNS)
 
 
+def compare_contenders(knowns: DataFrame, samples: DataFrame, k: int = 1) -> DataFrame:
+    """``compare_all`` without most of the pairs that cannot be among a known's ``k`` closest."""
+    pairs = with_similarity(Panel.of(knowns).contenders(as_samples(samples), k))
+    return pairs.select("known_id", "sample_id", *SCORE_COLUMNS)
+
+
 def classify(knowns: DataFrame, samples: DataFrame, *carried: str) -> DataFrame:
     """Each sample with the known of lowest percent difference. Samples may be a stream."""
     matches = with_similarity(Panel.of(knowns).best(as_samples(samples, *carried)))

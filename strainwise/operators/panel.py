@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from strainwise.functions.batches import evaluated_once, text_udf
-from strainwise.kernels.texts import Texts, encode
+from strainwise.operators.blocks import BlockScorer
 from strainwise.operators.measures import WHOLE, Measure
 from strainwise.operators.partitioning import join_salted, shuffle_width, spread
 from strainwise.storage import materialize
@@ -50,7 +50,7 @@ class Panel:
         self, samples: DataFrame, measure: Measure = WHOLE, mark_best: str | None = None
     ) -> DataFrame:
         """One row per sample and known. Column ``mark_best`` flags each sample's best known."""
-        rows, scores = self._scores(samples.where(F.isnotnull("sequence")), measure, keep=None)
+        rows, scores = self._scores(samples.where(F.isnotnull("sequence")), BlockScorer(measure))
         if mark_best is None:
             return rows.select(*samples.columns, F.inline(scores))
         best = F.get(SCORES, 0)
@@ -64,6 +64,12 @@ class Panel:
             .select(*samples.columns, f"{SCORES}.*", mark_best)
         )
 
+    def contenders(self, samples: DataFrame, keep: int) -> DataFrame:
+        """Some of the ``pairs``, among them each known's ``keep`` best and all tied with them."""
+        scorer = BlockScorer(WHOLE, per_known=keep)
+        rows, scores = self._scores(samples.where(F.isnotnull("sequence")), scorer)
+        return rows.select(*samples.columns, F.inline(scores)).where(F.col("diff_pct") <= 100)
+
     def best(self, samples: DataFrame, measure: Measure = WHOLE, outer: bool = False) -> DataFrame:
         """Each sample with its best known's labels and scores, and ``n_tied`` knowns as good.
 
@@ -101,26 +107,28 @@ class Panel:
         members = F.sort_array(F.collect_list(F.struct(*knowns.columns))).alias(KNOWNS)
         return knowns.groupBy(block).agg(members), n_blocks
 
-    def _scores(
-        self, samples: DataFrame, measure: Measure, keep: int | None
-    ) -> tuple[DataFrame, Column]:
+    def _scores(self, samples: DataFrame, scorer: BlockScorer) -> tuple[DataFrame, Column]:
         """One row per sample and block, and an expression for that block's scores, best first."""
-        rank, *others = StructType.fromDDL(measure.fields).fields
-        ties = [StructField("n_tied", LongType())] if keep else []
+        rank, *others = StructType.fromDDL(scorer.measure.fields).fields
         labels = [self.knowns.schema[name] for name in self.labels]
+        ties = [StructField("n_tied", LongType())] if scorer.per_sample else []
         returns = ArrayType(StructType([rank, *labels, *others, *ties]).toNullable())
-        score_block = _block_scorer(measure, keep, to_arrow_type(returns.elementType))
+        entry, shipped = to_arrow_type(returns.elementType), self._shipped
+
+        def score_panel(sequences: pa.Array) -> pa.Array:
+            return scorer.score(shipped, sequences, entry)
+
+        def score_tiles(block_ids: pa.Array, blocks: pa.Array, sequences: pa.Array) -> pa.Array:
+            cuts = np.flatnonzero(np.diff(block_ids.to_numpy(), prepend=-1, append=-1))
+            return pa.concat_arrays(
+                [scorer.score(blocks[a].values, sequences[a:b], entry) for a, b in pairwise(cuts)]
+            )
 
-        shipped = self._shipped
         if shipped is None:
-            score_tiles = F.arrow_udf(_tile_scorer(score_block), returns)
-            return self._tiles(samples), score_tiles(BLOCK, KNOWNS, "sequence")
+            scores = F.arrow_udf(score_tiles, returns)(BLOCK, KNOWNS, "sequence")
+            return self._tiles(samples), scores
         if len(shipped) == 0:
             return samples, F.array().cast(returns)
-
-        def score_panel(sequences: pa.Array) -> pa.Array:
-            return score_block(shipped, sequences)
-
         return spread(samples), text_udf(score_panel, returns)("sequence")
 
     def _tiles(self, samples: DataFrame) -> DataFrame:
@@ -140,7 +148,7 @@ class Panel:
         self, samples: DataFrame, measure: Measure, keep: int
     ) -> tuple[DataFrame, Column]:
         """One row per sample, and an expression for its ``keep`` best scores in the whole panel."""
-        rows, scores = self._scores(samples, measure, keep)
+        rows, scores = self._scores(samples, BlockScorer(measure, per_sample=keep))
         if self._shipped is not None:
             return rows, scores
         row_key = F.xxhash64(*samples.columns).alias(STRIPE)
@@ -154,64 +162,6 @@ class Panel:
         return merged, F.transform(best, lambda score: score.withField("n_tied", n_tied))
 
 
-def _score_matrices(
-    measure: Measure, keep: int | None, texts: Texts, knowns: np.ndarray, samples: np.ndarray
-) -> list[np.ndarray]:
-    """One matrix of samples by knowns per field. Knowns that cannot make the cut rank last."""
-    matrices: list[np.ndarray] = []
-
-    def fill(cells: np.ndarray) -> None:
-        rows, columns = np.nonzero(cells)
-        for field, values in enumerate(measure.score(texts, knowns[columns], samples[rows])):
-            if field == len(matrices):
-                last = np.inf if values.dtype.kind == "f" else np.iinfo(values.dtype).max
-                matrices.append(np.full(cells.shape, last, values.dtype))
-            matrices[field][cells] = values
-
-    if keep is None or measure.floor is None or len(knowns) <= 2 * keep:
-        fill(np.ones((len(samples), len(knowns)), bool))
-    else:
-        floors = measure.floor(texts, knowns, samples)
-        favourites = floors.argsort(axis=1, kind="stable").argsort(axis=1) < keep
-        fill(favourites)
-        to_beat = matrices[0].max(axis=1, where=favourites, initial=0, keepdims=True)
-        fill(~favourites & (floors <= to_beat))
-    return matrices
-
-
-def _block_scorer(
-    measure: Measure, keep: int | None, entry: pa.StructType
-) -> Callable[[pa.StructArray, pa.Array], pa.Array]:
-    def score_block(block: pa.StructArray, sequences: pa.Array) -> pa.Array:
-        *labels, known_sequences = block.flatten()
-        texts, (knowns, rows) = encode(known_sequences, sequences)
-        samples, sample_of = np.unique(rows, return_inverse=True)
-        ranks, *others = _score_matrices(measure, keep, texts, knowns, samples)
-        if keep:
-            leaders = ranks == ranks.min(axis=1, keepdims=True)
-            first_leader = leaders & (leaders.cumsum(axis=1) == 1)
-            others.append(first_leader * leaders.sum(axis=1, keepdims=True))
-        order = ranks.argsort(axis=1, kind="stable")[:, :keep]
-        rank, *rest = (np.take_along_axis(m, order, axis=1).ravel() for m in (ranks, *others))
-        columns = [rank, *(label.take(order.ravel()) for label in labels), *rest]
-        entries = pa.StructArray.from_arrays(columns, names=entry.names).cast(entry)
-        lists = pa.ListArray.from_arrays(np.arange(len(samples) + 1) * order.shape[1], entries)
-        return lists.take(pa.array(sample_of, mask=np.asarray(sequences.is_null())))
-
-    return score_block
-
-
-def _tile_scorer(score_block: Callable[[pa.StructArray, pa.Array], pa.Array]) -> Callable:
-    def score_tiles(block_ids: pa.Array, blocks: pa.Array, sequences: pa.Array) -> pa.Array:
-        starts = np.flatnonzero(np.diff(block_ids.to_numpy(), prepend=-1))
-        ends = [*starts[1:], len(block_ids)]
-        return pa.concat_arrays(
-            [score_block(blocks[a].values, sequences[a:b]) for a, b in zip(starts, ends)]
-        )
-
-    return score_tiles
-
-
 def _merge_blocks(parts: pa.Table) -> pa.Table:
     """Rows of one sequence, once per block, become one row each with the scores of all blocks."""
     block_ids, first_rows = np.unique(parts[BLOCK].to_numpy(), return_index=True)

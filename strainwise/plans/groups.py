@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainwise.jobs import comparison
 from strainwise.operators import alignment, centres, groups, patterns
-from strainwise.operators.matching import classify, compare_all
+from strainwise.operators.matching import classify
 from strainwise.plans import shared_sql as sql
 from strainwise.plans.matching import genes_and_samples
 from strainwise.sources.tables import read_table, table_paths
@@ -32,7 +32,7 @@ def approx_group_diff_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_samples_per_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten staged samples closest to each known gene."""
-    return groups.top_samples(compare_all(*genes_and_samples(spark, data_dir)))
+    return groups.top_samples(*genes_and_samples(spark, data_dir))
 
 
 TOP_SAMPLES_SQL = f"""

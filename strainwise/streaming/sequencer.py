@@ -54,7 +54,7 @@ def track_closest_samples(
     else:
         stage_sequences(spark, sample_dir, store, skipped)
     samples = stream_staged(spark, store, files_per_trigger=pace.files_per_trigger)
-    closest = matching.closest_sample(matching.compare_all(knowns, samples))
+    closest = matching.closest_sample(matching.compare_contenders(knowns, samples))
     return replace_table(closest, output, pace)
 
 
