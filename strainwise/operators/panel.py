@@ -24,6 +24,7 @@ MAX_SHIPPED_KNOWNS = 256
 MAX_SHIPPED_KNOWN_BYTES = 64 << 10
 BLOCK_KNOWNS = 256
 BLOCK_BYTES = 1 << 20
+TILES_PER_TASK = 8
 
 BLOCK, STRIPE, KNOWNS, SCORES = "_block", "_stripe", "_knowns", "_scores"
 
@@ -134,7 +135,7 @@ class Panel:
     def _tiles(self, samples: DataFrame) -> DataFrame:
         """Join every block with every stripe of the samples, one such tile to a join key."""
         (blocks, n_blocks), n_tasks = self._blocks, shuffle_width(samples)
-        n_stripes = ceil(4 * n_tasks / n_blocks)
+        n_stripes = ceil(TILES_PER_TASK * n_tasks / n_blocks)
         stripe = F.pmod(F.xxhash64(*samples.columns), F.lit(n_stripes)).cast("int")
         copies = blocks.withColumn(STRIPE, F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
         return (
@@ -151,10 +152,7 @@ class Panel:
         rows, scores = self._scores(samples, BlockScorer(measure, per_sample=keep))
         if self._shipped is not None:
             return rows, scores
-        row_key = F.xxhash64(*samples.columns).alias(STRIPE)
-        parts = rows.select(*samples.columns, BLOCK, row_key, scores.alias(SCORES))
-        # Unlike an aggregate or a window, this keeps no state when the samples are a stream.
-        merged = parts.groupBy("sequence", STRIPE).applyInArrow(_merge_blocks, parts.schema)
+        merged = _across_blocks(rows.select(*samples.columns, BLOCK, scores.alias(SCORES)))
         rank = StructType.fromDDL(measure.fields).names[0]
         leaders = F.filter(SCORES, lambda score: score[rank] == F.array_min(SCORES)[rank])
         n_tied = F.aggregate(leaders["n_tied"], F.lit(0).cast("bigint"), lambda a, b: a + b)
@@ -162,8 +160,19 @@ class Panel:
         return merged, F.transform(best, lambda score: score.withField("n_tied", n_tied))
 
 
-def _merge_blocks(parts: pa.Table) -> pa.Table:
-    """Rows of one sequence, once per block, become one row each with the scores of all blocks."""
+def _across_blocks(parts: DataFrame) -> DataFrame:
+    """A sample's rows, one per block, become one row with the scores of all blocks."""
+    same_row = ["sequence", F.xxhash64(*parts.drop(BLOCK, SCORES).columns)]
+    if parts.isStreaming:
+        # On a stream an aggregate would keep state, and a window is not allowed.
+        return parts.groupBy(*same_row).applyInArrow(_merge_group, parts.schema)
+    blocks = Window.partitionBy(*same_row)
+    everything = F.flatten(F.collect_set(SCORES).over(blocks))
+    merged = parts.withColumns({SCORES: everything, "_first": F.min(BLOCK).over(blocks)})
+    return merged.where(F.col(BLOCK) == F.col("_first"))
+
+
+def _merge_group(parts: pa.Table) -> pa.Table:
     block_ids, first_rows = np.unique(parts[BLOCK].to_numpy(), return_index=True)
     scores = pc.list_flatten(parts[SCORES].take(first_rows)).combine_chunks()
     rows = parts.filter(pc.equal(parts[BLOCK], block_ids[0]))
