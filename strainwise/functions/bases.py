@@ -1,18 +1,13 @@
-"""The nucleotide alphabet and the short patterns (k-mers) of a sequence."""
+"""The nucleotide alphabet."""
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strainwise.functions.batches import text_udf
 from strainwise.functions.text import ascii_upper
-from strainwise.kernels.grams import base_kmers
-from strainwise.kernels.texts import encode
 
 BASES = "ACGT"
-MAX_KMER = 24
 
 # The IUPAC nucleotide codes and the bases that each stands for.
 IUPAC_CODES = {
@@ -48,29 +43,3 @@ def reverse_complement(dna: Column | str) -> Column:
 def is_cleanly_read(sequence: Column | str) -> Column:
     """Whether a sequence is non-empty and holds only upper-case A, C, G and T."""
     return F.regexp_like(sequence, F.lit(rf"\A[{BASES}]+\z"))
-
-
-def kmer_codes(sequence: Column | str, k: int) -> Column:
-    """A sequence's distinct stretches of ``k`` upper-case bases, each as one number.
-
-    Numbers hash, shuffle and join several times faster than the strings they stand for.
-    """
-    if not 1 <= k <= MAX_KMER:
-        raise ValueError(f"k must lie between 1 and {MAX_KMER}, not {k}")
-
-    def kmers(sequences: pa.Array) -> pa.Array:
-        texts, (rows,) = encode(sequences)
-        codes, offsets = base_kmers(texts, k)
-        return pa.ListArray.from_arrays(offsets, codes).take(rows)
-
-    return text_udf(kmers, "array<bigint>")(sequence)
-
-
-def kmer_code(kmer: Column | str) -> Column:
-    """The number that ``kmer_codes`` gives to a stretch of bases."""
-    return F.conv(F.translate(kmer, BASES, "0123"), 4, 10).cast("bigint")
-
-
-def kmer_text(code: Column, k: int) -> Column:
-    """The ``k`` bases behind a number from ``kmer_codes``."""
-    return F.translate(F.lpad(F.conv(code.cast("string"), 10, 4), k, "0"), "0123", BASES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,15 +17,20 @@ SLICE_BYTES = 1 << 22
 ROW_OVERHEAD_BYTES = 128
 
 
+def bounded_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of rows, in each of which the string columns hold about one slice."""
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
+    slice_of = np.cumsum(sizes + ROW_OVERHEAD_BYTES) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(sizes)]
+    return (slice(start, end) for start, end in pairwise(cuts))
+
+
 def text_udf(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
     """An Arrow UDF over string columns that works in bounded memory and maps null to null."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
-        slice_of = np.cumsum(sizes + ROW_OVERHEAD_BYTES) // SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(sizes)]
         result = pa.concat_arrays(
-            [function(*(column[start:end] for column in columns)) for start, end in pairwise(cuts)]
+            [function(*(column[rows] for column in columns)) for rows in bounded_slices(*columns)]
         )
         missing = np.any([np.asarray(column.is_null()) for column in columns], axis=0)
         if missing.any():

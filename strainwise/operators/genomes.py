@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.functions.bases import BASES, is_cleanly_read, kmer_code, kmer_codes
+from strainwise.functions.bases import BASES, is_cleanly_read
 from strainwise.functions.text import ascii_upper
 from strainwise.operators import measures
+from strainwise.operators.kmers import kmer_code, to_kmers
 from strainwise.operators.matching import as_samples
 from strainwise.operators.panel import Panel
 from strainwise.operators.partitioning import spread
@@ -63,8 +64,8 @@ def recurrent_substitutions(
     """
     sequences = genomes.select("sequence").dropna()
     carriers = (
-        spread(sequences)
-        .select(F.explode(kmer_codes("sequence", WINDOW)).alias("code"))
+        to_kmers(spread(sequences), WINDOW)
+        .select(F.explode("kmers").alias("code"))
         .groupBy("code")
         .agg(F.count("*").alias("n_genomes"))
         .where(F.col("n_genomes") >= min_genomes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainwise.functions.bases import kmer_codes, kmer_text
+from strainwise.operators.kmers import kmer_text, to_kmers
 from strainwise.operators.panel import Panel
 from strainwise.operators.partitioning import spread
 from strainwise.operators.variants import variants_of
@@ -27,10 +27,11 @@ def signature_kmers(
     """The k-mers held by most of one similarity group and by few of all other samples."""
     panel = Panel.of(knowns)
     members = panel.best(variants_of(samples).select("sequence", "n_samples"))
-    code = F.explode(F.array_append(kmer_codes("sequence", k), EVERY_SAMPLE)).alias("code")
+    code = F.explode(F.array_append("kmers", EVERY_SAMPLE)).alias("code")
     everywhere = F.sum("n_inside").over(Window.partitionBy("code"))
     holders = materialize(
-        members.select("known_id", "n_samples", code)
+        to_kmers(members.select("known_id", "n_samples", "sequence"), k)
+        .select("known_id", "n_samples", code)
         .groupBy("known_id", "code")
         .agg(F.sum("n_samples").alias("n_inside"))
         .withColumn("n_outside", everywhere - F.col("n_inside"))
@@ -58,8 +59,8 @@ def monthly_diversity(samples: DataFrame, k: int = 21) -> DataFrame:
     """
     month = F.trunc(F.to_date("staged_at"), "month").alias("month_start")
     dated = spread(samples.where(F.isnotnull("sequence")).select(month, "sequence"))
-    codes = F.posexplode_outer(kmer_codes("sequence", k)).alias("index", "code")
-    kmers = dated.withColumn("digest", F.xxhash64("sequence")).select("*", codes)
+    codes = F.posexplode_outer("kmers").alias("index", "code")
+    kmers = to_kmers(dated.withColumn("digest", F.xxhash64("sequence")), k).select("*", codes)
     once_per_sample = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("digest"))
     months = kmers.groupBy("month_start").agg(
         F.count(once_per_sample).alias("n_samples"),

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainwise.functions.bases import BASES, kmer_codes
+from strainwise.functions.bases import BASES
 from strainwise.functions.text import ascii_upper
 from strainwise.operators.genomes import WINDOW, altered_windows
 from strainwise.operators.graph import ancestor_lines
+from strainwise.operators.kmers import to_kmers
 from strainwise.operators.partitioning import Lookup, keep_least, spread, with_group_values
 from strainwise.operators.surveillance import earliest_known, latest_known
 from strainwise.storage import materialize
@@ -67,8 +68,8 @@ def _substitution_profiles(knowns: DataFrame, genomes: DataFrame) -> DataFrame:
     everything = knowns.select(_genome("known"), "sequence").union(
         genomes.select(_genome("sample"), "sequence")
     )
-    codes = F.explode_outer(kmer_codes(ascii_upper(F.col("sequence")), WINDOW))
-    windows = spread(everything.dropna()).select("genome", codes.alias("code"))
+    upper = spread(everything.dropna()).withColumn("sequence", ascii_upper(F.col("sequence")))
+    windows = to_kmers(upper, WINDOW).select("genome", F.explode_outer("kmers").alias("code"))
     profiles = (
         shown_by.attach(windows, "code", "change")
         .groupBy("genome", "change")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from strainwise.functions import bases, batches, distance, text
 from strainwise.functions.distance import EditCosts
 from strainwise.functions.sql import register_sql_functions
+from strainwise.operators.kmers import kmer_text, to_kmers
 from strainwise.operators.matching import score_columns
 from strainwise.operators.records import tokenize_records
-from tests.helpers import assert_rows, frame, mutated, random_bases
+from tests.helpers import assert_rows, frame, mutated, random_bases, sequences
 
 PAIRS = "a string, b string"
 
@@ -104,14 +105,12 @@ def test_opposite_strand(spark):
 
 
 def test_kmer_codes_round_trip(spark):
-    spelled = F.transform(bases.kmer_codes("a", 3), lambda code: bases.kmer_text(code, 3))
-    assert values(spark, spelled, ("AAAACNTTTa",), ("AC",), (None,)) == [
-        ["AAA", "AAC", "TTT"],
-        [],
-        None,
-    ]
+    rows = sequences(spark, {"a": "AAAACNTTTa", "b": "AC", "c": None})
+    spelled = F.transform("kmers", lambda code: kmer_text(code, 3))
+    expected = [("a", ["AAA", "AAC", "TTT"]), ("b", []), ("c", [])]
+    assert_rows(to_kmers(rows, 3).select("seq_id", spelled), expected)
     with pytest.raises(ValueError, match="k must lie"):
-        bases.kmer_codes("a", 25)
+        to_kmers(rows, 25)
 
 
 @pytest.mark.parametrize(
