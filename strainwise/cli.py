@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -42,12 +42,7 @@ STREAMS = (
     monitoring.alert_on_novel_sequences,
     monitoring.summarise_runs,
 )
-
-
-def _path_names(job: Callable) -> list[str]:
-    """A job's required parameters after the session, all of which are paths."""
-    _, *parameters = inspect.signature(job).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+OPTION_TYPES = {"str": str, "int": int, "float": float}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -55,26 +50,35 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strainwise", description="Match samples with knowns.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in (*JOBS, *STREAMS):
-        name, purpose = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        name, purpose = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        for path_name in _path_names(job):
-            command.add_argument(path_name)
-        if job in STREAMS:
-            command.add_argument("--files-per-trigger", type=int, default=1, metavar="N")
-            command.add_argument("--drain", action="store_true", help="stop when nothing is left")
+        _session, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
     return parser
 
 
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif isinstance(parameter.default, Pace):
+        command.add_argument("--files-per-trigger", type=int, default=Pace.files_per_trigger)
+        command.add_argument("--drain", action="store_true", help="stop when nothing is left")
+    else:
+        convert = OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
+        flag = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(flag, type=convert, default=parameter.default)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in the session that ``spark-submit`` configured, and preview its result."""
-    arguments = build_parser().parse_args(argv)
+    """Run one job in a session with Spark's configured defaults, and preview its result."""
+    arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.getOrCreate()
-    paths = [getattr(arguments, name) for name in _path_names(arguments.job)]
-    if arguments.job in STREAMS:
-        pace = Pace(arguments.files_per_trigger, arguments.drain)
-        result = arguments.job(spark, *paths, pace).wait()
+    job, spark = arguments.pop("job"), SparkSession.builder.getOrCreate()
+    if job in STREAMS:
+        pace = Pace(arguments.pop("files_per_trigger"), arguments.pop("drain"))
+        result = job(spark, pace=pace, **arguments).wait()
     else:
-        result = arguments.job(spark, *paths)
+        result = job(spark, **arguments)
     result.show(truncate=40)

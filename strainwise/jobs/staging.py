@@ -30,8 +30,9 @@ def load_sequences(spark: SparkSession, directory: str, report: str | None = Non
     """
     parsed = materialize(sequence_files.parse_files(scan_files(spark, directory)))
     table = SnapshotTable(spark, report or scratch_folder(spark))
-    if not table.replace(sequence_files.skipped_files(parsed)).isEmpty():
-        logger.warning("some files of %s were skipped; %s lists them", directory, table.path)
+    if skipped := table.replace(sequence_files.skipped_files(parsed)).first():
+        example = f"{skipped.file_name} ({skipped.problem})"
+        logger.warning("skipped files of %s, such as %s; see %s", directory, example, table.path)
     return sequence_files.named_sequences(parsed)
 
 

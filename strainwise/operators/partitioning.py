@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strainwise.storage import materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
+SMALL_INPUT_BYTES_PER_SLOT = 64 << 20
 SALT = "_salt"
 SLICE = "_slice"
 
@@ -25,17 +26,23 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they come from too few files to keep the cores busy.
+    """Deal rows out to all cores if their input is too small for Spark to do so.
 
     Spark sizes partitions by bytes, but scoring a sequence costs far more than reading it. A large
-    input has enough files and is not shuffled.
+    input fills the cores anyway and is not shuffled.
     """
     slots = task_slots(rows)
-    if rows.isStreaming or len(rows._jdf.inputFiles()) < slots:
+    if rows.isStreaming or _input_bytes(rows) < slots * SMALL_INPUT_BYTES_PER_SLOT:
         return rows.repartition(slots)
     return rows
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind some rows, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+
+
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """For each key the row that is greatest in ``order``, reduced before the shuffle."""
     return _keep_one(rows, key, order, F.max_by)

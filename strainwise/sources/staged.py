@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ def write_staged(
     ``partition_by_id`` gives each sequence a folder of its own, which suits only small stores.
     """
     writer = rows.write.mode("append" if append else "errorifexists")
+    # Jobs with the same attempt number share a pending folder, and this one would also publish
+    # whatever a killed job left in it.
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     (writer.partitionBy("seq_id") if partition_by_id else writer).parquet(path)
 
 

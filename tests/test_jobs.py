@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -22,7 +23,14 @@ from strainwise.sources.results import SnapshotTable, UpsertTable
 from strainwise.sources.staged import read_staged, write_staged
 from strainwise.sources.tables import REVISIONS, SEQUENCES, table_path, table_paths
 from tests import awkward_tables
-from tests.helpers import assert_matches_sql, assert_rows, frame, sequences_in, write_files
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    sequences_in,
+    write_files,
+)
 
 
 def unpacked(folder: Path, rows: list[tuple]) -> str:
@@ -54,7 +62,7 @@ def test_classifying_directories_twice_leaves_one_row_per_sample(
 
 def test_skipped_files_are_logged(spark, known_dir, caplog):
     staging.load_sequences(spark, known_dir)
-    assert f"some files of {known_dir} were skipped" in caplog.text
+    assert f"skipped files of {known_dir}, such as k9." in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -103,6 +111,10 @@ def test_an_interrupted_delivery_can_be_repeated(spark, tmp_path):
     write_staged(frame(spark, old, SEQUENCES), store)
     delivery = write_files(tmp_path / "in", {"one.fa": ">1\nA\n"})
     staging.stage_new_files(spark, delivery, store, quarantine)
+    # What a killed job leaves behind: output of a finished task that was never published.
+    unpublished = tmp_path / "store/_temporary/0/task_202101010000_0001_m_000000"
+    unpublished.mkdir(parents=True)
+    pq.write_table(arrow_table([("two", ">2", "C")], SEQUENCES), unpublished / "part-0.parquet")
 
     write_files(tmp_path / "in", {"two.fa": ">2\nC", "same.fa": ">3\nac", "other.fa": ">4\nGG"})
     for _ in range(2):
@@ -189,7 +201,8 @@ def test_upserts_are_merged_from_time_to_time(spark, tmp_path):
 def test_command_line(spark, tmp_path, capsys):
     knowns = write_files(tmp_path / "knowns", {"early.fa": ">e\nAAAA\n"})
     samples = write_files(tmp_path / "samples", {"s1.fa": ">s\nAAAC\n"})
-    cli.main(["find-closest-samples", knowns, samples])
+    cli.main(["find-closest-samples", knowns, samples, "--reports", f"{tmp_path}/reports"])
+    assert (tmp_path / "reports/skipped_samples").exists()
     cli.main(["classify-arriving-files", knowns, samples, f"{tmp_path}/out", "--drain"])
     assert capsys.readouterr().out.count("75.0") == 2
     assert "summarise-runs" in cli.build_parser().format_help()

@@ -34,15 +34,23 @@ def skewed(spark):
     return spark.range(600).withColumn("key", F.col("id") % 2 * F.col("id"))
 
 
-def test_classifying_a_large_store_needs_no_shuffle_and_two_columns(spark, small_dir, tmp_path):
+def test_only_small_input_is_shuffled_for_classifying(spark, small_dir, monkeypatch):
     knowns, samples = read_tables(spark, small_dir, "known_genes", "staged_samples")
-    samples.repartition(16).write.parquet(f"{tmp_path}/store")
-    plan = plan_of(matching.classify(knowns, spark.read.parquet(f"{tmp_path}/store")))
+    assert plan_of(matching.classify(knowns, samples)).count("Exchange") == 1
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES_PER_SLOT", 1)
+    plan = plan_of(matching.classify(knowns, samples))
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(sequence)]" in plan
     assert "ReadSchema: struct<seq_id:string,sequence:string>" in plan
 
 
+def test_samples_may_come_from_any_kind_of_plan(spark):
+    knowns = spark.createDataFrame([("k", "AC")], "seq_id string, sequence string")
+    samples = spark.sql("WITH s AS (SELECT 'a' AS seq_id, 'A' AS sequence) FROM s UNION FROM s")
+    for table in (samples, samples.union(knowns).cache()):
+        assert matching.classify(knowns, table).count() == table.count()
+
+
 @pytest.mark.parametrize("max_shipped", [256, 0])
 @pytest.mark.parametrize(
     "query",
