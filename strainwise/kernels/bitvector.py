@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from strainwise.kernels.texts import Texts, even_batches
 
 WORD = 64
+# The words of one step fit the CPU cache. The other bounds keep a batch to some tens of megabytes.
 WORDS_PER_BATCH = 8_192
 MASKS_PER_BATCH = 1 << 21
 COLUMNS_PER_BATCH = 1 << 23
@@ -57,6 +58,7 @@ def _sweep(
     distinct, pattern_of = np.unique(patterns, return_inverse=True)
     masks = _match_masks(texts, distinct, agree)
     n_symbols, _, n_words = masks.shape
+    # The spare rows above a pattern copy the top row: they match all for a free start, else none.
     real_rows = ~np.uint64(0) << (-texts.lengths[distinct] % WORD).astype(np.uint64)
     masks[:, :, 0] = masks[:, :, 0] | ~real_rows if free_start else masks[:, :, 0] & real_rows
 
@@ -90,14 +92,14 @@ def _last_rows(
     """Batches of pair indices, with the last row of each pair's matrix from column 1 on."""
     words, widths = _word_count(texts.lengths[patterns]), texts.lengths[targets]
     for batch in even_batches(words, widths, _batch_words(texts), COLUMNS_PER_BATCH):
-        pairs, last_word = np.arange(len(batch)), words[batch] - 1
-        rise_and_fall = np.array([[1], [last_word.max() + 3]]) + last_word
-        cells = rise_and_fall * len(batch) + pairs
+        pairs, n_words = np.arange(len(batch)), words[batch]
+        shape = 2, n_words.max() + 1, len(batch)
+        below_last_word = np.ravel_multi_index(([[0], [1]], n_words, pairs), shape)
         steps = _sweep(texts, patterns[batch], targets[batch], **options)
-        carried = np.array([carries.take(cells).astype(np.int8) for *_, carries in steps])
-        changes = carried[:, 0] - carried[:, 1]
-        windows = sliding_window_view(changes, widths[batch].max(), axis=0)
-        rows = windows[last_word, pairs].cumsum(axis=1, dtype=np.int32)
+        carried = np.array([carries.take(below_last_word).astype(np.int8) for *_, carries in steps])
+        # A pair's first column comes out after as many steps as its pattern has words.
+        by_delay = sliding_window_view(carried[:, 0] - carried[:, 1], widths[batch].max(), axis=0)
+        rows = by_delay[n_words - 1, pairs].cumsum(axis=1, dtype=np.int32)
         yield batch, rows + texts.lengths[patterns[batch], None].astype(np.int32)
 
 
@@ -119,7 +121,7 @@ def best_fits(
     """Each pattern's least distance to a stretch of its target, and where the first such ends."""
     # A best stretch is at most twice as long as its pattern, so a long target can be searched as
     # overlapping windows side by side.
-    reach = 2 * texts.lengths[patterns].clip(1)
+    reach = 2 * texts.lengths[patterns].clip(WORD)
     n_windows = texts.lengths[targets] // (REACHES_PER_WINDOW * reach) + 1
     pair, first = np.repeat(np.arange(len(patterns)), n_windows), np.cumsum(n_windows) - n_windows
     offsets = (np.arange(len(pair)) - first[pair]) * REACHES_PER_WINDOW * reach[pair]
@@ -151,15 +153,19 @@ def alignments(texts: Texts, sources: np.ndarray, targets: np.ndarray) -> list[b
 
 def _trace_back(texts: Texts, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Walk all matrices from the last cell to the first, keeping gaps whole and leftmost."""
-    history = np.array([np.array(state[:3]) for state in _sweep(texts, sources, targets)])
     row, column = texts.lengths[sources] - 1, texts.lengths[targets] - 1
+    n_words = _word_count(texts.lengths[sources]).max()
+    history = np.empty((3, column.max() + n_words, n_words, len(row)), np.int64)
+    for step, state in enumerate(_sweep(texts, sources, targets)):
+        history[0, step], history[1, step], history[2, step], _ = state
+
     source_starts, target_starts = texts.starts[sources], texts.starts[targets]
     pairs, shift = np.arange(len(row)), -texts.lengths[sources] % WORD
     signs = [np.zeros(len(row), np.uint8)]
     while (unfinished := (row >= 0) | (column >= 0)).any():
         word, bit = np.divmod(np.maximum(row, 0) + shift, WORD)
-        words = history[column + word, :, word, pairs].view(np.int64)
-        level, from_above, from_left = (words.T >> bit) & 1 == 1
+        cells = ((column + word) * n_words + word) * len(pairs) + pairs
+        level, from_above, from_left = (history.reshape(3, -1).take(cells, axis=1) >> bit) & 1 == 1
         # Each rule overrides the ones before it.
         sign = np.where(from_above, np.uint8(DELETE), np.uint8(INSERT))
         sign[~level] = SUBSTITUTE

@@ -18,12 +18,12 @@ SCRAMBLER = 0x9E3779B97F4A7C15
 
 def _rolling(values: np.ndarray, q: int, base: int) -> np.ndarray:
     """The ``q`` values from each position on, read as digits of a number modulo 2**64."""
-    number, digits = values.copy(), 1
-    for bit in f"{q:b}"[1:]:
-        for tail, width in [(number, digits), (values, 1)][: 1 + int(bit)]:
-            number = number * pow(base, width, 1 << 64)
-            number[:-digits] += tail[digits:]
-            digits += width
+    if q == 1:
+        return values
+    n_leading = q - 1 if q % 2 else q // 2
+    leading = _rolling(values, n_leading, base)
+    number = leading * pow(base, q - n_leading, 1 << 64)
+    number[:-n_leading] += (values if q % 2 else leading)[n_leading:]
     return number
 
 
@@ -48,6 +48,7 @@ def spoiled_edits(
     A pattern counts once for each of its symbols that no known has, and not at all if it holds a
     code marked ``wild``. A known with a wild code bounds nothing.
     """
+    # Patterns are long enough, and the table large enough, that few are in a known by chance.
     bits = min(int(texts.lengths[knowns].max()).bit_length() + 7, 24)
     q = bits // 2 - 1
     ends, whole = texts.starts + texts.lengths, _owners(texts, q) >= 0

@@ -62,6 +62,7 @@ def tune_edit_costs(
         )
         for number, costs in enumerate(candidates)
     ]
+    # This window has no partitions, but it sees only one row per candidate.
     best_first = Window.orderBy(F.desc("n_correct"), "trial")
     return (
         reduce(DataFrame.union, trials)

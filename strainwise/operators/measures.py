@@ -70,6 +70,16 @@ def nearly_best(tolerance_pct: float) -> Measure:
     return replace(WHOLE, floor=floor)
 
 
+def exact_within(max_diff_pct: float) -> Measure:
+    """``WHOLE``, but a sample that no known matches this closely gets just any known."""
+
+    def floor(texts: Texts, knowns: np.ndarray, samples: np.ndarray) -> np.ndarray:
+        floors = _whole_floor(texts, knowns, samples)
+        return np.where(floors > max_diff_pct, np.inf, floors)
+
+    return replace(WHOLE, floor=floor)
+
+
 def within_edits(limit: int) -> Measure:
     """The Levenshtein distance if it is at most ``limit``, else one more than that."""
 

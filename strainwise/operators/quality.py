@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strainwise.functions.bases import BASES, IUPAC_CODES
 from strainwise.functions.text import ascii_upper, count_characters
 from strainwise.operators.matching import MATCH_WITHIN_PCT, as_samples
-from strainwise.operators.measures import PARTIAL
+from strainwise.operators.measures import PARTIAL, exact_within
 from strainwise.operators.panel import Panel
 from strainwise.operators.partitioning import keep_least, with_group_values
 from strainwise.storage import materialize
@@ -53,7 +53,7 @@ def unmatched_samples(
 ) -> DataFrame:
     """The samples that no known matches, with their unclear characters and number of copies."""
     rows = as_samples(samples, "instrument_id").where(F.isnotnull("sequence"))
-    scored = Panel.of(knowns).best(rows, outer=True)
+    scored = Panel.of(knowns).best(rows, exact_within(within_pct), outer=True)
     too_far = F.isnull("diff_pct") | (F.col("diff_pct") > within_pct)
     unmatched = materialize(scored.where(too_far).select(*rows.columns))
     return with_group_values(unmatched, ["sequence"], n_copies=F.count("*")).select(

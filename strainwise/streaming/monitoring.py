@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strainwise.functions.bases import is_cleanly_read
 from strainwise.operators.matching import MATCH_WITHIN_PCT, classify
+from strainwise.operators.measures import exact_within
 from strainwise.operators.panel import Panel
 from strainwise.sources.staged import read_staged, stream_staged
 from strainwise.sources.tables import STAGED_SAMPLES
@@ -83,7 +84,7 @@ def summarise_runs(
     matched = F.coalesce(F.col("diff_pct") <= within_pct, F.lit(False))
     runs = (
         Panel.of(read_staged(spark, knowns))
-        .best(samples, outer=True)
+        .best(samples, exact_within(within_pct), outer=True)
         .select("instrument_id", "staged_at", F.when(~failed, matched).alias("matched"))
         .groupBy("instrument_id", F.session_window("staged_at", longest_pause))
         .agg(

@@ -2,13 +2,12 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tests.helpers import Collected, write_tables
+from tests.helpers import Collected, all_plans, write_tables
 
 DATA_DIRS = ["small_dir", "awkward_dir", "no_knowns_dir", "no_samples_dir"]
 
@@ -76,18 +75,23 @@ def data_dir(request):
 
 @pytest.fixture(scope="session")
 def results(spark, request):
-    """A query's results by data folder. Small queries mostly wait, so they run side by side."""
+    """A query's future results by data folder. Small queries mostly wait for Spark's scheduler,
+    so several run side by side, and a run of most tests starts with all queries at once."""
     folders = [request.getfixturevalue(name) for name in DATA_DIRS]
+    futures = {}
 
     def result(query, folder):
         rows = query(spark, folder)
         return Collected(rows.columns, rows.collect())
 
-    @cache
-    def by_folder(query):
-        with ThreadPoolExecutor(len(folders)) as pool:
-            return {folder: pool.submit(result, query, folder) for folder in folders}
+    def by_folder(*queries):
+        with ThreadPoolExecutor(8) as pool:
+            for query in (query for query in queries if query not in futures):
+                futures[query] = {folder: pool.submit(result, query, folder) for folder in folders}
+        return futures[queries[0]]
 
+    if sum("run" in item.fixturenames for item in request.session.items) > 3 * len(all_plans()):
+        by_folder(*all_plans())
     return by_folder
 
 

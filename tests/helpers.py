@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from strainwise import plans
 from strainwise.sources.tables import SCHEMAS, table_path
 from tests import brute_force
 
@@ -37,6 +41,17 @@ class Collected:
         return self.rows
 
 
+def all_plans() -> list[Callable[[SparkSession, str], DataFrame]]:
+    """Every public function from a session and a data folder to a DataFrame."""
+    signature = {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
+    return [
+        function
+        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if not name.startswith("_") and function.__annotations__ == signature
+    ]
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     arrow_schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
