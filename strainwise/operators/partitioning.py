@@ -11,6 +11,7 @@ from strainwise.storage import materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
 SMALL_INPUT_BYTES_PER_SLOT = 64 << 20
+TINY_INPUT_BYTES = 1 << 20
 SALT = "_salt"
 SLICE = "_slice"
 
@@ -37,6 +38,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """``spread`` for lighter work, which on tiny input does not repay the shuffle."""
+    return rows if rows.isStreaming or _input_bytes(rows) < TINY_INPUT_BYTES else spread(rows)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the files behind some rows, which Spark knows without running a job."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
@@ -62,7 +68,9 @@ def _keep_one(
 
 
 def _salted(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows))))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows)))
+    # A join key that might be null gets a filter, which would compute every column once more.
+    return rows.withColumn(SALT, F.coalesce(salt, F.lit(0)))
 
 
 def join_salted(

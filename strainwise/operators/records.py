@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strainwise.functions.distance import edit_distance
 from strainwise.functions.text import remove_white_space, sequence_id, split_lines
 from strainwise.operators.panel import Panel
-from strainwise.operators.partitioning import Lookup, keep_least, running, spread
+from strainwise.operators.partitioning import Lookup, keep_least, running, spread_for_parsing
 from strainwise.storage import materialize
 
 # The parts of a record that are read, each with its value as the first group.
@@ -67,7 +67,7 @@ def protein_variant_counts(records: DataFrame) -> DataFrame:
         ),
     )
     variants = materialize(
-        spread(records.select("content"))
+        spread_for_parsing(records)
         .select(F.inline(F.array_distinct(proteins)))
         .dropna()
         .groupBy("gene", "translation")
@@ -89,7 +89,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Each record's bases, place and collection date, and whether it has any bases at all."""
     sequence = F.upper(F.regexp_replace(_first_value(ORIGIN), "[^A-Za-z]+", ""))
     date = F.regexp_substr(_first_value(COLLECTION_DATE), F.lit(FULL_DATE))
-    parsed = spread(records.select("file_name", "content")).select(
+    parsed = spread_for_parsing(records).select(
         "file_name",
         sequence_id("file_name").alias("seq_id"),
         sequence.alias("sequence"),
@@ -111,7 +111,7 @@ def tokenize_records(
         # The UNICODE collation lower-cases by the root locale, whatever the JVM's locale is.
         line = F.lower(F.collate(line, "UNICODE")).cast("string collate UTF8_BINARY")
     pieces = F.split(line, pattern) if gaps else F.regexp_extract_all(line, F.lit(pattern), 0)
-    lines = spread(records.select("file_name", "content")).select(
+    lines = spread_for_parsing(records).select(
         "file_name", F.posexplode(split_lines("content")).alias("index", "line")
     )
     return lines.select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.functions.bases import IUPAC_CODES
+from strainwise.functions.batches import evaluated_once
 from strainwise.functions.text import (
     ascii_upper,
     first_line,
@@ -16,7 +17,7 @@ from strainwise.functions.text import (
     sequence_id,
     split_lines,
 )
-from strainwise.operators.partitioning import keep_greatest, with_group_values
+from strainwise.operators.partitioning import keep_greatest, spread_for_parsing, with_group_values
 
 
 def _is_hidden() -> Column:
@@ -48,12 +49,11 @@ def split_header(files: DataFrame, header: bool = True) -> DataFrame:
 
     With ``header=False`` every line belongs to the body.
     """
-    return files.where(_is_readable()).withColumns(
-        {
-            "seq_id": sequence_id("file_name"),
-            "header": first_line("content") if header else F.lit(None).cast("string"),
-            "body": _body() if header else split_lines("content"),
-        }
+    return spread_for_parsing(files.where(_is_readable())).select(
+        "*",
+        sequence_id("file_name").alias("seq_id"),
+        (first_line("content") if header else F.lit(None).cast("string")).alias("header"),
+        evaluated_once(_body() if header else split_lines("content")).alias("body"),
     )
 
 
@@ -130,7 +130,8 @@ def validate_files(files: DataFrame) -> DataFrame:
         .when(~F.array_join(body, "").rlike(r"\S"), "no_sequence")
         .when(F.array_join(body, "").rlike(rf"[^{symbols}{symbols.lower()}\s-]"), "bad_symbol")
     )
-    checked = files.withColumn("body", _body()).select(
+    split = spread_for_parsing(files).withColumn("body", evaluated_once(_body()))
+    checked = split.select(
         "file_name", sequence_id("file_name").alias("seq_id"), fault.alias("fault")
     )
     winner = F.max(F.when(F.isnull("fault"), F.col("file_name")))
