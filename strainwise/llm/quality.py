@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +19,6 @@ from strainwise.functions.batches import text_udf
 from strainwise.llm.documents import ids_and_texts, text_or_empty
 from strainwise.llm.text_signals import CLEAN, JUNK, LABELLERS, TextSignals
 from strainwise.llm.words import list_rows
-from strainwise.operators.partitioning import task_slots
-from strainwise.storage import materialize
 
 # Imagined right and wrong votes that every labeller starts with. They say that labellers seldom
 # condemn clean text, which keeps the two classes from swapping or splitting a spotless corpus.
@@ -98,13 +94,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, training_docs: int = 10_000, n_features: int = 1024, penalty: float = 0.003
+    docs: DataFrame, training_docs: int = 8000, n_features: int = 1024, penalty: float = 2e-5
 ) -> QualityModel:
     """Learn the labellers' accuracies from all of ``docs``, and the scorer from a sample.
 
-    The sample is drawn by hash and has about ``training_docs`` rows, or all if there are fewer.
-    Only ``text`` decides a score, so ids may be null or repeated, and equal texts score alike. With
-    nothing to learn from, the model keeps every text that has words.
+    The sample is drawn by hash and has at most ``training_docs`` rows of ``n_features`` numbers,
+    which are collected. Only ``text`` decides a score, so ids may be null or repeated, and equal
+    texts score alike. A model of an empty table keeps every text that has words.
     """
     texts = ids_and_texts(docs)
     # At most three to the power of the labellers rows, whatever the size of the corpus.
@@ -112,18 +108,42 @@ def fit_quality_model(
     patterns = np.array([row.votes for row in tallies], np.int8).reshape(-1, len(LABELLERS))
     counts = np.array([row["count"] for row in tallies], np.int64)
     labels = LabelModel.fit(patterns, counts)
-    if not patterns.any():
+
+    lots = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+    drawn = lots.where(F.pmod("lot", F.lit(max(int(counts.sum()), 1))) < training_docs)
+    sample = drawn.select("lot", _example(labels, n_features).alias("example"))
+    examples = sample.dropDuplicates(["lot"]).orderBy("lot").limit(training_docs).toArrow()
+    if not len(examples):
         return QualityModel(labels, np.zeros(n_features), _logit(labels.clean_share))
+    features, p_clean = examples["example"].combine_chunks().flatten()
+    features = features.flatten().to_numpy().reshape(-1, n_features)
+    return QualityModel(labels, *_logistic_regression(features, p_clean.to_numpy(), penalty))
+
+
+def _logistic_regression(
+    features: np.ndarray, soft_labels: np.ndarray, penalty: float, tolerance: float = 1e-9
+) -> tuple[np.ndarray, float]:
+    """The weights and intercept of least mean cross-entropy under a ridge ``penalty``.
+
+    Newton's method, with its step halved until it gains, runs until nothing more is gained.
+    """
+    inputs = np.column_stack([features, np.ones(len(features))])
+
+    def loss(weights: np.ndarray) -> float:
+        margins = inputs @ weights
+        entropy = np.logaddexp(0, margins) - soft_labels * margins
+        return entropy.mean() + penalty * weights @ weights / 2
 
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(counts.sum())))
-    examples = materialize(_examples(texts.where(lot < training_docs), labels, n_features))
-    # A soft label is the same as both hard labels, weighted by their probabilities.
-    both_labels = F.expr("stack(2, 1D, p_clean, 0D, 1 - p_clean)").alias("label", "weight")
-    training = examples.select(array_to_vector("features").alias("features"), both_labels)
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=penalty, elasticNetParam=0.5, tol=1e-4, maxIter=10_000
-    ).fit(training.coalesce(task_slots(docs)))
-    return QualityModel(labels, fitted.coefficients.toArray(), fitted.intercept)
+    weights, gain = np.zeros(inputs.shape[1]), np.inf
+    while gain > tolerance:
+        p, before = _logistic(inputs @ weights), loss(weights)
+        scaled = np.multiply(inputs, np.sqrt(p * (1 - p) / len(p))[:, None], dtype=np.float32)
+        curvature = scaled.T @ scaled + penalty * np.eye(len(weights))
+        step = np.linalg.solve(curvature, (p - soft_labels) @ inputs / len(p) + penalty * weights)
+        while (gain := before - loss(weights - step)) < 0:
+            step /= 2
+        weights -= step
+    return weights[:-1], float(weights[-1])
 
 
 def _votes() -> Column:
@@ -133,8 +153,8 @@ def _votes() -> Column:
     return text_udf(cast_votes, "array<tinyint>")("text")
 
 
-def _examples(texts: DataFrame, labels: LabelModel, n_features: int) -> DataFrame:
-    """The ``features`` of each text, and its soft label ``p_clean``."""
+def _example(labels: LabelModel, n_features: int) -> Column:
+    """The ``features`` of ``text``, and its soft label ``p_clean``."""
 
     def describe(texts: pa.Array) -> pa.Array:
         signals = TextSignals(texts)
@@ -145,8 +165,7 @@ def _examples(texts: DataFrame, labels: LabelModel, n_features: int) -> DataFram
         p_clean = pa.array(labels.p_clean(signals.votes()))
         return pa.StructArray.from_arrays([features, p_clean], ["features", "p_clean"])
 
-    example = text_udf(describe, "features array<float>, p_clean double")("text")
-    return texts.select(example.alias("example")).select("example.*")
+    return text_udf(describe, "features array<float>, p_clean double")("text")
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.Array:

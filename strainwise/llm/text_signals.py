@@ -92,12 +92,12 @@ class Labeller(NamedTuple):
 
 
 LABELLERS = (
-    Labeller("symbols", 0.08, 0.25, lambda t: (t.opening == SYMBOL) | (t.closing == SYMBOL)),
+    Labeller("symbols", 0.05, 0.15, lambda t: (t.opening == SYMBOL) | (t.closing == SYMBOL)),
     Labeller("shouting", 0.15, 0.5, lambda t: (t.opening == UPPER) & (t.second == UPPER)),
     Labeller("exclaiming", 0.1, 0.35, lambda t: t.closing == MARK),
-    Labeller("not_words", 0.15, 0.35, lambda t: (t.opening > UPPER) & (t.second > UPPER)),
-    Labeller("odd_endings", 0.2, 0.4, lambda t: (t.closing > UPPER) & (t.penultimate > UPPER)),
+    Labeller("not_words", 0.1, 0.2, lambda t: (t.opening > UPPER) & (t.second > UPPER)),
+    Labeller("odd_endings", 0.15, 0.3, lambda t: (t.closing > UPPER) & (t.penultimate > UPPER)),
     Labeller("stutter", 0.06, 0.25, lambda t: t.word_gaps == 1),
-    Labeller("monotony", 0.2, 0.35, lambda t: (t.word_gaps > 0) & (t.word_gaps <= 8)),
-    Labeller("repeated_phrases", 0.15, 0.4, lambda t: t.phrase_gaps > 0),
+    Labeller("monotony", 0.2, 0.45, lambda t: (t.word_gaps > 0) & (t.word_gaps <= 8)),
+    Labeller("repeated_phrases", 0.15, 0.5, lambda t: t.phrase_gaps > 0),
 )
