@@ -1,6 +1,7 @@
 """The corpus operators with production settings, each as a function of a session and a data folder.
 
-The folder holds the Parquet tables ``documents``, ``benchmark`` and ``embeddings``.
+The folder holds the Parquet tables ``documents``, ``benchmark`` and ``embeddings``. Where plain SQL
+can state a result, a DuckDB statement stands beside the query, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -57,6 +58,25 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
+CLEANED_TEXTS_SQL = r"""
+WITH line AS (
+    SELECT doc_id, source, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line
+    FROM (SELECT *, string_split(text, chr(10)) AS lines FROM documents WHERE text != '')),
+bare AS (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM line),
+spread AS (
+    SELECT bare, min(doc_id) AS first_id FROM bare WHERE bare != ''
+    GROUP BY bare HAVING count(DISTINCT source) >= 5),
+cleaned AS (
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (doc_id > first_id) AS n_removed,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no)
+            FILTER (first_id IS NULL OR doc_id = first_id), '') AS kept
+    FROM bare LEFT JOIN spread USING (bare) GROUP BY doc_id)
+SELECT doc_id, coalesce(kept, text) AS text, coalesce(n_lines, 0)::INT AS n_lines,
+    coalesce(n_removed, 0)::INT AS n_removed_lines
+FROM documents LEFT JOIN cleaned USING (doc_id)
+"""
+
+
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place, length and checksum of each document's ids, as read back from ORC files."""
     docs, store = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark)
@@ -100,6 +120,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vector AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        list_inner_product(q.components, c.components)::BIGINT AS score
+    FROM vector q, vector c WHERE q.vec_id % 50 = 0 AND c.vec_id != q.vec_id)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
 def deduplicated_passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one has."""
     kept = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
