@@ -87,7 +87,7 @@ class _Search:
         return self.capacity - sum(items)
 
     def _completions(self, at_most: int, spare: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item, fullest first, that waste up to ``spare``."""
+        """Undominated bins around the largest item, fullest first, that waste up to ``spare``."""
         largest = next(size for size in range(at_most, 0, -1) if self.counts[size])
         room = self.capacity - largest
         self.steps_left -= 1

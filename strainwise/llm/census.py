@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strainwise.llm.words import binary_rows, opens_run, utf8
@@ -27,9 +27,10 @@ MESSAGES = "chunk int, bucket int, keys binary, counts binary, holders binary"
 ANSWERS = f"{MESSAGES}, holder_chunks binary"
 
 
-def chunk_count(rows: DataFrame, n_bytes: int | None, chunk_bytes: int) -> int:
-    """Enough chunks to keep them small and all cores busy."""
-    return max(math.ceil((n_bytes or 0) / chunk_bytes), task_slots(rows))
+def chunk_count(rows: DataFrame, n_bytes: Column, chunk_bytes: int) -> int:
+    """Enough chunks for rows of ``n_bytes`` each, to keep them small and all cores busy."""
+    total = rows.agg(F.sum(n_bytes)).first()[0] or 0
+    return max(math.ceil(total / chunk_bytes), task_slots(rows))
 
 
 def dealt_by(rows: DataFrame, number: str, count: int) -> DataFrame:

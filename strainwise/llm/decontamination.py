@@ -77,11 +77,12 @@ def benchmark_matches(
     replacements = F.zip_with("item.slots.value", "slots.value", lambda a, b: F.xxhash64(a, b))
     one_value_each = n_distinct(replacements) == n_distinct(F.col("item.slots.value"))
     names_apart = n_distinct(names("item.slots")) == n_distinct(names("slots"))
+    consistent = (one_value_each & names_apart).alias("consistent")
     shift = (F.col("start") - F.col("item.start")).alias("shift")
     # A group holds at most the windows of one item.
     matches = joined.groupBy(
         "key", "item.doc_id", "item.text_hash", "item.n_tokens", "is_template", shift
-    ).agg(n_distinct(covered).alias("n_covered"), (one_value_each & names_apart).alias("consistent"))
+    ).agg(n_distinct(covered).alias("n_covered"), consistent)
 
     coverage = F.col("n_covered") / F.col("n_tokens")
     is_long = F.col("n_covered") >= sensitivity.enough_tokens
@@ -181,7 +182,7 @@ def _windows(
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
     """A blocked Bloom filter: a hash's low bits pick a word, and its top bits three bits there."""
     n_words = min(1 << (4 * n_windows).bit_length(), MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {n}) & 63))" for n in _BIT_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _BIT_SHIFTS)
     word = F.col("hash").bitwiseAND(n_words - 1).alias("word")
     filled = windows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)

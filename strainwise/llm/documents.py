@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strainwise.functions.batches import ROW_OVERHEAD_BYTES
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as an empty text."""
     return F.coalesce("text", F.lit(""))
 
 
+def row_bytes() -> Column:
+    """About how much memory a row takes, so that many empty texts count too."""
+    return F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` as a long and ``text``, which is never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))

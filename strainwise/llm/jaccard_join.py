@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strainwise.kernels.components import lowest_connected
 from strainwise.llm.census import CHUNK_BYTES, MESSAGES, Census, chunk_count, field, into_chunks
-from strainwise.llm.documents import boxed, document_key, ids_and_texts, unboxed
+from strainwise.llm.documents import boxed, document_key, ids_and_texts, row_bytes, unboxed
 from strainwise.llm.prefix_tree import PrefixTree
 from strainwise.llm.words import (
     Words,
@@ -109,14 +109,14 @@ def _classes(
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
     texts = ids_and_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    rows = materialize(texts.select(document_key(), "digest", F.octet_length("text").alias("bytes")))
+    rows = materialize(texts.select(document_key(), "digest", row_bytes().alias("bytes")))
     nodes = materialize(
-        rows.groupBy("digest")
-        .agg(F.min(_rank()).alias("rank"), F.count("*").alias("copies"), F.max("bytes").alias("bytes"))
+        rows.groupBy("digest", "bytes")
+        .agg(F.min(_rank()).alias("rank"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    n_bytes = nodes.agg(F.sum(F.col("bytes") + 64)).first()[0]
-    chunks = _distinct_texts(texts, nodes, n_chunks := chunk_count(docs, n_bytes, chunk_bytes))
+    n_chunks = chunk_count(nodes, F.col("bytes"), chunk_bytes)
+    chunks = _distinct_texts(texts, nodes, n_chunks)
     sets = materialize(_ordered_sets(chunks, n_chunks, shingle_words, min_percent))
     found = materialize(_join_tiles(_seats(sets, nodes, part_weight), min_percent))
 
@@ -214,9 +214,10 @@ def _ordered_sets(chunks: DataFrame, n_chunks: int, width: int, percent: int) ->
             }
         )
 
-    messages = chunks.groupBy("chunk").applyInArrow(count_shingles, MESSAGES)
+    by_chunk = chunks.groupBy("chunk")
+    messages = by_chunk.applyInArrow(count_shingles, MESSAGES)
     answers = census.answers(messages, "counts", "holders", "holder_chunks")
-    return chunks.groupBy("chunk").cogroup(census.delivered(answers)).applyInArrow(order_sets, _SETS)
+    return by_chunk.cogroup(census.delivered(answers)).applyInArrow(order_sets, _SETS)
 
 
 def _seats(sets: DataFrame, nodes: DataFrame, part_weight: int) -> DataFrame:

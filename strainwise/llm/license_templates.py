@@ -13,12 +13,12 @@ class Template(NamedTuple):
     text: str
 
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer.
-Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
 
 _BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
 be used to endorse or promote products derived from this software without specific prior written
@@ -41,8 +41,8 @@ http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at"""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source

@@ -64,7 +64,7 @@ def scan_licenses(
     the best aligned wins, then the more complete, then the earlier template. ``licenses`` lists
     the distinct names in order.
 
-    Each row is scanned whole and on its own, without a shuffle. A null or empty text has no matches.
+    Each row is scanned whole and on its own, without a shuffle. A null or empty text has no match.
     """
     index = TemplateIndex(templates)
 
@@ -137,7 +137,7 @@ class TemplateIndex:
 
     def __init__(self, templates: Sequence[Template]) -> None:
         if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
-            raise ValueError(f"templates exceed {MAX_TEMPLATE_BYTES} bytes; scan with fewer at once")
+            raise ValueError(f"templates exceed {MAX_TEMPLATE_BYTES} bytes; use fewer at once")
         texts = _Texts(pa.array([template.text for template in templates], pa.string()))
         keys = _Texts(pa.array([template.key_words for template in templates], pa.string()))
         self._names = [template.license for template in templates]
@@ -171,7 +171,7 @@ class TemplateIndex:
             ]
         return results
 
-    def _candidates(self, texts: _Texts, min_share: float) -> Iterator[list[int]]:
+    def _candidates(self, texts: _Texts, min_share: float) -> list[list[int]]:
         """A text, a template, and a range of diagonals on which many fingerprints match.
 
         A diagonal is the number of a word in the text minus its number in the template.
@@ -191,7 +191,7 @@ class TemplateIndex:
         n_hits = np.diff(starts, append=len(diagonals))
         clusters = [text_numbers[starts], templates[starts], diagonals[starts]]
         clusters = np.column_stack([*clusters, diagonals[starts + n_hits - 1]])
-        return iter(clusters[n_hits >= min_share * self._n_fingerprints[templates[starts]]].tolist())
+        return clusters[n_hits >= min_share * self._n_fingerprints[templates[starts]]].tolist()
 
     def _aligned(
         self, texts: _Texts, text: int, template: int, low: int, high: int, min_coverage: float

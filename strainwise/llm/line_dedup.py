@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.llm.documents import boxed, document_key, unboxed
@@ -42,7 +42,7 @@ def remove_boilerplate(
     removals = doomed.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
 
     rows = boxed(docs, document_key()).join(removals, "key", "left")
-    rows = rows.withColumn("lines", _split(F.col("row.text")))
+    rows = rows.withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
     return unboxed(
@@ -55,13 +55,9 @@ def remove_boilerplate(
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """``remove_boilerplate`` as a filter: the same columns, less the rows it leaves blank."""
-    cleaned = remove_boilerplate(
-        boxed(docs, F.col("doc_id"), F.col("text"), F.col(site).alias("site")).withColumn(
-            "row", F.col("row").withField("text", F.lit(None).cast("string"))
-        ),
-        "site",
-        min_sites,
-    )
+    rows = boxed(docs, F.col("doc_id"), F.col("text"), F.col(site).alias("site"))
+    one_text_each = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = remove_boilerplate(one_text_each, "site", min_sites)
     has_words = F.btrim("text", F.lit(_PADDING + "\n")) != ""
     return unboxed(cleaned.where((F.col("n_removed_lines") == 0) | has_words), text=F.col("text"))
 
@@ -83,8 +79,9 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
         .where(F.col("estimate") >= min_sites - margin)
     )
     is_sure = F.col("estimate") > min_sites + margin
+    sightings = lines.select("line_hash", "site").distinct()
     confirmed = (
-        join_salted(lines.select("line_hash", "site").distinct(), likely.where(~is_sure), ["line_hash"])
+        join_salted(sightings, likely.where(~is_sure), ["line_hash"])
         .groupBy("line_hash", "first_doc_id")
         .agg(F.count("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
@@ -92,13 +89,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return likely.where(is_sure).drop("estimate").unionByName(confirmed.drop("n_sites"))
 
 
-def _split(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One narrow row for each line that is not blank."""
     keyed = docs.select(document_key(), F.col(site).cast("string").alias("site"), "text")
-    lines = keyed.select("key", "site", F.posexplode(_split(F.col("text"))).alias("line_no", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     bare = F.btrim("line", F.lit(_PADDING))
-    return lines.where(bare != "").select("key", "site", "line_no", F.xxhash64(bare).alias("line_hash"))
+    filled = keyed.select("key", "site", numbered).where(bare != "")
+    return filled.select("key", "site", "line_no", F.xxhash64(bare).alias("line_hash"))

@@ -42,7 +42,7 @@ def pack_documents(
 
     Full pieces are sequences of their own. The others are dealt by hash into pools of about
     ``pool_pieces``, and only their lengths travel. In each pool, bin completion tries to beat best
-    fit with ``steps_per_piece`` steps for each piece. Every piece is placed however the search ends.
+    fit with ``steps_per_piece`` steps for each piece. All are placed however the search ends.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like
     any other. Among pieces of equal length, lower ids go to earlier sequences.
@@ -52,7 +52,7 @@ def pack_documents(
     cut = _cut(docs, tokenizer_path, end_id, capacity)
     pieces = materialize(cut.withColumn("piece_id", F.monotonically_increasing_id()))
     is_full = F.col("length") == capacity
-    alone = pieces.where(is_full).withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0)})
+    alone = pieces.where(is_full).selectExpr("*", "piece_id AS sequence_id", "0L AS offset")
     short = pieces.where(~is_full)
     places = _places(short, capacity, pool_pieces, steps_per_piece)
     return short.join(places, "piece_id").unionByName(alone).drop("piece_id")
@@ -62,11 +62,13 @@ def packed_sequences(pieces: DataFrame) -> DataFrame:
     """The result of ``pack_documents`` as one row per sequence: its ``ids`` in a row, and the
     ``doc_ids`` and ``lengths`` of its pieces, which an attention mask needs."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return pieces.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select(
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
-        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        ids.alias("ids"),
     )
 
 
@@ -105,9 +107,8 @@ def _places(pieces: DataFrame, capacity: int, pool_pieces: int, steps_per_piece:
         piece_ids = np.empty(len(pool), np.int64)
         piece_ids[np.argsort(lengths, kind="stable")] = pool["piece_id"].to_numpy()
         firsts, before = np.repeat(offsets_of(n_items)[:-1], n_items), offsets_of(lengths)[:-1]
-        return pa.table(
-            {"piece_id": piece_ids, "sequence_id": piece_ids[firsts], "offset": before - before[firsts]}
-        )
+        places = [piece_ids, piece_ids[firsts], before - before[firsts]]
+        return pa.table(places, ["piece_id", "sequence_id", "offset"])
 
     n_pools = max(1, math.ceil(pieces.count() / pool_pieces))
     lot = F.xxhash64(F.coalesce("doc_id", "piece_id"), "length")

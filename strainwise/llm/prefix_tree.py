@@ -102,7 +102,8 @@ class PrefixTree:
             linked[alive[with_all], node.low : node.high] = True
             unsure = enough(best, sizes[alive] + node.smallest) & ~with_all
             if unsure.any():
-                pending += [(child, alive[unsure], overlap[unsure], last) for child in node.children]
+                alive, overlap = alive[unsure], overlap[unsure]
+                pending += [(child, alive, overlap, last) for child in node.children]
         return linked
 
 

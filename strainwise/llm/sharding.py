@@ -82,7 +82,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=s/part=p`` in slot order."""
+    """Write the result of ``assign_shards`` in slot order to new folders ``shard=s/part=p``."""
     parts = sharded.withColumn("part", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
     in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     in_order.write.partitionBy("shard", "part").parquet(path)

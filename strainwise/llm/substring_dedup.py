@@ -14,10 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strainwise.llm.census import CHUNK_BYTES, MESSAGES, Census, chunk_count, field, into_chunks
-from strainwise.llm.documents import ids_and_texts
+from strainwise.llm.documents import ids_and_texts, row_bytes
 from strainwise.llm.words import (
     Words,
     binary_rows,
@@ -63,8 +62,7 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("window_words must be positive")
     texts = ids_and_texts(docs)
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0]
-    n_chunks = chunk_count(docs, n_bytes, chunk_bytes)
+    n_chunks = chunk_count(texts, row_bytes(), chunk_bytes)
     chunks = into_chunks(texts, n_chunks, "doc_id", "text").groupBy("chunk")
     anchors, windows = Census(n_chunks, np.uint32, np.uint8), Census(n_chunks, np.uint64, np.int64)
 
@@ -143,13 +141,14 @@ class _Chunk:
         kept = np.delete(self.data, ranges(byte_starts, n_bytes))
         kept_offsets = self.offsets - offsets_of(n_bytes)[cuts.first]
         spans = [cuts.starts - words.first[texts], cuts.ends - words.first[texts]]
+        removed = list_rows(pa.StructArray.from_arrays(spans, ["start", "end"]), cuts.first)
         return pa.table(
             {
                 "doc_id": self.doc_ids,
                 "text": binary_rows(kept, kept_offsets).view(pa.string()),
                 "n_words": words.counts(),
                 "n_removed": np.diff(offsets_of(cuts.ends - cuts.starts)[cuts.first]),
-                "removed": list_rows(pa.StructArray.from_arrays(spans, ["start", "end"]), cuts.first),
+                "removed": removed,
             }
         )
 

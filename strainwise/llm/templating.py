@@ -99,7 +99,8 @@ class Canonicaliser:
         opens[words.first] = True
         bounds = np.flatnonzero(opens)
         firsts, lasts = bounds[:-1], bounds[1:] - 1
-        merged = Words(words.starts[firsts], words.ends[lasts], np.searchsorted(bounds, words.first))
+        text_starts = np.searchsorted(bounds, words.first)
+        merged = Words(words.starts[firsts], words.ends[lasts], text_starts)
         kinds, values, several = kinds[firsts], hashes[firsts], np.flatnonzero(lasts > firsts)
         values[several] = span_hashes(folded, merged.starts[several], merged.ends[several])
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))

@@ -77,7 +77,8 @@ def write_token_store(
     }
     in_order.mapInArrow(encode_part, TOKENS).write.options(**layout).orc(f"{path}/tokens")
 
-    parts = _tokens(spark, path).groupBy("part").agg(
+    by_part = _tokens(spark, path).groupBy("part")
+    parts = by_part.agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("n_docs"),

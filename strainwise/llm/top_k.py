@@ -25,6 +25,7 @@ RESCORED_SHARE = 1 / 32
 MAX_SQUARED_NORM = 2.0**62
 
 _HITS = ("query_id", "vec_id", "score")
+_HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
 def quantised(embedding: Column | str, scale: int) -> Column:
@@ -44,7 +45,7 @@ def top_inner_products(
     shard_rows: int = SHARD_ROWS,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """The ``k`` best candidates of each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+    """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector`` as ``quantised`` makes it. A query never
     finds its own id, and ties go to the lower id. Candidates are indexed in shards, each shard
@@ -76,7 +77,7 @@ def top_inner_products(
 
     shards = tiles(candidates, "shard", n_shards, "block", n_blocks)
     blocks = tiles(queries, "block", n_blocks, "shard", n_shards)
-    hits = shards.cogroup(blocks).applyInArrow(search_shard, "query_id long, vec_id long, score long")
+    hits = shards.cogroup(blocks).applyInArrow(search_shard, _HIT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -47,7 +47,8 @@ def test_copies_and_reparameterised_questions_are_caught(spark, monkeypatch, fil
         "So: WHICH river ÜBER flows nowhere": (12, "verbatim"),
         ITEMS[-1][1]: (None, "verbatim"),
     }
-    harmless = [prose(rng, 500), ORIGINAL[:46], "yes", "9 8, 7; Al, Bo, Cy, 1 g, 2 l, 3 h, Di, Ed, 4"]
+    only_placeholders = "9 8, 7; Al, Bo, Cy, 1 g, 2 l, 3 h, Di, Ed, 4"
+    harmless = [prose(rng, 500), ORIGINAL[:46], "yes", only_placeholders]
     rows = [*enumerate([*leaks, *harmless]), *ODD_ROWS]
     report = contamination_report(documents(spark, rows), benchmark(spark))
     assert bag(report.drop("coverage")) == bag(

@@ -47,7 +47,7 @@ def test_a_full_band_gives_the_best_local_alignment(a, b):
 def test_every_template_is_found_as_itself_when_rewrapped_in_prose():
     rng = random.Random(8)
     wrapped = [textwrap.fill(t.text.upper(), 30, subsequent_indent=" * ") for t in TEMPLATES]
-    found = matches(*(f"{prose(rng, n)}\n{text}\n{prose(rng, n)}" for n, text in enumerate(wrapped)))
+    found = matches(*(f"{prose(rng, n)}\n{own}\n{prose(rng, n)}" for n, own in enumerate(wrapped)))
     assert [[match[0] for match in own] for own in found] == [[t.license] for t in TEMPLATES]
     assert all(own[0][1] > 0.95 for own in found)
 
@@ -80,7 +80,7 @@ def test_spans_count_characters_and_repeats_are_all_found():
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     own = [Template("House", "house", "Shared under the rules of this house")]
-    rows = [*ODD_ROWS, (1, f"{prose(random.Random(1), 10**6)} shared under the rules of this HOUSE")]
+    rows = [*ODD_ROWS, (1, f"{prose(random.Random(1), 10**6)} {own[0].text.upper()}")]
     found = scan_licenses(documents(spark, rows), own).select("doc_id", "start", "licenses")
     expected = [(n, "extra") for n, _ in ODD_ROWS] + [(1, "extra", "House")]
     assert bag((*row[:2], *row.licenses) for row in found.collect()) == bag(expected)
@@ -92,10 +92,8 @@ def test_a_template_too_short_for_a_fingerprint_is_refused():
 
 
 def test_query_equals_a_search_for_the_notices(spark, medium_dir):
-    texts = dict(given_texts(medium_dir))
-    expected = {
-        (n, name) for n in texts for text, name in NOTICES.items() if text.lower() in texts[n].lower()
-    }
+    texts = {doc_id: text.lower() for doc_id, text in given_texts(medium_dir)}
+    expected = {(n, NOTICES[text]) for n in texts for text in NOTICES if text.lower() in texts[n]}
     rows = queries.license_findings(spark, medium_dir).collect()
     assert len(rows) == len(texts) and expected
     assert {(row.doc_id, name) for row in rows for name in row.licenses} == expected

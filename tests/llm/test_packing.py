@@ -68,7 +68,8 @@ def test_odd_rows_in_several_pools(spark):
     rng = random.Random(6)
     rows = [*ODD_ROWS, (0, prose(rng, 20_000)), (1, " a" * 63), (2, " a" * 64)]
     rows += [(n, prose(rng, rng.randint(1, 40))) for n in range(10, 400)]
-    packed = pack_documents(documents(spark, rows), tokenizer_file(BYTE_BPE), 2, 64, pool_pieces=150)
+    docs = documents(spark, rows)
+    packed = pack_documents(docs, tokenizer_file(BYTE_BPE), 2, 64, pool_pieces=150)
     pieces = packed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
     pieces = pieces.collect()
     found = [(*piece[:4], checksum(np.frombuffer(piece.ids, "<u4"))) for piece in pieces]

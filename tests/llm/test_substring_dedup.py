@@ -37,7 +37,7 @@ def test_covers_have_every_difference(period):
 def test_equals_brute_force_at_every_shift(spark, width):
     rng = random.Random(width)
     exact, short, common, long = (prose(rng, n) for n in (width, width - 1, 130, 40_000))
-    texts = [f"{prose(rng, n)} {part} {prose(rng, 3)}" for n in range(64) for part in (exact, short)]
+    texts = [f"{prose(rng, n)} {mid} {prose(rng, 3)}" for n in range(64) for mid in (exact, short)]
     texts += [edited(rng, common, rng.randint(0, 3)) for _ in range(60)]
     texts += [long, edited(rng, long, 500), "la " * 200, "la " * 70, f"{prose(rng, 60)} " * 2]
     rng.shuffle(texts)
