@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from strainwise.functions.batches import text_udf
+from strainwise.kernels.anchored import edits_from_root
 from strainwise.kernels.bitvector import alignments
 from strainwise.kernels.distance import levenshtein
+from strainwise.kernels.prefixes import prefix_fits
 from strainwise.kernels.texts import Texts, encode
 from strainwise.kernels.wavefront import distances_within
 from strainwise.kernels.weighted import least_costs
@@ -102,6 +104,22 @@ def edit_script(source: Column | str, target: Column | str) -> Column:
     return _pair_udf(scripts, pa.string())(source, target)
 
 
+def prefix_distances(known: Column | str, sample: Column | str) -> Column:
+    """For each prefix of ``sample``, from one character on, its distance to the best stretch of
+    ``known``. For a prefix longer than the known, the known's to the prefix's best stretch."""
+    return _pair_udf(prefix_fits, pa.list_(pa.int32()))(known, sample)
+
+
+def genome_edits(root: Column, genome: Column) -> Column:
+    """How an upper-case genome differs from ``root``, which must be the same in every row.
+
+    ``anchored`` is the share of its called bases that lie in long matches with the root, ``shown``
+    the share of the root that it tells about, and ``changes`` has one number per edit.
+    """
+    fields = {"anchored": pa.float64(), "shown": pa.float64(), "changes": pa.list_(pa.int64())}
+    return _pair_udf(edits_from_root, pa.struct(fields))(root, genome)
+
+
 def max_length(a: Column | str, b: Column | str) -> Column:
     """The longer of two lengths, which is the greatest distance that the texts could have."""
     longer = F.greatest(F.length(a), F.length(b)).cast("bigint")

@@ -86,7 +86,7 @@ def _sweep(
         yield level, v_plus, h_plus, carries
 
 
-def _last_rows(
+def last_rows(
     texts: Texts, patterns: np.ndarray, targets: np.ndarray, **options
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of pair indices, with the last row of each pair's matrix from column 1 on."""
@@ -110,7 +110,7 @@ def distances(
     swap = texts.lengths[left] < texts.lengths[right]
     longer, shorter = np.where(swap, right, left), np.where(swap, left, right)
     result = texts.lengths[longer]
-    for batch, rows in _last_rows(texts, longer, shorter, agree=agree):
+    for batch, rows in last_rows(texts, longer, shorter, agree=agree):
         result[batch] = rows[np.arange(len(batch)), texts.lengths[shorter[batch]] - 1]
     return result
 
@@ -130,7 +130,7 @@ def best_fits(
     )
 
     least, ends = texts.lengths[patterns[pair]], offsets.astype(np.int32)
-    for batch, rows in _last_rows(texts, patterns[pair], windows, free_start=True):
+    for batch, rows in last_rows(texts, patterns[pair], windows, free_start=True):
         past_end = np.arange(rows.shape[1]) >= texts.lengths[windows[batch], None]
         rows[past_end] = np.iinfo(rows.dtype).max
         least[batch] = rows.min(axis=1)

@@ -18,8 +18,7 @@ def levenshtein(texts: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarray
     """Try long pairs as close relatives first, and fill the whole matrix for all that remain."""
     side = np.sqrt(texts.lengths[left] * texts.lengths[right])
     limits = side.astype(np.int64) // CHARACTERS_PER_TRIED_EDIT
-    result = np.where(left == right, 0, -1)
-    tried = (result < 0) & (limits >= FEWEST_TRIED_EDITS)
+    result, tried = np.full(len(left), -1), limits >= FEWEST_TRIED_EDITS
     result[tried] = distances_within(texts, left[tried], right[tried], limits[tried])
     rest = result < 0
     result[rest] = distances(texts, left[rest], right[rest])

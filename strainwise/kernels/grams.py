@@ -82,13 +82,18 @@ def parity_prints(texts: Texts) -> np.ndarray:
     return np.packbits(counts.astype(np.uint8) & 1, axis=1).view(np.int64)
 
 
-def base_kmers(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct stretches of ``k`` bases, two bits to a base, and its offset in them."""
+def kmers_by_position(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` bases from each position on, two bits to a base, and where there are such."""
     digit_of = np.array(["ACGT".find(chr(point)) for point in texts.alphabet])
-    owners = _owners(texts, k)
-    clean = (owners >= 0) & (_rolling((digit_of < 0).view(np.uint8)[texts.codes], k, 1) == 0)
+    is_base = _rolling((digit_of < 0).view(np.uint8)[texts.codes], k, 1) == 0
     kmers = _rolling(digit_of.clip(0).astype(np.uint64)[texts.codes], k, 4)
-    tagged = np.sort(((owners.view(np.uint64) << 2 * k) | kmers)[clean])
+    return kmers, is_base & (_owners(texts, k) >= 0)
+
+
+def base_kmers(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct ``kmers_by_position`` in a row, and the offset of each text."""
+    kmers, clean = kmers_by_position(texts, k)
+    tagged = np.sort(((_owners(texts, k).view(np.uint64) << 2 * k) | kmers)[clean])
     tagged = np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
     offsets = np.searchsorted((tagged >> 2 * k).view(np.int64), np.arange(len(texts.lengths) + 1))
     return (tagged & (4**k - 1)).view(np.int64), offsets

@@ -107,3 +107,16 @@ def consensus(members: list[str]) -> str:
         max("ACGT", key=column.__getitem__) if column.keys() & set("ACGT") else "N"
         for column in columns
     )
+
+
+def prefix_fits(known: str, sample: str) -> list[int]:
+    """For each prefix of the sample, the shorter of it and the known against the longer's best
+    stretch, from the textbook matrix row by row."""
+    letters, columns = np.array([ord(letter) for letter in known]), np.arange(len(known) + 1)
+    row, fits = np.zeros_like(columns), []
+    for n, letter in enumerate(sample[: len(known)], 1):
+        row = np.append(n, np.minimum(row[:-1] + (letters != ord(letter)), row[1:] + 1))
+        row = np.minimum.accumulate(row - columns) + columns
+        fits.append(int(row.min()))
+    whole_known = np.minimum.accumulate(last_row(known, sample, free_start=True))
+    return fits + whole_known[len(known) + 1 :].tolist()

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strainwise.functions.distance import EditCosts
-from strainwise.kernels import bitvector, grams, wavefront, weighted
+from strainwise.kernels import bitvector, grams, prefixes, wavefront, weighted
+from strainwise.kernels.components import lowest_connected
 from strainwise.kernels.distance import levenshtein
 from strainwise.kernels.texts import encode
 from strainwise.operators import measures
@@ -131,3 +132,24 @@ def test_whole_genome_with_a_hundred_uncalled_bases():
     read = "".join("N" if at in masked else base for at, base in enumerate(genome))
     pairs = [(genome, read), (genome, genome[:21_000])]
     assert levenshtein(*encoded(pairs)).tolist() == [100, 9_000]
+
+
+@thorough
+@given(batches)
+def test_fits_of_all_prefixes(pairs):
+    found = [fits.tolist() for fits in prefixes.prefix_fits(*encoded(pairs))]
+    assert found == [brute_force.prefix_fits(*pair) for pair in pairs]
+    for (known, sample), fits in zip(pairs, found):
+        for length in range(len(sample), 0, -47):
+            shorter, longer = sorted((sample[:length], known), key=len)
+            assert fits[length - 1] == min(brute_force.last_row(shorter, longer, free_start=True))
+
+
+@thorough
+@given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=25))
+def test_components_are_named_after_their_lowest_node(edges):
+    lowest = list(range(20))
+    for a, b in edges:
+        kept, gone = sorted((lowest[a], lowest[b]))
+        lowest = [kept if name == gone else name for name in lowest]
+    assert lowest_connected(*np.array(edges, int).reshape(-1, 2).T, 20).tolist() == lowest
