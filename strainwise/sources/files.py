@@ -2,44 +2,99 @@
 
 A path that ends in ``.parquet`` is a packed directory: a table of ``file_name``, ``content`` and
 optionally ``modified_at``. Packing is the way to keep more small files than can be listed.
-In a plain directory Spark does not list empty files or names that start with ``_`` or ``.``.
+Either way, null content stands for a file that cannot be read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import bz2
+import gzip
+import lzma
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainwise.functions.batches import evaluated_once
 from strainwise.sources.staged import file_stream_reader, read_staged, stream_staged
 from strainwise.sources.tables import FILES
+from strainwise.storage import is_file, names_in
+
+DECOMPRESSORS = {
+    ".gz": gzip.decompress,
+    ".bz2": bz2.decompress,
+    ".xz": lzma.decompress,
+    ".deflate": zlib.decompress,
+}
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file of a directory as ``file_name``, ``content`` and ``modified_at``."""
+    """The files of a directory as ``file_name``, ``content`` and ``modified_at``.
+
+    Empty files and names that start with ``_`` or ``.`` may be missing; see ``scan_every_file``.
+    """
     if _is_packed(path):
         return read_staged(spark, path, FILES)
-    return _with_file_details(spark.read.text(path, wholetext=True))
+    return _as_texts(spark.read.format("binaryFile").load(path))
+
+
+def scan_every_file(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_files`` and, with null content, the hidden and empty files that Spark passes over."""
+    files = scan_files(spark, path)
+    if _is_packed(path):
+        return files
+    listed = spark.createDataFrame(zip(files.inputFiles()), "path string")
+    visible = listed.select(_decoded(F.substring_index("path", "/", -1)).alias("file_name"))
+    hidden = spark.createDataFrame(zip(_hidden_files(spark, path)), "file_name string")
+    passed_over = visible.union(hidden).subtract(files.select("file_name"))
+    return files.unionByName(passed_over, allowMissingColumns=True)
 
 
 def stream_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Like ``scan_files``, as files appear. Each path is read once, so move files in finished."""
     if _is_packed(path):
         return stream_staged(spark, path, FILES, files_per_trigger)
-    reader = file_stream_reader(spark, files_per_trigger)
-    return _with_file_details(reader.text(path, wholetext=True))
+    reader = file_stream_reader(spark, files_per_trigger).option("ignoreMissingFiles", True)
+    return _as_texts(reader.format("binaryFile").schema(BINARY_FILES).load(path))
 
 
 def _is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _with_file_details(texts: DataFrame) -> DataFrame:
-    # Spark percent-encodes the name but leaves '+' alone, which url_decode would read as a space.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    modified_micros = F.unix_micros("_metadata.file_modification_time")
+def _hidden_files(spark: SparkSession, path: str) -> Iterator[str]:
+    return (name for name in names_in(spark, path, "[_.]*") if is_file(spark, f"{path}/{name}"))
+
+
+def _decoded(name: Column) -> Column:
+    # Spark percent-encodes a name but leaves '+' alone, which url_decode would read as a space.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def _as_texts(binary_files: DataFrame) -> DataFrame:
+    """Spark's text source would fail on a damaged compressed file, or skip it without a trace."""
+
+    def unpacked(suffix: str, packed: bytes | None) -> bytes | None:
+        try:
+            return packed and DECOMPRESSORS[suffix](packed)
+        except (EOFError, OSError, ValueError, lzma.LZMAError, zlib.error):
+            return None
+
+    def decompress(suffixes: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(map(unpacked, suffixes.to_pylist(), contents.to_pylist()), pa.binary())
+
+    name, content = _decoded(F.col("_metadata.file_name")), F.col("content")
+    suffix = F.regexp_extract(name, r"\.[^.]*\z", 0)
+    is_compressed = suffix.isin(*DECOMPRESSORS)
+    plain = F.arrow_udf(decompress, "binary")(suffix, F.when(is_compressed, content))
+    text = F.when(is_compressed, plain).otherwise(content).cast("string")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return texts.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("value").alias("content"),
-        F.timestamp_add("MICROSECOND", modified_micros, epoch).alias("modified_at"),
+    modified_at = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch)
+    return binary_files.select(
+        name.alias("file_name"),
+        evaluated_once(text).alias("content"),
+        modified_at.alias("modified_at"),
     )

@@ -1,54 +1,80 @@
 """Result tables that can be replaced or updated safely on a plain file system.
 
-Every write goes to a new folder and counts only once its marker stands in ``_commits``. A job that
-stops midway therefore leaves the earlier state readable, and no write ever deletes anything.
-Folders that ``current_folders`` no longer lists can be expired by a retention policy.
+A write goes to a hidden folder and is then renamed to ``version=N``, so a job that stops midway
+leaves the earlier state readable. What it supersedes is then moved to an archive, and so any
+Parquet reader finds the current rows only. Nothing is deleted but versions that the very same table
+object wrote, as a stream does batch after batch.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from uuid import uuid4
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strainwise import storage
 from strainwise.operators.partitioning import keep_greatest
-from strainwise.storage import create_marker, names_descending
 
-FULL, CHANGES = "full", "changes"
+VERSION = "version="
+MERGE_RULE = "_merge_rule.json"
+# Up to this many keys are looked up through a filter, by which Parquet skips pages of so many rows.
+MAX_PUSHED_KEYS = 1000
+PAGE_ROWS = 1000
 
 
 class SnapshotTable:
     """A table that each write replaces as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        archive: str | None = None,
+    ):
         self.spark, self.path, self.schema = spark, path, schema
+        self._archive = archive or f"{path}/_superseded"
+        self._own_folders: set[str] = set()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as read back."""
         return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet))
 
-    def commit(self, write: Callable[[str], None], kind: str = FULL) -> str:
-        """Let ``write`` fill the next version's folder, make it current and return it."""
-        latest = next(names_descending(self.spark, f"{self.path}/_commits"), "0")
-        name = f"{int(latest.split('-')[0]) + 1:010d}-{uuid4().hex[:8]}-{kind}"
-        write(f"{self.path}/{name}")
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
-        return f"{self.path}/{name}"
+    def commit(self, write: Callable[[str], None], supersedes: Sequence[str] | None = None) -> str:
+        """Let ``write`` fill the next version's folder, and put it in place of some or all."""
+        supersedes = self._folders() if supersedes is None else supersedes
+        folder = f"{self.path}/{VERSION}{self.version() + 1:010d}"
+        storage.publish(self.spark, write, folder)
+        self._own_folders.add(folder)
+        for old in supersedes:
+            if old in self._own_folders:
+                self._own_folders.remove(old)
+                storage.delete(self.spark, old)
+            else:
+                storage.move_into(self.spark, old, self._archive)
+        return folder
+
+    def version(self) -> int:
+        """How many writes the table has seen."""
+        return int(next(iter(self._folders()), "0").rpartition("=")[2])
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now, newest first."""
-        folders = []
-        for name in names_descending(self.spark, f"{self.path}/_commits"):
-            folders.append(f"{self.path}/{name}")
-            if name.endswith(FULL):
-                break
-        return folders
+        return self._folders()[:1]
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty if its schema is known."""
-        folders = self.current_folders()
+        return self._read(self.current_folders())
+
+    def _folders(self) -> list[str]:
+        names = storage.names_in(self.spark, self.path, f"{VERSION}*")
+        return [f"{self.path}/{name}" for name in sorted(names, reverse=True)]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
             return reader.parquet(*folders)
@@ -58,34 +84,75 @@ class SnapshotTable:
 
 
 class UpsertTable(SnapshotTable):
-    """A table in which, for each key, the row that is greatest in ``order`` counts.
+    """A table in which, for each key, the row that is greatest in ``order`` counts, if it satisfies
+    the SQL condition ``live``. Any other row marks a deletion.
 
-    An upsert writes only its own rows, so its cost does not grow with the table, and upserts may
-    be repeated or reordered. Reading merges them; now and then an upsert stores the merged state.
+    An upsert writes only its own rows, and upserts may be repeated or reordered. Reading merges
+    them. Once ``merge_every`` versions of like size have piled up they are stored as one, so a row
+    is rewritten only when the version that holds it grows by half.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None,
         key: Sequence[str],
         order: Sequence[str],
-        merge_every: int = 64,
+        live: str = "true",
+        merge_every: int = 16,
     ):
         super().__init__(spark, path, schema)
-        self.key, self.order, self.merge_every = key, order, merge_every
+        self.key, self.order, self.live, self.merge_every = key, order, live, merge_every
+        if not storage.exists(spark, f"{path}/{MERGE_RULE}"):
+            rule = json.dumps({"key": key, "order": order, "live": live})
+            storage.write_text(spark, f"{path}/{MERGE_RULE}", rule)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, which replace the lesser rows of their keys, and return them as read back."""
-        if len(self.current_folders()) >= self.merge_every:
-            self.replace(self.read())
-        return self.spark.read.schema(rows.schema).parquet(self.commit(rows.write.parquet, CHANGES))
+        if piled_up := self._piled_up():
+            merged = keep_greatest(self._read(piled_up), self.key, self.order)
+            self._add(merged.orderBy(*self.key), supersedes=piled_up)
+        return self._add(rows.sortWithinPartitions(*self.key), supersedes=[])
+
+    def current_folders(self) -> list[str]:
+        return self._folders()
 
     def unmerged(self) -> DataFrame:
         """The stored rows, including those that a greater row has replaced."""
         return super().read()
 
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The ``unmerged`` rows that agree with any of ``rows`` in the first key column."""
+        name = self.key[0]
+        keys = rows.select(name).distinct()
+        if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            return self.unmerged().where(F.col(name).isin([row[name] for row in few]))
+        return self.unmerged().join(keys, name, "left_semi")
+
+    def merged(self, unmerged: DataFrame) -> DataFrame:
+        """Of some stored rows, the one that counts for each key."""
+        return keep_greatest(unmerged, self.key, self.order).where(self.live)
+
     def read(self) -> DataFrame:
-        """The row that counts for each key."""
-        return keep_greatest(self.unmerged(), self.key, self.order)
+        return self.merged(self.unmerged())
+
+    def _add(self, rows: DataFrame, supersedes: Sequence[str]) -> DataFrame:
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        return self.spark.read.schema(rows.schema).parquet(self.commit(writer.parquet, supersedes))
+
+    def _piled_up(self) -> list[str]:
+        """The newest versions, down to the last that is at most twice as large as all after it."""
+        if len(folders := self._folders()) < self.merge_every:
+            return []
+        sizes = [storage.size_of(self.spark, folder) for folder in folders]
+        totals = enumerate(zip(sizes, accumulate(sizes)), 1)
+        n_alike = max((n for n, (size, total) in totals if 3 * size <= 2 * total), default=0)
+        return folders[:n_alike] if n_alike >= self.merge_every else []
+
+
+def open_result(spark: SparkSession, path: str) -> SnapshotTable | None:
+    """The result table at a path, or None if it holds none."""
+    if storage.exists(spark, rule := f"{path}/{MERGE_RULE}"):
+        return UpsertTable(spark, path, None, **json.loads(storage.read_text(spark, rule)))
+    return table if (table := SnapshotTable(spark, path)).version() else None

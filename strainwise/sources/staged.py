@@ -1,15 +1,17 @@
-"""Plain Parquet stores of sequences or sequence lines."""
+"""Parquet stores of sequences or sequence lines, and the reader behind every path argument."""
 
 from __future__ import annotations
 
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from strainwise.sources.results import open_result
 from strainwise.sources.tables import SEQUENCES
-from strainwise.storage import is_file
+from strainwise.storage import exists, is_file, names_in
 
 
 def write_staged(
@@ -27,8 +29,32 @@ def write_staged(
 
 
 def read_staged(spark: SparkSession, path: str, schema: str = SEQUENCES) -> DataFrame:
-    """Read a store with a fixed schema."""
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    """The current rows of a store, a result table or a stream's output, with a fixed schema.
+
+    Raises if the path holds something else, rather than giving no rows.
+    """
+    fields = StructType.fromDDL(schema)
+    if is_file(spark, path):
+        return spark.read.schema(fields).parquet(path)
+    rows = read_current(spark, path, fields)
+    essential = {fields.names[0], "sequence"}.intersection(fields.names)
+    if lacking := essential.difference(rows.columns):
+        raise ValueError(f"the table at {path} lacks the columns {sorted(lacking)}")
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in fields if f.name not in rows.columns}
+    return rows.withColumns(absent).select(*fields.names)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A folder's rows with versions, upserts and deletions resolved. ``schema`` spares inferring
+    that of plain Parquet files."""
+    if exists(spark, f"{path}/checkpoint") and exists(spark, f"{path}/table"):
+        path = f"{path}/table"
+    if table := open_result(spark, path):
+        return table.read()
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if not len(rows._jdf.inputFiles()) and names_in(spark, path, "[!_.]*"):
+        raise ValueError(f"{path} holds neither Parquet files nor a result table")
+    return rows
 
 
 def stream_staged(
@@ -39,6 +65,8 @@ def stream_staged(
         # A file stream takes a folder or a pattern, so name a single file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
+    elif open_result(spark, path) or open_result(spark, f"{path}/table"):
+        raise ValueError(f"rows of {path} get replaced, so stream a copy made by export_table")
     return file_stream_reader(spark, files_per_trigger).schema(schema).parquet(path)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -29,17 +30,59 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is there already."""
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern; none if the folder is missing."""
+    file_system, hadoop_pattern = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(hadoop_pattern) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, hadoop_path = _locate(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and fail if it is there already."""
+
+    def write(pending: str) -> None:
+        file_system, hadoop_path = _locate(spark, pending)
+        with closing(file_system.create(hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    publish(spark, write, path)
 
 
-def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder from last to first; none if the folder is missing."""
-    file_system, pattern = _locate(spark, f"{folder}/*")
-    sorted_entries = file_system.globStatus(pattern) or []
-    return (entry.getPath().getName() for entry in reversed(sorted_entries))
+def publish(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
+    """Let ``write`` fill a hidden path, and rename it to ``path``, which must not exist yet."""
+    pending = f"{path.rpartition('/')[0]}/_pending-{uuid4().hex}"
+    write(pending)
+    _move(spark, pending, path)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move something into a folder, under a name that nothing there has."""
+    _move(spark, path, f"{folder}/{path.rpartition('/')[2]}-{uuid4().hex[:8]}")
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made."""
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -72,3 +115,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. Their lineage stays, so a loss only costs time."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
