@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from strainwise.functions.distance import EditCosts
 from strainwise.jobs import comparison, staging
 from strainwise.streaming import matches, monitoring, sequencer
 from strainwise.streaming.sinks import Pace
@@ -17,9 +18,13 @@ JOBS = (
     comparison.classify_directories,
     comparison.classify_records,
     comparison.find_closest_samples,
+    comparison.find_closest_staged,
+    comparison.compare_with_strains,
     comparison.check_panel,
     comparison.classify_store,
     comparison.fit_panel_model,
+    comparison.fit_tuned_model,
+    comparison.classify_with_model,
     comparison.update_panel,
     comparison.export_groups,
     staging.stage_sequences,
@@ -28,10 +33,13 @@ JOBS = (
     staging.quarantine_bad_files,
     staging.merge_revisions,
     staging.import_records,
+    staging.stage_annotations,
+    staging.export_table,
 )
 STREAMS = (
     sequencer.classify_arriving_files,
     sequencer.track_closest_samples,
+    sequencer.track_sequencer_directory,
     sequencer.stage_arriving_files,
     matches.apply_panel_model,
     matches.judge_early_or_late,
@@ -42,7 +50,26 @@ STREAMS = (
     monitoring.alert_on_novel_sequences,
     monitoring.summarise_runs,
 )
-OPTION_TYPES = {"str": str, "int": int, "float": float}
+
+
+def whole_numbers(text: str) -> list[int]:
+    """An option such as ``1,2``."""
+    return [int(number) for number in text.split(",")]
+
+
+def edit_costs(text: str) -> EditCosts:
+    """An option such as ``2,3,4``: the costs of an insertion, a deletion and a substitution."""
+    insertion, deletion, substitution = whole_numbers(text)
+    return EditCosts(insertion, deletion, substitution)
+
+
+OPTION_TYPES = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "Sequence[int]": whole_numbers,
+    "EditCosts": edit_costs,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

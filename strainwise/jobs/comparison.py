@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainwise.functions.distance import EditCosts
 from strainwise.functions.text import wrap_lines
 from strainwise.jobs.staging import load_sequences
-from strainwise.ml.panel_model import PanelClassifier
-from strainwise.operators import matching
+from strainwise.ml.panel_model import PanelClassifier, PanelModel
+from strainwise.operators import evaluation, matching, surveillance
 from strainwise.operators.sequence_files import split_records
 from strainwise.sources.files import scan_files
 from strainwise.sources.results import SnapshotTable
 from strainwise.sources.staged import read_staged
-from strainwise.sources.tables import KNOWNS
+from strainwise.sources.tables import KNOWNS, REPORTS
 from strainwise.storage import materialize, scratch_folder
 
 
 def classify_directories(
-    spark: SparkSession, known_dir: str, sample_dir: str, output: str
+    spark: SparkSession,
+    known_dir: str,
+    sample_dir: str,
+    output: str,
+    costs: EditCosts | None = None,
 ) -> DataFrame:
     """Name the most similar known for each sample file, in the table ``output/matches``.
 
-    Skipped files are listed in ``output/skipped_knowns`` and ``output/skipped_samples``.
+    With ``costs`` for insertion, deletion and substitution it is the cheapest known. Skipped files
+    are listed in ``output/skipped_knowns`` and ``output/skipped_samples``.
     """
-    matches = matching.classify(*_load_both(spark, known_dir, sample_dir, output))
+    matches = matching.classify(*_load_both(spark, known_dir, sample_dir, output), costs=costs)
     return SnapshotTable(spark, f"{output}/matches").replace(matches)
 
 
@@ -46,6 +54,34 @@ def find_closest_samples(
     return matching.closest_sample(matching.compare_contenders(knowns, samples))
 
 
+def find_closest_staged(spark: SparkSession, knowns: str, store: str) -> DataFrame:
+    """Name the closest staged gene or genome for each staged known."""
+    contenders = matching.compare_contenders(read_staged(spark, knowns), read_staged(spark, store))
+    return matching.closest_sample(contenders)
+
+
+def compare_with_strains(
+    spark: SparkSession,
+    known_dir: str,
+    sample_dir: str,
+    early_id: str,
+    late_id: str,
+    reports: str | None = None,
+) -> DataFrame:
+    """Say whether each sample file is nearer the known ``early_id`` or the known ``late_id``.
+
+    An id that no known file has is refused. Skipped files are listed in ``reports``.
+    """
+    knowns, samples = _load_both(spark, known_dir, sample_dir, reports or scratch_folder(spark))
+    strains = materialize(knowns.where(F.col("seq_id").isin(early_id, late_id)))
+    if lacking := {early_id, late_id} - {row.seq_id for row in strains.select("seq_id").collect()}:
+        raise ValueError(f"{known_dir} has no known named {' or '.join(sorted(lacking))}")
+    early, late = (strains.where(F.col("seq_id") == name) for name in (early_id, late_id))
+    verdicts = surveillance.nearer_strain(early, late, samples)
+    names = F.lit(early_id).alias("early_id"), F.lit(late_id).alias("late_id")
+    return verdicts.select("sample_id", *names, *verdicts.drop("sample_id").columns)
+
+
 def check_panel(spark: SparkSession, known_dir: str) -> DataFrame:
     """Score the known files against one another, and fail if one does not match itself."""
     pairs = materialize(matching.compare_knowns(load_sequences(spark, known_dir)))
@@ -53,9 +89,11 @@ def check_panel(spark: SparkSession, known_dir: str) -> DataFrame:
     return pairs
 
 
-def classify_store(spark: SparkSession, knowns: str, store: str, output: str) -> DataFrame:
+def classify_store(
+    spark: SparkSession, knowns: str, store: str, output: str, costs: EditCosts | None = None
+) -> DataFrame:
     """Name the most similar known for each staged gene or genome, in the table ``output``."""
-    matches = matching.classify(read_staged(spark, knowns), read_staged(spark, store))
+    matches = matching.classify(read_staged(spark, knowns), read_staged(spark, store), costs=costs)
     return SnapshotTable(spark, output).replace(matches)
 
 
@@ -67,6 +105,33 @@ def fit_panel_model(spark: SparkSession, knowns: str, model: str) -> DataFrame:
     return fitted.panel.knowns
 
 
+def fit_tuned_model(
+    spark: SparkSession,
+    knowns: str,
+    store: str,
+    reports: str,
+    model: str,
+    prices: Sequence[int] = (1, 2),
+) -> DataFrame:
+    """Save a ``PanelModel`` with the edit costs that best reproduce the reported lineages.
+
+    Each of insertion, deletion and substitution is tried at each of ``prices``.
+    """
+    panel = read_staged(spark, knowns, KNOWNS)
+    samples, labels = read_staged(spark, store), read_staged(spark, reports, REPORTS)
+    costs = evaluation.best_edit_costs(panel, samples, labels, prices)
+    fitted = PanelClassifier(costs, labelCols=("lineage",)).fit(panel)
+    fitted.save(model)
+    return fitted.panel.knowns.select("*", *evaluation.cost_columns(costs))
+
+
+def classify_with_model(spark: SparkSession, model: str, sample_dir: str, output: str) -> DataFrame:
+    """Like ``classify_directories``, with the knowns and costs of a saved ``PanelModel``."""
+    samples = matching.as_samples(load_sequences(spark, sample_dir, f"{output}/skipped_samples"))
+    matches = PanelModel.load(model).transform(samples).where(F.isnotnull("known_id"))
+    return SnapshotTable(spark, f"{output}/matches").replace(matches.drop("sequence"))
+
+
 def update_panel(
     spark: SparkSession, knowns: str, release_dir: str, store: str, output: str
 ) -> DataFrame:
@@ -80,15 +145,15 @@ def update_panel(
 def export_groups(spark: SparkSession, knowns: str, store: str, output: str) -> DataFrame:
     """Write the samples as FASTA text, one ``known_id=...`` folder per similarity group.
 
-    The export is the current folder of the ``SnapshotTable`` at ``output``. Every task writes its
-    own files, so a dominant group is written by all of them.
+    ``output`` holds one export. A rerun moves the earlier one to ``<output>.superseded``. Every
+    task writes its own files, so a dominant group is written by all of them.
     """
     matches = matching.classify(read_staged(spark, knowns), read_staged(spark, store), "sequence")
     header = F.concat(F.lit(">"), "sample_id", F.lit(" "), "known_id")
     lines = F.concat_ws("\n", header, wrap_lines("sequence")).alias("lines")
     records = materialize(matches.select("sample_id", "known_id", lines))
     by_group = records.drop("sample_id").write.partitionBy("known_id")
-    SnapshotTable(spark, output).commit(by_group.text)
+    SnapshotTable(spark, output, archive=f"{output.rstrip('/')}.superseded").commit(by_group.text)
     return records.select("sample_id", "known_id", F.concat("lines", F.lit("\n")).alias("record"))
 
 

@@ -12,28 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainwise.operators import revisions, sequence_files
-from strainwise.operators.records import parse_records
-from strainwise.sources.files import scan_files
+from strainwise.operators.records import (
+    TOKEN_SEPARATORS,
+    annotation_summary,
+    extract_translations,
+    parse_records,
+    tokenize_records,
+)
+from strainwise.sources.files import scan_every_file, scan_files
 from strainwise.sources.results import SnapshotTable
-from strainwise.sources.staged import read_staged, write_staged
+from strainwise.sources.staged import read_current, read_staged, write_staged
 from strainwise.sources.tables import LINES, REVISIONS, STAGED_SAMPLES
-from strainwise.storage import exists, materialize, scratch_folder
+from strainwise.storage import cached, exists, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Kept so that no older revision can undo them, where readers of the merged store do not look.
+WITHDRAWALS = "_withdrawn/rows"
+
 
 def load_sequences(spark: SparkSession, directory: str, report: str | None = None) -> DataFrame:
     """Read a directory of sequence files into one sequence per id, named after its file.
 
-    Files that bundle several records or repeat an id raise a warning and are listed in the table
-    ``report``, by default a scratch table. The directory is read only once.
+    Files that cannot be read, bundle several records or repeat an id raise a warning and are listed
+    in the table ``report``, by default a scratch table. Sequences are neither copied nor sorted.
     """
-    parsed = materialize(sequence_files.parse_files(scan_files(spark, directory)))
+    files = scan_files(spark, directory)
     table = SnapshotTable(spark, report or scratch_folder(spark))
-    if skipped := table.replace(sequence_files.skipped_files(parsed)).first():
-        example = f"{skipped.file_name} ({skipped.problem})"
+    skipped = table.replace(sequence_files.skipped_files(files))
+    if first := skipped.first():
+        example = f"{first.file_name} ({first.problem})"
         logger.warning("skipped files of %s, such as %s; see %s", directory, example, table.path)
-    return sequence_files.named_sequences(parsed)
+    return sequence_files.assemble_sequences(files, skipped=skipped)
 
 
 def stage_sequences(
@@ -69,7 +79,7 @@ def stage_new_files(
 
 def quarantine_bad_files(spark: SparkSession, directory: str, quarantine: str) -> DataFrame:
     """Give every delivered file a status, and copy the rejected ones to a quarantine table."""
-    files = scan_files(spark, directory)
+    files = scan_every_file(spark, directory)
     verdicts = materialize(sequence_files.validate_files(files))
     rejected = verdicts.where("status != 'ok'").withColumnRenamed("status", "reason")
     SnapshotTable(spark, quarantine).replace(rejected.join(files, "file_name"))
@@ -81,25 +91,52 @@ def merge_revisions(spark: SparkSession, staged: str, feed: str, merged: str) ->
 
     The earlier state stays readable until the new one is complete, and a feed may be applied twice.
     """
-    table = SnapshotTable(spark, merged)
-    if table.current_folders():
-        versions = table.read()
-    else:
-        versions = revisions.staged_versions(read_staged(spark, staged, STAGED_SAMPLES))
+    versions = revisions.staged_versions(read_staged(spark, staged, STAGED_SAMPLES))
+    table = SnapshotTable(spark, merged, versions.schema)
+    for current in table.current_folders():
+        versions = table.read().unionByName(spark.read.parquet(f"{current}/{WITHDRAWALS}"))
     revised = revisions.apply_revisions(versions, read_staged(spark, feed, REVISIONS))
-    return revisions.current_samples(table.replace(revised))
+
+    def write(folder: str) -> None:
+        with cached(revised):
+            revised.where("NOT withdrawn").write.parquet(folder)
+            revised.where("withdrawn").write.parquet(f"{folder}/{WITHDRAWALS}")
+
+    table.commit(write)
+    return revisions.current_samples(table.read())
 
 
 def import_records(spark: SparkSession, directory: str, store: str, quarantine: str) -> DataFrame:
     """Stage annotated records as a new store of dated sequences, and quarantine broken ones."""
     _refuse_existing(spark, store)
-    records = scan_files(spark, directory)
+    records = scan_every_file(spark, directory)
     parsed = materialize(parse_records(records))
     SnapshotTable(spark, quarantine).replace(parsed.where("NOT usable").join(records, "file_name"))
     write_staged(parsed.where("usable").drop("usable"), store)
     return parsed
 
 
+def stage_annotations(
+    spark: SparkSession, directory: str, output: str, pattern: str = TOKEN_SEPARATORS
+) -> DataFrame:
+    """Store the proteins and line tokens of annotated records, and say what each file gave.
+
+    The tables are ``output/translations`` and ``output/tokens``. ``pattern`` separates tokens.
+    """
+    records = sequence_files.readable_files(scan_files(spark, directory))
+    return annotation_summary(
+        SnapshotTable(spark, f"{output}/translations").replace(extract_translations(records)),
+        SnapshotTable(spark, f"{output}/tokens").replace(tokenize_records(records, pattern)),
+    )
+
+
+def export_table(spark: SparkSession, table: str, store: str) -> DataFrame:
+    """Copy the current rows of a result table or a stream's output to a new plain Parquet store."""
+    _refuse_existing(spark, store)
+    write_staged(read_current(spark, table), store)
+    return read_current(spark, store)
+
+
 def _as_staged(sequences: DataFrame) -> DataFrame:
     return sequences.select(
         "seq_id",

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import astuple
+
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (
     DefaultParamsReadable,
     DefaultParamsWritable,
@@ -13,16 +17,29 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 
-from strainwise.functions.distance import SCORE_COLUMNS
-from strainwise.operators.matching import self_check, with_similarity
+from strainwise.functions.distance import EditCosts
+from strainwise.operators.matching import self_check, with_closest_known
 from strainwise.operators.panel import Panel
+from strainwise.storage import read_text, write_text
 
 
 class PanelClassifier(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits on a table of knowns with ``seq_id`` and ``sequence``."""
+    """Fits on a table of knowns with ``seq_id`` and ``sequence``, of which the model keeps a copy.
+
+    The model also hands out the knowns' ``labelCols``. With ``costs`` it picks the cheapest known.
+    """
+
+    costs = Param(Params._dummy(), "costs", "the three edit costs", TypeConverters.toListInt)
+    labelCols = Param(Params._dummy(), "labelCols", "columns kept", TypeConverters.toListString)
+
+    def __init__(self, costs: EditCosts | None = None, labelCols: tuple[str, ...] = ()) -> None:
+        super().__init__()
+        self._set(costs=astuple(costs) if costs else [], labelCols=labelCols)
 
     def _fit(self, dataset: DataFrame) -> PanelModel:
-        return PanelModel(Panel.of(dataset))
+        panel = Panel.of(dataset, *self.getOrDefault(self.labelCols))
+        prices = self.getOrDefault(self.costs)
+        return PanelModel(panel.snapshot(), EditCosts(*prices) if prices else None)
 
 
 class PanelModel(Model, MLReadable, MLWritable):
@@ -31,17 +48,17 @@ class PanelModel(Model, MLReadable, MLWritable):
     A row without a sequence, or any row if the panel is empty, gets nulls.
     """
 
-    def __init__(self, panel: Panel) -> None:
+    def __init__(self, panel: Panel, costs: EditCosts | None = None) -> None:
         super().__init__()
-        self.panel = panel
+        self.panel, self.costs = panel, costs
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = with_similarity(self.panel.best(dataset, outer=True))
-        return scored.select(*dataset.columns, "known_id", *SCORE_COLUMNS)
+        return with_closest_known(self.panel, dataset, self.costs, outer=True)
 
     def self_test(self) -> None:
         """Raise unless the model scores each of its own knowns at 100%."""
-        self_check(self.transform(self.panel.knowns.withColumnRenamed("known_id", "seq_id")))
+        own = self.panel.knowns.select("known_id", "sequence").toDF("seq_id", "sequence")
+        self_check(with_closest_known(self.panel, own, outer=True))
 
     def write(self) -> PanelModelWriter:
         return PanelModelWriter(self)
@@ -52,16 +69,20 @@ class PanelModel(Model, MLReadable, MLWritable):
 
 
 class PanelModelWriter(DefaultParamsWriter):
-    """Saves the knowns beside the usual metadata, so that loading needs no other table."""
+    """Saves knowns and costs beside the usual metadata, so that loading needs no other table."""
 
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.panel.knowns.write.parquet(f"{path}/knowns")
+        knowns, costs = self.instance.panel.knowns, self.instance.costs
+        knowns.write.parquet(f"{path}/knowns")
+        settings = {"schema": knowns.schema.toDDL(), "costs": costs and astuple(costs)}
+        write_text(self.sparkSession, f"{path}/settings.json", json.dumps(settings))
 
 
 class PanelModelReader(MLReader):
     """Loads what ``PanelModelWriter`` saved."""
 
     def load(self, path: str) -> PanelModel:
-        reader = self.sparkSession.read.schema("known_id string, sequence string")
-        return PanelModel(Panel(reader.parquet(f"{path}/knowns")))
+        settings = json.loads(read_text(self.sparkSession, f"{path}/settings.json"))
+        knowns = self.sparkSession.read.schema(settings["schema"]).parquet(f"{path}/knowns")
+        return PanelModel(Panel(knowns), settings["costs"] and EditCosts(*settings["costs"]))

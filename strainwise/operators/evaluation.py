@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import asdict
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from strainwise.operators.matching import as_samples
 from strainwise.operators.measures import priced
 from strainwise.operators.panel import Panel
 from strainwise.operators.reports import latest_reports
+from strainwise.storage import materialize
 
 CANDIDATE_COSTS = (EditCosts(1, 1, 1), EditCosts(1, 1, 2), EditCosts(2, 2, 1), EditCosts(2, 3, 4))
 
@@ -49,24 +51,54 @@ def tune_edit_costs(
     reports: DataFrame,
     candidates: Sequence[EditCosts] = CANDIDATE_COSTS,
 ) -> DataFrame:
-    """One row per set of costs: how often the cheapest known has the reported lineage."""
-    panel, labelled = _lineage_panel(knowns), _labelled(samples, reports)
+    """One row per set of costs: how often the cheapest known has the reported lineage.
+
+    Labels are counted per distinct sequence, which is then scored at all costs in one pass.
+    """
+    labels = (
+        _labelled(samples, reports)
+        .groupBy("sequence", "reported_lineage")
+        .agg(F.count("*").alias("n_samples"))
+    )
+    labels = materialize(labels.withColumn("row_id", F.monotonically_increasing_id()))
+    named = {f"cost_{number}": costs for number, costs in enumerate(candidates)}
+    if_chosen = F.expr("if(matched_lineage = reported_lineage, n_samples, 0)")
+    totals = (
+        _lineage_panel(knowns)
+        .pairs(labels, priced(**named))
+        .groupBy("row_id")
+        .agg(*(F.min_by(if_chosen, F.struct(name, "known_id")).alias(name) for name in named))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in named))
+        .withColumn("n_labelled", labels.agg(F.coalesce(F.sum("n_samples"), F.lit(0))).scalar())
+    )
     trials = [
-        panel.best(labelled, priced(cost=costs), outer=True).agg(
+        F.struct(
             F.lit(number).alias("trial"),
-            F.lit(costs.insertion).alias("insertion_cost"),
-            F.lit(costs.deletion).alias("deletion_cost"),
-            F.lit(costs.substitution).alias("substitution_cost"),
-            F.count("*").alias("n_labelled"),
-            F.count_if(F.col("matched_lineage") == F.col("reported_lineage")).alias("n_correct"),
+            *cost_columns(costs),
+            "n_labelled",
+            F.col(name).alias("n_correct"),
         )
-        for number, costs in enumerate(candidates)
+        for number, (name, costs) in enumerate(named.items())
     ]
     # This window has no partitions, but it sees only one row per candidate.
     best_first = Window.orderBy(F.desc("n_correct"), "trial")
     return (
-        reduce(DataFrame.union, trials)
+        totals.select(F.inline(F.array(*trials)))
         .withColumn("accuracy_pct", F.try_divide(100 * F.col("n_correct"), "n_labelled"))
         .withColumn("is_best", F.row_number().over(best_first) == 1)
         .drop("trial")
     )
+
+
+def best_edit_costs(
+    knowns: DataFrame, samples: DataFrame, reports: DataFrame, prices: Sequence[int]
+) -> EditCosts:
+    """The best way to give each kind of edit one of ``prices``. Ties go to the lowest costs."""
+    grid = [EditCosts(*costs) for costs in product(sorted(set(prices)), repeat=3)]
+    best = tune_edit_costs(knowns, samples, reports, grid).where("is_best").first()
+    return EditCosts(best.insertion_cost, best.deletion_cost, best.substitution_cost)
+
+
+def cost_columns(costs: EditCosts) -> list[Column]:
+    """Constant ``insertion_cost``, ``deletion_cost`` and ``substitution_cost`` columns."""
+    return [F.lit(price).alias(f"{edit}_cost") for edit, price in asdict(costs).items()]

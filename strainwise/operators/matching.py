@@ -61,10 +61,27 @@ def compare_contenders(knowns: DataFrame, samples: DataFrame, k: int = 1) -> Dat
     return pairs.select("known_id", "sample_id", *SCORE_COLUMNS)
 
 
-def classify(knowns: DataFrame, samples: DataFrame, *carried: str) -> DataFrame:
-    """Each sample with the known of lowest percent difference. Samples may be a stream."""
-    matches = with_similarity(Panel.of(knowns).best(as_samples(samples, *carried)))
-    return matches.select("sample_id", "known_id", *SCORE_COLUMNS, *carried)
+def with_closest_known(
+    panel: Panel, rows: DataFrame, costs: EditCosts | None = None, outer: bool = False
+) -> DataFrame:
+    """Add the labels and scores of the known with the lowest percent difference to each row.
+
+    With ``costs`` it is the known that turns into the sequence at the least ``weighted_cost``.
+    """
+    if costs is None:
+        scored, scores = with_similarity(panel.best(rows, outer=outer)), SCORE_COLUMNS
+    else:
+        scored = panel.best(rows, measures.priced(weighted_cost=costs), outer)
+        scores = ("weighted_cost",)
+    return scored.select(*rows.columns, *panel.labels, *scores)
+
+
+def classify(
+    knowns: DataFrame, samples: DataFrame, *carried: str, costs: EditCosts | None = None
+) -> DataFrame:
+    """Each sample with its closest known, or its cheapest at ``costs``. Samples may be a stream."""
+    matches = with_closest_known(Panel.of(knowns), as_samples(samples, *carried), costs)
+    return matches.select(*matches.drop("sequence", *carried).columns, *carried)
 
 
 def closest_sample(pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 from itertools import pairwise
 from math import ceil
@@ -47,6 +48,14 @@ class Panel:
         """The panel of a table's sequences, labelled ``known_id`` and then ``labels``."""
         return cls(knowns.select(F.col("seq_id").alias("known_id"), *labels, "sequence"))
 
+    def snapshot(self) -> Panel:
+        """The same panel, no longer tied to the table that it came from."""
+        if self._shipped is None:
+            return Panel(materialize(self.knowns))
+        frozen, rows = copy(self), pa.Table.from_struct_array(self._shipped)
+        frozen.knowns = self.knowns.sparkSession.createDataFrame(rows, self.knowns.schema)
+        return frozen
+
     def pairs(
         self, samples: DataFrame, measure: Measure = WHOLE, mark_best: str | None = None
     ) -> DataFrame:

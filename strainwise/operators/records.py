@@ -119,3 +119,23 @@ def tokenize_records(
         (F.col("index") + 1).alias("line_no"),
         F.array_remove(pieces, "").alias("tokens"),
     )
+
+
+def annotation_summary(translations: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per file, the results of ``extract_translations`` in order and counts of its line tokens."""
+    in_order = F.sort_array(F.collect_list(F.struct("ordinal", "translation")))["translation"]
+    proteins = translations.groupBy("file_name").agg(in_order.alias("translations"))
+    counts = (
+        tokens.select("file_name", "line_no", F.explode_outer("tokens").alias("token"))
+        .groupBy("file_name")
+        .agg(
+            F.max("line_no").cast("bigint").alias("n_lines"),
+            F.count("token").alias("n_tokens"),
+            F.count_distinct("token").alias("n_distinct_tokens"),
+        )
+    )
+    return counts.join(proteins, "file_name", "left").select(
+        "file_name",
+        F.coalesce("translations", F.array()).alias("translations"),
+        *counts.drop("file_name").columns,
+    )

@@ -18,18 +18,21 @@ from strainwise.functions.text import (
     split_lines,
 )
 from strainwise.operators.partitioning import keep_greatest, spread_for_parsing, with_group_values
+from strainwise.storage import materialize
 
 
 def _is_hidden() -> Column:
     return F.col("file_name").rlike(r"\A[_.]")
 
 
-def _is_readable() -> Column:
-    return ~_is_hidden() & (F.col("content") != "")
+def readable_files(files: DataFrame) -> DataFrame:
+    """The files that have content and are not hidden."""
+    return files.where(~_is_hidden() & (F.col("content") != ""))
 
 
-def _body() -> Column:
-    return F.array_remove(split_lines("content"), first_line("content"))
+def _body(header: bool = True) -> Column:
+    lines = split_lines("content")
+    return F.array_remove(lines, first_line("content")) if header else lines
 
 
 def _opens_another_record(body: Column) -> Column:
@@ -45,49 +48,74 @@ def _as_sequence(text: Column) -> Column:
 
 
 def split_header(files: DataFrame, header: bool = True) -> DataFrame:
-    """Add ``seq_id``, ``header`` and the ``body`` lines, leaving out hidden and empty files.
+    """Add ``seq_id``, ``header`` and the ``body`` lines to the files that have any content.
 
-    With ``header=False`` every line belongs to the body.
+    Hidden files are left out. With ``header=False`` every line belongs to the body.
     """
-    return spread_for_parsing(files.where(_is_readable())).select(
+    return _split(readable_files(files), header)
+
+
+def _split(files: DataFrame, header: bool) -> DataFrame:
+    return spread_for_parsing(files).select(
         "*",
         sequence_id("file_name").alias("seq_id"),
         (first_line("content") if header else F.lit(None).cast("string")).alias("header"),
-        evaluated_once(_body() if header else split_lines("content")).alias("body"),
+        evaluated_once(_body(header)).alias("body"),
     )
 
 
+def _is_delivery() -> Column:
+    return ~_is_hidden() & ~F.col("content").eqNullSafe("")
+
+
+def _problem(is_bundle: Column) -> Column:
+    return F.when(F.isnull("content"), "unreadable").when(is_bundle, "multi_record")
+
+
 def parse_files(files: DataFrame, header: bool = True) -> DataFrame:
-    """Each readable file's joined ``sequence``, and ``is_bundle`` if it holds several records."""
-    parts = split_header(files, header)
-    return parts.withColumns(
-        {
-            "sequence": _as_sequence(F.array_join("body", "")),
-            "is_bundle": _opens_another_record(F.col("body")),
-        }
-    ).drop("content", "body")
+    """The joined ``sequence`` of each file that is neither hidden nor empty, and its ``problem``:
+    ``unreadable``, ``multi_record`` or null."""
+    return (
+        _split(files.where(_is_delivery()), header)
+        .withColumn("sequence", _as_sequence(F.array_join("body", "")))
+        .withColumn("problem", _problem(_opens_another_record(F.col("body"))))
+        .drop("content", "body")
+    )
 
 
 def single_records(parsed: DataFrame) -> DataFrame:
     """The parsed files that hold one sequence. Ids may repeat, so this also works on a stream."""
-    return parsed.where(~F.col("is_bundle")).drop("is_bundle")
-
+    return parsed.where(F.isnull("problem")).drop("problem")
 
-def named_sequences(parsed: DataFrame) -> DataFrame:
-    """One sequence per id. Of the single-record files that share an id, the greatest name wins."""
-    return keep_greatest(single_records(parsed), ["seq_id"], ["file_name"])
 
+def skipped_files(files: DataFrame, header: bool = True) -> DataFrame:
+    """The files that have a ``problem``, which for one that loses its id is ``duplicate_id``.
 
-def skipped_files(parsed: DataFrame) -> DataFrame:
-    """The files that ``named_sequences`` leaves out, as ``multi_record`` or ``duplicate_id``."""
-    used = single_records(parsed).groupBy("seq_id").agg(F.max("file_name").alias("file_name"))
-    problem = F.when(F.col("is_bundle"), "multi_record").otherwise("duplicate_id").alias("problem")
-    return parsed.join(used, "file_name", "left_anti").select("file_name", "seq_id", problem)
+    Of the single-record files that share an id, the greatest name wins. Only names are shuffled,
+    and only files with a ``>`` after their first character are split into lines.
+    """
+    is_suspect = F.substr("content", F.lit(2 if header else 1)).contains(">")
+    problem = _problem(is_suspect & _opens_another_record(_body(header))).alias("problem")
+    names = files.where(_is_delivery()).select(
+        "file_name", sequence_id("file_name").alias("seq_id"), problem
+    )
+    winner = F.max(F.when(F.isnull("problem"), F.col("file_name"))).alias("winner")
+    troubled = (
+        names.groupBy("seq_id")
+        .agg(winner, F.count("*").alias("n_files"))
+        .where("winner IS NULL OR n_files > 1")
+    )
+    losers = names.join(troubled, "seq_id").where("file_name IS DISTINCT FROM winner")
+    return losers.select("file_name", "seq_id", "problem").fillna("duplicate_id", "problem")
 
 
-def assemble_sequences(files: DataFrame, header: bool = True) -> DataFrame:
-    """The named sequences of a directory, without a report on the files left out."""
-    return named_sequences(parse_files(files, header))
+def assemble_sequences(
+    files: DataFrame, header: bool = True, skipped: DataFrame | None = None
+) -> DataFrame:
+    """One sequence per id of a directory. Pass its ``skipped_files`` if they are stored already."""
+    skipped = materialize(skipped_files(files, header)) if skipped is None else skipped
+    used = files.join(skipped.select("file_name"), "file_name", "left_anti")
+    return parse_files(used, header).drop("problem")
 
 
 def sequence_lines(files: DataFrame) -> DataFrame:

@@ -30,8 +30,13 @@ def latest_known(knowns: DataFrame) -> DataFrame:
 
 def early_or_late(knowns: DataFrame, samples: DataFrame) -> DataFrame:
     """Whether each sample is nearer the earliest or the latest known. Samples may be a stream."""
-    early = earliest_known(knowns).select(F.lit("early").alias("era"), "sequence")
-    late = latest_known(knowns).select(F.lit("late").alias("era"), "sequence")
+    return nearer_strain(earliest_known(knowns), latest_known(knowns), samples)
+
+
+def nearer_strain(early: DataFrame, late: DataFrame, samples: DataFrame) -> DataFrame:
+    """Whether each sample is ``closer_to`` the one row of ``early`` or that of ``late``."""
+    early = early.select(F.lit("early").alias("era"), "sequence")
+    late = late.select(F.lit("late").alias("era"), "sequence")
     ranked = Panel(early.union(late)).ranked(as_samples(samples), keep=2)
     diff_pct = F.map_from_arrays("ranking.era", "ranking.diff_pct")
     nearer = F.get("ranking.era", 0)

@@ -18,6 +18,11 @@ def classify_whole_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.classify_store(spark, *table_paths(data_dir, *GENOMES), scratch_folder(spark))
 
 
+def closest_genome_per_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known genome's closest sample genome, with the exact distance and percentages."""
+    return comparison.find_closest_staged(spark, *table_paths(data_dir, *GENOMES))
+
+
 def approx_genome_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap screen: the share of 21-base patterns common to each genome and each known."""
     return genomes.sketch_similarity(*read_tables(spark, data_dir, *GENOMES))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from strainwise.jobs.comparison import fit_panel_model
+from strainwise.jobs.comparison import fit_panel_model, fit_tuned_model
 from strainwise.ml import training
 from strainwise.ml.panel_model import PanelModel
 from strainwise.ml.scoring import scoring_pipeline
+from strainwise.operators.evaluation import cost_columns
 from strainwise.operators.matching import as_samples
 from strainwise.operators.revisions import with_staged_sequence
 from strainwise.plans import shared_sql as sql
-from strainwise.sources.tables import read_table, read_tables, table_path
+from strainwise.sources.tables import read_table, read_tables, table_path, table_paths
 from strainwise.storage import scratch_folder
 
 
@@ -30,6 +31,17 @@ FROM staged_samples s LEFT JOIN {sql.matches()} USING (seq_id)
 """
 
 
+def classify_with_tuned_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's cheapest known, by a saved model with costs tuned on reported lineages."""
+    path = f"{scratch_folder(spark)}/model"
+    inputs = table_paths(data_dir, "known_genes", "staged_samples", "sample_metadata")
+    fit_tuned_model(spark, *inputs, path)
+    model = PanelModel.load(path)
+    matches = model.transform(as_samples(read_table(spark, data_dir, "staged_samples")))
+    found = matches.dropna(subset="known_id").drop("sequence")
+    return found.select("*", *cost_columns(model.costs))
+
+
 def score_revisions_with_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each revision moved from the staged sequence, by a saved and reloaded scorer."""
     path = f"{scratch_folder(spark)}/scorer"

@@ -108,3 +108,23 @@ SELECT file_name, generate_subscripts(lines, 1)::INT AS line_no, list_filter(
     regexp_split_to_array(lower(unnest(lines)), '{sql.WHITE_SPACE}|=|"'), lambda t: t != '') tokens
 FROM (SELECT file_name, {sql.LINES} AS lines FROM sample_records WHERE content != '')
 """
+
+
+def stage_record_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sample record gave, once its proteins and line tokens were stored as tables."""
+    directory = table_path(data_dir, "sample_records")
+    return staging.stage_annotations(spark, directory, scratch_folder(spark))
+
+
+ANNOTATION_SUMMARY_SQL = f"""
+WITH {PROTEINS},
+listed AS (
+    SELECT file_name, list(translation ORDER BY ordinal) AS proteins
+    FROM protein WHERE source = 'sample' GROUP BY file_name),
+counted AS (
+    SELECT file_name, count(*) AS n_lines, flatten(list(tokens)) AS words
+    FROM ({LINE_TOKENS_SQL}) WHERE file_name[1] NOT IN ('_', '.') GROUP BY file_name)
+SELECT file_name, coalesce(proteins, []) AS translations, n_lines, len(words) AS n_tokens,
+    len(list_distinct(words)) AS n_distinct_tokens
+FROM counted LEFT JOIN listed USING (file_name)
+"""

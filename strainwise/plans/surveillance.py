@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strainwise.jobs.comparison import compare_with_strains
 from strainwise.operators import evaluation, patterns, surveillance
 from strainwise.operators.matching import classify
 from strainwise.operators.reports import collection_details
+from strainwise.operators.sequence_files import assemble_sequences
 from strainwise.plans import shared_sql as sql
-from strainwise.sources.tables import read_table, read_tables
+from strainwise.sources.files import scan_files
+from strainwise.sources.tables import read_table, read_tables, table_paths
 
+FILE_VERDICTS = (
+    "sample_id string, early_id string, late_id string, early_diff_pct double, "
+    "late_diff_pct double, closer_to string"
+)
 VERDICTS = f"""(
     SELECT seq_id, early.diff_pct AS early_diff_pct, late.diff_pct AS late_diff_pct, CASE
         WHEN early.diff_pct < late.diff_pct THEN 'early'
@@ -35,6 +42,31 @@ FROM {VERDICTS} LEFT JOIN {sql.REPORTS} USING (seq_id)
 """
 
 
+def early_or_late_from_directories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sample file is nearer the first or last known file that the catalogue dates."""
+    known_dir, sample_dir = table_paths(data_dir, "known_files", "sample_files")
+    dates = read_table(spark, data_dir, "known_genes").select("seq_id", "collected_on")
+    dated = assemble_sequences(scan_files(spark, known_dir)).join(dates, "seq_id")
+    if (early := surveillance.earliest_known(dated).select("seq_id").first()) is None:
+        return spark.createDataFrame([], FILE_VERDICTS)
+    late = surveillance.latest_known(dated).select("seq_id").first()
+    return compare_with_strains(spark, known_dir, sample_dir, early.seq_id, late.seq_id)
+
+
+FILE_VERDICTS_SQL = f"""
+WITH dated AS (
+    SELECT seq_id, f.sequence, collected_on
+    FROM {sql.named_sequences("known_files")} f JOIN known_genes USING (seq_id)),
+delivered AS {sql.named_sequences("sample_files")}
+SELECT sample_id, early.known_id AS early_id, late.known_id AS late_id,
+    early.diff_pct AS early_diff_pct, late.diff_pct AS late_diff_pct, CASE
+        WHEN early.diff_pct < late.diff_pct THEN 'early'
+        WHEN early.diff_pct > late.diff_pct THEN 'late' ELSE 'tie' END AS closer_to
+FROM {sql.pairs(sql.dated_known("ASC", "dated"), "delivered")} early
+JOIN {sql.pairs(sql.dated_known("DESC", "dated"), "delivered")} late USING (sample_id)
+"""
+
+
 def late_strain_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early against late by location and month, and from when the late strain leads for good."""
     knowns, samples, reports = _inputs(spark, data_dir)

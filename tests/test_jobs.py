@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 
 from strainwise import cli
 from strainwise.jobs import comparison, staging
+from strainwise.kernels import distance
+from strainwise.operators.matching import PanelSelfTestError
 from strainwise.operators.records import extract_translations
 from strainwise.operators.sequence_files import assemble_sequences
 from strainwise.plans import matching as matching_plans
 from strainwise.plans import staging as staging_plans
 from strainwise.sources.files import scan_files
 from strainwise.sources.results import SnapshotTable, UpsertTable
-from strainwise.sources.staged import read_staged, write_staged
+from strainwise.sources.staged import read_current, read_staged, write_staged
 from strainwise.sources.tables import REVISIONS, SEQUENCES, table_path, table_paths
+from strainwise.streaming.matches import apply_panel_model
+from strainwise.streaming.sinks import Pace
 from tests import awkward_tables
 from tests.helpers import (
     arrow_table,
@@ -30,6 +35,7 @@ from tests.helpers import (
     frame,
     sequences_in,
     write_files,
+    write_tables,
 )
 
 
@@ -54,6 +60,8 @@ def test_classifying_directories_twice_leaves_one_row_per_sample(
         comparison.classify_directories(spark, known_dir, sample_dir, f"{tmp_path}/out")
     matches = SnapshotTable(spark, f"{tmp_path}/out/matches").read()
     assert_matches_sql(matches, awkward_dir, matching_plans.FILE_MATCHES_SQL)
+    table = f"{tmp_path}/out/matches"
+    assert spark.read.parquet(table).count() == len(pq.read_table(table)) == matches.count()
     assert_rows(
         SnapshotTable(spark, f"{tmp_path}/out/skipped_knowns").read(),
         [("k9.fa", "k9", "duplicate_id"), ("k9.zip", "k9", "multi_record")],
@@ -135,6 +143,21 @@ def test_rejected_files_are_quarantined_with_their_content(spark, awkward_dir, t
     )
 
 
+def test_every_file_of_a_real_directory_gets_a_status(spark, tmp_path):
+    sound = ">s\nACGT\n"
+    # The last file is made up for the test: its name promises a compression that it lacks.
+    files = {"a.fa": sound, "e 0%.fa": "", ".h.fa": sound, "_h.fa": sound, "b.fa.gz": "damaged"}
+    directory = write_files(tmp_path / "in", files)
+    verdicts = staging.quarantine_bad_files(spark, directory, f"{tmp_path}/quarantine")
+    statuses = ["ok", "empty", "hidden", "hidden", "empty"]
+    assert_rows(verdicts.select("file_name", "status"), zip(files, statuses))
+    assert len(pq.read_table(tmp_path / "quarantine")) == 4
+
+    assert staging.load_sequences(spark, directory, f"{tmp_path}/skipped").count() == 1
+    skipped = SnapshotTable(spark, f"{tmp_path}/skipped").read()
+    assert_rows(skipped, [("b.fa.gz", "b.fa", "unreadable")])
+
+
 def test_records_are_staged_or_quarantined(spark, tmp_path):
     directory = unpacked(tmp_path / "records", awkward_tables.SAMPLE_RECORDS)
     staging.import_records(spark, directory, f"{tmp_path}/store", f"{tmp_path}/quarantine")
@@ -142,7 +165,7 @@ def test_records_are_staged_or_quarantined(spark, tmp_path):
     usual = [(seq_id, "ACGTACGTACGTNNTT") for seq_id in ("r1", "r1", "r2.v1", "r3")]
     assert_rows(staged, [*usual, ("twice", "CCORIGINGG")])
     broken = SnapshotTable(spark, f"{tmp_path}/quarantine").read().select("file_name")
-    assert_rows(broken, zip(["r4.gb", "cut.gb", "bare.gb", "wrapped.gb"]))
+    assert_rows(broken, zip(["r4.gb", "cut.gb", "bare.gb", "wrapped.gb", "empty.gb"]))
     proteins = extract_translations(scan_files(spark, directory)).where("file_name = 'r1.txt'")
     assert_rows(proteins.select("ordinal", "translation"), enumerate(["MKTAYIA", *["MGG"] * 3], 1))
 
@@ -164,14 +187,89 @@ def test_the_merged_panel_is_written(spark, awkward_dir, tmp_path):
     assert (panel["k9"].header, panel["k9"].lineage) == (">k9 corrected", "alpha")
 
 
+def test_results_serve_as_inputs(spark, awkward_dir, tmp_path):
+    knowns, release, store, feed = table_paths(
+        awkward_dir, "known_genes", "known_files", "staged_samples", "sample_revisions"
+    )
+    panel, merged = f"{tmp_path}/panel", f"{tmp_path}/merged"
+    comparison.update_panel(spark, knowns, release, store, panel)
+    staging.merge_revisions(spark, store, feed, merged)
+    current = staging.merge_revisions(spark, store, feed, merged).collect()
+    matches = comparison.classify_store(spark, panel, merged, f"{tmp_path}/matches")
+    expected = [(row.seq_id,) for row in current if row.sequence is not None]
+    assert_rows(matches.select("sample_id"), expected)
+    assert sorted(pq.read_table(merged)["seq_id"].to_pylist()) == sorted(r.seq_id for r in current)
+
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read_staged(spark, f"{tmp_path}/matches")
+
+
+def test_a_folder_of_unknown_layout_is_refused(spark, tmp_path):
+    write_staged(frame(spark, [("s", "", "AC")], SEQUENCES), f"{tmp_path}/deep/down")
+    with pytest.raises(ValueError, match="neither Parquet files nor a result table"):
+        read_staged(spark, str(tmp_path))
+
+
+def test_a_broken_aligner_fails_the_panel_check(spark, known_dir, monkeypatch):
+    monkeypatch.setattr(distance, "distances", lambda texts, left, right: np.ones(len(left), int))
+    with pytest.raises(PanelSelfTestError):
+        comparison.check_panel(spark, known_dir)
+
+
+def test_early_or_late_from_real_directories(spark, tmp_path):
+    knowns = write_files(tmp_path / "knowns", {"e.fa": ">e\nAAAA", "l.fa": ">l\nAACC"})
+    files = {"1.fa": ">1\nAAAA", "2.fa": ">2\nAAAC", "3.fa": ">3\nAACCC"}
+    samples = write_files(tmp_path / "samples", files)
+    expected = [(0.0, 50.0, "early"), (25.0, 25.0, "tie"), (60.0, 20.0, "late")]
+    assert_rows(
+        comparison.compare_with_strains(spark, knowns, samples, "e", "l"),
+        [(sample_id, "e", "l", *verdict) for sample_id, verdict in zip("123", expected)],
+    )
+    with pytest.raises(ValueError, match="no known named x"):
+        comparison.compare_with_strains(spark, knowns, samples, "e", "x")
+
+
+def test_tuned_costs_serve_directories_and_streams(spark, tmp_path):
+    # The sample is one substitution from known "a" and one deletion from "b", and is reported as b.
+    tables = {
+        "known_genes": [("a", "", "ACGA", "alpha", None), ("b", "", "ACGTT", "beta", None)],
+        "staged_samples": [("s", "", "ACGT", 1, awkward_tables.START)],
+        "sample_metadata": [(1, "s", None, None, "beta", awkward_tables.START)],
+    }
+    paths, model = table_paths(write_tables(tmp_path, tables), *tables), f"{tmp_path}/model"
+    with pytest.raises(ValueError, match="not negative"):
+        comparison.fit_tuned_model(spark, *paths, model, prices=[-1, 1])
+    assert comparison.fit_tuned_model(spark, *paths, model).first()[-3:] == (1, 1, 2)
+
+    samples, drain = write_files(tmp_path / "in", {"s.fa": ">s\nACGT"}), Pace(drain=True)
+    for matches in (
+        comparison.classify_with_model(spark, model, samples, f"{tmp_path}/batch"),
+        apply_panel_model(spark, model, paths[1], f"{tmp_path}/stream", drain).wait(),
+    ):
+        assert_rows(matches, [("s", "b", "beta", 1)])
+
+    knowns = write_files(tmp_path / "knowns", {"a.fa": ">a\nACGA", "b.fa": ">b\nACGTT"})
+    cli.main(["classify-directories", knowns, samples, f"{tmp_path}/out", "--costs", "1,1,2"])
+    assert pq.read_table(tmp_path / "out/matches")["known_id"].to_pylist() == ["b"]
+
+
+def test_annotations_are_stored_by_a_command(spark, tmp_path):
+    files = {"r.gb": 'A;b\r\n/translation="MK\r\n  T";A\r\n', "_hidden.gb": "x", "empty.gb": ""}
+    records = write_files(tmp_path / "records", files)
+    cli.main(["stage-annotations", records, f"{tmp_path}/out", "--pattern", ";"])
+    assert_rows(read_current(spark, f"{tmp_path}/out/translations"), [("r.gb", "r", 1, "MKT")])
+    lines = enumerate([["a", "b"], ['/translation="mk'], ['  t"', "a"]], 1)
+    assert_rows(read_current(spark, f"{tmp_path}/out/tokens"), [("r.gb", *line) for line in lines])
+
+
 def test_a_new_export_replaces_the_earlier_one(spark, small_dir, tmp_path):
     knowns, store = table_paths(small_dir, "known_genes", "staged_samples")
-    comparison.export_groups(spark, knowns, knowns, str(tmp_path))
-    rows = comparison.export_groups(spark, knowns, store, str(tmp_path)).collect()
-    (current,) = SnapshotTable(spark, str(tmp_path)).current_folders()
+    comparison.export_groups(spark, knowns, knowns, f"{tmp_path}/out")
+    rows = comparison.export_groups(spark, knowns, store, f"{tmp_path}/out").collect()
+    assert any(tmp_path.glob("out.superseded/**/part-*.txt"))
     written = [
         (path.parent.name, ">" + record)
-        for path in Path(current).glob("*/part-*.txt")
+        for path in tmp_path.glob("out/**/part-*.txt")
         for record in path.read_text().split(">")[1:]
     ]
     assert sorted(written) == sorted((f"known_id={row.known_id}", row.record) for row in rows)
@@ -198,6 +296,21 @@ def test_upserts_are_merged_from_time_to_time(spark, tmp_path):
     assert len(table.current_folders()) == 2
 
 
+def test_small_upserts_neither_rewrite_nor_read_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key long, n long", ["key"], ["n"], merge_every=3)
+    table.upsert(spark.range(100_000).selectExpr("id AS key", "0L AS n"))
+    (base,) = table.current_folders()
+    for n in range(1, 9):
+        arrived = table.upsert(frame(spark, [(n * 10_000, n)], "key bigint, n bigint"))
+        assert base in table.current_folders() and len(table.current_folders()) <= 4
+
+    touched = table.touched_by(arrived)
+    assert_rows(touched, [(80_000, 0), (80_000, 8)])
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2_000
+    assert table.read().where("n > 0").count() == 8
+
+
 def test_command_line(spark, tmp_path, capsys):
     knowns = write_files(tmp_path / "knowns", {"early.fa": ">e\nAAAA\n"})
     samples = write_files(tmp_path / "samples", {"s1.fa": ">s\nAAAC\n"})

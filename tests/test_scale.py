@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from strainwise import storage
 from strainwise.functions.distance import edit_distance_udf
+from strainwise.jobs.staging import load_sequences
 from strainwise.operators import matching, panel, partitioning
 from strainwise.plans import groups, network, surveillance
 from strainwise.plans import matching as plans
-from strainwise.sources.tables import read_tables
+from strainwise.sources.tables import read_tables, table_path
 from tests.helpers import assert_rows
 
 
@@ -76,6 +77,16 @@ def test_pairs_are_scored_once_and_never_cross_joined(
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
+def test_directory_sequences_come_from_their_files_without_a_sort(spark, small_dir):
+    loaded = load_sequences(spark, table_path(small_dir, "sample_files"))
+    assert any(path.endswith("sample_files.parquet") for path in loaded.inputFiles())
+    assert not any(node in plan_of(loaded) for node in ("Sort", "hashpartitioning"))
+
+
+def test_all_costs_are_tried_in_one_pass(spark, small_dir):
+    assert plan_of(surveillance.tune_edit_costs(spark, small_dir)).count("ArrowEvalPython") == 1
+
+
 def test_top_samples_are_trimmed_before_the_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(groups.top_samples_per_known(spark, small_dir))
 
