@@ -53,6 +53,24 @@ FROM {sql.first_per("seq_id", "modified_at DESC, file_name DESC", "delivery")}
 """
 
 
+def stream_track_sequencer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known's group size and closest sample, while new deliveries replace old ones."""
+    tables = "known_files", "sample_files"
+    return _drained(sequencer.track_sequencer_directory, spark, data_dir, *tables)
+
+
+STANDINGS_SQL = f"""
+WITH known AS {sql.named_sequences("known_files")},
+pair AS {sql.pairs("known", f"({NEWEST_DELIVERIES_SQL})")},
+sized AS (
+    SELECT known_id, count(*) AS n
+    FROM {sql.first_per("sample_id", "diff_pct, known_id", "pair")} GROUP BY known_id)
+SELECT known_id, coalesce(n, 0) AS n_samples, sample_id, file_name, diff_pct
+FROM (SELECT seq_id AS known_id FROM known) LEFT JOIN sized USING (known_id)
+LEFT JOIN {sql.first_per("known_id", "diff_pct, sample_id", "pair")} USING (known_id)
+"""
+
+
 def stream_panel_model_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that a model fitted on the known genes gives to streaming samples."""
     work, store = scratch_folder(spark), table_path(data_dir, "staged_samples")

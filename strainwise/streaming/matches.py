@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainwise.functions.distance import SCORE_COLUMNS
 from strainwise.ml.panel_model import PanelModel
 from strainwise.operators.lines import assemble_lines, settle_lines
 from strainwise.operators.matching import as_samples, classify
@@ -20,6 +19,7 @@ from strainwise.streaming.sinks import Pace, RunningStream, append_to_table, for
 
 MATCH = "known_id string, distance bigint, diff_pct double"
 MATCH_COLUMNS = ("known_id", "distance", "diff_pct")
+IS_MATCHED = "known_id IS NOT NULL"
 SECONDS_PER_DAY = 86_400
 
 
@@ -29,8 +29,7 @@ def apply_panel_model(
     """Append the match that a saved ``PanelModel`` gives to each sample as it is staged."""
     samples = stream_staged(spark, store, files_per_trigger=pace.files_per_trigger)
     scored = PanelModel.load(model).transform(as_samples(samples))
-    matches = scored.where(F.isnotnull("known_id")).select("sample_id", "known_id", *SCORE_COLUMNS)
-    return append_to_table(matches, output, pace)
+    return append_to_table(scored.where(IS_MATCHED).drop("sequence"), output, pace)
 
 
 def judge_early_or_late(
@@ -48,17 +47,17 @@ def classify_arriving_lines(
     """Keep the match of every gapless sample current while its lines arrive or are corrected.
 
     A correction may come at any time, so all lines must be kept. They are kept in a table rather
-    than in a state store, and each batch reassembles only the samples that it touches.
+    than in a state store, and each batch reads and reassembles only the samples that it touches.
     """
     panel = Panel.of(read_staged(spark, knowns))
     line_key, line_order = ["seq_id", "line_no"], ["staged_at", "sequence"]
     received = UpsertTable(spark, f"{output}/lines", tables.STAGED_LINES, line_key, line_order)
     schema = f"sample_id string, n_lines bigint, {MATCH}, batch_no bigint"
-    matches = UpsertTable(spark, f"{output}/table", schema, ["sample_id"], ["batch_no"])
+    matches = UpsertTable(spark, f"{output}/table", schema, ["sample_id"], ["batch_no"], IS_MATCHED)
 
     def deliver(lines: DataFrame, batch_no: int) -> None:
         arrived = received.upsert(settle_lines(lines).select(*lines.columns))
-        touched = received.unmerged().join(arrived.select("seq_id").distinct(), "seq_id")
+        touched = received.touched_by(arrived)
         whole = F.when(F.col("gapless"), F.col("sequence"))
         samples = as_samples(assemble_lines(touched).withColumn("sequence", whole), "n_lines")
         scored = panel.best(samples, outer=True).select("sample_id", "n_lines", *MATCH_COLUMNS)
@@ -66,7 +65,7 @@ def classify_arriving_lines(
 
     stream = stream_staged(spark, store, tables.STAGED_LINES, pace.files_per_trigger)
     query = for_each_batch(stream, deliver, output, pace)
-    return RunningStream(query, lambda: _matched(matches).drop("batch_no"))
+    return RunningStream(query, lambda: matches.read().drop("batch_no"))
 
 
 def follow_revisions(
@@ -78,7 +77,8 @@ def follow_revisions(
     """
     panel = Panel.of(read_staged(spark, knowns))
     schema = f"sample_id string, {MATCH}, updated_at timestamp_ntz, revision_id bigint"
-    matches = UpsertTable(spark, f"{output}/table", schema, ["sample_id"], VERSION_ORDER)
+    table = f"{output}/table"
+    matches = UpsertTable(spark, table, schema, ["sample_id"], VERSION_ORDER, IS_MATCHED)
 
     def match(versions: DataFrame) -> DataFrame:
         standing = versions.withColumn("sequence", F.when(~F.col("withdrawn"), F.col("sequence")))
@@ -92,7 +92,7 @@ def follow_revisions(
         matches.replace(match(staged_versions(read_staged(spark, store, tables.STAGED_SAMPLES))))
     stream = stream_staged(spark, feed, tables.REVISIONS, pace.files_per_trigger)
     query = for_each_batch(stream, deliver, output, pace)
-    return RunningStream(query, lambda: _matched(matches).drop("updated_at"))
+    return RunningStream(query, lambda: matches.read().drop("updated_at"))
 
 
 def pair_with_reports(
@@ -145,7 +145,3 @@ def pair_with_reports(
         .select("report_id", "sample_id", "known_id", "diff_pct", *details)
     )
     return append_to_table(pairs, output, pace)
-
-
-def _matched(matches: UpsertTable) -> DataFrame:
-    return matches.read().where(F.isnotnull("known_id"))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strainwise.functions.bases import is_cleanly_read
 from strainwise.operators.matching import MATCH_WITHIN_PCT, classify
 from strainwise.operators.measures import exact_within
 from strainwise.operators.panel import Panel
+from strainwise.sources.results import UpsertTable
 from strainwise.sources.staged import read_staged, stream_staged
 from strainwise.sources.tables import STAGED_SAMPLES
-from strainwise.streaming.sinks import Pace, RunningStream, replace_table, update_counts
+from strainwise.storage import cached
+from strainwise.streaming.sinks import Pace, RunningStream, for_each_batch, update_counts
+
+RUN_COUNTS = ("n_samples", "n_failed", "n_matched", "n_unmatched")
+RUNS = "instrument_id bigint, run_start timestamp_ntz, run_end timestamp_ntz, " + ", ".join(
+    f"{name} bigint" for name in (*RUN_COUNTS, "batch_no")
+)
 
 
 def _samples(spark: SparkSession, store: str, pace: Pace) -> DataFrame:
@@ -77,23 +84,64 @@ def summarise_runs(
 ) -> RunningStream:
     """Keep, for each run of each sequencer, how many samples failed, matched or matched nothing.
 
-    A run is a session window, so a late sample extends a run or joins two of them.
+    A late sample extends a run or joins two of them. A batch reads only the runs near it in time,
+    and writes only those that it changes. A run that another absorbed stays as one of no samples.
     """
-    samples = _samples(spark, store, pace).where(F.isnotnull("instrument_id"))
+    panel, pause = Panel.of(read_staged(spark, knowns)), F.lit(longest_pause).cast("interval")
+    key = ["run_start", "instrument_id"]
+    runs = UpsertTable(spark, f"{output}/table", RUNS, key, ["batch_no"], "n_samples > 0")
     failed = F.coalesce("sequence", F.lit("")) == ""
     matched = F.coalesce(F.col("diff_pct") <= within_pct, F.lit(False))
-    runs = (
-        Panel.of(read_staged(spark, knowns))
-        .best(samples, exact_within(within_pct), outer=True)
-        .select("instrument_id", "staged_at", F.when(~failed, matched).alias("matched"))
-        .groupBy("instrument_id", F.session_window("staged_at", longest_pause))
+
+    def deliver(samples: DataFrame, batch_no: int) -> None:
+        # Samples within one window as long as the pause surely belong to one run.
+        stretches = (
+            panel.best(samples, exact_within(within_pct), outer=True)
+            .select("instrument_id", "staged_at", F.when(~failed, matched).alias("matched"))
+            .groupBy("instrument_id", F.window("staged_at", longest_pause))
+            .agg(
+                F.min("staged_at").alias("run_start"),
+                F.max("staged_at").alias("run_end"),
+                F.count("*").alias("n_samples"),
+                F.count_if(F.isnull("matched")).alias("n_failed"),
+                F.count_if("matched").alias("n_matched"),
+                F.count_if(~F.col("matched")).alias("n_unmatched"),
+            )
+            .drop("window")
+        )
+        with cached(stretches):
+            reach = F.array(F.min("run_start") - pause, F.max("run_end") + pause)
+            times = stretches.agg(reach.cast("array<string>")).first()[0]
+            since, until = (F.lit(time).cast("timestamp_ntz") for time in times)
+            is_near = (F.col("run_end") >= since) & (F.col("run_start") <= until)
+            near = runs.unmerged().where(is_near)
+            if near.where(F.col("batch_no") == batch_no).isEmpty():
+                changed = _changed_runs(runs.merged(near), stretches, pause)
+                runs.upsert(changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+
+    stream = _samples(spark, store, pace).where(F.isnotnull("instrument_id"))
+    query = for_each_batch(stream, deliver, output, pace)
+    return RunningStream(query, lambda: runs.read().drop("batch_no"))
+
+
+def _changed_runs(stored: DataFrame, stretches: DataFrame, pause: Column) -> DataFrame:
+    """The runs that new stretches open, extend or join, and a deletion for each start that goes."""
+    timeline = Window.partitionBy("instrument_id").orderBy("run_start", "run_end")
+    busy_until = F.max("run_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        stored.unionByName(stretches, allowMissingColumns=True)
+        .withColumn("opens_run", F.col("run_start") > busy_until + pause)
+        .withColumn("run_no", F.count_if("opens_run").over(timeline))
+        .groupBy("instrument_id", "run_no")
         .agg(
-            F.min("staged_at").alias("run_start"),
-            F.max("staged_at").alias("run_end"),
-            F.count("*").alias("n_samples"),
-            F.count_if(F.isnull("matched")).alias("n_failed"),
-            F.count_if("matched").alias("n_matched"),
-            F.count_if(~F.col("matched")).alias("n_unmatched"),
+            F.min("run_start").alias("start"),
+            F.collect_set(F.when(F.isnotnull("batch_no"), F.col("run_start"))).alias("old_starts"),
+            F.bool_or(F.isnull("batch_no")).alias("is_changed"),
+            F.max("run_end").alias("run_end"),
+            *(F.sum(name).alias(name) for name in RUN_COUNTS),
         )
+        .where("is_changed")
+        .withColumn("run_start", F.explode(F.array_union("old_starts", F.array("start"))))
     )
-    return replace_table(runs.drop("session_window"), output, pace)
+    counts = (F.expr(f"if(run_start = start, {name}, 0) AS {name}") for name in RUN_COUNTS)
+    return merged.select("instrument_id", "run_start", "run_end", *counts)

@@ -1,26 +1,32 @@
-"""Streams that start from the directory that sequencers write to."""
+"""Streams that start from the directory that sequencers write to.
+
+No bad file stops them. Files that cannot be read or hold several records are listed in the table
+that ``skipped_deliveries`` opens.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from strainwise.jobs.staging import load_sequences, stage_new_files, stage_sequences
-from strainwise.operators import matching
+from strainwise.functions.distance import SCORE_COLUMNS, EditCosts
+from strainwise.jobs.staging import load_sequences
+from strainwise.operators.matching import as_samples, with_closest_known, with_similarity
+from strainwise.operators.panel import Panel
 from strainwise.operators.partitioning import keep_greatest
 from strainwise.operators.sequence_files import parse_files, single_records
 from strainwise.sources.files import stream_files
 from strainwise.sources.results import UpsertTable
 from strainwise.sources.staged import stream_staged
-from strainwise.storage import exists
-from strainwise.streaming.sinks import (
-    Pace,
-    RunningStream,
-    append_to_table,
-    for_each_batch,
-    replace_table,
-)
-
-DELIVERIES = "seq_id string, file_name string, modified_at timestamp_ntz, header string"
+from strainwise.storage import cached
+from strainwise.streaming.sinks import BatchFolders, Pace, RunningStream, for_each_batch
+from strainwise.streaming.standings import Standings
+
+DELIVERY = "seq_id string, file_name string, modified_at timestamp_ntz, header string"
+DELIVERIES = f"{DELIVERY}, sequence string"
 DELIVERY_ORDER = ("modified_at", "file_name")
 
 
@@ -29,57 +35,99 @@ def stream_sequence_files(spark: SparkSession, path: str, files_per_trigger: int
     return single_records(parse_files(stream_files(spark, path, files_per_trigger)))
 
 
+def skipped_deliveries(spark: SparkSession, output: str) -> UpsertTable:
+    """The files that a stream passed over, each with its ``problem``."""
+    schema = f"{DELIVERY}, problem string"
+    return UpsertTable(spark, f"{output}/skipped_samples", schema, ["file_name"], ["modified_at"])
+
+
 def classify_arriving_files(
-    spark: SparkSession, known_dir: str, sample_dir: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    known_dir: str,
+    sample_dir: str,
+    output: str,
+    pace: Pace = Pace(),
+    costs: EditCosts | None = None,
 ) -> RunningStream:
-    """Append the most similar known of each sample file as it appears."""
-    knowns = load_sequences(spark, known_dir, f"{output}/skipped_knowns")
-    samples = stream_sequence_files(spark, sample_dir, pace.files_per_trigger)
-    matches = matching.classify(knowns, samples, "file_name")
-    named_first = matches.select("file_name", *matches.drop("file_name").columns)
-    return append_to_table(named_first, output, pace)
+    """Append the most similar known of each sample file as it appears, or the cheapest at costs."""
+    panel = Panel.of(_knowns(spark, known_dir, output))
+
+    def match(delivered: DataFrame) -> DataFrame:
+        samples = as_samples(delivered, "file_name").select("file_name", "sample_id", "sequence")
+        return with_closest_known(panel, samples, costs).drop("sequence")
+
+    schema = match(spark.createDataFrame([], DELIVERIES)).schema
+    table = BatchFolders(spark, f"{output}/table", schema)
+    query = _watch(spark, sample_dir, lambda rows, n: table.add(match(rows), n), output, pace)
+    return RunningStream(query, table.read)
 
 
 def track_closest_samples(
     spark: SparkSession, known_dir: str, sample_dir: str, output: str, pace: Pace = Pace()
 ) -> RunningStream:
-    """Stage the sample files, stream the store, and publish each known's closest sample so far.
+    """Stage sample files as they appear, stream the store, and publish each known's closest sample.
 
-    The state is one row per known. A later start stages and streams only the ids that are new.
+    Of the files that share an id, the greatest name counts, whenever it comes.
     """
-    knowns = load_sequences(spark, known_dir, f"{output}/skipped_knowns")
-    store, skipped = f"{output}/staged", f"{output}/skipped_samples"
-    if exists(spark, store):
-        stage_new_files(spark, sample_dir, store, f"{output}/conflicts", skipped)
-    else:
-        stage_sequences(spark, sample_dir, store, skipped)
-    samples = stream_staged(spark, store, files_per_trigger=pace.files_per_trigger)
-    closest = matching.closest_sample(matching.compare_contenders(knowns, samples))
-    return replace_table(closest, output, pace)
+    standings = Standings(_knowns(spark, known_dir, output), output, ["file_name"])
+    store = BatchFolders(spark, f"{output}/staged", DELIVERIES)
+    staging = _watch(spark, sample_dir, store.add, output, pace, progress=f"{output}/staging")
+    if pace.drain:
+        staging.awaitTermination()
+    staged = stream_staged(spark, store.pattern, DELIVERIES, pace.files_per_trigger)
+
+    def closest() -> DataFrame:
+        found = with_similarity(standings.read().where(F.isnotnull("sample_id")))
+        return found.select("known_id", "sample_id", *SCORE_COLUMNS)
 
+    return RunningStream(for_each_batch(staged, standings.update, output, pace), closest, staging)
 
-def bundled_files(spark: SparkSession, output: str) -> UpsertTable:
-    """The table in which ``stage_arriving_files`` lists the files that hold several records."""
-    return UpsertTable(spark, f"{output}/bundles", DELIVERIES, ["file_name"], ["modified_at"])
+
+def track_sequencer_directory(
+    spark: SparkSession, known_dir: str, sample_dir: str, output: str, pace: Pace = Pace()
+) -> RunningStream:
+    """Keep each known's group size and closest sample current as raw files appear.
+
+    A sample's newest delivery counts. The one it replaces leaves its group and its place.
+    """
+    standings = Standings(_knowns(spark, known_dir, output), output, DELIVERY_ORDER)
+    query = _watch(spark, sample_dir, standings.update, output, pace)
+    return RunningStream(query, lambda: standings.read().drop("distance", "max_len"))
 
 
 def stage_arriving_files(
     spark: SparkSession, sample_dir: str, output: str, pace: Pace = Pace()
 ) -> RunningStream:
     """Keep the newest delivery of each id in a store, as files appear."""
-    schema = f"{DELIVERIES}, sequence string"
-    store = UpsertTable(spark, f"{output}/table", schema, ["seq_id"], DELIVERY_ORDER)
-    bundles = bundled_files(spark, output)
-
-    def deliver(parsed: DataFrame, _: int) -> None:
-        parsed.persist()
-        try:
-            store.upsert(keep_greatest(single_records(parsed), store.key, store.order))
-            several = parsed.where("is_bundle").drop("is_bundle", "sequence")
-            if not several.isEmpty():
-                bundles.upsert(several)
-        finally:
-            parsed.unpersist()
+    store = UpsertTable(spark, f"{output}/table", DELIVERIES, ["seq_id"], DELIVERY_ORDER)
+
+    def deliver(delivered: DataFrame, _: int) -> None:
+        store.upsert(keep_greatest(delivered, store.key, store.order))
+
+    return RunningStream(_watch(spark, sample_dir, deliver, output, pace), store.read)
+
+
+def _knowns(spark: SparkSession, known_dir: str, output: str) -> DataFrame:
+    return load_sequences(spark, known_dir, f"{output}/skipped_knowns")
+
+
+def _watch(
+    spark: SparkSession,
+    sample_dir: str,
+    deliver: Callable[[DataFrame, int], object],
+    output: str,
+    pace: Pace,
+    progress: str | None = None,
+) -> StreamingQuery:
+    """Hand the sequences of each batch of new files to ``deliver``, and report the other files."""
+    skipped = skipped_deliveries(spark, output)
+
+    def sort_out(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch) as parsed:
+            faulty = parsed.where(F.isnotnull("problem")).drop("sequence")
+            if not faulty.isEmpty():
+                skipped.upsert(faulty)
+            deliver(single_records(parsed), batch_no)
 
     files = parse_files(stream_files(spark, sample_dir, pace.files_per_trigger))
-    return RunningStream(for_each_batch(files, deliver, output, pace), store.read)
+    return for_each_batch(files, sort_out, progress or output, pace)

@@ -6,19 +6,25 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from strainwise.sources.results import SnapshotTable, UpsertTable
+from strainwise.sources.results import UpsertTable
+from strainwise.storage import exists, materialize, publish
 
-# Used unless the session says otherwise: state on disk rather than on the heap, only its changes
-# uploaded per batch, and sessions merged before the shuffle so that a busy key is not a hot spot.
+# The errors of a reader whose version of a table was superseded while it read.
+VERSION_GONE = ("FILE_NOT_EXIST", "PATH_NOT_FOUND", "FileNotFoundException")
+READ_ATTEMPTS = 5
+# Used unless the session says otherwise: state on disk rather than on the heap, and only its
+# changes uploaded per batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -32,20 +38,65 @@ class Pace:
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started query, and ``result``, which reads what it has published so far."""
+    """A started query, how to ``read`` what it has published, and a ``feeder`` query before it."""
 
     query: StreamingQuery
-    result: Callable[[], DataFrame]
+    read: Callable[[], DataFrame]
+    feeder: StreamingQuery | None = None
+
+    def result(self) -> DataFrame:
+        """The result so far. While the stream runs it is a copy that later batches leave alone."""
+        if not self.query.isActive:
+            return self.read()
+        for _ in range(READ_ATTEMPTS - 1):
+            try:
+                return materialize(self.read())
+            except (PySparkException, Py4JJavaError) as error:
+                if not any(sign in str(error) for sign in VERSION_GONE):
+                    raise
+        return materialize(self.read())
+
+    def catch_up(self) -> DataFrame:
+        """Block until all input that is there now has been taken in, and return the result."""
+        for query in self._queries():
+            query.processAllAvailable()
+        return self.result()
 
     def wait(self) -> DataFrame:
         """Block until the stream has drained or was stopped, and return its result."""
-        self.query.awaitTermination()
-        return self.result()
+        while not self.query.awaitTermination(1):
+            if self.feeder and (failure := self.feeder.exception()):
+                self.query.stop()
+                raise failure
+        return self.stop()
 
     def stop(self) -> DataFrame:
         """Stop the stream and return its result so far."""
-        self.query.stop()
-        return self.result()
+        for query in self._queries():
+            query.stop()
+        return self.read()
+
+    def _queries(self) -> list[StreamingQuery]:
+        return [self.feeder, self.query] if self.feeder else [self.query]
+
+
+class BatchFolders:
+    """A plain Parquet table to which each batch adds one folder, however often it is delivered."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self.pattern = f"{path}/batch=*"
+
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows of a batch, unless they are stored."""
+        if not exists(self._spark, folder := f"{self._path}/batch={batch_no}"):
+            publish(self._spark, rows.write.parquet, folder)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not exists(self._spark, self._path):
+            return self._spark.createDataFrame([], self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")
 
 
 def append_to_table(stream: DataFrame, output: str, pace: Pace) -> RunningStream:
@@ -55,13 +106,6 @@ def append_to_table(stream: DataFrame, output: str, pace: Pace) -> RunningStream
     return RunningStream(query, lambda: spark.read.schema(stream.schema).parquet(table))
 
 
-def replace_table(aggregate: DataFrame, output: str, pace: Pace) -> RunningStream:
-    """Publish the whole of a small streaming aggregate after each batch."""
-    table = SnapshotTable(aggregate.sparkSession, f"{output}/table", aggregate.schema)
-    query = for_each_batch(aggregate, lambda rows, _: table.replace(rows), output, pace, "complete")
-    return RunningStream(query, table.read)
-
-
 def update_counts(counts: DataFrame, key: Sequence[str], output: str, pace: Pace) -> RunningStream:
     """Upsert the changed rows of a streaming aggregate whose ``n_samples`` only ever grows."""
     table = UpsertTable(counts.sparkSession, f"{output}/table", counts.schema, key, ["n_samples"])

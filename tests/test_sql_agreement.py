@@ -46,6 +46,7 @@ STATED = {
     groups.group_consensus: groups.GROUP_CONSENSUS_SQL,
     groups.group_signature_kmers: groups.SIGNATURE_KMERS_SQL,
     surveillance.early_or_late: surveillance.ERA_VERDICTS_SQL,
+    surveillance.early_or_late_from_directories: surveillance.FILE_VERDICTS_SQL,
     surveillance.late_strain_takeover: surveillance.TAKEOVER_SQL,
     surveillance.group_breakdown_weekly: surveillance.WEEKLY_BREAKDOWN_SQL,
     surveillance.group_first_detection: surveillance.FIRST_DETECTIONS_SQL,
@@ -60,12 +61,14 @@ STATED = {
     records.closest_known_protein: records.PROTEIN_MATCHES_SQL,
     records.protein_variant_counts: records.PROTEIN_VARIANTS_SQL,
     records.import_annotated_records: records.IMPORTED_RECORDS_SQL,
+    records.stage_record_annotations: records.ANNOTATION_SUMMARY_SQL,
     records.tokenize_record_lines: records.LINE_TOKENS_SQL,
     models.panel_model_fit_transform: models.ROWS_WITH_MATCHES_SQL,
     models.score_revisions_with_saved_stages: models.REVISION_SCORES_SQL,
     streams.stream_closest_sample: matching.CLOSEST_FILES_SQL,
     streams.stream_classify_sequencer_files: streams.MATCH_PER_FILE_SQL,
     streams.stream_stage_sequencer_files: streams.NEWEST_DELIVERIES_SQL,
+    streams.stream_track_sequencer_directory: streams.STANDINGS_SQL,
     streams.stream_panel_model_transform: streams.STAGED_MATCHES_SQL,
     streams.stream_classify_staged_lines: streams.ASSEMBLED_MATCHES_SQL,
     streams.stream_upsert_matches: streams.REVISED_MATCHES_SQL,

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import gzip
 import os
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from strainwise.jobs.comparison import fit_panel_model
+from strainwise.jobs.comparison import classify_store, fit_panel_model
+from strainwise.jobs.staging import export_table
 from strainwise.plans import matching, streams
 from strainwise.sources.tables import SCHEMAS, table_path
 from strainwise.streaming import matches, monitoring, sequencer
 from strainwise.streaming.sinks import STATE_SETTINGS, Pace
+from strainwise.streaming.standings import Standings
 from tests import awkward_tables
 from tests.awkward_tables import NOVEL, START
 from tests.helpers import arrow_table, assert_matches_sql, assert_rows, write_files
@@ -41,6 +46,12 @@ def drop_off(folder: Path, files: list[tuple]) -> str:
     return str(folder)
 
 
+def move_in(folder: Path, name: str, content: str, modified_at: datetime) -> None:
+    """Make a finished file appear in the subfolder ``in``."""
+    drop_off(folder / "writing", [(name, content, modified_at)])
+    (folder / "writing" / name).rename(folder / "in" / name)
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoint as a crash does after a batch was delivered but not yet recorded."""
     last = max((output / "checkpoint/commits").glob("[0-9]*"), key=lambda path: int(path.name))
@@ -104,8 +115,9 @@ def test_saved_model_on_a_stream(spark, awkward_dir, tmp_path):
     [
         (sequencer.classify_arriving_files, streams.MATCH_PER_FILE_SQL),
         (sequencer.track_closest_samples, matching.CLOSEST_FILES_SQL),
+        (sequencer.track_sequencer_directory, streams.STANDINGS_SQL),
     ],
-    ids=["classify", "closest"],
+    ids=["classify", "closest", "standings"],
 )
 def test_raw_files_across_a_restart(spark, awkward_dir, tmp_path, job, statement):
     knowns, pace = table_path(awkward_dir, "known_files"), Pace(files_per_trigger=8, drain=True)
@@ -123,9 +135,75 @@ def test_staging_keeps_the_newest_delivery_and_reports_bundles(spark, awkward_di
         store = sequencer.stage_arriving_files(spark, samples, output, pace).wait()
         forget_last_commit(tmp_path / "out")
     assert_matches_sql(store, awkward_dir, streams.NEWEST_DELIVERIES_SQL)
-    bundles = sequencer.bundled_files(spark, output).read().select("file_name")
+    bundles = sequencer.skipped_deliveries(spark, output).read().select("file_name")
     assert_rows(bundles, zip(["twice.zz", "late header.txt", "blank first.fa"]))
 
+    knowns, ids = table_path(awkward_dir, "known_genes"), store.select("seq_id").collect()
+    assert_rows(classify_store(spark, knowns, output, f"{tmp_path}/to").select("sample_id"), ids)
+    export_table(spark, output, f"{tmp_path}/plain")
+    assert len(pq.read_table(tmp_path / "plain")) == len(ids)
+
+
+def test_a_damaged_file_is_reported_and_the_stream_goes_on(spark, tmp_path):
+    knowns, sound = write_files(tmp_path / "knowns", {"k.fa": ">k\nACGT\n"}), ">s\nACGA\n"
+    samples = write_files(tmp_path / "in", {"empty.fa": "", ".hidden.fa": sound})
+    # Made up for the test: a compressed file that was cut off.
+    (tmp_path / "in/b.fa.gz").write_bytes(gzip.compress(sound.encode())[:-9])
+    (tmp_path / "in/c.fa.gz").write_bytes(gzip.compress(sound.encode()))
+    running = sequencer.classify_arriving_files(spark, knowns, samples, f"{tmp_path}/out", DRAIN)
+    assert_rows(running.wait().select("file_name", "diff_pct"), [("c.fa.gz", 25.0)])
+    skipped = sequencer.skipped_deliveries(spark, f"{tmp_path}/out").read()
+    assert_rows(skipped.select("file_name", "problem"), [("b.fa.gz", "unreadable")])
+
+
+def test_the_closest_sample_follows_raw_files_while_the_stream_runs(spark, tmp_path):
+    knowns = write_files(tmp_path / "knowns", {"k.fa": ">k\nAAAAAAAA"})
+    samples = write_files(tmp_path / "in", {"y.fa": ">y\nAAAAAAAC"})
+    running = sequencer.track_closest_samples(spark, knowns, samples, f"{tmp_path}/out")
+    try:
+        for name, bases, closest in (("x.fa", "A" * 8, ("x", 0.0)), ("x.txt", "C", ("y", 12.5))):
+            move_in(tmp_path, name, f">x\n{bases}", START)
+            assert_rows(running.catch_up().select("sample_id", "diff_pct"), [closest])
+    finally:
+        running.stop()
+
+
+def test_a_replaced_delivery_leaves_its_group_even_after_a_crash(spark, tmp_path, monkeypatch):
+    knowns = write_files(tmp_path / "knowns", {"a.fa": ">a\nAAAA", "c.fa": ">c\nCCCC"})
+    samples = drop_off(tmp_path / "in", [("x.txt", ">x\nAAAA", START), ("y.fa", ">y\nAAAC", START)])
+
+    def standings():
+        output, pace = f"{tmp_path}/out", Pace(files_per_trigger=2, drain=True)
+        return sequencer.track_sequencer_directory(spark, knowns, samples, output, pace).wait()
+
+    assert_rows(standings(), [("a", 2, "x", "x.txt", 0.0), ("c", 0, "y", "y.fa", 75.0)])
+    move_in(tmp_path, "x.fa", ">x\nCCCC", START + timedelta(days=1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Standings, "read", Mock(side_effect=OSError))
+        standings()
+    move_in(tmp_path, "y.txt", ">y\nCCCC", START - timedelta(days=1))
+    assert_rows(standings(), [("a", 1, "y", "y.fa", 25.0), ("c", 1, "x", "x.fa", 0.0)])
+
+
+def test_genome_verdicts_across_a_restart(spark, awkward_dir, results, tmp_path):
+    knowns, output = table_path(awkward_dir, "known_genomes"), f"{tmp_path}/out"
+    for half in range(2):
+        store = deliver(tmp_path, "sample_genomes", awkward_tables.SAMPLE_GENOMES[half::2])
+        verdicts = matches.judge_early_or_late(spark, knowns, store, output, DRAIN).wait()
+        forget_last_commit(tmp_path / "out")
+    assert_rows(verdicts, results(streams.stream_genomes_early_or_late)[awkward_dir].result().rows)
+
+
+def test_a_batch_writes_only_the_runs_that_it_changes(spark, awkward_dir, tmp_path):
+    knowns, output = table_path(awkward_dir, "known_genes"), f"{tmp_path}/out"
+    for hours in (range(0, 2000, 10), [505]):
+        rows = [(f"s{hour}", "", NOVEL, 1, START + timedelta(hours=hour)) for hour in hours]
+        store = deliver(tmp_path, "staged_samples", rows)
+        runs = monitoring.summarise_runs(spark, knowns, store, output, DRAIN).wait()
+    assert_rows(runs.groupBy("n_samples").count(), [(1, 198), (3, 1)])
+    written = pq.read_table(max(tmp_path.glob("out/table/version=*")))
+    assert sorted(written["n_samples"].to_pylist()) == [0, 3]
+
 
 def test_a_live_stream_takes_files_of_any_age_until_it_is_stopped(spark, tmp_path):
     knowns = write_files(tmp_path / "knowns", {"k.fa": ">k\nACGT\n"})
@@ -134,8 +212,7 @@ def test_a_live_stream_takes_files_of_any_age_until_it_is_stopped(spark, tmp_pat
     try:
         assert running.result().isEmpty()
         for name, year in (("recent.fa", 2023), ("years late.fa", 2020)):
-            drop_off(tmp_path / "writing", [(name, ">s\nACGA\n", START.replace(year=year))])
-            (tmp_path / "writing" / name).rename(tmp_path / "in" / name)
+            move_in(tmp_path, name, ">s\nACGA\n", START.replace(year=year))
             running.query.processAllAvailable()
     finally:
         result = running.stop()
