@@ -13,37 +13,46 @@ from pyspark.sql import functions as F
 
 from strainwise.functions.bases import as_dna
 from strainwise.functions.batches import text_udf
-from strainwise.kernels.grams import base_kmers
+from strainwise.kernels.grams import SCRAMBLER, base_kmers
 from strainwise.kernels.texts import encode
 
 
 class KmerFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``features``: which of the ``4**k`` k-mers the ``sequence`` holds, as a unit vector.
 
-    The sequence is read as upper-case DNA.
+    The sequence is read as upper-case DNA. With ``slots``, the vector is folded by hash into so
+    many sums, which suits learners whose cost grows with the square of the features.
     """
 
     k = Param(Params._dummy(), "k", "bases per k-mer", TypeConverters.toInt)
+    slots = Param(Params._dummy(), "slots", "hashed features, or 0", TypeConverters.toInt)
 
-    def __init__(self, k: int = 7) -> None:
+    def __init__(self, k: int = 7, slots: int = 0) -> None:
         super().__init__()
-        self._set(k=k)
+        self._set(k=k, slots=slots)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        k = self.getOrDefault(self.k)
+        k, slots = self.getOrDefault(self.k), self.getOrDefault(self.slots)
+        size = slots or 4**k
 
         def kmer_vectors(sequences: pa.Array) -> pa.Array:
             texts, (rows,) = encode(sequences)
             codes, offsets = base_kmers(texts, k)
+            if slots:
+                codes = (codes.view(np.uint64) * SCRAMBLER >> 32).view(np.int64) * slots >> 32
             counts = np.diff(offsets)
+            owners = np.repeat(np.arange(len(counts)), counts)
+            cells, n_folded = np.unique(owners * size + codes, return_counts=True)
+            bounds = np.searchsorted(cells, np.arange(len(offsets)) * size)
+            values = n_folded * counts[cells // size] ** -0.5
             sparse_vector = {
                 "type": np.zeros(len(counts), np.int8),
-                "size": np.full(len(counts), 4**k, np.int32),
-                "indices": pa.ListArray.from_arrays(offsets, codes.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(offsets, np.repeat(counts, counts) ** -0.5),
+                "size": np.full(len(counts), size, np.int32),
+                "indices": pa.ListArray.from_arrays(bounds, (cells % size).astype(np.int32)),
+                "values": pa.ListArray.from_arrays(bounds, values),
             }
             return pa.record_batch(sparse_vector).to_struct_array().take(rows)
 
         features = text_udf(kmer_vectors, VectorUDT())(as_dna(F.coalesce("sequence", F.lit(""))))
-        sized = features.alias("features", metadata={"ml_attr": {"num_attrs": 4**k}})
+        sized = features.alias("features", metadata={"ml_attr": {"num_attrs": size}})
         return dataset.select("*", sized)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ from strainwise.ml.features import KmerFeatures
 from strainwise.operators.matching import as_samples
 from strainwise.operators.partitioning import spread
 from strainwise.operators.reports import latest_reports
-from strainwise.storage import materialize
+from strainwise.storage import materialize, write_text
 
 logger = logging.getLogger(__name__)
 
 # Whole days are held out, so that the copies within one sequencer run do not flatter the test.
 TEST_EVERY_NTH_DAY = 5
+HOLD_BACK_ONE_IN = 4
+DATING_FEATURES = 512
+PENALTIES = (0.005, 0.001, 0.0002)
 
 
 @dataclass(frozen=True)
@@ -48,21 +53,44 @@ def fit_lineage_model(train: DataFrame) -> PipelineModel:
     return PipelineModel([kmers, bayes, naming])
 
 
-def fit_date_model(train: DataFrame) -> PipelineModel:
+def fit_date_model(train: DataFrame, penalties: Sequence[float] = PENALTIES) -> PipelineModel:
     """A ridge regression from ``sequence`` to ``collected_on``; it adds ``predicted_on``, which
-    never leaves the range of the training dates."""
-    days = train.withColumn("day", F.unix_date("collected_on"))
+    never leaves the range of the training dates.
+
+    Each fit solves the normal equations, from one pass over its rows. The penalty is the one that
+    dates a held-back part of the train rows best, or the first if there are too few to hold back.
+    """
+    kmers = KmerFeatures(slots=DATING_FEATURES)
+    days = train.select("sequence", F.unix_date("collected_on").alias("day"))
     first, last, spread_days = days.agg(F.min("day"), F.max("day"), F.stddev_pop("day")).first()
-    kmers = KmerFeatures()
-    # Spark divides the penalty by the label's standard deviation, so it is given in that unit.
-    learner = LinearRegression(
-        labelCol="day", regParam=0.02 * spread_days, standardization=False, maxIter=15
-    )
+    is_held_back = F.xxhash64("sequence") % HOLD_BACK_ONE_IN == 0
+    rows = materialize(kmers.transform(days).select("features", "day", is_held_back.alias("held")))
+    fitting, held_back = rows.where("NOT held"), rows.where("held")
+
+    def fit(some: DataFrame, penalty: float) -> LinearRegressionModel:
+        # Spark divides the penalty by the label's standard deviation, so it is given in that unit.
+        learner = LinearRegression(
+            labelCol="day",
+            regParam=penalty * spread_days,
+            standardization=False,
+            solver="normal",
+            maxIter=10**6,
+        )
+        return learner.fit(some)
+
+    def days_off(penalty: float) -> float:
+        dated = fit(fitting, penalty).transform(held_back)
+        return dated.agg(F.avg(F.abs(F.col("prediction") - F.col("day")))).first()[0]
+
+    penalty = penalties[0]
+    if not fitting.isEmpty() and not held_back.isEmpty():
+        with ThreadPoolExecutor(len(penalties)) as pool:
+            _, penalty = min(zip(pool.map(days_off, penalties), penalties))
     day = f"CAST(ROUND(LEAST(GREATEST(prediction, {first}), {last})) AS INT)"
     dating = SQLTransformer(
         statement=f"SELECT *, DATE_FROM_UNIX_DATE({day}) AS predicted_on FROM __THIS__"
     )
-    return PipelineModel([kmers, learner.fit(kmers.transform(days)), dating])
+    return PipelineModel([kmers, fit(rows, penalty), dating])
 
 
 def learn_lineages(samples: DataFrame, reports: DataFrame, model_path: str) -> Trained:
@@ -73,7 +101,8 @@ def learn_lineages(samples: DataFrame, reports: DataFrame, model_path: str) -> T
         return _untrained(rows, predicted="string", confidence="double")
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     predictions = scored.select("sample_id", "role", "label", "predicted", confidence)
-    return _tested(predictions, "accuracy", (F.col("predicted") == F.col("label")).cast("int"))
+    is_right = (F.col("predicted") == F.col("label")).cast("int")
+    return _tested(predictions, "accuracy", is_right, model_path)
 
 
 def learn_dates(samples: DataFrame, reports: DataFrame, model_path: str) -> Trained:
@@ -83,7 +112,7 @@ def learn_dates(samples: DataFrame, reports: DataFrame, model_path: str) -> Trai
         return _untrained(rows, predicted_on="date")
     predictions = scored.select("sample_id", "role", "collected_on", "predicted_on")
     days_off = F.abs(F.datediff("predicted_on", "collected_on"))
-    return _tested(predictions, "mean absolute error in days", days_off)
+    return _tested(predictions, "mean absolute error in days", days_off, model_path)
 
 
 def _with_roles(samples: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -113,7 +142,10 @@ def _untrained(rows: DataFrame, **types: str) -> Trained:
     return Trained(rows.drop("sequence").withColumns(nulls), None)
 
 
-def _tested(predictions: DataFrame, metric: str, per_row: Column) -> Trained:
+def _tested(predictions: DataFrame, metric: str, per_row: Column, model_path: str) -> Trained:
+    """Score the test rows, and write the score to ``evaluation.json`` in the model's folder."""
     score, n_rows = predictions.where("role = 'test'").agg(F.avg(per_row), F.count("*")).first()
     logger.info("%s on %d test rows: %s", metric, n_rows, score)
+    report = json.dumps({"metric": metric, "n_test_rows": n_rows, "score": score})
+    write_text(predictions.sparkSession, f"{model_path}/evaluation.json", report)
     return Trained(predictions, score)

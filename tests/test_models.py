@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import date, datetime
 from statistics import mean, median_low
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from strainwise.ml import training
-from strainwise.ml.panel_model import PanelClassifier
+from strainwise.ml.panel_model import PanelClassifier, PanelModel
 from strainwise.ml.scoring import scoring_pipeline
-from strainwise.sources.tables import REPORTS, STAGED_SAMPLES, read_tables
-from tests.helpers import assert_rows, frame, sequences, sequences_in, table_rows
+from strainwise.operators import panel
+from strainwise.sources.staged import read_staged
+from strainwise.sources.tables import REPORTS, SEQUENCES, STAGED_SAMPLES, read_tables
+from tests.helpers import arrow_table, assert_rows, frame, sequences, sequences_in, table_rows
 
 
 def samples_and_reports(spark, data_dir):
@@ -43,6 +47,18 @@ def test_panel_model_answers_alike_after_reloading_in_a_pipeline(spark, awkward_
     assert_rows(reloaded.transform(samples), fitted.transform(samples).collect())
 
 
+@pytest.mark.parametrize("max_shipped", [256, 0])
+def test_a_fitted_model_keeps_its_knowns(spark, tmp_path, monkeypatch, max_shipped):
+    monkeypatch.setattr(panel, "MAX_SHIPPED_KNOWNS", max_shipped)
+    table = f"{tmp_path}/knowns.parquet"
+    pq.write_table(arrow_table([("k", "", "AAAA")], SEQUENCES), table)
+    fitted = PanelClassifier().fit(read_staged(spark, table))
+    pq.write_table(arrow_table([("k", "", "CCCC")], SEQUENCES), table)
+    fitted.save(f"{tmp_path}/model")
+    for model in (fitted, PanelModel.load(f"{tmp_path}/model")):
+        assert model.transform(sequences(spark, {"s": "AAAA"})).first().diff_pct == 0
+
+
 def test_scorer_keeps_its_input_and_takes_any_column_names(spark, tmp_path):
     scoring_pipeline("before", "after it").save(f"{tmp_path}/scorer")
     rows = sequences(spark, {"ACGT": "ACG", "A": None}).toDF("before", "after it")
@@ -66,11 +82,12 @@ def test_lineages_beat_the_commonest_label(spark, medium_dir, tmp_path):
     assert trained.test_score == pytest.approx(1 - n_wrong / len(test))
 
 
-def test_dates_beat_the_median_date(spark, medium_dir, tmp_path):
-    trained = training.learn_dates(*samples_and_reports(spark, medium_dir), f"{tmp_path}/model")
+@pytest.mark.parametrize("data_dir", ["medium_dir", "large_dir"], indirect=True)
+def test_dates_beat_the_median_date(spark, data_dir, tmp_path):
+    trained = training.learn_dates(*samples_and_reports(spark, data_dir), f"{tmp_path}/model")
     rows = trained.predictions.collect()
-    assert {row[:3] for row in rows} == set(expected_roles(medium_dir, "collected_on"))
-    assert_depends_on_sequence_alone(rows, medium_dir)
+    assert {row[:3] for row in rows} == set(expected_roles(data_dir, "collected_on"))
+    assert_depends_on_sequence_alone(rows, data_dir)
 
     learned = [row.collected_on for row in rows if row.role == "train"]
     test = [row for row in rows if row.role == "test"]
@@ -78,6 +95,8 @@ def test_dates_beat_the_median_date(spark, medium_dir, tmp_path):
     assert all(min(learned) <= row.predicted_on <= max(learned) for row in rows)
     assert 2 * error <= mean(abs(median_low(learned) - row.collected_on).days for row in test)
     assert trained.test_score == pytest.approx(error)
+    saved = json.loads((tmp_path / "model/evaluation.json").read_text())
+    assert (saved["n_test_rows"], saved["score"]) == (len(test), trained.test_score)
 
 
 @pytest.mark.parametrize(
