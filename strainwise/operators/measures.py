@@ -11,7 +11,13 @@ from strainwise.functions.bases import BASES, IUPAC_CODES
 from strainwise.functions.distance import EditCosts
 from strainwise.kernels.bitvector import best_fits, distances
 from strainwise.kernels.distance import levenshtein
-from strainwise.kernels.grams import SCRAMBLER, base_kmers, spoiled_edits
+from strainwise.kernels.grams import (
+    PRINT_WORDS,
+    SCRAMBLER,
+    base_kmers,
+    parity_prints,
+    spoiled_edits,
+)
 from strainwise.kernels.texts import Texts
 from strainwise.kernels.wavefront import distances_within
 from strainwise.kernels.weighted import least_costs
@@ -60,14 +66,32 @@ def _whole_floor(
 # Levenshtein distance between whole sequences, over the longer length.
 WHOLE = Measure("diff_pct double, distance bigint, max_len bigint", _whole_score, _whole_floor)
 
+# Pairs knowns with samples and leaves the scoring to the caller.
+UNSCORED = Measure("unscored bigint", lambda texts, knowns, samples: (np.zeros_like(knowns),))
+
 
 def nearly_best(tolerance_pct: float) -> Measure:
-    """``WHOLE``, but a known is scored only if it might win by ``tolerance_pct`` points."""
+    """``WHOLE`` in bands of ``tolerance_pct`` points, within which fingerprints rank the knowns.
+
+    A known that cannot reach a better band is seldom aligned. The rank follows from the pair alone,
+    so the winner is the same however the panel is cut into blocks.
+    """
+    if tolerance_pct <= 0:
+        return WHOLE
+
+    def rank(texts: Texts, knowns: np.ndarray, samples: np.ndarray, pct: np.ndarray) -> np.ndarray:
+        prints = parity_prints(texts)
+        flipped_bits = np.bitwise_count(prints[knowns] ^ prints[samples]).sum(axis=-1)
+        return np.ceil(pct / tolerance_pct) + flipped_bits / (64 * PRINT_WORDS + 1)
+
+    def score(texts: Texts, knowns: np.ndarray, samples: np.ndarray) -> Scores:
+        scores = _whole_score(texts, knowns, samples)
+        return rank(texts, knowns, samples, scores[0]), *scores
 
     def floor(texts: Texts, knowns: np.ndarray, samples: np.ndarray) -> np.ndarray:
-        return _whole_floor(texts, knowns, samples) + tolerance_pct * (knowns != samples[:, None])
+        return rank(texts, knowns, samples[:, None], _whole_floor(texts, knowns, samples))
 
-    return replace(WHOLE, floor=floor)
+    return Measure(f"band double, {WHOLE.fields}", score, floor)
 
 
 def exact_within(max_diff_pct: float) -> Measure:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.functions.bases import BASES, IUPAC_CODES
+from strainwise.functions.batches import evaluated_once
+from strainwise.functions.distance import prefix_distances
 from strainwise.functions.text import ascii_upper, count_characters
 from strainwise.operators.matching import MATCH_WITHIN_PCT, as_samples
-from strainwise.operators.measures import PARTIAL, exact_within
+from strainwise.operators.measures import PARTIAL, UNSCORED, exact_within
 from strainwise.operators.panel import Panel
-from strainwise.operators.partitioning import keep_least, with_group_values
+from strainwise.operators.partitioning import with_group_values
 from strainwise.storage import materialize
 
 AMBIGUITY_CODES = "".join(code for code, bases in IUPAC_CODES.items() if len(bases) in (2, 3))
@@ -69,41 +71,60 @@ def mixed_samples(
     knowns: DataFrame,
     samples: DataFrame,
     min_edits_saved: int = 4,
-    n_stretches: int = 4,
     within_pct: float = 2 * MATCH_WITHIN_PCT,
 ) -> DataFrame:
     """Samples whose two parts follow different knowns: recombinants, or chimeric reads.
 
-    A sample is broken between any two of ``n_stretches`` equal stretches, and each part is fitted
-    to its own best known. It is listed if the best break saves enough edits over a single known
-    and leaves it ``within_pct`` of the two, since any break flatters an unrelated sequence.
+    A sample is broken at every position, and each part is fitted to its own best known. It is
+    listed if the best break saves enough edits over a single known and leaves it ``within_pct`` of
+    the two, since any break flatters an unrelated sequence. Of equally good breaks, the middle one
+    is named.
     """
     panel = Panel.of(knowns.where(F.col("sequence") != ""))
-    whole = panel.best(as_samples(samples).where(F.length("sequence") >= n_stretches), PARTIAL)
-    rows = (
-        whole.where(F.col("distance") >= min_edits_saved)
-        .withColumn("n_left", F.explode(F.lit(list(range(1, n_stretches)))))
-        .select(
-            "sample_id",
-            F.col("sequence").alias("whole"),
-            F.col("distance").alias("distance_to_one"),
-            (F.length("sequence") * F.col("n_left") / n_stretches).cast("int").alias("break_after"),
-        )
+    whole = panel.best(as_samples(samples).where(F.length("sequence") > 1), PARTIAL)
+    suspects = whole.where(F.col("distance") >= min_edits_saved).select("sample_id", "sequence")
+    named = panel.pairs(suspects, UNSCORED)
+    pairs = panel.join(named, panel.knowns.toDF("known_id", "known"), "known_id")
+    fit = F.struct(
+        "known_id",
+        prefix_distances("known", "sequence").alias("left"),
+        F.reverse(prefix_distances(F.reverse("known"), F.reverse("sequence"))).alias("right"),
     )
-    parts = F.left("whole", "break_after"), F.substr("whole", F.col("break_after") + 1)
-    for side, part in zip(("left", "right"), parts):
-        fit = [F.col(name).alias(f"{side}_{name}") for name in ("known_id", "distance")]
-        rows = panel.best(rows.withColumn("sequence", part), PARTIAL).select(*rows.columns, *fit)
-
-    distance_to_two = (F.col("left_distance") + F.col("right_distance")).alias("distance_to_two")
-    explained = rows.where(100 * distance_to_two <= within_pct * F.length("whole"))
-    breaks = explained.where("left_known_id != right_known_id").select(
-        "sample_id",
-        "left_known_id",
-        "right_known_id",
-        "break_after",
-        "distance_to_one",
-        distance_to_two,
+
+    def least(rows: str) -> Column:
+        return F.aggregate(rows, F.get(rows, 0), lambda a, b: F.zip_with(a, b, _lesser))
+
+    def best_known(side: str, index: Column) -> Column:
+        distances = F.transform("fits", lambda own: F.get(own[side], index))
+        place = F.array_position(distances, F.get(side, index))
+        return F.element_at("fits.known_id", place.cast("int")).alias(f"{side}_known_id")
+
+    def described(at: Column) -> Column:
+        knowns = best_known("left", at - 1), best_known("right", at)
+        return F.struct(*knowns, at.alias("break_after"))
+
+    def cost(at: Column) -> Column:
+        return F.get("left", at - 1) + F.get("right", at)
+
+    length = F.size("left")
+    allowed = F.least(F.col("distance_to_one") - min_edits_saved, within_pct * length / 100)
+    paying = F.filter(F.sequence(F.lit(1), length - 1), lambda at: cost(at) <= allowed)
+    mixed = F.filter(F.transform(paying, described), lambda b: b.left_known_id != b.right_known_id)
+    best = F.filter("breaks", lambda b: cost(b.break_after) == F.col("distance_to_two"))
+    return (
+        pairs.select("sample_id", fit.alias("fit"))
+        .groupBy("sample_id")
+        .agg(F.sort_array(F.collect_list("fit")).alias("fits"))
+        .withColumn("left", evaluated_once(least("fits.left")))
+        .withColumn("right", evaluated_once(least("fits.right")))
+        .withColumn("distance_to_one", F.element_at("left", -1).cast("bigint"))
+        .withColumn("breaks", evaluated_once(mixed))
+        .where(F.size("breaks") > 0)
+        .withColumn("distance_to_two", F.array_min(F.transform("breaks.break_after", cost)))
+        .withColumn("middle", F.get(best, F.shiftright(F.size(best) - 1, 1)))
+        .select("sample_id", "middle.*", "distance_to_one", F.col("distance_to_two").cast("bigint"))
     )
-    pays = F.col("distance_to_one") - F.col("distance_to_two") >= min_edits_saved
-    return keep_least(breaks.where(pays), ["sample_id"], ["distance_to_two", "break_after"])
+
+
+def _lesser(a: Column, b: Column) -> Column:
+    return F.least(a, b)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date
+from functools import cache
+from itertools import product
+from statistics import median_low
 
 import pytest
 
@@ -14,10 +18,12 @@ from strainwise.operators.surveillance import early_or_late
 from strainwise.plans import groups, models, streams, surveillance
 from strainwise.plans import matching as plans
 from tests import brute_force
+from tests.awkward_tables import substituted
 from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     frame,
+    random_bases,
     sequences,
     sequences_in,
     table_rows,
@@ -138,20 +144,31 @@ def test_partial_sequences(run, data_dir):
 def test_mixed_lineages(run, data_dir):
     (knowns, samples), expected = without_empty(data_dir), []
 
-    def fit(text):
-        return min((best_stretch(known, text)[0], known_id) for known_id, known in knowns.items())
-
-    for sample_id, text in samples.items():
-        if knowns and len(text) >= 4:
-            places = [len(text) * n // 4 for n in (1, 2, 3)]
-            fits = [(at, *fit(text[:at]), *fit(text[at:])) for at in places]
-            breaks = sorted((x + y, at, a, b) for at, x, a, y, b in fits if a != b)
-            if breaks and breaks[0][0] <= min(fit(text)[0] - 4, len(text) / 10):
-                edits, at, left, right = breaks[0]
-                expected.append((sample_id, left, right, at, fit(text)[0], edits))
+    def best_knowns(text, step):
+        fits = {k: brute_force.prefix_fits(knowns[k][::step], text[::step]) for k in knowns}
+        return [min((fits[k][n], k) for k in knowns) for n in range(len(text))][::step]
+
+    for sample_id, text in samples.items() if knowns else ():
+        if (to_one := min(best_stretch(known, text)[0] for known in knowns.values())) >= 4:
+            sides = enumerate(zip(best_knowns(text, 1), best_knowns(text, -1)[1:]), 1)
+            breaks = sorted((x + y, at, a, b) for at, ((x, a), (y, b)) in sides if a != b)
+            if breaks and breaks[0][0] <= min(to_one - 4, len(text) / 10):
+                edits, at, left, right = median_low(b for b in breaks if b[0] == breaks[0][0])
+                expected.append((sample_id, left, right, at, to_one, edits))
     assert_rows(run(plans.mixed_lineage_samples), expected)
 
 
+def test_a_splice_at_any_position_is_found_exactly(spark):
+    x = random_bases(random.Random(7), 120)
+    y = substituted(x, *range(2, 120, 5))
+    splices = {str(at): x[:at] + y[at:] for at in range(1, 120)}
+    found = mixed_samples(sequences(spark, {"x": x, "y": y}), sequences(spark, splices)).collect()
+    far = {at for at in splices if min(best_stretch(k, splices[at])[0] for k in (x, y)) >= 4}
+    assert {row.sample_id for row in found} == far and len(far) > 80
+    for sample_id, left, right, at, _, distance_to_two in found:
+        assert (left, right, distance_to_two, x[:at] + y[at:]) == ("x", "y", 0, splices[sample_id])
+
+
 def test_a_planted_recombinant_is_found(spark):
     knowns = sequences(spark, {"x": "ACGTTGCAACGGTTCAGCAT", "y": "TCGATGAATCGCTTGAGGAA"})
     samples = sequences(spark, {"mix": "ACGTTGCAACGCTTGAGGAA", "pure": "ACGTTGCAACGGTTCAGCAA"})
@@ -185,27 +202,53 @@ def test_edit_scripts_turn_the_closest_known_into_the_sample(run, data_dir):
         assert len(signs) - signs.count("=") == distance == brute_force.distance(known, sample)
 
 
-def test_cost_tuning(run, data_dir):
+def cheapest_matches(data_dir, prices):
+    """Each sample's cheapest known, its lineage and the cost, and which labels that reproduces."""
     knowns, samples = genes_and_samples(data_dir)
     lineages = {row["seq_id"]: row["lineage"] for row in table_rows(data_dir, "known_genes")}
     reports = table_rows(data_dir, "sample_metadata")
     reports.sort(key=lambda row: (row["reported_at"], row["report_id"]))
     labels = {row["seq_id"]: row["lineage"] for row in reports}
-    labelled = [(text, labels[key]) for key, text in samples.items() if labels.get(key) is not None]
 
-    def matched_lineage(sample, prices):
+    @cache
+    def match(sample):
         costs = [(brute_force.last_row(text, sample, prices)[-1], k) for k, text in knowns.items()]
-        return lineages[min(costs)[1]] if costs else None
+        return min(costs)[1], lineages[min(costs)[1]], min(costs)[0]
+
+    matches = {key: match(text) for key, text in samples.items() if knowns}
+    labelled = [key for key in samples if labels.get(key) is not None]
+    return matches, [key in matches and matches[key][1] == labels[key] for key in labelled]
+
 
+def test_cost_tuning(run, data_dir):
     settings = [(c.insertion, c.deletion, c.substitution) for c in CANDIDATE_COSTS]
-    hits = {p: sum(matched_lineage(text, p) == label for text, label in labelled) for p in settings}
-    best, total = max(hits, key=hits.get), len(labelled)
+    outcomes = {prices: cheapest_matches(data_dir, prices)[1] for prices in settings}
+    hits = {prices: sum(own) for prices, own in outcomes.items()}
+    best, total = max(hits, key=hits.get), len(outcomes[settings[0]])
     assert_rows(
         run(surveillance.tune_edit_costs),
         [(*p, total, n, 100 * n / total if total else None, p == best) for p, n in hits.items()],
     )
 
 
+@pytest.mark.parametrize(
+    "data_dir", ["awkward_dir", "no_knowns_dir", "no_samples_dir"], indirect=True
+)
+def test_classifying_with_tuned_costs(run, data_dir):
+    trials = {prices: cheapest_matches(data_dir, prices) for prices in product((1, 2), repeat=3)}
+    best = max(trials, key=lambda prices: sum(trials[prices][1]))
+    expected = [(key, *match, *best) for key, match in trials[best][0].items()]
+    assert_rows(run(models.classify_with_tuned_costs), expected)
+
+
+def test_approximate_matches_do_not_depend_on_the_blocks(spark, medium_dir, monkeypatch):
+    knowns, samples = plans.genes_and_samples(spark, medium_dir)
+    shipped = matching.classify_approximately(knowns, samples, tolerance_pct=5).collect()
+    monkeypatch.setattr(panel, "MAX_SHIPPED_KNOWNS", 1)
+    monkeypatch.setattr(panel, "BLOCK_KNOWNS", 3)
+    assert_rows(matching.classify_approximately(knowns, samples, tolerance_pct=5), shipped)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
