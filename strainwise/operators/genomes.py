@@ -13,6 +13,7 @@ from strainwise.operators.matching import as_samples
 from strainwise.operators.panel import Panel
 from strainwise.operators.partitioning import spread
 from strainwise.operators.surveillance import earliest_known
+from strainwise.storage import materialize
 
 FLANK = 10
 WINDOW = 2 * FLANK + 1
@@ -63,13 +64,13 @@ def recurrent_substitutions(
     to be aligned.
     """
     sequences = genomes.select("sequence").dropna()
+    possible = materialize(altered_windows(earliest_known(knowns)))
     carriers = (
-        to_kmers(spread(sequences), WINDOW)
+        to_kmers(spread(sequences), WINDOW, among=possible)
         .select(F.explode("kmers").alias("code"))
         .groupBy("code")
         .agg(F.count("*").alias("n_genomes"))
         .where(F.col("n_genomes") >= min_genomes)
     )
     share = 100 * F.col("n_genomes") / sequences.agg(F.count("*")).scalar()
-    changes = altered_windows(earliest_known(knowns)).join(carriers, "code")
-    return changes.drop("code").withColumn("share_pct", share)
+    return possible.join(carriers, "code").drop("code").withColumn("share_pct", share)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,33 @@ from strainwise.kernels.grams import base_kmers
 from strainwise.kernels.texts import encode
 
 MAX_KMER = 24
+# A prime, so that every base of a k-mer bears on its slot.
+FILTER_SLOTS = 8_000_009
 
 
-def to_kmers(rows: DataFrame, k: int) -> DataFrame:
+def to_kmers(rows: DataFrame, k: int, among: DataFrame | None = None) -> DataFrame:
     """Replace ``sequence`` by ``kmers``, the codes of its distinct k-mers. Null has none.
 
     The codes are eight times as large as the text. A UDF would have to return those of a whole
-    batch at once; this hands them over slice by slice.
+    batch at once; this hands them over slice by slice. If only the codes in the table ``among`` are
+    wanted, a filter of fixed size drops nearly all others before they leave the task.
     """
     if not 1 <= k <= MAX_KMER:
         raise ValueError(f"k must lie between 1 and {MAX_KMER}, not {k}")
+    wanted = None
+    if among is not None:
+        slots = among.select(F.col("code") % FILTER_SLOTS).distinct().toArrow().column(0)
+        wanted = np.zeros(FILTER_SLOTS, bool)
+        wanted[slots.to_numpy()] = True
+        wanted = np.packbits(wanted)
 
     def replace_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[cut] for batch in batches for cut in bounded_slices(batch["sequence"])):
             texts, (text_of,) = encode(part["sequence"])
             codes, offsets = base_kmers(texts, k)
+            if wanted is not None:
+                kept = np.flatnonzero(np.unpackbits(wanted)[codes % FILTER_SLOTS])
+                codes, offsets = codes[kept], np.searchsorted(kept, offsets)
             kmers = pa.ListArray.from_arrays(offsets, codes).take(text_of)
             yield part.drop_columns("sequence").append_column("kmers", kmers)
 

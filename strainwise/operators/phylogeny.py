@@ -1,41 +1,49 @@
 """A tree of descent over whole genomes, built without comparing all pairs.
 
-Genomes are described by their substitutions from the root, so trimmed ends and uncalled bases are
-not taken for evolution. The least mutated complete carrier of a haplotype is its founder. A genome
-branches off the line that leads to the founder with which it shares the most substitutions, at the
-point where those shared ones had accumulated. A founder is always senior to the genome, so there
-are no cycles. If every substitution arose only once, this is the true tree.
+Genomes are aligned to the root and described by their edits: substitutions, insertions and
+deletions. Trimmed ends and uncalled bases are not taken for evolution. The least mutated complete
+carrier of a haplotype is its founder. A genome branches off the line that leads to the founder with
+which it shares the most edits, at the point where those shared ones had accumulated. A founder is
+always senior to the genome, so there are no cycles. If every edit arose only once, this is the true
+tree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainwise.functions.bases import BASES
+from strainwise.functions.distance import genome_edits
 from strainwise.functions.text import ascii_upper
-from strainwise.operators.genomes import WINDOW, altered_windows
 from strainwise.operators.graph import ancestor_lines
-from strainwise.operators.kmers import to_kmers
 from strainwise.operators.partitioning import Lookup, keep_least, spread, with_group_values
 from strainwise.operators.surveillance import earliest_known, latest_known
 from strainwise.storage import materialize
 
-# A genome with fewer readable windows than this share of the root's never becomes a founder.
-COMPLETE_SHARE = 0.9
-# A haplotype is a run of this many neighbouring substitutions.
-HAPLOTYPE_LENGTHS = [1, 4, 16]
-
 
-def descent_tree(knowns: DataFrame, genomes: DataFrame) -> DataFrame:
+def descent_tree(
+    knowns: DataFrame,
+    genomes: DataFrame,
+    related_share: float = 0.5,
+    complete_share: float = 0.9,
+    haplotype_lengths: Sequence[int] = (1, 4, 16),
+) -> DataFrame:
     """One row per known, sample and inferred ancestor, rooted at the earliest known.
 
-    Lengths count substitutions. ``leads_to_late`` marks the line from the root to the latest known,
+    Lengths count edited bases. ``leads_to_late`` marks the line from the root to the latest known,
     and ``shared_with_late`` says how far a node's own line follows it. Without a dated known there
     are no rows.
+
+    A genome ``is_placed`` if more than ``related_share`` of its called bases lie in long matches
+    with the root. Empty and unrelated ones are not, and have no parent or lengths. A genome that
+    shows less than ``complete_share`` of the root is placed but founds no line, since edits that it
+    seems to lack may be hidden. Founders are looked up by runs of ``haplotype_lengths`` edits.
     """
-    profiles = materialize(_substitution_profiles(knowns, genomes))
-    nodes = materialize(_nodes(profiles, _forks(profiles)))
+    aligned = materialize(_profiles(knowns, genomes, related_share, complete_share))
+    profiles = aligned.where("is_placed")
+    nodes = materialize(_nodes(profiles, _forks(profiles, haplotype_lengths)))
     ancestors = ancestor_lines(nodes.select("node", "parent").dropna())
     line = F.coalesce(F.array_append("ancestors", F.col("node")), F.array("node"))
     tree = nodes.join(ancestors, "node", "left").withColumn("line", line)
@@ -43,56 +51,57 @@ def descent_tree(knowns: DataFrame, genomes: DataFrame) -> DataFrame:
     late = latest_known(knowns).select(_genome("known")).scalar()
     is_late = F.col("is_observed") & (F.col("node.genome") == late)
     common = F.array_intersect("line", tree.where(is_late).select("line").scalar())
-    return tree.withColumn("common", common).select(
+    placed = tree.withColumn("common", common).select(
         "node.node_id",
         F.col("parent.node_id").alias("parent_id"),
         F.when(F.col("is_observed"), F.col("node.genome.kind")).otherwise("ancestor").alias("kind"),
         F.when(F.col("is_observed"), F.col("node.genome.seq_id")).alias("seq_id"),
-        F.col("node.height").alias("n_substitutions"),
+        F.lit(True).alias("is_placed"),
+        F.col("node.height").alias("n_edits"),
         F.greatest(F.col("node.height") - F.col("parent.height"), F.lit(0)).alias("branch_length"),
         (F.size("line") - 1).alias("depth"),
         (F.size("common") == F.size("line")).alias("leads_to_late"),
         F.element_at("common.height", -1).alias("shared_with_late"),
     )
+    unplaced = aligned.where("NOT is_placed").select(
+        F.concat_ws(" ", "genome.kind", "genome.seq_id").alias("node_id"), "genome.*", "is_placed"
+    )
+    return placed.unionByName(unplaced, allowMissingColumns=True)
 
 
 def _genome(kind: str) -> Column:
     return F.struct(F.lit(kind).alias("kind"), "seq_id").alias("genome")
 
 
-def _substitution_profiles(knowns: DataFrame, genomes: DataFrame) -> DataFrame:
-    """Each genome's ``changes`` from the root in order of position, one number to a change."""
-    root = earliest_known(knowns)
-    change = F.col("position") * 4 + F.position("sample_base", F.lit(BASES))
-    shown_by = Lookup(altered_windows(root).groupBy("code").agg(F.min(change)))
+def _profiles(
+    knowns: DataFrame, genomes: DataFrame, related_share: float, complete_share: float
+) -> DataFrame:
+    """Each genome's ``changes`` from the root in order of position, one number to an edit."""
+    root, upper = earliest_known(knowns), ascii_upper(F.col("sequence"))
     everything = knowns.select(_genome("known"), "sequence").union(
         genomes.select(_genome("sample"), "sequence")
     )
-    upper = spread(everything.dropna()).withColumn("sequence", ascii_upper(F.col("sequence")))
-    windows = to_kmers(upper, WINDOW).select("genome", F.explode_outer("kmers").alias("code"))
-    profiles = (
-        shown_by.attach(windows, "code", "change")
-        .groupBy("genome", "change")
-        .agg(F.count("code").alias("n_windows"))
-        .groupBy("genome")
-        .agg(F.sum("n_windows"), F.sort_array(F.collect_list("change")))
-        .toDF("genome", "n_windows", "changes")
-    )
-    root_windows = root.select(F.length("sequence") - WINDOW + 1).scalar()
-    return profiles.select(
+    aligned = spread(everything.dropna()).select(
         "genome",
-        "changes",
-        (F.col("n_windows") >= COMPLETE_SHARE * root_windows).alias("is_complete"),
         root.select(_genome("known")).scalar().alias("root"),
-    ).where(F.isnotnull("root"))
+        genome_edits(root.select(upper).scalar(), upper).alias("edits"),
+    )
+    is_placed = (F.col("edits.anchored") > related_share) | (F.col("genome") == F.col("root"))
+    return aligned.where(F.isnotnull("root")).select(
+        "genome",
+        "root",
+        "edits.changes",
+        is_placed.alias("is_placed"),
+        (F.col("edits.shown") >= complete_share).alias("is_complete"),
+    )
 
 
-def _forks(profiles: DataFrame) -> DataFrame:
+def _forks(profiles: DataFrame, haplotype_lengths: Sequence[int]) -> DataFrame:
     """For every genome but the root, the node on a founder's line at which it branches off."""
     seniority = F.struct(F.size("changes").alias("n_changes"), "genome")
     carried = (
         profiles.select("*", F.posexplode("changes").alias("index", "change"))
-        .withColumn("length", F.explode(F.lit(HAPLOTYPE_LENGTHS)))
+        .withColumn("length", F.explode(F.lit(list(haplotype_lengths))))
         .select(
             "genome",
             F.when(F.col("is_complete"), seniority).alias("seniority"),
@@ -114,7 +123,7 @@ def _forks(profiles: DataFrame) -> DataFrame:
 
 
 def _node(genome: str, height: str, n_changes: str) -> Column:
-    """The point on a genome's line after ``height`` substitutions. The last is the genome."""
+    """The point on a genome's line after ``height`` edits. The last is the genome."""
     prefix = F.when(F.col(height) < F.col(n_changes), F.format_string("ancestor %d of", height))
     node_id = F.concat_ws(" ", prefix, f"{genome}.kind", f"{genome}.seq_id").alias("node_id")
     return F.struct(F.col(genome).alias("genome"), F.col(height).alias("height"), node_id)

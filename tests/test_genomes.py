@@ -14,7 +14,7 @@ from strainwise.plans import genomes, streams
 from strainwise.sources.tables import SCHEMAS, read_tables
 from tests import brute_force
 from tests.awkward_tables import substituted
-from tests.helpers import assert_rows, frame, random_bases, sequences, sequences_in
+from tests.helpers import assert_rows, frame, random_bases, sequences, sequences_in, table_rows
 
 # Brute force over 30,000 bases takes seconds per pair, so most checks use shorter genomes.
 short_genomes = pytest.mark.parametrize(
@@ -36,6 +36,16 @@ def test_closest_known_genome(run, data_dir):
     assert_rows(run(genomes.classify_whole_genomes), expected)
 
 
+def test_closest_genome_per_known(run, data_dir):
+    (knowns, samples), expected = both_sides(data_dir), []
+    for known_id, known in knowns.items() if samples else ():
+        diff_pct, sample_id = min((brute_force.diff_pct(known, samples[s]), s) for s in samples)
+        sample = samples[sample_id]
+        distance, longer = brute_force.distance(known, sample), max(len(known), len(sample))
+        expected.append((known_id, sample_id, distance, longer, diff_pct, 100 - diff_pct))
+    assert_rows(run(genomes.closest_genome_per_known), expected)
+
+
 @short_genomes
 def test_streamed_verdicts(run, data_dir):
     (knowns, samples), expected = both_sides(data_dir), []
@@ -86,12 +96,13 @@ def test_tree_spans_all_genomes(run, data_dir):
     tree = {row.node_id: row for row in rows}
     observed = [("known", key) for key in knowns] + [("sample", key) for key in samples if knowns]
     assert sorted(row[2:4] for row in rows if row.kind != "ancestor") == sorted(observed)
-    assert len(tree) == len(rows) and sum(row.parent_id is None for row in rows) == bool(knowns)
-    for row in rows:
+    placed = [row for row in rows if row.is_placed]
+    assert len(tree) == len(rows) and sum(row.parent_id is None for row in placed) == bool(knowns)
+    for row in placed:
         line = [tree[node_id] for node_id in line_to(tree, row.node_id)]
         on_late_line = [node for node in line if node.leads_to_late]
         assert row.depth == len(line) - 1 and on_late_line == line[: len(on_late_line)]
-        assert row.shared_with_late == on_late_line[-1].n_substitutions
+        assert row.shared_with_late == on_late_line[-1].n_edits
 
 
 def test_damaged_genomes_find_their_place_in_the_tree(results, awkward_dir):
@@ -103,6 +114,41 @@ def test_damaged_genomes_find_their_place_in_the_tree(results, awkward_dir):
     assert {row.node_id for row in rows if row.leads_to_late} == set(line)
     assert line_to(tree, "sample g1")[1:3] == ["sample one step", "sample side branch"]
     assert (tree["sample masked"].parent_id, tree["sample cut short"].parent_id) == tuple(line[2:4])
+    unplaced = {row.seq_id: (row.parent_id, row.branch_length) for row in rows if not row.is_placed}
+    assert unplaced == dict.fromkeys(["g3", "unrelated", "tiny", "empty"], (None, None))
+
+
+def test_close_substitutions_and_indels_lengthen_branches(spark):
+    root = random_bases(random.Random(8), 6_000)
+    deleted = root[:2000] + root[2300:]
+    samples = {
+        "pairs": substituted(root, 500, 502, 900, 901),
+        "ends": substituted(root, 2, 5_999),
+        "deleted": deleted,
+        "deleted and inserted": deleted[:4000] + "GATTACA" + deleted[4000:],
+        "uncalled": root[40:3000] + "N" * 250 + root[3200:-70],
+    }
+    knowns = frame(spark, [("root", root, date(2020, 2, 1))], SCHEMAS["known_genomes"])
+    tree = descent_tree(knowns, sequences(spark, samples))
+    assert_rows(
+        tree.where("kind != 'known'").select("seq_id", "parent_id", "branch_length"),
+        [
+            ("pairs", "known root", 4),
+            ("ends", "known root", 2),
+            ("deleted", "known root", 300),
+            ("deleted and inserted", "sample deleted", 7),
+            ("uncalled", "known root", 0),
+        ],
+    )
+
+
+def test_the_late_known_has_all_its_edits_but_for_trimmed_ends(results, small_dir):
+    rows = results(genomes.genome_phylogeny)[small_dir].result().collect()
+    dated = sorted(table_rows(small_dir, "known_genomes"), key=lambda row: row["collected_on"])
+    root, late = (row["sequence"] for row in dated)
+    n_edits = max(row.n_edits for row in rows if row.kind == "known")
+    with_free_ends = min(brute_force.last_row(late, root, free_start=True))
+    assert with_free_ends <= n_edits <= brute_force.distance(root, late)
 
 
 def test_tree_is_exact_when_each_substitution_arose_once(spark):
