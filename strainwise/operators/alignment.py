@@ -27,43 +27,39 @@ def edits_to_closest_known(knowns: DataFrame, samples: DataFrame) -> DataFrame:
     return scripted.select("sample_id", "known_id", "distance", "script")
 
 
-def group_alignment(knowns: DataFrame, samples: DataFrame, min_carriers: int = 2) -> DataFrame:
+def group_alignment(knowns: DataFrame, samples: DataFrame, padded: bool = False) -> DataFrame:
     """A multiple alignment of each similarity group around its known (centre-star method).
 
-    All ``aligned`` rows of a group, and its ``aligned_known``, are equally long and use ``.`` for
-    gaps. Columns are opened for every insertion that at least ``min_carriers`` distinct sequences
-    share. An insertion that fits no such columns stands whole in ``private_insertions``, under the
-    known's position that it follows, so that one over-long read does not widen every row of its
-    group. With ``min_carriers=1`` all insertions get columns.
+    A group has ``n_columns``: one per position of its known, and between them room for the longest
+    insertion there. Rows are sparse, so that one over-long read does not widen all others.
+    ``aligned`` holds a row's character or the gap ``.`` for each position of the known, and each of
+    its ``insertions`` has the ``position`` that it follows, its ``first_column`` from 1 and its
+    ``bases``. With ``padded`` the rows ``aligned`` and ``aligned_known`` have all columns instead.
     """
     panel = Panel.of(knowns)
     projected = _scripted(panel, samples).select(
-        "sample_id",
-        "known_id",
-        F.xxhash64("sequence").alias("digest"),
-        F.inline(F.array(_project(F.col("sequence"), F.col("script")))),
+        "sample_id", "known_id", F.inline(F.array(_project(F.col("sequence"), F.col("script"))))
     )
     rows = materialize(projected.drop("used"))
 
-    def slot(insertion: Column) -> Column:
-        return F.get("slots", insertion["position"])
-
-    def fits(insertion: Column) -> Column:
-        return F.length(insertion["bases"]) <= F.length(slot(insertion)["gaps"])
+    def placed(insertion: Column) -> Column:
+        first_column = F.get("slots", insertion["position"])["first_column"]
+        return insertion.withField("first_column", first_column)
 
     def write_in(row: Column, insertion: Column) -> Column:
-        return F.overlay(row, insertion["bases"], slot(insertion)["first_column"])
-
-    aligned = F.aggregate(F.filter("insertions", fits), _with_open_slots("columns"), write_in)
-    layouts = Lookup(_layouts(panel.knowns, rows, min_carriers))
-    laid_out = layouts.attach(rows, "known_id", "layout").select(*rows.columns, "layout.*")
-    return laid_out.select(
-        "sample_id",
-        "known_id",
-        aligned.alias("aligned"),
-        "aligned_known",
-        F.filter("insertions", lambda insertion: ~fits(insertion)).alias("private_insertions"),
+        return F.overlay(row, insertion["bases"], insertion["first_column"])
+
+    laid_out = (
+        Lookup(_layouts(panel.knowns, rows))
+        .attach(rows, "known_id", "layout")
+        .select(*rows.columns, "layout.*")
+        .withColumn("insertions", F.transform("insertions", placed))
     )
+    if padded:
+        aligned = F.aggregate("insertions", _with_open_slots("columns"), write_in)
+        return laid_out.select("sample_id", "known_id", aligned.alias("aligned"), "aligned_known")
+    aligned = F.col("columns").alias("aligned")
+    return laid_out.select("sample_id", "known_id", aligned, "insertions", "n_columns")
 
 
 def _project(sequence: Column, script: Column) -> Column:
@@ -87,13 +83,10 @@ def _project(sequence: Column, script: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(script, F.lit(r"\d+\D"), 0), start, apply)
 
 
-def _layouts(knowns: DataFrame, projected: DataFrame, min_carriers: int) -> DataFrame:
+def _layouts(knowns: DataFrame, projected: DataFrame) -> DataFrame:
     """For each known, the ``slots`` of extra columns after each of its positions, from 0 on."""
     widths = (
-        projected.select("known_id", "digest", F.inline("insertions"))
-        .groupBy("known_id", "position", "bases")
-        .agg(F.count_distinct("digest").alias("n_carriers"))
-        .where(F.col("n_carriers") >= min_carriers)
+        projected.select("known_id", F.inline("insertions"))
         .groupBy("known_id", "position")
         .agg(F.max(F.length("bases")).alias("width"))
     )
@@ -111,7 +104,9 @@ def _layouts(knowns: DataFrame, projected: DataFrame, min_carriers: int) -> Data
         .groupBy("known_id")
         .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
         .join(knowns, "known_id")
-        .select("known_id", F.struct("slots", _with_open_slots("sequence").alias("aligned_known")))
+        .withColumn("aligned_known", _with_open_slots("sequence"))
+        .withColumn("n_columns", F.length("aligned_known"))
+        .select("known_id", F.struct("slots", "aligned_known", "n_columns"))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -115,27 +116,33 @@ def medoid_groups(samples: DataFrame, k: int = 10, n_challengers: int = 30) -> D
 
     The commonest variants start as centres. Challengers are drawn in proportion to how much they
     add to the total, and one takes a centre's place while that lowers the total over all samples.
+    Then new challengers are drawn, until a whole draw gains nothing.
     """
     variants = materialize(variants_of(samples))
     commonest = variants.orderBy(F.desc("n_samples"), "variant_id").limit(k)
     centres = [row.variant_id for row in commonest.select("variant_id").collect()]
-    first = materialize(_with_costs(variants, commonest, k))
+    for draw_no in count():
+        chosen, before = variants.where(F.col("variant_id").isin(centres)), centres
+        table = _with_challengers(_with_costs(variants, chosen, k), n_challengers, draw_no)
+        while swap := _best_swap(table, centres):
+            centres = [swap[1] if centre == swap[0] else centre for centre in centres]
+        if centres == before:
+            break
+
+    panel = Panel(chosen.select(F.col("variant_id").alias("centre_id"), "sequence"))
+    return panel.best(as_samples(samples)).select("sample_id", "centre_id", "diff_pct")
+
 
-    lot = (F.pmod(F.xxhash64("variant_id"), F.lit(2**32)) + 0.5) / 2**32
+def _with_challengers(with_centres: DataFrame, n_challengers: int, draw_no: int) -> DataFrame:
+    """Each variant's ``n_samples``, and its ``costs`` with the centres and newly drawn options."""
+    first = materialize(with_centres)
+    lot = (F.pmod(F.xxhash64("variant_id", F.lit(draw_no)), F.lit(2**32)) + 0.5) / 2**32
     burden = F.col("n_samples") * F.get("costs.cost", 0)
-    outsiders = first.where(burden > 0)
-    challengers = (
-        outsiders.orderBy(F.desc(burden / -F.log(lot)), "variant_id").limit(n_challengers)
-    )
+    by_lot = first.where(burden > 0).orderBy(F.desc(burden / -F.log(lot)), "variant_id")
+    challengers = by_lot.limit(n_challengers)
     both = _with_costs(first.withColumnRenamed("costs", "first"), challengers, n_challengers)
     costs = F.sort_array(F.concat("first", "costs")).alias("costs")
-    table = materialize(both.select("n_samples", costs))
-    while swap := _best_swap(table, centres):
-        centres = [swap[1] if centre == swap[0] else centre for centre in centres]
-
-    chosen = variants.where(F.col("variant_id").isin(centres))
-    panel = Panel(chosen.select(F.col("variant_id").alias("centre_id"), "sequence"))
-    return panel.best(as_samples(samples)).select("sample_id", "centre_id", "diff_pct")
+    return materialize(both.select("n_samples", costs))
 
 
 def _with_costs(variants: DataFrame, options: DataFrame, n_options: int) -> DataFrame:

@@ -83,6 +83,13 @@ def test_learned_groups_do_not_depend_on_partitioning(spark, small_dir, request)
     assert_rows(groups.learn_similarity_groups(spark, small_dir), first)
 
 
+def test_challengers_are_drawn_until_none_gains(spark):
+    common = {f"{n}-{copy}": "A" * 39 + end for n, end in enumerate("ACGT") for copy in range(3)}
+    distant = {f"{base}-{copy}": base * 40 for base in "CGT" for copy in range(2)}
+    result = medoid_groups(sequences(spark, common | distant), k=4, n_challengers=1)
+    assert {"C-0", "G-0", "T-0"} < {row.centre_id for row in result.collect()}
+
+
 @pytest.mark.parametrize("samples", [{}, {"a": "AC"}, {"a": "AC", "b": "AC", "c": "", "d": None}])
 def test_with_few_variants_each_is_a_centre(spark, samples):
     result = medoid_groups(sequences(spark, samples))
@@ -90,33 +97,31 @@ def test_with_few_variants_each_is_a_centre(spark, samples):
     assert_rows(result, [(key, expected[key], 0.0) for key in samples if key in expected])
 
 
-def restored(row) -> str:
-    """A sample's sequence, put together from its aligned row and its private insertions."""
-    private = dict(row.private_insertions)
-    text, position = private.get(0, ""), 0
-    for known, own in zip(row.aligned_known, row.aligned, strict=True):
-        position += known != GAP
-        text += own.replace(GAP, "") + (private.get(position, "") if known != GAP else "")
-    return text
-
-
-@pytest.mark.parametrize("min_carriers", [1, 2])
-def test_alignment_loses_nothing(spark, data_dir, min_carriers):
+def test_every_base_has_a_column_in_the_alignment(spark, run, data_dir):
     knowns, samples = (sequences_in(data_dir, name) for name in ("known_genes", "staged_samples"))
-    rows = group_alignment(*genes_and_samples(spark, data_dir), min_carriers).collect()
+    sparse = {row.sample_id: row for row in run(groups.group_multiple_alignment).collect()}
+    rows = group_alignment(*genes_and_samples(spark, data_dir), padded=True).collect()
     assert sorted(row.sample_id for row in rows) == (sorted(samples) if knowns else [])
     layouts = {}
     for row in rows:
         assert row.known_id == brute_force.closest(knowns, samples[row.sample_id])[1]
         assert layouts.setdefault(row.known_id, row.aligned_known) == row.aligned_known
         assert row.aligned_known.replace(GAP, "") == knowns[row.known_id]
-        assert restored(row) == samples[row.sample_id]
-        assert min_carriers > 1 or not row.private_insertions
+        assert row.aligned.replace(GAP, "") == samples[row.sample_id]
+
+        own = sparse[row.sample_id]
+        on_known = iter(own.aligned)
+        columns = [GAP if base == GAP else next(on_known) for base in row.aligned_known]
+        for _, bases, first_column in own.insertions:
+            columns[first_column - 1 : first_column - 1 + len(bases)] = bases
+        assert ("".join(columns), own.n_columns) == (row.aligned, len(row.aligned))
+        assert len(own.aligned) == len(knowns[row.known_id])
 
 
 def test_shared_changes_line_up(spark):
     samples = {"a": "ACGTTTCAGGAC", "b": "ACGTTTCAGGAG", "c": "ACGTCAGGAC", "d": "ACGCAACNN"}
-    aligned = group_alignment(sequences(spark, {"k": "ACGCAGGAC"}), sequences(spark, samples))
+    knowns = sequences(spark, {"k": "ACGCAGGAC"})
+    aligned = group_alignment(knowns, sequences(spark, samples), padded=True)
     assert_rows(
         aligned.where("sample_id != 'd'").select("aligned", "aligned_known"),
         [(row, "ACG...CAGGAC") for row in ("ACGTTTCAGGAC", "ACGTTTCAGGAG", "ACGT..CAGGAC")],
