@@ -25,10 +25,12 @@ from strainwise.functions.batches import evaluated_once, text_udf
 from strainwise.functions.distance import edit_distance_within, max_length, percent_difference
 from strainwise.kernels.grams import PRINT_BITS_PER_EDIT, PRINT_WORDS, parity_prints
 from strainwise.kernels.texts import encode
-from strainwise.operators.partitioning import Lookup, spread
+from strainwise.operators.partitioning import Lookup, shuffle_width, spread
 from strainwise.storage import materialize
 
 MAX_BUCKET_ROWS = 8_192
+# No join key has many more rows than this on either side, which bounds its comparisons.
+TILE_ROWS = 2_048
 # Rows cut narrower than this vary in so few characters that many of them are true pairs. Cutting
 # them again would copy them faster than it separates them.
 NARROWEST_USEFUL_WIDTH = 3
@@ -168,25 +170,47 @@ def _with_margins(entries: DataFrame) -> DataFrame:
 
 
 def _small_buckets(entries: DataFrame) -> DataFrame:
-    """Cut entries until no bucket is crowded, or its rows have too little left to tell apart."""
+    """Cut entries until no bucket is crowded, or its rows have too little left to tell apart.
+
+    A bucket that is not cut again but has more than ``TILE_ROWS`` on a side is split into tiles.
+    """
     settled = []
     segments = _cut(materialize(entries).withColumns({"head": F.lit(0), "tail": F.lit(0)}))
-    while (crowded := _crowded_buckets(segments)).n_keys:
-        marked = crowded.attach(segments, "bucket", "has_pairs")
-        settled.append(marked.where(F.isnull("has_pairs")).drop("has_pairs"))
-        unsettled = materialize(marked.where("has_pairs").select(*entries.columns).distinct())
-        segments = _cut(_with_margins(unsettled))
+    while (large := _large_buckets(segments)).n_keys:
+        marked = large.attach(segments, "bucket", "size")
+        stays = marked.where("size IS NULL OR size.has_pairs AND NOT size.is_crowded")
+        settled.append(_tiled(stays))
+        if large.table.where("value.has_pairs AND value.is_crowded").isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        crowded = marked.where("size.has_pairs AND size.is_crowded")
+        segments = _cut(_with_margins(materialize(crowded.select(*entries.columns).distinct())))
     return reduce(DataFrame.unionByName, settled, segments)
 
 
-def _crowded_buckets(segments: DataFrame) -> Lookup:
-    """For each crowded bucket, whether it holds both rows that seek and rows that offer."""
-    buckets = (
-        segments.where(F.col("width") >= NARROWEST_USEFUL_WIDTH)
-        .groupBy("bucket")
-        .agg(F.count("*").alias("n_rows"), (F.min("seeks") != F.max("seeks")).alias("has_pairs"))
+def _large_buckets(segments: DataFrame) -> Lookup:
+    """The buckets that need a cut or tiles, with the number of parts that each side makes."""
+    n_seeking, n_offering = F.count_if("seeks"), F.count_if(~F.col("seeks"))
+    can_be_cut = F.min("width") >= NARROWEST_USEFUL_WIDTH
+    size = F.struct(
+        (F.least(n_seeking, n_offering) > 0).alias("has_pairs"),
+        (can_be_cut & (F.count("*") > MAX_BUCKET_ROWS)).alias("is_crowded"),
+        F.ceil(n_seeking / TILE_ROWS).alias("seeking_parts"),
+        F.ceil(n_offering / TILE_ROWS).alias("offering_parts"),
     )
-    return Lookup(buckets.where(F.col("n_rows") > MAX_BUCKET_ROWS).drop("n_rows"))
+    buckets = segments.groupBy("bucket").agg(size.alias("size"))
+    return Lookup(buckets.where("size.is_crowded OR size.seeking_parts + size.offering_parts > 2"))
+
+
+def _tiled(segments: DataFrame) -> DataFrame:
+    """Give each tile a bucket of its own. A row goes to one part of its side, chosen by its id, and
+    that part meets every part of the other side."""
+    seeks, one = F.col("seeks"), F.lit(1)
+    seeking, offering = (F.coalesce(f"size.{side}_parts", one) for side in ("seeking", "offering"))
+    own = F.pmod(F.xxhash64("id"), F.when(seeks, seeking).otherwise(offering))
+    others = F.sequence(F.lit(0), F.when(seeks, offering).otherwise(seeking) - 1)
+    tile = F.when(seeks, F.array(own, "other")).otherwise(F.array("other", own))
+    tiles = segments.withColumn("other", F.explode(others))
+    return tiles.withColumn("bucket", F.xxhash64("bucket", tile)).drop("size", "other")
 
 
 def _candidates(entries: DataFrame, self_join: bool = False) -> DataFrame:
@@ -206,7 +230,13 @@ def _candidates(entries: DataFrame, self_join: bool = False) -> DataFrame:
 def _verified(
     candidates: DataFrame, left: DataFrame, right: DataFrame, **limits: float
 ) -> DataFrame:
-    texts = candidates.join(left.toDF("a", "text_a"), "a").join(right.toDF("b", "text_b"), "b")
+    # One sequence may be a candidate for a large part of all others, so both joins are salted.
+    candidates = texts = candidates.where("a IS NOT NULL AND b IS NOT NULL")
+    for end, sequences in (("a", left), ("b", right)):
+        salt = F.pmod(F.xxhash64("a", "b"), F.lit(shuffle_width(candidates))).alias("salt")
+        wanted = candidates.select(end, salt).distinct()
+        copies = wanted.join(sequences.toDF(end, f"text_{end}"), end)
+        texts = texts.withColumn("salt", salt).join(copies, [end, "salt"])
     distance = evaluated_once(edit_distance_within("text_a", "text_b", **limits))
     difference = percent_difference(F.col("distance"), max_length("text_a", "text_b"))
     return (

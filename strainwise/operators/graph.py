@@ -11,14 +11,17 @@ import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import count, islice
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strainwise.kernels.components import lowest_connected
 from strainwise.operators.partitioning import Lookup, keep_least
 from strainwise.storage import materialize
 
@@ -26,6 +29,9 @@ CHUNK_EDGES = 250_000
 # Passes after which it pays to bring connected edges together.
 PASSES_BEFORE_REGROUPING = 2
 
+# From the columns of a chunk to the columns of its result.
+ChunkSolver = Callable[..., list]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after one of its nodes."""
@@ -124,10 +130,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _solve_chunks(
-    edges: DataFrame,
-    columns: list[str],
-    solve: Callable[[list[tuple]], Iterable[tuple]],
-    schema: StructType,
+    edges: DataFrame, columns: list[str], solve: ChunkSolver, schema: StructType
 ) -> DataFrame:
     """Run ``solve`` on chunks of rows, which hold edges of one ``block`` or first node together.
 
@@ -137,17 +140,36 @@ def _solve_chunks(
     schema, chunk_edges = schema.toNullable(), CHUNK_EDGES
     arrow_schema = to_arrow_schema(schema)
 
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            while sum(map(len, waiting)) >= chunk_edges:
+                rows = pa.concat_batches(waiting)
+                yield rows[:chunk_edges]
+                waiting = [rows[chunk_edges:]]
+        if sum(map(len, waiting)):
+            yield pa.concat_batches(waiting)
+
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(_as_python, batch.columns)))
-        while chunk := list(islice(rows, chunk_edges)):
-            if solved := list(solve(chunk)):
-                yield pa.record_batch([list(column) for column in zip(*solved)], arrow_schema)
+        for chunk in chunks(batches):
+            if solved := solve(*chunk.columns):
+                yield pa.record_batch(solved, arrow_schema)
 
     together = "block" if "block" in edges.columns else "a"
     ordered = edges.hint("rebalance", together).sortWithinPartitions(together, *columns)
     return ordered.select(*columns).mapInArrow(in_chunks, schema)
 
 
+def _edge_by_edge(solve: Callable[[list[tuple]], Iterable[tuple]]) -> ChunkSolver:
+    """A solver for searches in which each step depends on the one before."""
+
+    def on_rows(*columns: pa.Array) -> list:
+        return [list(column) for column in zip(*solve(list(zip(*map(_as_python, columns)))))]
+
+    return on_rows
+
+
 def _as_python(column: pa.Array) -> list:
     """A column's values, with structs as tuples so that they compare as they do in Spark."""
     if not pa.types.is_struct(column.type):
@@ -156,19 +178,20 @@ def _as_python(column: pa.Array) -> list:
     return [value if valid else None for value, valid in zip(fields, _as_python(column.is_valid()))]
 
 
-def _root(parents: dict, node):
-    """The root of a node in a union-find forest, halving the path to it on the way."""
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = node = parents[parent]
-    return node
+def _numbered(a: pa.Array, b: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct nodes of some edges, and the numbers of the ends ``a`` and ``b``."""
+    nodes = pa.concat_arrays([a, b]).dictionary_encode()
+    return nodes.dictionary, nodes.indices.to_numpy().reshape(2, -1)
 
 
-def _local_roots(edges: list[tuple]) -> Iterator[tuple]:
-    parents: dict = {}
-    for a, b, lot_a, lot_b in edges:
-        first, second = sorted((_root(parents, (lot_a, a)), _root(parents, (lot_b, b))))
-        parents[second] = first
-    return ((node[1], _root(parents, node)[1]) for node in list(parents))
+def _local_roots(a: pa.Array, b: pa.Array, lot_a: pa.Array, lot_b: pa.Array) -> list:
+    """Each node with the connected node that drew the lowest lot."""
+    nodes, ends = _numbered(a, b)
+    lots = np.empty(len(nodes), np.int64)
+    lots[ends] = lot_a.to_numpy(), lot_b.to_numpy()
+    by_lot = lots.argsort()
+    roots = lowest_connected(*by_lot.argsort()[ends], len(nodes))
+    return [nodes.take(by_lot), nodes.take(by_lot[roots])]
 
 
 def _cluster_paths(edges: DataFrame) -> DataFrame:
@@ -203,18 +226,24 @@ def _regrouped(edges: DataFrame) -> DataFrame:
     return materialize(placed.select(*edges.columns, block.alias("block")))
 
 
-def _acyclic(edges: list[tuple]) -> Iterator[tuple]:
-    parents: dict = {}
-    for a, b, link in sorted(edges, key=lambda edge: edge[2]):
-        if (root_a := _root(parents, a)) != (root_b := _root(parents, b)):
-            parents[root_a] = root_b
-            yield a, b, link
+def _acyclic(a: pa.Array, b: pa.Array, link: pa.Array) -> list:
+    """The lightest spanning forest: every tree takes its lightest link out, until none has one."""
+    by_weight = pc.sort_indices(link, [(field.name, "ascending") for field in link.type]).to_numpy()
+    nodes, ends = _numbered(a, b)
+    left, ends, chosen = by_weight, ends[:, by_weight], [by_weight[:0]]
+    while (between := ends[0] != ends[1]).any():
+        left, ends = left[between], ends[:, between]
+        lightest = np.unique(np.unique(ends.T, return_index=True)[1] // 2)
+        chosen.append(left[lightest])
+        ends = lowest_connected(*ends[:, lightest], len(nodes))[ends]
+    return [column.take(np.concatenate(chosen)) for column in (a, b, link)]
 
 
 def _without_local_cycles(edges: DataFrame) -> DataFrame:
     return materialize(_solve_chunks(edges, edges.columns, _acyclic, edges.schema))
 
 
+@_edge_by_edge
 def _extend_trails(edges: list[tuple]) -> Iterable[tuple]:
     """Dijkstra's search from all labelled nodes; gives the labels that improved."""
     labels, steps, improved = {}, defaultdict(list), {}
@@ -233,6 +262,7 @@ def _extend_trails(edges: list[tuple]) -> Iterable[tuple]:
     return improved.items()
 
 
+@_edge_by_edge
 def _outrank(edges: list[tuple]) -> Iterator[tuple]:
     """A node wins once all nodes above it in the whole graph are seen to have lost."""
     undecided_above, below, lost = {}, defaultdict(list), set()

@@ -117,6 +117,17 @@ def test_crowded_buckets_lose_no_pair(spark, monkeypatch, max_edits):
     assert_rows(pairs, brute_force.links(texts, max_edits))
 
 
+def test_buckets_of_short_reads_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "TILE_ROWS", 20)
+    buckets, cut = [], edit_join._small_buckets
+    monkeypatch.setattr(edit_join, "_small_buckets", lambda e: buckets.append(cut(e)) or buckets[0])
+    rng = random.Random(9)
+    reads = {text: text for text in (random_bases(rng, 5) for _ in range(400))}
+    pairs = edit_join.near_pairs(sequences(spark, reads).toDF("id", "sequence"), 2)
+    assert_rows(pairs, brute_force.links(reads))
+    assert buckets[0].groupBy("bucket", "seeks").count().agg(F.max("count")).first()[0] <= 40
+
+
 def test_a_short_variable_stretch_is_found_in_few_cuts(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "MAX_BUCKET_ROWS", 150)
     monkeypatch.setattr(edit_join, "materialize", stored := Mock(wraps=edit_join.materialize))
