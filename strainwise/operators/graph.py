@@ -110,18 +110,28 @@ def outranked_nodes(edges: DataFrame) -> DataFrame:
         edges = materialize(undecided.select(*edges.columns))
 
 
-def ancestor_lines(parents: DataFrame) -> DataFrame:
-    """The ``ancestors``, root first, of each ``node`` that has a ``parent`` in a forest.
+def ancestor_jumps(parents: DataFrame) -> list[Lookup]:
+    """For each ``node`` that has a ``parent`` in a forest, the ancestor 1, 2, 4, ... steps up.
 
-    Every pass doubles the part of a line that is known.
+    A jump has the ``top`` that it reaches and its ``n_steps``. It ends early at a root, and all
+    jumps of the last lookup do.
     """
-    lines = Lookup(parents.select("node", F.array("parent")))
+    first = F.struct(F.col("parent").alias("top"), F.lit(1).alias("n_steps"))
+    levels = [Lookup(parents.select("node", first))]
     while True:
-        eldest = lines.table.withColumn("eldest", F.get("value", 0))
-        longer = lines.attach(eldest, "eldest", "above")
-        if longer.where(F.isnotnull("above")).isEmpty():
-            return lines.table.toDF("node", "ancestors")
-        lines = Lookup(longer.select("key", F.coalesce(F.concat("above", "value"), "value")))
+        twice = levels[-1].attach(levels[-1].table.select("*", "value.*"), "top", "above")
+        if twice.where(F.isnotnull("above")).isEmpty():
+            return levels
+        longer = F.col("above").withField("n_steps", F.col("n_steps") + F.col("above.n_steps"))
+        levels.append(Lookup(twice.select("key", F.coalesce(longer, "value"))))
+
+
+def with_ancestors(nodes: DataFrame, jumps: list[Lookup]) -> DataFrame:
+    """Each ``node`` of a table, and all nodes above it in the forest of ``ancestor_jumps``."""
+    for level in jumps:
+        both = F.explode(F.array_compact(F.array("node", "jump.top"))).alias("node")
+        nodes = level.attach(nodes, "node", "jump").select(both).distinct()
+    return nodes
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strainwise.functions.distance import genome_edits
 from strainwise.functions.text import ascii_upper
-from strainwise.operators.graph import ancestor_lines
+from strainwise.operators.graph import ancestor_jumps, with_ancestors
 from strainwise.operators.partitioning import Lookup, keep_least, spread, with_group_values
 from strainwise.operators.surveillance import earliest_known, latest_known
 from strainwise.storage import materialize
@@ -44,14 +44,16 @@ def descent_tree(
     aligned = materialize(_profiles(knowns, genomes, related_share, complete_share))
     profiles = aligned.where("is_placed")
     nodes = materialize(_nodes(profiles, _forks(profiles, haplotype_lengths)))
-    ancestors = ancestor_lines(nodes.select("node", "parent").dropna())
-    line = F.coalesce(F.array_append("ancestors", F.col("node")), F.array("node"))
-    tree = nodes.join(ancestors, "node", "left").withColumn("line", line)
+    parents = nodes.select("node", "parent").dropna()
+    jumps = ancestor_jumps(parents)
 
     late = latest_known(knowns).select(_genome("known")).scalar()
     is_late = F.col("is_observed") & (F.col("node.genome") == late)
-    common = F.array_intersect("line", tree.where(is_late).select("line").scalar())
-    placed = tree.withColumn("common", common).select(
+    late_line = materialize(with_ancestors(nodes.where(is_late).select("node"), jumps))
+    to_late_line = ancestor_jumps(parents.join(late_line, "node", "left_anti"))[-1]
+    tree = to_late_line.attach(jumps[-1].attach(nodes, "node", "to_root"), "node", "to_line")
+    has_late = F.lit(not late_line.isEmpty())
+    placed = tree.select(
         "node.node_id",
         F.col("parent.node_id").alias("parent_id"),
         F.when(F.col("is_observed"), F.col("node.genome.kind")).otherwise("ancestor").alias("kind"),
@@ -59,9 +61,9 @@ def descent_tree(
         F.lit(True).alias("is_placed"),
         F.col("node.height").alias("n_edits"),
         F.greatest(F.col("node.height") - F.col("parent.height"), F.lit(0)).alias("branch_length"),
-        (F.size("line") - 1).alias("depth"),
-        (F.size("common") == F.size("line")).alias("leads_to_late"),
-        F.element_at("common.height", -1).alias("shared_with_late"),
+        F.coalesce("to_root.n_steps", F.lit(0)).alias("depth"),
+        F.when(has_late, F.isnull("to_line")).alias("leads_to_late"),
+        F.when(has_late, F.coalesce("to_line.top.height", "node.height")).alias("shared_with_late"),
     )
     unplaced = aligned.where("NOT is_placed").select(
         F.concat_ws(" ", "genome.kind", "genome.seq_id").alias("node_id"), "genome.*", "is_placed"
