@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strainwise.functions.batches import text_udf
 from strainwise.functions.distance import edit_distance
+from strainwise.functions.text import wrap_lines
 from strainwise.kernels.grams import PRINT_BITS_PER_EDIT, pattern_counts
 from strainwise.kernels.texts import encode
 from strainwise.operators.partitioning import running, spread
@@ -17,6 +19,7 @@ from strainwise.operators.variants import variants_of
 from strainwise.storage import materialize
 
 BLOCK_VARIANTS = 512
+KEY_BASES = 8
 PROFILE_BITS = 10
 SHORTLIST_PER_NEIGHBOUR = 4
 # Missing ends change few patterns, so each character of length difference adds this many edits.
@@ -64,31 +67,48 @@ def _first(pairs: DataFrame, by: str, n: int) -> DataFrame:
 
 
 def _blocks(variants: DataFrame, n_orders: int, size: int) -> DataFrame:
-    """Each variant once per order, with its ``reading`` and its block in that order."""
+    """Each variant's profile once per order, with its block in that order.
+
+    Only ids are sorted, by keys that have one character for each few bases of a reading.
+    """
     order_no, n_variants = F.col("order_no"), max(variants.count(), 1)
     text = F.when(order_no % 2 == 0, F.col("sequence")).otherwise(F.reverse("sequence"))
     start = (F.length("sequence") * (order_no - order_no % 2) / n_orders).cast("int")
-    readings = variants.withColumn("order_no", F.explode(F.lit(list(range(n_orders))))).select(
-        "order_no",
-        "variant_id",
-        F.concat(F.substr(text, start + 1), F.left(text, start)).alias("reading"),
-        F.lit(1).alias("place"),
+    stretches = wrap_lines(F.concat(F.substr(text, start + 1), F.left(text, start)), KEY_BASES)
+    key = F.array_join(F.transform(stretches, lambda bases: F.char(F.crc32(bases) % 127)), "")
+    keys = variants.withColumn("order_no", F.explode(F.lit(list(range(n_orders))))).select(
+        "order_no", "variant_id", key.alias("key"), F.lit(1).alias("place")
     )
-    placed = running(readings, "order_no", ["reading"], "place", F.sum)
-    block = F.floor((F.col("place") - 1) / (n_variants / ceil(n_variants / size)))
-    return placed.withColumn("block", block)
+    block = F.floor((F.col("place") - 1) / (n_variants / ceil(n_variants / size))).alias("block")
+    return (
+        running(keys, "order_no", ["key", "variant_id"], "place", F.sum)
+        .select("variant_id", "order_no", block)
+        .join(_profiles(variants), "variant_id")
+    )
+
+
+def _profiles(variants: DataFrame) -> DataFrame:
+    """Each variant's ``length``, and as ``profile`` one bit for each class of patterns."""
+
+    def pattern_bits(sequences: pa.Array) -> pa.Array:
+        texts, (rows,) = encode(sequences)
+        packed = np.packbits(pattern_counts(texts, PROFILE_BITS) > 0, axis=1)
+        return pa.array(map(bytes, packed), pa.binary()).take(rows)
+
+    profile = text_udf(pattern_bits, "binary")("sequence").alias("profile")
+    return variants.select("variant_id", F.length("sequence").alias("length"), profile)
 
 
 def _likeliest_partners(block: pa.Table, n: int) -> pa.Table:
-    texts, (rows,) = encode(block["reading"].combine_chunks())
-    profiles = (pattern_counts(texts, PROFILE_BITS) > 0)[rows].astype(np.float32)
-    sizes, lengths = profiles.sum(axis=1), texts.lengths[rows].astype(np.float32)
+    packed = np.frombuffer(b"".join(block["profile"].to_pylist()), np.uint8)
+    profiles = np.unpackbits(packed).reshape(len(block), -1).astype(np.float32)
+    sizes, lengths = profiles.sum(axis=1), block["length"].to_numpy().astype(np.float32)
     guesses = (sizes + sizes[:, None] - 2 * (profiles @ profiles.T)) / PRINT_BITS_PER_EDIT
     guesses += np.abs(lengths - lengths[:, None]) * EDITS_PER_MISSING_CHARACTER
     np.fill_diagonal(guesses, np.inf)
 
-    n = min(n, len(rows) - 1)
-    own, partner = np.repeat(np.arange(len(rows)), n), guesses.argpartition(n)[:, :n].ravel()
+    n = min(n, len(block) - 1)
+    own, partner = np.repeat(np.arange(len(block)), n), guesses.argpartition(n)[:, :n].ravel()
     ids = block["variant_id"]
     columns = [ids.take(own), ids.take(partner), guesses[own, partner].astype(np.float64)]
     return pa.table(columns, names=["variant_id", "neighbour_id", "guess"])
