@@ -17,20 +17,23 @@ SLICE_BYTES = 1 << 22
 ROW_OVERHEAD_BYTES = 128
 
 
-def bounded_slices(*columns: pa.Array) -> Iterator[slice]:
+def bounded_slices(*columns: pa.Array, slice_bytes: int | None = None) -> Iterator[slice]:
     """Consecutive ranges of rows, in each of which the string columns hold about one slice."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
-    slice_of = np.cumsum(sizes + ROW_OVERHEAD_BYTES) // SLICE_BYTES
+    slice_of = np.cumsum(sizes + ROW_OVERHEAD_BYTES) // (slice_bytes or SLICE_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(sizes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def text_udf(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
+def text_udf(
+    function: Callable[..., pa.Array], returns: DataType | str, slice_bytes: int | None = None
+) -> Callable[..., Column]:
     """An Arrow UDF over string columns that works in bounded memory and maps null to null."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        slices = bounded_slices(*columns, slice_bytes=slice_bytes)
         result = pa.concat_arrays(
-            [function(*(column[rows] for column in columns)) for rows in bounded_slices(*columns)]
+            [function(*(column[rows] for column in columns)) for rows in slices]
         )
         missing = np.any([np.asarray(column.is_null()) for column in columns], axis=0)
         if missing.any():
