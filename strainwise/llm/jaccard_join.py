@@ -1,70 +1,22 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-1. Equal texts are reduced to one node.
-2. A census orders all shingles from rare to common. Those that only one text has are left out, and
-   with them every text that has too few others to be similar to anything.
-3. Two similar sets share a shingle within a short prefix of both. Every shingle has a home block,
-   named after one text that holds it, and a set goes to the homes of its prefix. Near copies have
-   the same few homes, so a set travels a few times instead of once per shingle.
-4. A block, or each tile of a large one, puts its sets into a prefix tree and walks it. It counts a
-   link only if it is home to the pair's first common shingle, so each link counts once.
-5. Tiles give up link counts and spanning edges, never pairs, and these are merged into components.
+Equal texts are reduced to one node. ``shingle_sets`` puts the shingles of all nodes into one order,
+``set_join`` links the sets in prefix trees, and the links are merged into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, islice, pairwise
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainwise.kernels.components import lowest_connected
-from strainwise.llm.census import CHUNK_BYTES, MESSAGES, Census, chunk_count, field, into_chunks
+from strainwise.llm.census import CHUNK_BYTES, chunk_count, into_chunks
 from strainwise.llm.documents import boxed, document_key, ids_and_texts, row_bytes, unboxed
-from strainwise.llm.prefix_tree import PrefixTree
-from strainwise.llm.words import (
-    Words,
-    binary_rows,
-    is_white_space,
-    list_rows,
-    lower_ascii,
-    offsets_of,
-    opens_run,
-    ranges,
-    utf8,
-    window_hashes,
-)
+from strainwise.llm.set_join import PART_WEIGHT, link_sets
+from strainwise.llm.shingle_sets import ordered_sets
 from strainwise.operators.graph import connected_components
-from strainwise.operators.partitioning import join_salted, shuffle_width, with_group_values
+from strainwise.operators.partitioning import join_salted, with_group_values
 from strainwise.storage import materialize
 
-# A tile joins two parts of a block. A set weighs its tokens plus a fixed share for its bookkeeping.
-PART_WEIGHT = 1 << 18
-SET_WEIGHT = 256
-# A token is a shingle's hash below these bits, which hold the binary order of its count.
-RARITY_BITS = 5
-
-_SETS = "node long, size long, tokens binary, n_tokens long, homes array<long>"
-_TILE_RESULTS = pa.schema([(name, pa.int64()) for name in ("node", "n_links", "root")])
-
-
-class _Seat(NamedTuple):
-    """One set in one tile."""
-
-    block: int
-    stored_part: int
-    probing_part: int
-    part: int
-    node: int
-    copies: int
-    size: int
-    tokens: bytes
-    at_home: list[bool]
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -117,8 +69,8 @@ def _classes(
     )
     n_chunks = chunk_count(nodes, F.col("bytes"), chunk_bytes)
     chunks = _distinct_texts(texts, nodes, n_chunks)
-    sets = materialize(_ordered_sets(chunks, n_chunks, shingle_words, min_percent))
-    found = materialize(_join_tiles(_seats(sets, nodes, part_weight), min_percent))
+    sets = materialize(ordered_sets(chunks, n_chunks, shingle_words, min_percent))
+    found = materialize(link_sets(sets, min_percent, part_weight))
 
     edges = found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     described = (
@@ -148,136 +100,17 @@ def _rank() -> Column:
 
 
 def _distinct_texts(texts: DataFrame, nodes: DataFrame, n_chunks: int) -> DataFrame:
-    """The ``text`` of each ``node``, in chunks.
+    """The ``text`` and ``copies`` of each ``node``, in chunks.
 
     A node's number travels to the chunk of its first document. That selects the documents in the
     one shuffle that texts make, in which copies of a text are spread evenly by their ids.
     """
-    numbers = nodes.select("rank.key.doc_id", "digest", "node")
+    numbers = nodes.select("rank.key.doc_id", "digest", "node", "copies")
     both = texts.unionByName(numbers, allowMissingColumns=True)
     return (
         into_chunks(both, n_chunks, "doc_id", "digest")
         .groupBy("chunk", "doc_id", "digest")
-        .agg(F.max("node").alias("node"), F.first("text", ignorenulls=True).alias("text"))
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("node", "copies", "text")))
         .where(F.isnotnull("node"))
-        .select("chunk", "node", "text")
-    )
-
-
-def _shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and the text of each."""
-    data, offsets = utf8(texts)
-    words = Words.of(~is_white_space(data), offsets)
-    widths = np.minimum(words.counts(), width)
-    n_shingles = np.where(widths > 0, words.counts() - widths + 1, 0)
-    starts, bounds = ranges(words.first[:-1], n_shingles), offsets_of(n_shingles)
-    hashes = window_hashes(words.hashes(lower_ascii(data)), starts, np.repeat(widths, n_shingles))
-    for start, end in pairwise(bounds.tolist()):
-        hashes[start:end].sort()
-    owners = np.repeat(np.arange(len(texts)), n_shingles)
-    distinct = opens_run(hashes) | opens_run(owners)
-    return hashes[distinct], owners[distinct]
-
-
-def _ordered_sets(chunks: DataFrame, n_chunks: int, width: int, percent: int) -> DataFrame:
-    """Each node's set ``size``. If it can have a link, also its shared ``tokens`` from rare to
-    common, and the ``homes`` of those in its prefix."""
-    census = Census(n_chunks, np.uint32, np.uint8)
-
-    def count_shingles(key: tuple, chunk: pa.Table) -> pa.Table:
-        return census.messages(key[0].as_py(), *_shingles(chunk.sort_by("node")["text"], width))
-
-    def order_sets(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes, owners = _shingles(chunk["text"], width)
-        shared, places = census.look_up(answers, hashes)
-        sizes = np.bincount(owners, minlength=len(chunk))
-        n_shared = np.bincount(owners[shared], minlength=len(chunk))
-        least_overlap = np.maximum(-(-percent * sizes // 100), 1)
-        n_prefix = np.maximum(n_shared - least_overlap + 1, 0)
-        n_tokens = np.where(n_prefix > 0, n_shared, 0)
-
-        wanted = n_prefix[owners[shared]] > 0
-        shared, places = shared[wanted], places[wanted]
-        rarity = np.log2(field(answers, "counts", np.uint32)[places]).astype(np.uint64)
-        tokens = rarity << 64 - RARITY_BITS | hashes[shared] >> RARITY_BITS
-        holder_chunks = field(answers, "holder_chunks", np.uint32)[places].astype(np.int64)
-        homes = holder_chunks << 8 | field(answers, "holders", np.uint8)[places]
-        order, bounds = np.lexsort([rarity, owners[shared]]), offsets_of(n_tokens)
-        prefixes = order[ranges(bounds[:-1], n_prefix)]
-        return pa.table(
-            {
-                "node": chunk["node"],
-                "size": sizes,
-                "tokens": binary_rows(tokens[order], bounds),
-                "n_tokens": n_tokens,
-                "homes": list_rows(homes[prefixes], offsets_of(n_prefix)),
-            }
-        )
-
-    by_chunk = chunks.groupBy("chunk")
-    messages = by_chunk.applyInArrow(count_shingles, MESSAGES)
-    answers = census.answers(messages, "counts", "holders", "holder_chunks")
-    return by_chunk.cogroup(census.delivered(answers)).applyInArrow(order_sets, _SETS)
-
-
-def _seats(sets: DataFrame, nodes: DataFrame, part_weight: int) -> DataFrame:
-    """The sets in each tile. A block is cut into parts of bounded weight, and any two parts, or a
-    part and itself, make a tile. Nearly all blocks are a single tile."""
-    sets = sets.where("n_tokens > 0")
-    members = sets.select("node", "n_tokens", F.explode(F.array_distinct("homes")).alias("block"))
-    by_weight = F.ceil(F.sum(F.col("n_tokens") + SET_WEIGHT) / part_weight)
-    blocks = (
-        with_group_values(members, ["block"], n_sets=F.count("*"), n_parts=by_weight)
-        .where("n_sets > 1")
-        .select("node", "block", F.least("n_parts", "n_sets").alias("n_parts"))
+        .drop("doc_id", "digest")
     )
-    return (
-        sets.join(nodes.select("node", "copies"), "node")
-        .join(blocks, "node")
-        .withColumn("at_home", F.transform("homes", lambda home: home == F.col("block")))
-        .withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumn("stored_part", F.least("part", "other"))
-        .withColumn("probing_part", F.greatest("part", "other"))
-        .select(*_Seat._fields)
-    )
-
-
-def _join_tiles(seats: DataFrame, percent: int) -> DataFrame:
-    """For each linked ``node`` of each tile, its ``n_links`` and the lowest node they reach."""
-    tile = _Seat._fields[:3]
-
-    def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            _Seat(**row)
-            for batch in batches
-            for start in range(0, len(batch), 256)
-            for row in batch.slice(start, 256).to_pylist()
-        )
-        tiles = groupby(rows, key=lambda seat: seat[: len(tile)])
-        results = (row for _, members in tiles for row in _join_tile(list(members), percent))
-        while some := list(islice(results, 10_000)):
-            yield pa.record_batch(list(np.array(some, np.int64).T), _TILE_RESULTS)
-
-    by_tile = seats.repartition(shuffle_width(seats), *tile).sortWithinPartitions(*tile)
-    return by_tile.mapInArrow(join_tiles, "node long, n_links long, root long")
-
-
-def _join_tile(seats: list[_Seat], percent: int) -> list[list[int]]:
-    seats.sort(key=lambda seat: seat.node)
-    nodes, copies, sizes, parts = np.array([(s.node, s.copies, s.size, s.part) for s in seats]).T
-    stored = np.flatnonzero(parts == seats[0].stored_part)
-    probing = np.flatnonzero(parts == seats[0].probing_part)
-    if not len(stored) or not len(probing):
-        return []
-    sets = [np.frombuffer(seat.tokens, np.uint64) for seat in seats]
-    at_home = np.concatenate([own[np.flatnonzero(s.at_home)] for own, s in zip(sets, seats)])
-    tree = PrefixTree([sets[n] for n in stored], sizes[stored])
-    similar = tree.similar([sets[n] for n in probing], sizes[probing], percent, at_home)
-
-    linked = np.zeros((len(seats), len(seats)), bool)
-    linked[np.ix_(probing, stored)] = similar
-    a, b = np.nonzero(np.triu(linked | linked.T, 1))
-    n_links = np.bincount(a, copies[b], len(seats)) + np.bincount(b, copies[a], len(seats))
-    roots = nodes[lowest_connected(a, b, len(seats))]
-    return np.column_stack([nodes, n_links.astype(np.int64), roots])[n_links > 0].tolist()

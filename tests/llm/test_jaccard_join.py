@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strainwise.llm import prefix_tree, queries
+from strainwise.llm import prefix_tree, queries, set_join
 from strainwise.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, given_texts, prose, words_of
 
@@ -74,6 +75,18 @@ def test_classes_and_link_counts_equal_brute_force_over_many_chunks_and_tiles(sp
     assert bag(found) == bag(brute_force(rows))
 
 
+def test_a_large_group_of_near_copies_is_counted_and_meets_only_outsiders(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "_join_tiles", joined := Mock(wraps=set_join._join_tiles))
+    rng = random.Random(3)
+    original = prose(rng, 200)
+    close = {edited(rng, original, 1) for _ in range(700)}
+    rows = list(enumerate([*sorted(close), *(edited(rng, original, 7) for _ in range(8))]))
+    found = similarity_classes(documents(spark, rows), part_weight=5000)
+    assert bag(found) == bag(brute_force(rows))
+    # The group fills some forty parts, and a set would travel once for each of them.
+    assert joined.call_args.args[0].count() < 4 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_can_be_set(spark):
     rows = list(enumerate(["a b c", "a b c d e", "v w x", "v w x y z q", "c b a"]))
     assert bag(similarity_classes(documents(spark, rows), 1, 60)) == bag(
