@@ -8,6 +8,7 @@ labellers abstain or disagree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,7 +100,7 @@ def fit_quality_model(
     """Learn the labellers' accuracies from all of ``docs``, and the scorer from a sample.
 
     The sample is drawn by hash and has at most ``training_docs`` rows of ``n_features`` numbers,
-    which are collected. Only ``text`` decides a score, so ids may be null or repeated, and equal
+    which one task fits. Only ``text`` decides a score, so ids may be null or repeated, and equal
     texts score alike. A model of an empty table keeps every text that has words.
     """
     texts = ids_and_texts(docs)
@@ -112,38 +113,49 @@ def fit_quality_model(
     lots = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
     drawn = lots.where(F.pmod("lot", F.lit(max(int(counts.sum()), 1))) < training_docs)
     sample = drawn.select("lot", _example(labels, n_features).alias("example"))
-    examples = sample.dropDuplicates(["lot"]).orderBy("lot").limit(training_docs).toArrow()
-    if not len(examples):
-        return QualityModel(labels, np.zeros(n_features), _logit(labels.clean_share))
-    features, p_clean = examples["example"].combine_chunks().flatten()
-    features = features.flatten().to_numpy().reshape(-1, n_features)
-    return QualityModel(labels, *_logistic_regression(features, p_clean.to_numpy(), penalty))
+    bounded = sample.dropDuplicates(["lot"]).orderBy("lot").limit(training_docs)
+
+    def fit_scorer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs, p_clean = np.ones((training_docs, n_features + 1), np.float32), []
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(-1, n_features)
+            inputs[len(p_clean) : len(p_clean) + len(batch), :-1] = features
+            p_clean += batch["p_clean"].to_pylist()
+        if p_clean:
+            weights = _logistic_regression(inputs[: len(p_clean)], np.array(p_clean), penalty)
+            yield pa.record_batch({"weights": [weights[:-1]], "intercept": weights[-1:]})
+
+    examples = bounded.select("example.*").coalesce(1)
+    fitted = examples.mapInArrow(fit_scorer, "weights array<double>, intercept double").collect()
+    weights, intercept = fitted[0] if fitted else ([0.0] * n_features, _logit(labels.clean_share))
+    return QualityModel(labels, np.array(weights), intercept)
 
 
 def _logistic_regression(
-    features: np.ndarray, soft_labels: np.ndarray, penalty: float, tolerance: float = 1e-9
-) -> tuple[np.ndarray, float]:
-    """The weights and intercept of least mean cross-entropy under a ridge ``penalty``.
+    inputs: np.ndarray, soft_labels: np.ndarray, penalty: float, tolerance: float = 1e-9
+) -> np.ndarray:
+    """The weights of least mean cross-entropy under a ridge ``penalty``.
 
     Newton's method, with its step halved until it gains, runs until nothing more is gained.
     """
-    inputs = np.column_stack([features, np.ones(len(features))])
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return np.einsum("nd,d->n", inputs, weights)
 
     def loss(weights: np.ndarray) -> float:
-        margins = inputs @ weights
-        entropy = np.logaddexp(0, margins) - soft_labels * margins
+        entropy = np.logaddexp(0, scores := margins(weights)) - soft_labels * scores
         return entropy.mean() + penalty * weights @ weights / 2
 
     weights, gain = np.zeros(inputs.shape[1]), np.inf
     while gain > tolerance:
-        p, before = _logistic(inputs @ weights), loss(weights)
-        scaled = np.multiply(inputs, np.sqrt(p * (1 - p) / len(p))[:, None], dtype=np.float32)
-        curvature = scaled.T @ scaled + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, (p - soft_labels) @ inputs / len(p) + penalty * weights)
+        p, before = _logistic(margins(weights)), loss(weights)
+        slope = np.einsum("n,nd->d", p - soft_labels, inputs) / len(p) + penalty * weights
+        scaled = inputs * np.sqrt(p * (1 - p) / len(p), dtype=np.float32)[:, None]
+        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope)
         while (gain := before - loss(weights - step)) < 0:
             step /= 2
         weights -= step
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
 def _votes() -> Column:
