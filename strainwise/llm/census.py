@@ -21,7 +21,7 @@ from strainwise.llm.words import binary_rows, opens_run, utf8
 from strainwise.operators.partitioning import shuffle_width, task_slots
 
 # A task needs about twenty times this much memory. Larger chunks send fewer and fuller rows.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 
 MESSAGES = "chunk int, bucket int, keys binary, counts binary, holders binary"
 ANSWERS = f"{MESSAGES}, holder_chunks binary"

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.functions.batches import bounded_slices
-from strainwise.llm.documents import boxed, document_key, text_or_empty, unboxed
+from strainwise.llm.documents import boxed, document_key, in_slices, text_or_empty, unboxed
 from strainwise.llm.templating import NAME, WORD, Canonicaliser, Tokens
 from strainwise.llm.words import list_rows, offsets_of, ranges, window_hashes
 from strainwise.operators.partitioning import join_salted
@@ -170,7 +169,7 @@ def _windows(
         )
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[some] for batch in batches for some in bounded_slices(batch["text"])):
+        for rows in in_slices(batches):
             for is_template, tokens in zip((False, True), canonicaliser.views(rows["text"])):
                 for width in range(1, sensitivity.window + 1) if widths is None else widths:
                     yield of_width(rows["key"], tokens, is_template, width)

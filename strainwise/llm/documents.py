@@ -1,11 +1,29 @@
-"""Column helpers shared by the corpus operators."""
+"""Helpers that the corpus operators share for handling rows of documents."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from strainwise.functions.batches import ROW_OVERHEAD_BYTES, bounded_slices, text_udf
+
+# Arrays over words take some tens of times the size of their text.
+SLICE_BYTES = 1 << 20
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about one slice of ``text`` each."""
+    for batch in batches:
+        yield from (batch[some] for some in bounded_slices(batch["text"], slice_bytes=SLICE_BYTES))
+
 
-from strainwise.functions.batches import ROW_OVERHEAD_BYTES
+def from_texts(function: Callable[[pa.Array], pa.Array], returns: DataType | str) -> Column:
+    """A column that ``function`` computes from ``text``, one slice at a time."""
+    return text_udf(function, returns, SLICE_BYTES)(text_or_empty())
 
 
 def text_or_empty() -> Column:

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from strainwise.functions.batches import text_udf
-from strainwise.llm.documents import text_or_empty
+from strainwise.llm.documents import from_texts
 from strainwise.llm.license_templates import TEMPLATES, Template
 from strainwise.llm.words import (
     Words,
@@ -71,7 +70,7 @@ def scan_licenses(
     def find_licenses(texts: pa.Array) -> pa.Array:
         return pa.array(index.matches(texts, min_coverage, min_fingerprint_share), _MATCHES)
 
-    matches = text_udf(find_licenses, from_arrow_type(_MATCHES))(text_or_empty())
+    matches = from_texts(find_licenses, from_arrow_type(_MATCHES))
     names = F.sort_array(F.array_distinct("license_matches.license"))
     return docs.withColumn("license_matches", matches).withColumn("licenses", names)
 

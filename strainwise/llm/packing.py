@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.functions.batches import bounded_slices
 from strainwise.llm.bin_completion import pack_bins
-from strainwise.llm.documents import ids_and_texts
+from strainwise.llm.documents import ids_and_texts, in_slices
 from strainwise.llm.tokenization import shipped_encoder
 from strainwise.llm.words import binary_rows, offsets_of, ranges
 from strainwise.operators.partitioning import shuffle_width
@@ -76,7 +75,7 @@ def _cut(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> Da
     encode = shipped_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[some] for batch in batches for some in bounded_slices(batch["text"])):
+        for rows in in_slices(batches):
             ids, offsets = encode(rows["text"])
             n_pieces = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(rows)), n_pieces)

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.functions.batches import text_udf
-from strainwise.llm.documents import ids_and_texts, text_or_empty
+from strainwise.llm.documents import from_texts, ids_and_texts
 from strainwise.llm.text_signals import CLEAN, JUNK, LABELLERS, TextSignals
 from strainwise.llm.words import list_rows
 
@@ -82,7 +81,7 @@ class QualityModel:
             scores = _logistic(sums * worth + self.intercept)
             return pa.array(np.where(signals.words.counts() > 0, scores, 0.0))
 
-        return text_udf(score_texts, "double")(text_or_empty())
+        return from_texts(score_texts, "double")
 
     def score(self, docs: DataFrame, min_quality: float = 0.5) -> DataFrame:
         """The rows of ``docs`` with their ``quality_score``, and whether to ``keep`` them."""
@@ -162,7 +161,7 @@ def _votes() -> Column:
     def cast_votes(texts: pa.Array) -> pa.Array:
         return _matrix_rows(TextSignals(texts).votes())
 
-    return text_udf(cast_votes, "array<tinyint>")("text")
+    return from_texts(cast_votes, "array<tinyint>")
 
 
 def _example(labels: LabelModel, n_features: int) -> Column:
@@ -177,7 +176,7 @@ def _example(labels: LabelModel, n_features: int) -> Column:
         p_clean = pa.array(labels.p_clean(signals.votes()))
         return pa.StructArray.from_arrays([features, p_clean], ["features", "p_clean"])
 
-    return text_udf(describe, "features array<float>, p_clean double")("text")
+    return from_texts(describe, "features array<float>, p_clean double")
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.Array:

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strainwise.functions.batches import bounded_slices
-from strainwise.llm.documents import ids_and_texts
+from strainwise.llm.documents import ids_and_texts, in_slices
 from strainwise.llm.tokenization import shipped_encoder
 from strainwise.llm.words import list_rows
 from strainwise.operators.partitioning import shuffle_width
@@ -45,7 +44,7 @@ def write_token_store(
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_before = 0
-        for rows in (batch[some] for batch in batches for some in bounded_slices(batch["text"])):
+        for rows in in_slices(batches):
             ids, offsets = encode(rows["text"])
             yield pa.record_batch(
                 {

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from strainwise.llm.words import between, is_white_space, offsets_of, ranges, span_hashes, utf8
 
-CACHE_SLOT_BITS = 22
+CACHE_SLOT_BITS = 21
 CACHE_TOKENS = 10 << 20
 PIECES_PER_CALL = 256
 # Stands between pieces that are encoded in one call, which costs half as much as a call for each.
