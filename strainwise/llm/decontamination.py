@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.llm.documents import boxed, document_key, in_slices, text_or_empty, unboxed
+from strainwise.llm.documents import document_key, in_slices, text_or_empty, without_keys
 from strainwise.llm.templating import NAME, WORD, Canonicaliser, Tokens
 from strainwise.llm.words import list_rows, offsets_of, ranges, window_hashes
 from strainwise.operators.partitioning import join_salted
@@ -125,8 +125,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
     """The rows of ``docs`` that ``contamination_report`` finds clean, unchanged."""
-    leaking = materialize(_leaks(docs, benchmark, sensitivity).select("key").distinct())
-    return unboxed(boxed(docs, document_key()).join(leaking, "key", "left_anti"))
+    return without_keys(docs, _leaks(docs, benchmark, sensitivity))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from strainwise.functions.batches import ROW_OVERHEAD_BYTES, bounded_slices, text_udf
+from strainwise.storage import materialize
 
+MAX_BROADCAST_KEYS = 400_000
 # Arrays over words take some tens of times the size of their text.
 SLICE_BYTES = 1 << 20
 
@@ -58,3 +60,13 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     for name, value in results.items():
         row = row.withField(name, value)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``document_key`` is not in a table's column ``key``.
+
+    The keys are counted, and broadcast if they are few. Otherwise both sides are shuffled.
+    """
+    stored = materialize(keys.select("key").distinct())
+    unwanted = F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+    return unboxed(boxed(docs, document_key()).join(unwanted, "key", "left_anti"))

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainwise.llm.census import CHUNK_BYTES, chunk_count, into_chunks
-from strainwise.llm.documents import boxed, document_key, ids_and_texts, row_bytes, unboxed
+from strainwise.llm.documents import (
+    boxed,
+    document_key,
+    ids_and_texts,
+    row_bytes,
+    unboxed,
+    without_keys,
+)
 from strainwise.llm.set_join import PART_WEIGHT, link_sets
 from strainwise.llm.shingle_sets import ordered_sets
 from strainwise.operators.graph import connected_components
@@ -48,11 +55,13 @@ def drop_near_duplicates(
     The row with the lowest id stays. Texts without words link with nothing, so all of them stay.
     """
     classes = _classes(docs, shingle_words, min_percent, CHUNK_BYTES, PART_WEIGHT)
-    linked = classes.where("n_links > 0").select("key", "leads").distinct()
-    judged = boxed(docs, document_key()).join(materialize(linked), "key", "left")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    numbered = judged.where("leads IS NULL OR leads").withColumn("repeat", repeat)
-    return unboxed(numbered.where("leads IS NULL OR repeat = 1"))
+    linked = classes.where("n_links > 0").groupBy("key", "leads").count()
+    surplus = materialize(linked.where("NOT leads OR count > 1"))
+    kept, repeated_leaders = without_keys(docs, surplus), surplus.where("leads")
+    if repeated_leaders.isEmpty():
+        return kept
+    repeats = boxed(docs, document_key()).join(repeated_leaders, "key", "left_semi")
+    return kept.union(unboxed(repeats.groupBy("key").agg(F.first("row").alias("row"))))
 
 
 def _classes(
