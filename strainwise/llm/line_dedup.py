@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strainwise.functions.batches import evaluated_once
 from strainwise.llm.documents import boxed, document_key, unboxed
 from strainwise.operators.partitioning import join_salted
 from strainwise.storage import materialize
@@ -42,12 +43,13 @@ def remove_boilerplate(
     removals = doomed.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
 
     rows = boxed(docs, document_key()).join(removals, "key", "left")
-    rows = rows.withColumn("lines", F.split("row.text", "\n"))
+    rows = rows.withColumn("lines", evaluated_once(F.split("row.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
+    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(cleaned)
     return unboxed(
-        rows,
-        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(cleaned),
+        rows.withColumn("text", evaluated_once(text)),
+        text=F.col("text"),
         n_lines=F.when(F.col("row.text") != "", F.size("lines")).otherwise(0),
         n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)),
     )

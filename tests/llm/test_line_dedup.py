@@ -60,7 +60,7 @@ def test_exact_counts_decide_near_the_threshold(spark, sketch_bits):
 def test_a_very_long_text(spark):
     own = [f"line {n}" for n in range(50_000)]
     rows = [(1, "footer", "a"), (2, "\nfooter\n".join(own), "b")]
-    cleaned = remove_boilerplate(documents(spark, rows, SITED), min_sites=2)
+    cleaned = drop_boilerplate(documents(spark, rows, SITED), min_sites=2)
     assert cleaned.where("doc_id = 2").first().text == "\n".join(own)
 
 
