@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.llm.documents import document_key, in_slices, text_or_empty, without_keys
+from strainwise.llm.documents import (
+    document_key,
+    in_slices,
+    text_or_empty,
+    use_small_batches,
+    without_keys,
+)
 from strainwise.llm.templating import NAME, WORD, Canonicaliser, Tokens
 from strainwise.llm.words import list_rows, offsets_of, ranges, window_hashes
 from strainwise.operators.partitioning import join_salted
@@ -56,6 +62,7 @@ def benchmark_matches(
     ``reparameterised``, or ``inconsistent``. Placeholders are consistent if each value of the item
     stands for one value throughout, and no two of its names for the same name.
     """
+    use_small_batches(docs.sparkSession)
     numbered = benchmark.select(F.col("item_id").alias("doc_id"), text_or_empty().alias("text"))
     distinct = numbered.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     items = materialize(_windows(distinct, sensitivity))

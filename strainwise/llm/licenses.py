@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from strainwise.llm.documents import from_texts
+from strainwise.llm.documents import from_texts, use_small_batches
 from strainwise.llm.license_templates import TEMPLATES, Template
 from strainwise.llm.words import (
     Words,
@@ -65,6 +65,7 @@ def scan_licenses(
 
     Each row is scanned whole and on its own, without a shuffle. A null or empty text has no match.
     """
+    use_small_batches(docs.sparkSession)
     index = TemplateIndex(templates)
 
     def find_licenses(texts: pa.Array) -> pa.Array:

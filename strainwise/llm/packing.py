@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.llm.bin_completion import pack_bins
-from strainwise.llm.documents import ids_and_texts, in_slices
+from strainwise.llm.documents import ids_and_texts, in_slices, use_small_batches
 from strainwise.llm.tokenization import shipped_encoder
 from strainwise.llm.words import binary_rows, offsets_of, ranges
 from strainwise.operators.partitioning import shuffle_width
@@ -48,6 +48,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    use_small_batches(docs.sparkSession)
     cut = _cut(docs, tokenizer_path, end_id, capacity)
     pieces = materialize(cut.withColumn("piece_id", F.monotonically_increasing_id()))
     is_full = F.col("length") == capacity

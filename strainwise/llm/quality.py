@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainwise.llm.documents import from_texts, ids_and_texts
+from strainwise.llm.documents import from_texts, ids_and_texts, use_small_batches
 from strainwise.llm.text_signals import CLEAN, JUNK, LABELLERS, TextSignals
 from strainwise.llm.words import list_rows
 
@@ -102,6 +102,7 @@ def fit_quality_model(
     which one task fits. Only ``text`` decides a score, so ids may be null or repeated, and equal
     texts score alike. A model of an empty table keeps every text that has words.
     """
+    use_small_batches(docs.sparkSession)
     texts = ids_and_texts(docs)
     # At most three to the power of the labellers rows, whatever the size of the corpus.
     tallies = sorted(texts.groupBy(_votes().alias("votes")).count().collect())
@@ -149,8 +150,10 @@ def _logistic_regression(
     while gain > tolerance:
         p, before = _logistic(margins(weights)), loss(weights)
         slope = np.einsum("n,nd->d", p - soft_labels, inputs) / len(p) + penalty * weights
-        scaled = inputs * np.sqrt(p * (1 - p) / len(p), dtype=np.float32)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), slope)
+        spreads = np.sqrt(p * (1 - p) / len(p), dtype=np.float32)[:, None]
+        scaled = (inputs[at : at + 1000] * spreads[at : at + 1000] for at in range(0, len(p), 1000))
+        curvature = sum(rows.T @ rows for rows in scaled) + penalty * np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
         while (gain := before - loss(weights - step)) < 0:
             step /= 2
         weights -= step

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strainwise.llm.documents import ids_and_texts, in_slices
+from strainwise.llm.documents import ids_and_texts, in_slices, use_small_batches
 from strainwise.llm.tokenization import shipped_encoder
 from strainwise.llm.words import list_rows
 from strainwise.operators.partitioning import shuffle_width
@@ -40,6 +40,7 @@ def write_token_store(
     table gives an empty store.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     encode = shipped_encoder(spark, tokenizer_path, end_id)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +84,7 @@ def write_token_store(
         F.count("*").alias("n_docs"),
         F.sum("n_tokens").alias("n_tokens"),
     )
+    # This window has no partitions, but it sees only one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     parts.withColumn("start", start).write.orc(f"{path}/parts")
 
