@@ -6,7 +6,7 @@ Equal texts are reduced to one node. ``shingle_sets`` puts the shingles of all n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainwise.llm.census import CHUNK_BYTES, chunk_count, into_chunks
@@ -52,7 +52,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, with only one of each class of ``similarity_classes``.
 
-    The row with the lowest id stays. Texts without words link with nothing, so all of them stay.
+    The row with the lowest id stays, once if it is repeated, and a row without an id only if its
+    class has no other. Texts without words link with nothing, so all of them stay.
     """
     classes = _classes(docs, shingle_words, min_percent, CHUNK_BYTES, PART_WEIGHT)
     linked = classes.where("n_links > 0").groupBy("key", "leads").count()

@@ -26,7 +26,7 @@ PIECES_PER_CALL = 256
 SEPARATOR = " ^"
 # Texts on which cutting must change nothing. For any other kind of tokenizer, texts stay whole.
 PROBES = [
-    "It's  a\ttest, isn't it?\n\n  1 234.5 \r\nNew York of the  ΟΔΟΣ e ́ 日本 語 .\n",
+    "It's  a\ttest, isn't it?\n\n  1 234.5 \r\nNew York of the\u00a0 ΟΔΟΣ e \u0301 日本 語 .\n",
     " one",
     "in the\n\n\n    end;\n}\n",
 ]

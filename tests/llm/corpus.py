@@ -26,7 +26,7 @@ ODD_ROWS = [
     (9003, " \t\n\x0b\x0c\r "),
     (9004, "one"),
     (9005, "ONE"),
-    (9006, "non breaking space, 日本語 and \U0001f600"),
+    (9006, "non\u00a0breaking\u2003space, 日本語 and \U0001f600"),
     (-7, "a row with a negative id and more than five words"),
     (None, "a row without an id and with more than five words"),
     (None, None),

@@ -19,7 +19,7 @@ from strainwise.llm.tokenization import PieceEncoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, given_texts, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-PIECES = [*"aZ7.,'^é́Σ日\0\x1c\x85  　あ\t\n\r", "  ", " ", " ", "'s", "the"]
+PIECES = [*"aZ7.,'^é\u0301Σ日\0\x1c\x85\u00a0\u2003\u3000あ\t\n\r", "  ", " ", " ", "'s", "the"]
 TEXTS = st.lists(st.sampled_from([*PIECES, "<|endoftext|>"]), max_size=25).map("".join) | st.text()
 
 

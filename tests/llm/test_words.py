@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from strainwise.llm.words import Words, is_white_space, utf8, window_hashes
 from tests.llm.corpus import words_of
 
-PIECES = ["a", "b", "\0", " ", "\n", "\x0b", "é", " ", "abcdefgh", "x" * 70]
+PIECES = ["a", "b", "\0", " ", "\n", "\x0b", "é", "\u00a0", "abcdefgh", "x" * 70]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=12).map("".join))
 
 
