@@ -83,13 +83,13 @@ def _cliques(sets: DataFrame, members: DataFrame, percent: int, part_weight: int
         pairs = ([np.frombuffer(s.as_py(), np.uint64) for s in pair] for pair in zip(own, pivots))
         return pa.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], "int64")
 
-    crowded = (
+    heaviest = materialize(
         with_group_values(members, ["block"], load=F.sum("weight"))
         .where(F.col("load") > part_weight)
         .groupBy("node")
         .agg(F.max_by("block", F.struct("load", "block")).alias("clique"))
-        .join(sets.select("node", "copies", "size", "tokens", "commonness"), "node")
     )
+    crowded = heaviest.join(sets.select("node", "copies", "size", "tokens", "commonness"), "node")
     pivot = F.max_by("tokens", F.struct("commonness", "node"))
     held = F.arrow_udf(common_tokens, "long")("tokens", "pivot")
     surplus = 2 * held - F.shiftright(F.octet_length("pivot"), 3)
