@@ -7,9 +7,7 @@ and joins and aggregates reconcile the chunks. No node, component or hub has to
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
 
@@ -28,6 +26,7 @@ from strainwise.storage import materialize
 CHUNK_EDGES = 250_000
 # Passes after which it pays to bring connected edges together.
 PASSES_BEFORE_REGROUPING = 2
+UNREACHED = np.iinfo(np.int64).max
 
 # From the columns of a chunk to the columns of its result.
 ChunkSolver = Callable[..., list]
@@ -69,7 +68,7 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
 def cheapest_trails(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The least (``cost``, ``origin``) of every ``node`` that can be reached from ``starts``.
 
-    ``starts`` has the same three columns, and an edge costs its ``distance`` either way.
+    ``starts`` has the same three columns, and an edge costs its integer ``distance`` either way.
     """
     label = F.struct("cost", "origin").alias("label")
     labels = starts.select("node", label)
@@ -171,23 +170,6 @@ def _solve_chunks(
     return ordered.select(*columns).mapInArrow(in_chunks, schema)
 
 
-def _edge_by_edge(solve: Callable[[list[tuple]], Iterable[tuple]]) -> ChunkSolver:
-    """A solver for searches in which each step depends on the one before."""
-
-    def on_rows(*columns: pa.Array) -> list:
-        return [list(column) for column in zip(*solve(list(zip(*map(_as_python, columns)))))]
-
-    return on_rows
-
-
-def _as_python(column: pa.Array) -> list:
-    """A column's values, with structs as tuples so that they compare as they do in Spark."""
-    if not pa.types.is_struct(column.type):
-        return column.to_pandas(integer_object_nulls=True).tolist()
-    fields = zip(*map(_as_python, column.flatten()))
-    return [value if valid else None for value, valid in zip(fields, _as_python(column.is_valid()))]
-
-
 def _numbered(a: pa.Array, b: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct nodes of some edges, and the numbers of the ends ``a`` and ``b``."""
     nodes = pa.concat_arrays([a, b]).dictionary_encode()
@@ -253,38 +235,59 @@ def _without_local_cycles(edges: DataFrame) -> DataFrame:
     return materialize(_solve_chunks(edges, edges.columns, _acyclic, edges.schema))
 
 
-@_edge_by_edge
-def _extend_trails(edges: list[tuple]) -> Iterable[tuple]:
-    """Dijkstra's search from all labelled nodes; gives the labels that improved."""
-    labels, steps, improved = {}, defaultdict(list), {}
-    for a, b, distance, at_a, at_b in edges:
-        labels[a], labels[b] = at_a, at_b
-        steps[a].append((b, distance))
-    queue = sorted((labels[node], node) for node in steps if labels[node])
-    while queue:
-        (cost, origin), node = heapq.heappop(queue)
-        if labels[node] == (cost, origin):
-            for neighbour, distance in steps[node]:
-                label = (cost + distance, origin)
-                if labels[neighbour] is None or label < labels[neighbour]:
-                    labels[neighbour] = improved[neighbour] = label
-                    heapq.heappush(queue, (label, neighbour))
-    return improved.items()
-
-
-@_edge_by_edge
-def _outrank(edges: list[tuple]) -> Iterator[tuple]:
+def _edges_leaving(tails: np.ndarray, n_nodes: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from some nodes to the numbers of all edges that start at them."""
+    by_tail, degrees = np.argsort(tails), np.bincount(tails, minlength=n_nodes)
+    ends = degrees.cumsum()
+
+    def leaving(nodes: np.ndarray) -> np.ndarray:
+        shifts = (ends[nodes] - degrees[nodes].cumsum()).repeat(degrees[nodes])
+        return by_tail[shifts + np.arange(len(shifts))]
+
+    return leaving
+
+
+def _extend_trails(
+    a: pa.Array, b: pa.Array, distance: pa.Array, at_a: pa.Array, at_b: pa.Array
+) -> list:
+    """The labels that improve when all are passed on, one step at a time, until none does.
+
+    A label is held as one integer that sorts by cost and then by origin.
+    """
+    nodes, ends = _numbered(a, b)
+    given, (tails, heads) = pa.concat_arrays([at_a, at_b]), ends
+    costs, origins = given.drop_null().flatten()
+    names = origins.unique().sort(null_placement="at_start")
+    codes = np.asarray(costs, np.int64) * len(names) + pc.index_in(origins, names).to_numpy()
+    before = np.full(len(nodes), UNREACHED)
+    before[ends.ravel()[np.asarray(given.is_valid())]] = codes
+
+    labels, steps = before.copy(), np.asarray(distance, np.int64) * len(names)
+    leaving, front = _edges_leaving(tails, len(nodes)), np.flatnonzero(before < UNREACHED)
+    while len(front):
+        edges = leaving(front)
+        offers = labels[tails[edges]] + steps[edges]
+        front = np.unique(heads[edges][offers < labels[heads[edges]]])
+        np.minimum.at(labels, heads[edges], offers)
+
+    improved = np.flatnonzero(labels < before)
+    cost, origin = np.divmod(labels[improved], len(names))
+    fields = [pa.array(cost, costs.type), names.take(origin)]
+    return [nodes.take(improved), pa.StructArray.from_arrays(fields, fields=list(given.type))]
+
+
+def _outrank(a: pa.Array, b: pa.Array, above_a: pa.Array) -> list:
     """A node wins once all nodes above it in the whole graph are seen to have lost."""
-    undecided_above, below, lost = {}, defaultdict(list), set()
-    for a, b, above_a in edges:
-        undecided_above[a] = above_a or 0
-        below[a].append(b)
-    winners = [node for node, n_above in undecided_above.items() if n_above == 0]
-    while winners:
-        for loser in set(below[winners.pop()]) - lost:
-            lost.add(loser)
-            for node in undecided_above.keys() & below[loser]:
-                undecided_above[node] -= 1
-                if undecided_above[node] == 0:
-                    winners.append(node)
-    return ((node,) for node in lost)
+    nodes, (tails, heads) = _numbered(a, b)
+    leaving, lost = _edges_leaving(tails, len(nodes)), np.zeros(len(nodes), bool)
+    undecided_above = np.full(len(nodes), -1)
+    undecided_above[tails] = above_a.fill_null(0).to_numpy()
+    winners = np.flatnonzero(undecided_above == 0)
+    while len(winners):
+        beaten = heads[leaving(winners)]
+        losers = np.unique(beaten[~lost[beaten]])
+        lost[losers] = True
+        below, n_decided = np.unique(heads[leaving(losers)], return_counts=True)
+        undecided_above[below] -= n_decided
+        winners = below[undecided_above[below] == 0]
+    return [nodes.filter(lost)]
