@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from copy import copy
 from functools import cached_property
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from strainwise.functions.batches import evaluated_once, text_udf
+from strainwise.functions.batches import bounded_slices, evaluated_once, text_udf
 from strainwise.operators.blocks import BlockScorer
 from strainwise.operators.measures import WHOLE, Measure
 from strainwise.operators.partitioning import join_salted, shuffle_width, spread
@@ -25,17 +25,18 @@ MAX_SHIPPED_KNOWNS = 256
 MAX_SHIPPED_KNOWN_BYTES = 64 << 10
 BLOCK_KNOWNS = 256
 BLOCK_BYTES = 1 << 20
+BUNDLE_BYTES = 256 << 10
 TILES_PER_TASK = 8
 
-BLOCK, STRIPE, KNOWNS, SCORES = "_block", "_stripe", "_knowns", "_scores"
+BLOCK, STRIPE, KNOWNS, BUNDLE, SCORES = "_block", "_stripe", "_knowns", "_bundle", "_scores"
 
 
 class Panel:
     """Known sequences with label columns, which name a known in results and break ties in order.
 
     A panel within the size bounds above is shipped to every task, and scoring needs no shuffle. A
-    larger one is cut into blocks that meet the samples in an equi-join, so that nothing holds all
-    of it. Both ways work on streams.
+    larger one is cut into blocks that meet bundles of samples in an equi-join, so that nothing
+    holds all of it. Both ways work on streams.
     """
 
     def __init__(self, knowns: DataFrame) -> None:
@@ -128,15 +129,17 @@ class Panel:
         def score_panel(sequences: pa.Array) -> pa.Array:
             return scorer.score(shipped, sequences, entry)
 
-        def score_tiles(block_ids: pa.Array, blocks: pa.Array, sequences: pa.Array) -> pa.Array:
-            cuts = np.flatnonzero(np.diff(block_ids.to_numpy(), prepend=-1, append=-1))
-            return pa.concat_arrays(
-                [scorer.score(blocks[a].values, sequences[a:b], entry) for a, b in pairwise(cuts)]
-            )
+        def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, knowns, bundle in zip(*batch.columns):
+                    rows = pa.RecordBatch.from_struct_array(bundle.values)
+                    scores = scorer.score(knowns.values, rows["sequence"], entry)
+                    rows = rows.append_column(BLOCK, pa.repeat(block, len(rows)))
+                    yield rows.append_column(SCORES, scores)
 
         if shipped is None:
-            scores = F.arrow_udf(score_tiles, returns)(BLOCK, KNOWNS, "sequence")
-            return self._tiles(samples), scores
+            scored = samples.schema.toNullable().add(BLOCK, "integer").add(SCORES, returns)
+            return self._tiles(samples).mapInArrow(score_tiles, scored), F.col(SCORES)
         if len(shipped) == 0:
             return samples, F.array().cast(returns)
         return spread(samples), text_udf(score_panel, returns)("sequence")
@@ -145,13 +148,13 @@ class Panel:
         """Join every block with every stripe of the samples, one such tile to a join key."""
         (blocks, n_blocks), n_tasks = self._blocks, shuffle_width(samples)
         n_stripes = ceil(TILES_PER_TASK * n_tasks / n_blocks)
-        stripe = F.pmod(F.xxhash64(*samples.columns), F.lit(n_stripes)).cast("int")
         copies = blocks.withColumn(STRIPE, F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
         return (
-            samples.withColumn(STRIPE, stripe)
+            _bundles(samples, n_stripes)
             .withColumn(BLOCK, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
             .repartition(n_tasks, BLOCK, STRIPE)
             .join(copies.hint("merge"), [BLOCK, STRIPE])
+            .select(BLOCK, KNOWNS, BUNDLE)
         )
 
     def _shortlist(
@@ -169,6 +172,28 @@ class Panel:
         return merged, F.transform(best, lambda score: score.withField("n_tied", n_tied))
 
 
+def _bundles(samples: DataFrame, n_stripes: int) -> DataFrame:
+    """The samples of each stripe in lists of bounded size, so that many share a copy of a block.
+
+    A sample's stripe follows from its own values. A task that runs again may bundle it with other
+    samples, but sends it to the same place.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch.sort_by(STRIPE) for batch in batches):
+            stripes, rows = batch.columns
+            slices = bounded_slices(rows.field("sequence"), slice_bytes=BUNDLE_BYTES)
+            changes = np.flatnonzero(np.diff(stripes.to_numpy(), prepend=-1))
+            cuts = np.union1d(changes, [some.stop for some in slices])
+            bundles = pa.ListArray.from_arrays(cuts, rows)
+            yield pa.record_batch({STRIPE: stripes.take(cuts[:-1]), BUNDLE: bundles})
+
+    stripe = F.pmod(F.xxhash64(*samples.columns), F.lit(n_stripes)).cast("int").alias(STRIPE)
+    striped = samples.select(stripe, F.struct("*").alias(BUNDLE))
+    schema = striped.withColumn(BUNDLE, F.array(BUNDLE)).schema
+    return striped.repartition(shuffle_width(samples), STRIPE).mapInArrow(bundle, schema)
+
+
 def _across_blocks(parts: DataFrame) -> DataFrame:
     """A sample's rows, one per block, become one row with the scores of all blocks."""
     same_row = ["sequence", F.xxhash64(*parts.drop(BLOCK, SCORES).columns)]

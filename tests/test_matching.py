@@ -275,3 +275,15 @@ def test_oversized_panel_settles_ties_across_blocks(spark, awkward_dir, oversize
 def test_oversized_panel_keeps_repeated_rows(spark, knowns, oversized_panel):
     samples = frame(spark, [("ACGTTCGTGA",)] * 3, "sequence string")
     assert_rows(panel.Panel.of(knowns).best(samples).select("known_id"), [("late",)] * 3)
+
+
+def test_bundles_carry_any_columns_and_null_sequences(spark, knowns, monkeypatch):
+    rng = random.Random(5)
+    rows = [(n, random_bases(rng, n % 12) if n % 7 else None) for n in range(400)]
+    samples = frame(spark, rows, "n int, sequence string").selectExpr(
+        "*", "timestamp_seconds(n) AS at", "array(n / 4.0, null) AS shares", "struct(n) AS nested"
+    )
+    shipped = panel.Panel.of(knowns).best(samples, outer=True).collect()
+    for bound, value in {"MAX_SHIPPED_KNOWNS": 1, "BLOCK_KNOWNS": 1, "BUNDLE_BYTES": 400}.items():
+        monkeypatch.setattr(panel, bound, value)
+    assert sorted(panel.Panel.of(knowns).best(samples, outer=True).collect()) == sorted(shipped)

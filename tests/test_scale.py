@@ -73,7 +73,7 @@ def test_pairs_are_scored_once_and_never_cross_joined(
 ):
     monkeypatch.setattr(panel, "MAX_SHIPPED_KNOWNS", max_shipped)
     plan = plan_of(query(spark, small_dir))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow score_tiles") == 1
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
