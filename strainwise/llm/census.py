@@ -5,12 +5,16 @@ tallies, packed into one row per bucket, to the buckets that own them. A bucket
 about those hashes that more than one document holds. However common an n-gram is, it costs one
 entry per chunk, so no bucket is hot. Chunks follow from hashes of the rows alone, so a task that
 runs again sends the same messages.
+
+The more buckets there are, the fewer tallies a row holds. Before rows get too thin, they take a
+second hop: a chunk packs one row per group of buckets, and a relay repacks the rows of a group of
+chunks into one per bucket. With groups of the square root of all chunks, a relay is as large as a
+chunk, and rows still hold tens of tallies at a hundred terabytes. The answers are the same.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,8 @@ from strainwise.operators.partitioning import shuffle_width, task_slots
 
 # A task needs about twenty times this much memory. Larger chunks send fewer and fuller rows.
 CHUNK_BYTES = 4 << 20
-
-MESSAGES = "chunk int, bucket int, keys binary, counts binary, holders binary"
-ANSWERS = f"{MESSAGES}, holder_chunks binary"
+# With more chunks, a row holds ten tallies or fewer, and a second hop of full rows begins to pay.
+MAX_DIRECT_CHUNKS = 1 << 16
 
 
 def chunk_count(rows: DataFrame, n_bytes: Column, chunk_bytes: int) -> int:
@@ -45,18 +48,23 @@ def into_chunks(rows: DataFrame, n_chunks: int, *identity: str) -> DataFrame:
     return dealt_by(rows.withColumn("chunk", chunk), "chunk", n_chunks)
 
 
-@dataclass(frozen=True)
 class Census:
     """One exchange between as many buckets as there are chunks.
 
     With 32-bit keys, two hashes in a bucket share a counter about once in some thousands, at any
     size of corpus. That only ever overstates a count. A holder is a number that stands for a
     document; the answers name the lowest one of each key.
+
+    A row that passes a relay names a group of chunks or buckets by its first member, and its
+    ``lanes`` say which member each entry belongs to.
     """
 
-    n_chunks: int
-    key_type: type
-    holder_type: type
+    def __init__(self, n_chunks: int, key_type: type, holder_type: type) -> None:
+        self.n_chunks, self.key_type, self.holder_type = n_chunks, key_type, holder_type
+        self._group = 1 if n_chunks <= MAX_DIRECT_CHUNKS else math.isqrt(n_chunks - 1) + 1
+        self._lanes = ["lanes"] if self._group > 1 else []
+        packed = (f"{name} binary" for name in ("keys", "counts", "holders", *self._lanes))
+        self.message_schema = ", ".join(["chunk int", "bucket int", *packed])
 
     def messages(self, chunk: int, hashes: np.ndarray, holders: np.ndarray) -> pa.Table:
         """What a chunk tells the buckets about the hashes that its documents hold."""
@@ -64,7 +72,8 @@ class Census:
         order = np.argsort(counters)
         firsts = np.flatnonzero(opens_run(counters[order]))
         distinct = hashes[order[firsts]]
-        return _packed(
+        return self._packed(
+            "bucket",
             chunk=np.full(len(firsts), chunk),
             bucket=self._buckets(distinct),
             keys=distinct.astype(self.key_type),
@@ -75,9 +84,12 @@ class Census:
     def answers(self, messages: DataFrame, *fields: str) -> DataFrame:
         """The ``keys`` of each chunk that are held more than once, with some of their corpus-wide
         ``counts``, lowest ``holders`` and the ``holder_chunks`` where these are."""
-        buckets = dealt_by(messages, "bucket", self.n_chunks).groupBy("bucket")
-        answered = buckets.applyInArrow(lambda table: self._answer(table), ANSWERS)
-        return answered.select("chunk", "bucket", "keys", *fields)
+        arriving = self._relayed(messages, "chunk", "bucket")
+        buckets = dealt_by(arriving, "bucket", self.n_chunks).groupBy("bucket")
+        answer_schema = f"{self.message_schema}, holder_chunks binary"
+        answered = buckets.applyInArrow(lambda table: self._answer(table), answer_schema)
+        wanted = answered.select("chunk", "bucket", "keys", *fields, *self._lanes)
+        return self._relayed(wanted, "bucket", "chunk")
 
     def delivered(self, answers: DataFrame) -> GroupedData:
         """Answers grouped by chunk, ready to be cogrouped with the documents."""
@@ -88,7 +100,7 @@ class Census:
         """Which of a chunk's hashes were answered, and the place of each in the answers' fields."""
         answered = field(answers, "keys", self.key_type).astype(np.uint64)
         if self.key_type is np.uint32:
-            answered |= self._per_key(answers, "bucket").astype(np.uint64) << 32
+            answered |= self._members(answers, "bucket").astype(np.uint64) << 32
         if not len(answered):
             return np.empty(0, np.int64), np.empty(0, np.int64)
         order, counters = np.argsort(answered), self._counters(hashes)
@@ -109,8 +121,48 @@ class Census:
         n_keys = np.diff(utf8(rows["keys"])[1]) // np.dtype(self.key_type).itemsize
         return np.repeat(rows[column].to_numpy(), n_keys)
 
+    def _members(self, rows: pa.Table, grouped: str) -> np.ndarray:
+        """The very chunk or bucket of each entry, in rows that name only its group."""
+        firsts = self._per_key(rows, grouped)
+        return firsts + field(rows, "lanes", np.uint16) if self._lanes else firsts
+
+    def _packed(self, grouped: str, **entries: np.ndarray) -> pa.Table:
+        """One row for each run of entries that have the same ``chunk`` and ``bucket``, or for the
+        one of the two that is ``grouped``, the same group."""
+        route = {name: entries.pop(name).astype(np.int32) for name in ("chunk", "bucket")}
+        if self._lanes:
+            entries["lanes"] = (route[grouped] % self._group).astype(np.uint16)
+            route[grouped] -= entries["lanes"]
+        firsts = np.flatnonzero(opens_run(route["chunk"]) | opens_run(route["bucket"]))
+        offsets = np.append(firsts, len(route["chunk"]))
+        packed = {name: binary_rows(values, offsets) for name, values in entries.items()}
+        return pa.table({name: numbers[firsts] for name, numbers in route.items()} | packed)
+
+    def _relayed(self, rows: DataFrame, sender: str, receiver: str) -> DataFrame:
+        """Rows from one sender to a group become rows from a group to one receiver."""
+        if not self._lanes:
+            return rows
+        types = {
+            "keys": self.key_type,
+            "counts": np.uint32,
+            "holders": self.holder_type,
+            "holder_chunks": np.uint32,
+        }
+        carried = {name: dtype for name, dtype in types.items() if name in rows.columns}
+
+        def repack(arrived: pa.Table) -> pa.Table:
+            entries = {name: field(arrived, name, dtype) for name, dtype in carried.items()}
+            entries[sender] = self._per_key(arrived, sender)
+            entries[receiver] = self._members(arrived, receiver)
+            order = np.argsort(field(arrived, "lanes", np.uint16), kind="stable")
+            return self._packed(sender, **{name: values[order] for name, values in entries.items()})
+
+        relays = rows.withColumn("senders", F.col(sender) - F.col(sender) % self._group)
+        shuffled = relays.repartition(shuffle_width(rows), "senders", receiver)
+        return shuffled.groupBy("senders", receiver).applyInArrow(repack, rows.schema)
+
     def _answer(self, messages: pa.Table) -> pa.Table:
-        keys, chunks = field(messages, "keys", self.key_type), self._per_key(messages, "chunk")
+        keys, chunks = field(messages, "keys", self.key_type), self._members(messages, "chunk")
         order = np.argsort(keys)
         opens = opens_run(keys[order])
         firsts, tally_of = np.flatnonzero(opens), np.empty(len(keys), np.int64)
@@ -125,7 +177,8 @@ class Census:
 
         shared = np.flatnonzero(totals[tally_of] > 1)
         tallies = tally_of[shared]
-        return _packed(
+        return self._packed(
+            "chunk",
             chunk=chunks[shared],
             bucket=np.full(len(shared), messages["bucket"][0].as_py()),
             keys=keys[shared],
@@ -138,12 +191,3 @@ class Census:
 def field(rows: pa.Table, name: str, dtype: type) -> np.ndarray:
     """The entries of a packed column, all rows in a row."""
     return utf8(rows[name])[0].view(dtype)
-
-
-def _packed(chunk: np.ndarray, bucket: np.ndarray, **entries: np.ndarray) -> pa.Table:
-    """One row for each run of entries that have the same chunk and bucket."""
-    firsts = np.flatnonzero(opens_run(chunk) | opens_run(bucket))
-    offsets = np.append(firsts, len(chunk))
-    route = {"chunk": chunk[firsts].astype(np.int32), "bucket": bucket[firsts].astype(np.int32)}
-    packed = {name: binary_rows(values, offsets) for name, values in entries.items()}
-    return pa.table(route | packed)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strainwise.llm.census import MESSAGES, Census, field
+from strainwise.llm.census import Census, field
 from strainwise.llm.words import (
     Words,
     binary_rows,
@@ -75,7 +75,7 @@ def ordered_sets(chunks: DataFrame, n_chunks: int, width: int, percent: int) ->
         )
 
     by_chunk = chunks.groupBy("chunk")
-    messages = by_chunk.applyInArrow(count_shingles, MESSAGES)
+    messages = by_chunk.applyInArrow(count_shingles, census.message_schema)
     answers = census.answers(messages, "counts", "holders", "holder_chunks")
     return by_chunk.cogroup(census.delivered(answers)).applyInArrow(order_sets, _SETS)
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strainwise.llm.census import CHUNK_BYTES, MESSAGES, Census, chunk_count, field, into_chunks
+from strainwise.llm.census import CHUNK_BYTES, Census, chunk_count, field, into_chunks
 from strainwise.llm.documents import ids_and_texts, row_bytes
 from strainwise.llm.words import (
     Words,
@@ -83,8 +83,9 @@ def remove_repeated_passages(
         seen_before = field(firsts, "holders", np.int64)[places] < chunk.ids_at(starts[found])
         return chunk.without(starts[found][seen_before])
 
-    repeated = anchors.answers(chunks.applyInArrow(count_anchors, MESSAGES))
-    extended = chunks.cogroup(anchors.delivered(repeated)).applyInArrow(extend_anchors, MESSAGES)
+    repeated = anchors.answers(chunks.applyInArrow(count_anchors, anchors.message_schema))
+    with_anchors = chunks.cogroup(anchors.delivered(repeated))
+    extended = with_anchors.applyInArrow(extend_anchors, windows.message_schema)
     answers = windows.answers(extended, "holders").unionByName(repeated, allowMissingColumns=True)
     return chunks.cogroup(windows.delivered(answers)).applyInArrow(remove_passages, _RESULT)
 
