@@ -171,9 +171,16 @@ def _solve_chunks(
 
 
 def _numbered(a: pa.Array, b: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct nodes of some edges, and the numbers of the ends ``a`` and ``b``."""
-    nodes = pa.concat_arrays([a, b]).dictionary_encode()
-    return nodes.dictionary, nodes.indices.to_numpy().reshape(2, -1)
+    """The distinct nodes of some edges, and the numbers of the ends ``a`` and ``b``.
+
+    Arrow cannot encode structs, so such nodes are told apart one field after the other.
+    """
+    ends = pa.concat_arrays([a, b])
+    numbers = np.zeros(len(ends), np.int64)
+    for part in ends.flatten() if pa.types.is_struct(ends.type) else [ends]:
+        codes = numbers * len(ends) + part.dictionary_encode("encode").indices.to_numpy()
+        _, firsts, numbers = np.unique(codes, return_index=True, return_inverse=True)
+    return ends.take(firsts), numbers.reshape(2, -1)
 
 
 def _local_roots(a: pa.Array, b: pa.Array, lot_a: pa.Array, lot_b: pa.Array) -> list:
