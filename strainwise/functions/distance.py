@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from strainwise.functions.batches import text_udf
 from strainwise.kernels.anchored import edits_from_root
 from strainwise.kernels.bitvector import alignments
-from strainwise.kernels.distance import levenshtein
+from strainwise.kernels.distance import levenshtein, limited_levenshtein
 from strainwise.kernels.prefixes import prefix_fits
 from strainwise.kernels.texts import Texts, encode
-from strainwise.kernels.wavefront import distances_within
 from strainwise.kernels.weighted import least_costs
 
 SCORE_COLUMNS = ("distance", "max_len", "diff_pct", "similarity_pct")
@@ -71,10 +70,8 @@ def edit_distance_within(
     """The Levenshtein distance if it is within either limit, else null. Small limits are cheap."""
 
     def limited_distance(texts: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        longer = np.maximum(texts.lengths[left], texts.lengths[right]).clip(1)
-        limits = np.ceil(longer * max_diff_pct / 100).astype(np.int64)
-        limits -= 100 * limits / longer > max_diff_pct
-        return np.ma.masked_less(distances_within(texts, left, right, limits.clip(max_edits)), 0)
+        found = limited_levenshtein(texts, left, right, max_edits, max_diff_pct)
+        return np.ma.masked_less(found, 0)
 
     return _pair_udf(limited_distance, pa.int64())(a, b)
 

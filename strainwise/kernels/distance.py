@@ -23,3 +23,13 @@ def levenshtein(texts: Texts, left: np.ndarray, right: np.ndarray) -> np.ndarray
     rest = result < 0
     result[rest] = distances(texts, left[rest], right[rest])
     return result
+
+
+def limited_levenshtein(
+    texts: Texts, left: np.ndarray, right: np.ndarray, max_edits: int = 0, max_diff_pct: float = 0.0
+) -> np.ndarray:
+    """The distances that are within either limit, and -1 for all others."""
+    longer = np.maximum(texts.lengths[left], texts.lengths[right]).clip(1)
+    limits = np.ceil(longer * max_diff_pct / 100).astype(np.int64)
+    limits -= 100 * limits / longer > max_diff_pct
+    return distances_within(texts, left, right, limits.clip(max_edits))

@@ -5,6 +5,8 @@ One edit disturbs at most ``q`` patterns of length ``q`` (Ukkonen, 1992).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from strainwise.kernels.texts import Texts
@@ -12,6 +14,8 @@ from strainwise.kernels.texts import Texts
 PRINT_WORDS = 4
 PRINT_GRAM = 6
 PRINT_BITS_PER_EDIT = 2 * PRINT_GRAM
+# Prints are compared in blocks that fit the CPU cache.
+BLOCK_HEIGHT, BLOCK_WIDTH = 32, 4_096
 # 2**64 over the golden ratio: an odd multiplier that spreads consecutive values evenly.
 SCRAMBLER = 0x9E3779B97F4A7C15
 
@@ -82,6 +86,26 @@ def parity_prints(texts: Texts) -> np.ndarray:
     return np.packbits(counts.astype(np.uint8) & 1, axis=1).view(np.int64)
 
 
+def close_prints(
+    sought: np.ndarray, offered: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Block by block, the indices of sought and of offered prints that may be ``edits`` apart.
+
+    Each sought print meets the offered ones from its start to its end, both of which ascend.
+    """
+    words = [np.ascontiguousarray(prints.T).view(np.uint64) for prints in (sought, offered)]
+    most_bits = (edits * PRINT_BITS_PER_EDIT).clip(0, 255).astype(np.uint8)
+    for top in range(0, len(sought), BLOCK_HEIGHT):
+        rows = slice(top, top + BLOCK_HEIGHT)
+        end = ends[rows][-1]
+        for left in range(starts[top], end, BLOCK_WIDTH):
+            columns = slice(left, min(left + BLOCK_WIDTH, end))
+            bits = sum(np.bitwise_count(y[rows, None] ^ x[columns]) for y, x in zip(*words))
+            down, across = np.divmod(np.flatnonzero(bits <= most_bits[rows, None]), bits.shape[1])
+            down, across = down + top, across + left
+            yield np.array([down, across])[:, (starts[down] <= across) & (across < ends[down])]
+
+
 def kmers_by_position(texts: Texts, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` bases from each position on, two bits to a base, and where there are such."""
     digit_of = np.array(["ACGT".find(chr(point)) for point in texts.alphabet])

@@ -5,7 +5,7 @@ at nearly the same place (Li et al., "Pass-Join", VLDB 2011). That makes the sea
 segments. Among close relatives, though, one segment can be shared by a large part of all rows.
 Such a crowded bucket is not joined. Its rows drop the segment that they share and are cut again,
 where they vary, which keeps every true pair together, until all buckets are small. Inside a bucket,
-fingerprints discard most false pairs before any sequence is fetched.
+fingerprints discard most false pairs, and the same task measures the others.
 
 Inputs are tables of (``id``, ``sequence``). Collapse copies first, since every two of them form a
 pair, and store the tables, since they are read more than once.
@@ -23,38 +23,54 @@ from pyspark.sql.types import StructType
 
 from strainwise.functions.batches import evaluated_once, text_udf
 from strainwise.functions.distance import edit_distance_within, max_length, percent_difference
-from strainwise.kernels.grams import PRINT_BITS_PER_EDIT, PRINT_WORDS, parity_prints
+from strainwise.kernels.grams import PRINT_BITS_PER_EDIT, parity_prints
 from strainwise.kernels.texts import encode
+from strainwise.operators.bucket_pairs import PRINT_COLUMNS, Sieve, pairs_in_buckets
 from strainwise.operators.partitioning import Lookup, shuffle_width, spread
 from strainwise.storage import materialize
 
+# Limits on rows hold where every pair must be measured. One that its fingerprints discard counts
+# as this share of a measured one.
+DISCARDED_PAIR_COST = 1 / 256
 MAX_BUCKET_ROWS = 8_192
 # No join key has many more rows than this on either side, which bounds its comparisons.
 TILE_ROWS = 2_048
+# Nor has it many more characters than this, which bounds its memory.
+TILE_CHARACTERS = 1 << 23
+# A sequence seeks in about edits ** 2 / 2 buckets. Beyond this many edits it is not copied to each
+# of them, but fetched for the pairs that it turns out to be in.
+MAX_CARRIED_EDITS = 4
 # Rows cut narrower than this vary in so few characters that many of them are true pairs. Cutting
 # them again would copy them faster than it separates them.
 NARROWEST_USEFUL_WIDTH = 3
 # An end of a crowded bucket is uniform as far as this many witnesses show at most so many forms.
 N_WITNESSES, MAX_UNIFORM_FORMS = 32, 4
 ROUNDING_SLACK = 1e-9
-PRINT_COLUMNS = [f"print_{word}" for word in range(PRINT_WORDS)]
 
 
-def near_pairs(sequences: DataFrame, max_edits: int) -> DataFrame:
-    """All pairs of ids ``a < b`` within ``max_edits`` of each other, with their ``distance``."""
+def near_pairs(sequences: DataFrame, max_edits: int, sieve: Sieve | None = None) -> DataFrame:
+    """All pairs of ids ``a < b`` within ``max_edits`` of each other, with their ``distance``.
+
+    Pairs that a ``sieve`` rejects may be left out. It sees the two rows of a pair in either order.
+    """
     length = F.length("sequence")
     rows = _fingerprinted(sequences).withColumn("seeks", F.explode(F.lit([False, True])))
     shortest = F.when(F.col("seeks"), length - max_edits).otherwise(length)
-    candidates = _candidates(_entries(rows, F.lit(max_edits), shortest, length), self_join=True)
-    pairs = _verified(candidates, sequences, sequences, max_edits=max_edits)
+    segments = _small_buckets(_entries(rows, F.lit(max_edits), shortest, length))
+    met = pairs_in_buckets(segments, self_join=True, sieve=sieve, max_edits=max_edits)
+    pairs = met.select("a", "b", "distance").distinct()
+    if max_edits > MAX_CARRIED_EDITS:
+        pairs = _verified(materialize(pairs), sequences, sequences, max_edits=max_edits)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
 
 
-def pairs_within_percent(large: DataFrame, small: DataFrame, max_diff_pct: float) -> DataFrame:
+def pairs_within_percent(
+    large: DataFrame, small: DataFrame, max_diff_pct: float, sieve: Sieve | None = None
+) -> DataFrame:
     """All pairs of an id ``a`` of ``large`` and ``b`` of ``small`` within a percent difference.
 
     The edits allowed depend on the longer sequence, so a row takes part once for each number of
-    edits that it may be allowed with some partner.
+    edits that it may be allowed with some partner. Pairs that a ``sieve`` rejects may be left out.
     """
     if not 0 <= max_diff_pct < 100:
         raise ValueError(f"max_diff_pct must be at least 0 and below 100, not {max_diff_pct}")
@@ -66,8 +82,11 @@ def pairs_within_percent(large: DataFrame, small: DataFrame, max_diff_pct: float
     both = large.withColumn("seeks", F.lit(False)).union(in_reach.withColumn("seeks", F.lit(True)))
     rows = _fingerprinted(both).withColumn("edits", F.explode(F.sequence(fewest, most)))
     leeway = F.when(F.col("seeks"), edits).otherwise(0)
-    candidates = _candidates(_entries(rows, edits, length - leeway, length + leeway))
-    return _verified(candidates, large, small, max_diff_pct=max_diff_pct)
+    segments = _small_buckets(_entries(rows, edits, length - leeway, length + leeway))
+    met = pairs_in_buckets(segments, self_join=False, sieve=sieve, max_diff_pct=max_diff_pct)
+    pairs = materialize(met.groupBy("a", "b").agg(*(F.max(c).alias(c) for c in met.columns[2:])))
+    fetched = _verified(pairs.where("distance IS NULL"), large, small, max_diff_pct=max_diff_pct)
+    return pairs.where("distance IS NOT NULL").unionByName(fetched)
 
 
 def _fingerprinted(sequences: DataFrame) -> DataFrame:
@@ -82,17 +101,20 @@ def _fingerprinted(sequences: DataFrame) -> DataFrame:
         fields = [pa.array(rests, pa.binary()), *np.ascontiguousarray(parity_prints(texts).T)]
         return pa.StructArray.from_arrays(fields, names=schema.names).take(rows)
 
-    found = spread(sequences).withColumn("found", text_udf(fingerprint, schema)("sequence"))
+    # Relatives that lie side by side compress well in every table and shuffle that follows.
+    in_order = spread(sequences).sortWithinPartitions("sequence")
+    found = in_order.withColumn("found", text_udf(fingerprint, schema)("sequence"))
     return found.select(*sequences.columns, "found.*")
 
 
 def _entries(rows: DataFrame, edits: Column, shortest: Column, longest: Column) -> DataFrame:
     """Rows ready to be cut. One that ``seeks`` meets those of its bucket that do not, and whose
     ``rest`` is between ``shortest`` and ``longest`` long."""
-    return rows.select(
+    return rows.where("id IS NOT NULL AND sequence IS NOT NULL").select(
         "id",
         "seeks",
         *PRINT_COLUMNS,
+        F.when(edits <= MAX_CARRIED_EDITS, F.col("sequence")).alias("sequence"),
         F.length("sequence").alias("length"),
         edits.cast("int").alias("edits"),
         edits.cast("bigint").alias("bucket"),
@@ -172,7 +194,7 @@ def _with_margins(entries: DataFrame) -> DataFrame:
 def _small_buckets(entries: DataFrame) -> DataFrame:
     """Cut entries until no bucket is crowded, or its rows have too little left to tell apart.
 
-    A bucket that is not cut again but has more than ``TILE_ROWS`` on a side is split into tiles.
+    A bucket that is not cut again but is too large on a side is split into tiles.
     """
     settled = []
     segments = _cut(materialize(entries).withColumns({"head": F.lit(0), "tail": F.lit(0)}))
@@ -188,17 +210,66 @@ def _small_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _large_buckets(segments: DataFrame) -> Lookup:
-    """The buckets that need a cut or tiles, with the number of parts that each side makes."""
-    n_seeking, n_offering = F.count_if("seeks"), F.count_if(~F.col("seeks"))
-    can_be_cut = F.min("width") >= NARROWEST_USEFUL_WIDTH
+    """The buckets that need a cut or tiles, with the number of parts that each side makes.
+
+    Both copy rows, so a bucket is spared as long as its fingerprints leave few pairs to measure.
+    """
+    seeks, carried = F.col("seeks"), F.col("edits") <= MAX_CARRIED_EDITS
+    sides = (
+        F.struct(
+            F.count_if(side).alias("rows"),
+            F.sum(F.when(side & carried, F.col("length"))).alias("characters"),
+        ).alias(name)
+        for name, side in (("seeking", seeks), ("offering", ~seeks))
+    )
+    tally = F.struct(*sides, (F.min("width") >= NARROWEST_USEFUL_WIDTH).alias("can_be_cut"))
+    tallies = segments.groupBy("bucket").agg(tally.alias("tally"))
+    suspects = Lookup(_oversized(tallies.withColumn("weight", F.lit(1))).select("bucket", "tally"))
+    if not suspects.n_keys:
+        return suspects
+    prints = segments.select("bucket", "edits", F.xxhash64("id").alias("lot"), *PRINT_COLUMNS)
+    weighed = _weighed(suspects.attach(prints, "bucket", "tally").where("tally IS NOT NULL"))
+    return Lookup(_oversized(weighed).select("bucket", "size"))
+
+
+def _oversized(buckets: DataFrame) -> DataFrame:
+    """The buckets that are too large if each row counts as ``weight``, with their ``size``."""
+    seeking, offering, weight = F.col("tally.seeking"), F.col("tally.offering"), F.col("weight")
+
+    def parts(side: Column) -> Column:
+        return F.ceil(F.greatest(side.rows * weight / TILE_ROWS, side.characters / TILE_CHARACTERS))
+
+    is_full = (seeking.rows + offering.rows) * weight > MAX_BUCKET_ROWS
     size = F.struct(
-        (F.least(n_seeking, n_offering) > 0).alias("has_pairs"),
-        (can_be_cut & (F.count("*") > MAX_BUCKET_ROWS)).alias("is_crowded"),
-        F.ceil(n_seeking / TILE_ROWS).alias("seeking_parts"),
-        F.ceil(n_offering / TILE_ROWS).alias("offering_parts"),
+        (F.least(seeking.rows, offering.rows) > 0).alias("has_pairs"),
+        (F.col("tally.can_be_cut") & is_full).alias("is_crowded"),
+        parts(seeking).alias("seeking_parts"),
+        parts(offering).alias("offering_parts"),
     )
-    buckets = segments.groupBy("bucket").agg(size.alias("size"))
-    return Lookup(buckets.where("size.is_crowded OR size.seeking_parts + size.offering_parts > 2"))
+    sized = buckets.withColumn("size", size)
+    return sized.where("size.is_crowded OR size.seeking_parts + size.offering_parts > 2")
+
+
+def _weighed(prints: DataFrame) -> DataFrame:
+    """Each bucket with the ``weight`` of a row, whose square is the mean cost of a pair.
+
+    Any weight gives the same pairs, so a few witnesses suffice to tell how many have close prints.
+    """
+    buckets = (
+        prints.groupBy("bucket", "tally", F.pmod("lot", F.lit(N_WITNESSES)))
+        .agg(*(F.min_by(name, "lot").alias(name) for name in ("edits", *PRINT_COLUMNS)))
+        .groupBy("bucket", "tally")
+        .agg(F.collect_list(F.struct("edits", *PRINT_COLUMNS)).alias("witnesses"))
+    )
+
+    def are_close(x: Column, y: Column) -> Column:
+        flipped_bits = sum(F.bit_count(x[name].bitwiseXOR(y[name])) for name in PRINT_COLUMNS)
+        return flipped_bits <= x.edits * PRINT_BITS_PER_EDIT
+
+    close = F.transform("witnesses", lambda x: F.filter("witnesses", lambda y: are_close(x, y)))
+    n = F.size("witnesses")
+    share = F.try_divide(F.size(F.flatten(close)) - n, n * (n - 1))
+    return buckets.withColumn("weight", F.sqrt(F.least(share + DISCARDED_PAIR_COST, F.lit(1))))
 
 
 def _tiled(segments: DataFrame) -> DataFrame:
@@ -213,25 +284,11 @@ def _tiled(segments: DataFrame) -> DataFrame:
     return tiles.withColumn("bucket", F.xxhash64("bucket", tile)).drop("size", "other")
 
 
-def _candidates(entries: DataFrame, self_join: bool = False) -> DataFrame:
-    """Distinct pairs of ids that share a bucket and have close fingerprints."""
-    segments = _small_buckets(entries)
-    offered, sought = segments.where("NOT seeks").alias("x"), segments.where("seeks").alias("y")
-    flipped_bits = sum(
-        F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in PRINT_COLUMNS
-    )
-    close = flipped_bits <= F.col("x.edits") * PRINT_BITS_PER_EDIT
-    if self_join:
-        close &= F.struct("x.length", "x.id") < F.struct("y.length", "y.id")
-    met = offered.hint("merge").join(sought, (F.col("x.bucket") == F.col("y.bucket")) & close)
-    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-
-
 def _verified(
     candidates: DataFrame, left: DataFrame, right: DataFrame, **limits: float
 ) -> DataFrame:
     # One sequence may be a candidate for a large part of all others, so both joins are salted.
-    candidates = texts = candidates.where("a IS NOT NULL AND b IS NOT NULL")
+    texts = candidates.select("a", "b")
     for end, sequences in (("a", left), ("b", right)):
         salt = F.pmod(F.xxhash64("a", "b"), F.lit(shuffle_width(candidates))).alias("salt")
         wanted = candidates.select(end, salt).distinct()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strainwise.operators.bucket_pairs import Pairs, least_per_b
 from strainwise.operators.edit_join import near_pairs, pairs_within_percent
 from strainwise.operators.partitioning import join_salted, keep_least, running
 from strainwise.operators.variants import variants_of
@@ -12,6 +16,8 @@ from strainwise.storage import materialize
 
 # Sequences at most this many edits apart count as near-identical.
 NEAR_EDITS = 2
+# So many of its sightings go with a sequence into the join. Later ones are looked up afterwards.
+CARRIED_SIGHTINGS = 16
 
 
 def near_identical_pairs(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
@@ -39,7 +45,7 @@ def match_against_backlog(
     unseen = variants_of(samples).join(stored, "sequence", "left_anti")
     unseen = materialize(unseen.select(F.col("variant_id").alias("id"), "sequence"))
 
-    pairs = pairs_within_percent(stored, unseen, max_diff_pct)
+    pairs = pairs_within_percent(stored, unseen, max_diff_pct, _closest_matches)
     closest = keep_least(pairs, ["b"], ["diff_pct", "a"]).join(unseen.toDF("b", "sequence"), "b")
     near = closest.select("sequence", F.col("a").alias("match_id"), "distance", "diff_pct")
     matches = near.union(stored.select("sequence", "id", F.lit(0), F.lit(0.0)))
@@ -47,20 +53,23 @@ def match_against_backlog(
     return join_salted(named, matches, ["sequence"], "left").drop("sequence")
 
 
+def _closest_matches(ids: pa.Array, pairs: Pairs) -> Pairs:
+    return least_per_b(pairs, pairs.diff_pct, _ranks(ids)[pairs.a])
+
+
 def nearest_earlier_samples(samples: DataFrame, max_edits: int = NEAR_EDITS) -> DataFrame:
     """Each sample with the closest, then latest, sample staged before it within ``max_edits``.
 
     A sighting is a sequence at one time. Each asks for the last earlier sighting of its own
-    sequence; only a sequence's first sighting also has to ask its neighbours. Questions and
-    sightings are then sorted into one timeline per sequence.
+    sequence; only a sequence's first sighting also has to ask its neighbours, and only the few
+    that can have the answer. Questions and sightings are sorted into one timeline per sequence.
     """
     key = ["digest", "staged_at"]
-    rows = samples.dropna(subset="sequence").withColumn("digest", F.unhex(F.sha2("sequence", 256)))
-    first_sighting = F.struct(F.min("staged_at").alias("staged_at"), "digest").alias("id")
-    variants = rows.groupBy("digest", "sequence").agg(first_sighting).select("id", "sequence")
-    links = near_pairs(materialize(variants), max_edits)
+    rows = samples.dropna(subset="sequence").withColumn("digest", _digest())
+    lowest_ids = rows.groupBy("sequence", "staged_at").agg(F.min("seq_id").alias("seq_id"))
+    sightings = materialize(lowest_ids).withColumn("digest", _digest())
+    links = near_pairs(materialize(_histories(sightings)), max_edits, _possible_sources)
 
-    sightings = rows.groupBy(*key).agg(F.min("seq_id").alias("seq_id"))
     own = sightings.select(*key, F.col("digest").alias("asker"), F.lit(0).alias("distance"))
     questions = own.union(links.select("a.digest", "b.staged_at", "b.digest", "distance"))
     answers = sightings.select(*key, F.struct("staged_at", "seq_id").alias("earlier"))
@@ -77,3 +86,55 @@ def nearest_earlier_samples(samples: DataFrame, max_edits: int = NEAR_EDITS) ->
         "distance",
         F.col("earlier.staged_at").alias("earlier_staged_at"),
     )
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("sequence", 256))
+
+
+def _histories(sightings: DataFrame) -> DataFrame:
+    """Each sequence under an id that sorts by its first sighting and lists the earliest ones."""
+    by_time = Window.partitionBy("sequence").orderBy(F.asc_nulls_last("staged_at"))
+    dated = F.when(F.isnotnull("staged_at"), F.struct("staged_at", "seq_id"))
+    has_more = (F.count("*") == CARRIED_SIGHTINGS) | F.bool_or(F.isnull("staged_at"))
+    history = F.struct(
+        F.min("staged_at").alias("staged_at"),
+        _digest().alias("digest"),
+        F.sort_array(F.collect_list(dated)).alias("sightings"),
+        has_more.alias("has_more"),
+    )
+    numbered = sightings.withColumn("place", F.row_number().over(by_time))
+    earliest = numbered.where(F.col("place") <= CARRIED_SIGHTINGS)
+    return earliest.groupBy("sequence").agg(history.alias("id")).select("id", "sequence")
+
+
+def _possible_sources(histories: pa.StructArray, pairs: Pairs) -> Pairs:
+    """For each sequence, the older neighbour whose listed sightings answer it best, and any that is
+    as close and has more sightings than it lists."""
+    firsts, digests, lists, has_more = histories.flatten()
+    times, seq_ids = lists.flatten().flatten()
+    moments = _ranks(pa.concat_arrays([firsts, times]))
+    first, time = np.split(moments, [len(firsts)])
+
+    seniority = first * (len(first) + 1) + _ranks(digests)
+    in_order = seniority[pairs.a] < seniority[pairs.b]
+    older, newer = np.where(in_order, [pairs.a, pairs.b], [pairs.b, pairs.a])
+    pairs = pairs._replace(a=older, b=newer)
+
+    sizes, span = lists.value_lengths().to_numpy(), len(moments) + 1
+    timelines = np.repeat(np.arange(len(sizes)), sizes) * span + time
+    latest = timelines.searchsorted(older * span + first[newer]) - 1
+    is_answered = latest >= (np.cumsum(sizes) - sizes)[older]
+    answered, latest = pairs.take(is_answered), latest[is_answered]
+    best = least_per_b(answered, answered.distance, -time[latest], _ranks(seq_ids)[latest])
+
+    source, reach = np.full(len(first), -1), np.full(len(first), np.inf)
+    source[best.b], reach[best.b] = best.a, best.distance
+    may_be_later = np.asarray(has_more)[older] & (pairs.distance <= reach[newer])
+    return pairs.take((older == source[newer]) | may_be_later)
+
+
+def _ranks(values: pa.Array) -> np.ndarray:
+    """Numbers that sort and tie as the values do in Spark, where null comes first."""
+    ranks = pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
+    return ranks * np.asarray(values.is_valid())
